@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -65,30 +66,11 @@ def read_report(workspace: Workspace, name: str) -> pd.DataFrame:
     return read_list(workspace, f"reports/{name}")
 
 
-def auc(scores: pd.Series, labels: pd.Series) -> float:
-    """The area under the ROC curve, from all pairs of a positive and a negative."""
-    gaps = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
-    return float((gaps > 0).mean() + (gaps == 0).mean() / 2)
-
-
-def deciles(frame: pd.DataFrame, score: str, key: str) -> pd.Series:
-    """Each row's decile by rank, with 1 for the highest scores."""
-    order = frame.sort_values([score, key]).index
-    places = [11 - max(1, math.ceil(10 * place / (len(frame) - 1))) for place in range(len(frame))]
-    return pd.Series(places, index=order).reindex(frame.index)
-
-
-def standardised(values: pd.DataFrame, fitted_on: pd.DataFrame | None = None) -> pd.DataFrame:
-    """Features with null as 0, less the mean and over the population deviation; a constant becomes 0."""
-    base = (values if fitted_on is None else fitted_on).fillna(0)
-    return (values.fillna(0) - base.mean()) / base.std(ddof=0).replace(0, np.inf)
-
-
-def share_nearest_own_mean(points: pd.DataFrame, segments: pd.Series) -> float:
-    """The share of points that lie nearest to the mean of their own segment, as converged k-means has it."""
-    means = points.groupby(segments).mean()
-    squares = ((points.to_numpy()[:, None, :] - means.to_numpy()) ** 2).sum(axis=2)
-    return float((means.index[squares.argmin(axis=1)] == segments.reindex(points.index)).mean())
+def physical_plan(df: DataFrame) -> str:
+    """The text of a query's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
