@@ -43,13 +43,14 @@ class Centres:
         """
         labels = sorted(self.points)
         df = df.where(F.lit(bool(labels)))
-        squares = ", ".join(_squared_distance_sql(self.features, self.points[label]) for label in labels)
-        nearest = F.array_min("_squares")
-        place = F.array_position("_squares", nearest).cast("int")
+        # Each distance is written twice, so Spark computes it once in a method that is short enough to compile.
+        squares = [F.expr(_squared_distance_sql(self.features, self.points[label])) for label in labels]
+        nearest = F.least(*squares, F.lit(math.inf)) if labels else F.lit(math.inf)
+        place = F.array_position(F.array(*squares), nearest).cast("int")
         added = {name: F.element_at(F.array(*map(F.lit, labels)), place)}
         if distance:
             added[distance] = F.sqrt(nearest)
-        return df.withColumn("_squares", F.expr(f"array({squares})")).withColumns(added).drop("_squares")
+        return df.withColumns(added)
 
     def distance_to(self, label: str) -> Column:
         """Each row's distance to the centre that its ``label`` column names."""

@@ -70,7 +70,8 @@ def random_forest(
         "minWeightFractionPerNode": split_share / 2,
         "minInstancesPerNode": min_leaf,
         "bootstrap": bootstrap,
-        "cacheNodeIds": True,
+        # Remembering each row's node in every tree takes memory, and pays only where trees grow deep.
+        "cacheNodeIds": not max_depth and not split_share,
     }
     return Learner(RandomForestClassifier, settings, balanced)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import quoted
+from cohortkit.operators.reshape import melt
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,9 @@ class ColumnStats:
 
 def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, ColumnStats]:
     """Summarise numeric columns in one pass. A constant gets its exact value and a deviation of exactly 0."""
-    values = [f"double({quoted(name)})" for name in columns]
-    row = df.selectExpr(
-        *(f"struct(count({x}), avg({x}), stddev_pop({x}), min({x}), max({x}))" for x in values)
-    ).first()
-    stats = {}
-    for name, (records, mean, deviation, low, high) in zip(columns, row):
+    figures = (figure("value") for figure in (F.count, F.avg, F.stddev_pop, F.min, F.max))
+    stats = dict.fromkeys(columns, ColumnStats(0, None, None, None, None))
+    for name, records, mean, deviation, low, high in melt(df, columns).groupBy("feature").agg(*figures).collect():
         if records and low == high:
             mean, deviation = low, 0.0
         stats[name] = ColumnStats(records, mean, deviation, low, high)

@@ -21,7 +21,7 @@ from cohortkit.functions.columns import as_column, zero_filled_sql
 from cohortkit.operators.cells import BoxCells, PivotCells
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.joins import TILE, lookup, tile
-from cohortkit.operators.ranking import top_k_per_group
+from cohortkit.operators.ranking import first_copies
 from cohortkit.operators.sampling import SEED, seeded_uniform
 from cohortkit.runtime import materialize, run_together
 
@@ -133,7 +133,7 @@ class _Search:
         self.points, self.candidates = run_together(
             queries.sparkSession,
             lambda: materialize(queries.groupBy(point.alias("point")).agg(F.min(key).alias("query_id"))),
-            lambda: materialize(top_k_per_group(located, ["point"], ["neighbour_id"], k, "_rank").drop("_rank")),
+            lambda: materialize(first_copies(located, ["point"], "neighbour_id", k)),
         )
         axes = range(len(features))
         bounds = (f"array({', '.join(f'{end}(point[{axis}])' for axis in axes)})" for end in ("min", "max"))

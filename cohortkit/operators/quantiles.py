@@ -7,13 +7,11 @@ Quantile ``p`` lies at zero-based position ``p(n - 1)``, worked out in whole num
 
 from __future__ import annotations
 
-import operator
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
 from typing import Any
 
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName, as_column, double_sql
 from cohortkit.functions.numeric import ceil_divide, floor_divide
-from cohortkit.functions.rowwise import case_when
+from cohortkit.functions.rowwise import case_when, recode
 from cohortkit.operators.ranking import running_totals
 from cohortkit.operators.reshape import melt
 from cohortkit.runtime import local_frame
@@ -96,12 +94,11 @@ def collect_cut_points(distribution: DataFrame, bin_counts: Iterable[int]) -> di
     """Fetch, per ``feature``, just the values beside a quantile edge: at most two per edge and bin count."""
     running, total = F.col("running_records"), F.col("total_records")
     before, last = running - F.col("records"), F.greatest(total - 1, F.lit(1))
-    beside_edge = [
-        (floor_divide((before - 1) * bins, last) + 1) * last < running * bins for bins in set(bin_counts)
-    ]
-    needed = reduce(operator.or_, beside_edge, (before == 0) | (running == total))
+    bins = F.col("_bins")
+    beside_edge = (floor_divide((before - 1) * bins, last) + 1) * last < running * bins
+    each_count = distribution.where(F.col("records") > 0).withColumn("_bins", F.explode(F.lit(sorted(set(bin_counts)))))
     rows = defaultdict(list)
-    for row in distribution.where((F.col("records") > 0) & needed).collect():
+    for row in each_count.where(beside_edge | (before == 0) | (running == total)).collect():
         rows[row["feature"]].append(row)
     return {name: CutPoints(sorted(found, key=lambda row: row["value"])) for name, found in rows.items()}
 
@@ -124,12 +121,9 @@ def bin_fixed(column: ColumnOrName, cuts: Sequence[float], labels: Sequence[Any]
 
 def bin_of_feature(cuts: Mapping[str, Sequence[float]]) -> Column:
     """:func:`bin_fixed` for a long table of ``feature`` and ``value``, with other cuts for each feature."""
-
-    def cuts_below(points: Sequence[float]) -> Column:
-        terms = ["if(value IS NULL, NULL, 0)", *(f"int(value > {double_sql(point)})" for point in points)]
-        return F.expr(" + ".join(terms))
-
-    return case_when((F.col("feature") == name, cuts_below(points)) for name, points in cuts.items()).cast("int")
+    arrays = {name: F.expr(f"array({', '.join(map(double_sql, points))})") for name, points in cuts.items()}
+    own_cuts, value = recode("feature", arrays, F.array()), F.col("value")
+    return (F.array_position(F.sort_array(F.concat(own_cuts, F.array(value))), value) - 1).cast("int")
 
 
 def bin_quantile(df: DataFrame, column: str, bins: int, name: str = "bin", merge_repeats: bool = True) -> DataFrame:

@@ -42,26 +42,38 @@ def row_number(
     shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
     sizes = [F.sum("_rows").over(whole).alias(size)] if size else []
     shifts = slices.select(_SLICE, *by, shift.alias("_shift"), *sizes)
-    numbered = join_on(sliced, shifts, [_SLICE, *by], nulls_match=True)
+    # Without groups there is one shift per slice. With groups there can be any number, and Spark picks the join.
+    numbered = join_on(sliced, shifts if by else F.broadcast(shifts), [_SLICE, *by], nulls_match=True)
     return numbered.withColumn(name, F.col(_POSITION) + F.col("_shift")).drop(_SLICE, _POSITION, "_shift")
 
 
 def running_totals(
     df: DataFrame, columns: Sequence[str], order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_<column>``, the sum up to and including each row, and the group's ``total_<column>``."""
+    """Add ``running_<column>``, the sum up to and including each row, and the group's ``total_<column>``.
+
+    Only the first and the last group of a slice can go on in another one, so at most two rows per slice are
+    broadcast, however many groups there are.
+    """
     sliced = _sliced(df, by, order)
     earlier, whole = _slice_windows(by)
     slices = sliced.groupBy(_SLICE, *by).agg(*(F.sum(name).alias(name) for name in columns))
     offsets = slices.select(
         _SLICE,
         *by,
+        F.count("*").over(whole).alias("_slices"),
         *(F.sum(name).over(earlier).alias(f"running_{name}") for name in columns),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in columns),
     )
-    so_far = Window.partitionBy(_SLICE, *by).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": row_sum([f"running_{name}", F.sum(name).over(so_far)]) for name in columns}
-    return join_on(sliced, offsets, [_SLICE, *by], nulls_match=True).withColumns(running).drop(_SLICE, _POSITION)
+    crossing = F.broadcast(offsets.where("_slices > 1").drop("_slices"))
+    in_slice = Window.partitionBy(_SLICE, *by).orderBy(_POSITION)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    entire = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name in columns:
+        sums[f"running_{name}"] = row_sum([f"running_{name}", F.sum(name).over(so_far)])
+        sums[f"total_{name}"] = F.coalesce(f"total_{name}", F.sum(name).over(entire))
+    return join_on(sliced, crossing, [_SLICE, *by], "left", nulls_match=True).withColumns(sums).drop(_SLICE, _POSITION)
 
 
 def top_k_per_group(
@@ -84,6 +96,15 @@ def keep_one(df: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFram
     return top_k_per_group(df, [key], order, 1, "_rank").drop("_rank")
 
 
+def first_copies(df: DataFrame, columns: Sequence[str], key: str, copies: int) -> DataFrame:
+    """Of the rows that agree in ``columns``, that many with the smallest keys.
+
+    The columns may be long arrays: they are sorted behind their hash, so they are rarely compared.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    return top_k_per_group(hashed, ["_hash", *columns], [key], copies, "_rank").drop("_hash", "_rank")
+
+
 def rank_average(
     df: DataFrame, column: str, by: Sequence[str] = (), *, ascending: bool = True, name: str = "rank"
 ) -> DataFrame:

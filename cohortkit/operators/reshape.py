@@ -32,9 +32,20 @@ def distinct_levels(df: DataFrame, column: str, limit: int = MAX_LEVELS) -> list
 
 
 def pivot_flags(df: DataFrame, key: str, code: str, values: Sequence[str], prefix: str = "") -> DataFrame:
-    """One 0/1 column per listed code, telling whether the key has a row with it."""
-    flags = (F.max(flag(as_column(code) == value)).alias(f"{prefix}{value}") for value in values)
-    return df.groupBy(key).agg(*flags)
+    """One 0/1 column per listed code, telling whether the key has a row with it.
+
+    The flags pass through the shuffle as bits, 32 to a number.
+    """
+    position = F.array_position(F.lit(list(values)), as_column(code)).cast("int") - 1
+    words = (
+        F.expr(f"coalesce(bit_or(if(_place >> 5 = {word}, 1 << (_place & 31), 0)), 0) AS _word_{word}")
+        for word in range(len(values) // 32 + 1)
+    )
+    flags = (
+        f"(_word_{place // 32} >> {place % 32}) & 1 AS {quoted(f'{prefix}{value}')}"
+        for place, value in enumerate(values)
+    )
+    return df.select(key, position.alias("_place")).groupBy(key).agg(*words).selectExpr(quoted(key), *flags)
 
 
 def pivot_counts(df: DataFrame, key: str, category: str, values: Sequence[str], prefix: str = "") -> DataFrame:

@@ -179,17 +179,18 @@ def knn_accuracy_by_k(
     found = neighbours.nearest_neighbours(
         test.select(KEY, "lapsed", *features), train, KEY, features, max_k, carry=["lapsed"]
     )
-    patterns = found.groupBy("lapsed", F.col("neighbours.lapsed").alias("votes")).count()
     each_k = F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k")
-    predicted = F.coalesce(neighbours.majority_vote(F.slice("votes", 1, F.col("k"))), F.lit(0))
+    voters = F.slice("labels", 1, F.col("k"))
+    predicted = flag(2 * F.array_size(F.array_remove(voters, 0)) > F.array_size(voters))
     counts = (
-        patterns.select("*", each_k)
+        found.select("lapsed", F.col("neighbours.lapsed").alias("labels"))
+        .select("*", each_k)
         .withColumn("predicted", predicted)
         .groupBy("k")
         .agg(
-            F.sum("count").alias("tested"),
-            F.sum(F.col("count") * F.col("predicted")).alias("flagged"),
-            F.sum(F.col("count") * flag(F.col("predicted") == F.col("lapsed"))).alias("correct"),
+            F.count("*").alias("tested"),
+            F.sum("predicted").alias("flagged"),
+            F.count_if(F.col("predicted") == F.col("lapsed")).alias("correct"),
         )
     )
     table = spark.range(1).select(each_k).join(counts, "k", "left").fillna(0)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The feeds accept rows however late they come, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Wide projections whose generated code is too long for the JIT compiler are split up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # MLlib's shuffles and all checkpoints go through the serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 _folder_lock = threading.Lock()
@@ -36,6 +36,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings on which the session has made no choice, and take them back afterwards."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, ready for ``DataFrame.checkpoint``.
 

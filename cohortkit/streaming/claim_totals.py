@@ -1,7 +1,7 @@
 """Monthly claims, visit days and spend per member, kept current as claim lines arrive.
 
 There is no watermark: a line can be decided, or sent again, years after its service date, and must still count
-exactly once. The state therefore grows with the lines, and belongs in the RocksDB state store.
+exactly once. The state therefore grows with the lines, and is kept in the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import money_total
@@ -23,27 +23,31 @@ KEYS = ("member_id", "service_year", "service_month")
 def monthly_totals(claim_lines: DataFrame) -> DataFrame:
     """Distinct paid lines, claims and visit days, and their spend, per member and month; batch or stream.
 
-    A stream cannot count distinct values. So each line yields three facts (the line, its claim and its day),
-    each fact is let through only the first time it is seen, and what gets through is simply counted.
+    A stream cannot count distinct values. So each line yields two facts, itself and its claim, each fact is let
+    through only the first time it is seen, and what gets through is counted. A month's days fit into the bits of
+    one number.
     """
-
-    def fact(kind: str, identity: Column) -> Column:
-        amount = F.when(F.lit(kind == "lines"), F.col("paid"))
-        return F.struct(F.lit(kind).alias("kind"), identity.cast("bigint").alias("identity"), amount.alias("paid"))
-
-    counted = {"lines": F.col("line_id"), "claims": F.col("claim_id"), "visits": F.unix_date("service_date")}
-    facts = claim_lines.where((F.col("status") == PAID) & F.col("service_date").isNotNull()).select(
+    is_line = F.col("is_line")
+    paid = claim_lines.where((F.col("status") == PAID) & F.col("service_date").isNotNull())
+    facts = paid.withColumn("is_line", F.explode(F.lit([True, False]))).select(
         "member_id",
         F.year("service_date").alias("service_year"),
         F.month("service_date").alias("service_month"),
-        F.inline(F.array(*map(fact, counted, counted.values()))),
+        "is_line",
+        F.when(is_line, F.col("line_id")).otherwise(F.col("claim_id")).alias("id"),
+        F.when(is_line, F.expr("shiftleft(1L, day(service_date))")).alias("day_bit"),
+        F.when(is_line, F.col("paid")).alias("paid"),
     )
-    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in counted)
     return (
         facts.mapInArrow(_without_local_repeats, facts.schema.toNullable())
-        .dropDuplicates([*KEYS, "kind", "identity"])
+        .dropDuplicates([*KEYS, "is_line", "id"])
         .groupBy(*KEYS)
-        .agg(*counts, money_total("paid").alias("plan_paid"))
+        .agg(
+            F.count_if(is_line).alias("lines"),
+            F.count_if(~is_line).alias("claims"),
+            F.bit_count(F.bit_or("day_bit")).cast("bigint").alias("visits"),
+            money_total("paid").alias("plan_paid"),
+        )
     )
 
 
@@ -57,7 +61,7 @@ def update_monthly_totals(
 
 
 def _without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A streaming ``dropDuplicates`` shuffles every repeat, which would send a hot member's day to one task."""
+    """A streaming ``dropDuplicates`` shuffles every repeat, which would send a huge claim's lines to one task."""
     for batch in batches:
         distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
         yield from distinct.to_batches()

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.operators.ranking import top_k_per_group
+from cohortkit.session import unless_set
 from cohortkit.sources.files import Folder
 from cohortkit.sources.tables import SCHEMAS
 from cohortkit.sources.workspace import Workspace
 
 SNAPSHOT_EVERY = 20
 
+# The feeds accept rows however late they come, so their state belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, under the declared schema of a source table."""
@@ -39,13 +49,9 @@ class CurrentTable:
         The query looks for files every ``interval``, or without one ends when it has caught up.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            updates.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.workspace.root}/progress")
-            .foreachBatch(self.upsert)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = updates.writeStream.outputMode("update").foreachBatch(self.upsert).trigger(**trigger)
+        with unless_set(updates.sparkSession, STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.workspace.root}/progress")
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store one batch's new and replaced rows."""

@@ -90,3 +90,15 @@ def density_clusters(ids: np.ndarray, points: np.ndarray, eps: float, min_points
         clusters, before = np.where(near & core, clusters, none).min(axis=1), clusters
     roles = np.where(core, "core", np.where(clusters < none, "border", "noise"))
     return [(min_points, *row) for row in zip(ids, roles, np.where(clusters < none, clusters, -1))]
+
+
+def best_inertia(points: np.ndarray, k: int, starts: int = 8) -> float:
+    """The least summed squared distance that Lloyd's algorithm reaches from several random starts."""
+    generator, errors = np.random.default_rng(0), []
+    for _ in range(starts):
+        centres = generator.choice(points, k, replace=False)
+        for _ in range(30):
+            nearest = distance_matrix(centres, points).argmin(axis=0)
+            centres = np.array([points[nearest == label].mean(axis=0) for label in np.unique(nearest)])
+        errors.append((distance_matrix(centres, points).min(axis=0) ** 2).sum())
+    return min(errors)

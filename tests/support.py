@@ -33,6 +33,11 @@ def load(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir) / f"{name}.parquet")
 
 
+def by_key(df: DataFrame, *key: str) -> pd.DataFrame:
+    """A result as a pandas frame, indexed and sorted by a key that is checked to be unique."""
+    return df.toPandas().set_index(list(key), verify_integrity=True).sort_index()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """A result's rows in a fixed order."""
     return _ordered(map(tuple, df.collect()))
@@ -58,7 +63,8 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 def read_list(workspace: Workspace, name: str, folder: str = "", **options) -> pd.DataFrame:
     """A CSV output, or one folder of it, read file by file in name order as its recipient would."""
     files = sorted((Path(workspace.location(name)) / folder).rglob("*.csv"))
-    return pd.concat([pd.read_csv(file, **options) for file in files], ignore_index=True)
+    parts = [pd.read_csv(file, **options) for file in files]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
 def read_report(workspace: Workspace, name: str) -> pd.DataFrame:
