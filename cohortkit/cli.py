@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
@@ -18,17 +19,27 @@ from cohortkit.functions.dates import Period
 from cohortkit.operators.models import Learner
 from cohortkit.operators.sampling import Share
 from cohortkit.session import build_session
+from cohortkit.sources.database import Connection, Slicing
 from cohortkit.sources.delimited import write_csv
 
 Job = Callable[..., DataFrame]
 
 # How the text of an option is read, by the type of the setting. Other collections are given as JSON.
-_READERS = {int: int, float: float, str: str, str | None: str, Share: Fraction, Period: Period.parse}
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    Share: Fraction,
+    Period: Period.parse,
+    Connection: Connection,
+    Slicing | None: Slicing.parse,
+}
 _ONLY_IN_CODE = {DataFrame, Learner}
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes a session, a path and keyword settings."""
+    """Every public function of the job packages that takes a session, a source and keyword settings."""
     modules = (
         import_module(found.name)
         for package in (plans, streaming)
@@ -54,27 +65,15 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        _, path, *settings = inspect.signature(job).parameters.values()
-        command.add_argument("path", metavar=path.name.upper())
-        hints = get_type_hints(job)
-        offered = [setting for setting in settings if _ONLY_IN_CODE.isdisjoint(_parts(hints[setting.name]))]
-        group = command.add_argument_group("settings")
-        for setting in offered:
-            group.add_argument(
-                f"--{setting.name.replace('_', '-')}",
-                default=setting.default,
-                help=f"default: {setting.default}".replace("%", "%%"),
-                **_option(hints[setting.name]),
-            )
+        command.set_defaults(job=job, setting_names=_add_job_options(command, job))
         _add_run_options(command)
-        command.set_defaults(job=job, setting_names=[setting.name for setting in offered])
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the parsed job, and store its result or show the first rows."""
     settings = {name: getattr(arguments, name) for name in arguments.setting_names}
-    result = arguments.job(spark, arguments.path, **settings)
+    result = arguments.job(spark, arguments.source, **settings)
     if not arguments.result:
         result.show(truncate=False)
     elif arguments.format == "csv":
@@ -86,6 +85,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its job in a new session."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(arguments.master, dict(entry.split("=", 1) for entry in arguments.conf)) as spark:
         run(spark, arguments)
 
@@ -113,6 +114,25 @@ def _option(hint: Any) -> Mapping[str, Any]:
     return {"type": json.loads, "metavar": "JSON"}
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> list[str]:
+    """Add the job's source and those of its settings that can be written as text, and return their names."""
+    hints = get_type_hints(job)
+    _, source, *settings = inspect.signature(job).parameters.values()
+    command.add_argument("source", metavar=source.name.upper(), **_option(hints[source.name]))
+    offered = [setting for setting in settings if _ONLY_IN_CODE.isdisjoint(_parts(hints[setting.name]))]
+    group = command.add_argument_group("settings")
+    for setting in offered:
+        required = setting.default is setting.empty
+        group.add_argument(
+            f"--{setting.name.replace('_', '-')}",
+            required=required,
+            default=setting.default,
+            help="required" if required else f"default: {setting.default}".replace("%", "%%"),
+            **_option(hints[setting.name]),
+        )
+    return [setting.name for setting in offered]
+
+
 def _add_run_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("running")
     group.add_argument("--result", metavar="PATH", help="new folder for the main result; without it, rows are shown")

@@ -1,8 +1,9 @@
-"""Naming columns safely, and writing constants into SQL expressions."""
+"""Naming columns safely, and writing features and fitted constants into SQL expressions."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +33,25 @@ def double_sql(value: float) -> str:
 def zero_filled_sql(name: str) -> str:
     """A numeric column as a double with null read as 0, the form that models and distances use."""
     return f"coalesce(double({quoted(name)}), 0D)"
+
+
+def filled_columns_sql(names: Sequence[str]) -> list[str]:
+    """A select list of the columns under their own names, each by :func:`zero_filled_sql`."""
+    return [f"{zero_filled_sql(name)} AS {quoted(name)}" for name in names]
+
+
+def point_sql(names: Sequence[str]) -> str:
+    """The columns as one array, with null as 0. Adding 0 clears a -0.0, so equal points have equal bytes."""
+    return f"array({', '.join(f'{zero_filled_sql(name)} + 0D' for name in names)})"
+
+
+def squared_distance_sql(names: Sequence[str], centre: Iterable[float]) -> str:
+    """The squared Euclidean distance of the point in the named columns from ``centre``, with null as 0."""
+    pairs = zip(map(zero_filled_sql, names), map(double_sql, centre), strict=True)
+    return " + ".join(f"pow({value} - {middle}, 2D)" for value, middle in pairs)
+
+
+def projection_sql(names: Sequence[str], origin: Iterable[float], axis: Iterable[float]) -> str:
+    """How far the point in the named columns lies from ``origin`` along ``axis``, with null as 0."""
+    terms = zip(map(zero_filled_sql, names), map(double_sql, origin), map(double_sql, axis), strict=True)
+    return " + ".join(f"({value} - {start}) * {weight}" for value, start, weight in terms)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column
+from cohortkit.functions.columns import ColumnOrName, as_column, quoted
 
 # The two date formats of the feeds (01JAN2019 and 2019-01-01), and the day that stands for "never".
 COMPACT_FORMAT = "ddMMMyyyy"
@@ -63,6 +63,20 @@ class Period:
         """Whether a validity span covers every day of the period."""
         return (as_column(start) <= F.lit(self.first)) & (as_column(end) >= F.lit(self.last))
 
+    def count_days(self, day: str, where: str | None = None) -> Column:
+        """Aggregate: the distinct days of the period in a date column, among rows whose ``where`` column is true.
+
+        Each day is one bit of a few numbers. Unlike ``count_distinct`` this copies no rows and adds no shuffle,
+        however many such counts stand side by side.
+        """
+        offset = f"datediff({quoted(day)}, DATE '{self.first}')"
+        counted = f"{quoted(day)} <= DATE '{self.last}' AND {quoted(where) if where else 'true'}"
+        words = (
+            f"bit_count(bit_or(if({counted} AND {offset} >> 6 = {word}, 1L << ({offset} & 63), 0L)))"
+            for word in range((self.last - self.first).days // 64 + 1)
+        )
+        return F.expr(f"bigint(coalesce({' + '.join(words)}, 0))")
+
 
 def parse_date(column: ColumnOrName) -> Column:
     """Read ``01JAN2019`` (in any case) or ``2019-01-01``; other text and impossible days give null."""
@@ -74,4 +88,5 @@ def parse_date(column: ColumnOrName) -> Column:
 
 def format_date(column: ColumnOrName, pattern: str = ISO_FORMAT) -> Column:
     """The day of a date or timestamp as text, with month names in capitals."""
-    return F.upper(F.date_format(as_column(column).cast("date"), pattern))
+    text = F.date_format(as_column(column).cast("date"), pattern)
+    return F.upper(text) if "MMM" in pattern else text

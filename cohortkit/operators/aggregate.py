@@ -13,6 +13,7 @@ from cohortkit.functions.numeric import money_total, safe_ratio, sum_or_zero
 from cohortkit.functions.rowwise import row_sum
 from cohortkit.operators.cleaning import select_columns
 from cohortkit.operators.joins import lookup
+from cohortkit.runtime import materialize
 
 ALL = "(all)"
 
@@ -33,7 +34,7 @@ def aggregate_numeric(
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = (), dropna: bool = True) -> DataFrame:
     """The ``records`` of each value and their ``share``, overall or within each group."""
     rows = df.where(as_column(column).isNotNull()) if dropna else df
-    counts = rows.groupBy(*by, as_column(column)).agg(F.count("*").alias("records"))
+    counts = materialize(rows.groupBy(*by, as_column(column)).agg(F.count("*").alias("records")))
     totals = counts.groupBy(*by).agg(F.sum("records").alias("_total"))
     if not by:
         return counts.withColumn("share", F.col("records") / totals.scalar())

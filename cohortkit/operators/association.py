@@ -8,19 +8,18 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import as_column, quoted
-from cohortkit.functions.rowwise import row_sum
+from cohortkit.functions.numeric import sum_or_zero
 from cohortkit.operators.joins import lookup
 from cohortkit.operators.moments import sum_blocks
 from cohortkit.operators.reshape import distinct_levels, melt
+from cohortkit.operators.sampling import MAX_CLASSES
 from cohortkit.operators.tails import chi_square_upper
 from cohortkit.runtime import local_frame, materialize
 
-MAX_CLASSES = 200
-
 # A centred sum of squares this small against the raw one is rounding noise around a constant.
 _CONSTANT_TOLERANCE = 1e-12
 
@@ -79,51 +78,53 @@ def association_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def chi_square(df: DataFrame, columns: Sequence[str], label: str, yates: bool = True) -> DataFrame:
-    """Test each column's independence of ``label``, on the rows where both are filled.
+def contingency_table(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Each column's ``level`` against ``label``, on the rows where both are filled, with the empty cells.
 
-    Empty cells count. With ``yates`` a 2 x 2 table gets the continuity correction. A column may have any
-    number of levels; only one row per column is collected, for the tail probability.
+    Beside the ``observed`` count stands the one ``expected`` if the two were independent. A column may have any
+    number of levels.
     """
     values = melt(df, columns, [label], dtype="string").dropna()
-    cells = materialize(values.groupBy("feature", "value", as_column(label)).count())
-    classes = distinct_levels(cells, label, MAX_CLASSES)
-    tests = {name: (0, None, None, None, None) for name in columns}
-    if classes:
-        for name, n, dof, smallest, statistic in _chi_square_statistics(cells, label, classes, yates).collect():
-            tests[name] = n, dof, smallest, statistic if dof else 0.0, chi_square_upper(statistic, dof)
+    cells = materialize(values.groupBy("feature", F.col("value").alias("level"), as_column(label)).count())
+    classes = distinct_levels(cells, label, MAX_CLASSES) or [None]
+    per_class = F.array(*(sum_or_zero(F.when(as_column(label) == name, F.col("count"))) for name in classes))
+    levels = cells.groupBy("feature", "level").agg(per_class.alias("counts"), F.sum("count").alias("level_total"))
+    margins = cells.groupBy("feature").agg(per_class.alias("totals"), F.sum("count").alias("n"))
+    class_total = F.col("totals")[F.col("place")]
+    return (
+        lookup(levels, margins, "feature")
+        .select("*", F.posexplode(F.lit(classes)).alias("place", "class"))
+        .where(class_total > 0)
+        .select(
+            "feature",
+            "level",
+            F.col("class").cast(df.schema[label].dataType).alias(label),
+            F.col("counts")[F.col("place")].alias("observed"),
+            (F.col("level_total").cast("double") * class_total / F.col("n")).alias("expected"),
+        )
+    )
+
+
+def chi_square(df: DataFrame, columns: Sequence[str], label: str, yates: bool = True) -> DataFrame:
+    """Test each column's independence of ``label``, from its :func:`contingency_table`.
+
+    With ``yates`` a 2 x 2 table gets the continuity correction. One row per column is collected, for the tail
+    probability.
+    """
+
+    def statistic(correction: float) -> Column:
+        gap = F.greatest(F.abs(F.col("observed") - F.col("expected")) - correction, F.lit(0.0))
+        return F.sum(gap * gap / F.col("expected"))
+
+    sizes = F.sum("observed"), F.count("*"), F.count_distinct(as_column(label)), F.min("expected")
+    sums = contingency_table(df, columns, label).groupBy("feature").agg(*sizes, statistic(0.0), statistic(0.5))
+    tests = dict.fromkeys(columns, (0, None, None, None, None))
+    for name, n, cells, classes, smallest, plain, corrected in sums.collect():
+        dof = (cells // classes - 1) * (classes - 1)
+        value = corrected if yates and dof == 1 else plain
+        tests[name] = n, dof, smallest, value if dof else 0.0, chi_square_upper(value, dof)
     return local_frame(
         df.sparkSession,
         [(name, *test) for name, test in tests.items()],
         "feature string, n bigint, dof bigint, min_expected double, statistic double, p_value double",
     )
-
-
-def _chi_square_statistics(cells: DataFrame, label: str, classes: Sequence, yates: bool) -> DataFrame:
-    observed = [f"observed_{place}" for place in range(len(classes))]
-    totals = [f"total_{place}" for place in range(len(classes))]
-    levels = cells.groupBy("feature", "value").agg(
-        *(
-            F.sum(F.when(as_column(label) == value, F.col("count")).otherwise(0)).alias(name)
-            for value, name in zip(classes, observed)
-        )
-    )
-    occurring = row_sum([(F.sum(name) > 0).cast("int") for name in observed])
-    margins = levels.groupBy("feature").agg(
-        *(F.sum(name).alias(total) for name, total in zip(observed, totals)),
-        F.sum(row_sum(observed)).alias("n"),
-        ((F.count("*") - 1) * (occurring - 1)).alias("dof"),
-    )
-    level_total = row_sum(observed).cast("double")
-    row_cells = (
-        F.struct(F.col(name).alias("observed"), (level_total * F.col(total) / F.col("n")).alias("expected"))
-        for name, total in zip(observed, totals)
-    )
-    table = lookup(levels, margins, "feature").select("feature", "n", "dof", F.inline(F.array(*row_cells)))
-    correction = F.when(F.col("dof") == 1, 0.5 if yates else 0.0).otherwise(0.0)
-    gap = F.greatest(F.abs(F.col("observed") - F.col("expected")) - correction, F.lit(0.0))
-    return (
-        table.where(F.col("expected") > 0)
-        .groupBy("feature", "n", "dof")
-        .agg(F.min("expected"), F.sum(gap * gap / F.col("expected")))
-    )

@@ -15,7 +15,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import as_column, double_sql, quoted, zero_filled_sql
+from cohortkit.functions.columns import (
+    as_column,
+    filled_columns_sql,
+    point_sql,
+    projection_sql,
+    quoted,
+    squared_distance_sql,
+    zero_filled_sql,
+)
 from cohortkit.functions.rowwise import case_when, recode
 from cohortkit.operators.moments import sum_blocks
 from cohortkit.operators.sampling import SEED
@@ -42,10 +50,12 @@ class Centres:
         Without any centre no row can be assigned, and none is returned.
         """
         labels = sorted(self.points)
-        df = df.where(F.lit(bool(labels)))
+        if not labels:
+            placeholder = Centres(self.features, {0: np.zeros(len(self.features))})
+            return placeholder.assign(df.limit(0), name, distance)
         # Each distance is written twice, so Spark computes it once in a method that is short enough to compile.
-        squares = [F.expr(_squared_distance_sql(self.features, self.points[label])) for label in labels]
-        nearest = F.least(*squares, F.lit(math.inf)) if labels else F.lit(math.inf)
+        squares = [F.expr(squared_distance_sql(self.features, self.points[label])) for label in labels]
+        nearest = F.least(*squares, F.lit(math.inf))
         place = F.array_position(F.array(*squares), nearest).cast("int")
         added = {name: F.element_at(F.array(*map(F.lit, labels)), place)}
         if distance:
@@ -54,7 +64,7 @@ class Centres:
 
     def distance_to(self, label: str) -> Column:
         """Each row's distance to the centre that its ``label`` column names."""
-        squares = {name: F.expr(_squared_distance_sql(self.features, point)) for name, point in self.points.items()}
+        squares = {name: F.expr(squared_distance_sql(self.features, point)) for name, point in self.points.items()}
         return F.sqrt(recode(label, squares))
 
     def numbered_by(self, df: DataFrame, measure: Column) -> Centres:
@@ -114,7 +124,7 @@ def hierarchical_clusters(
     Each key gets ``of_<size>``, its segment when there are that many, numbered by rising smallest key.
     Splitting from the top replaces merging from the bottom, which would need all pairs of rows.
     """
-    rows = df.selectExpr(quoted(key), "0 AS _segment", *_filled(features))
+    rows = df.selectExpr(quoted(key), "0 AS _segment", *filled_columns_sql(features))
     count = 1
     for size in sorted(sizes):
         while count < size:
@@ -143,26 +153,28 @@ def _split_widest(rows: DataFrame, features: Sequence[str], limit: int, seed: in
 
     def split(segment: int) -> Column:
         inside = F.col("_segment") == segment
-        halves = kmeans(rows.where(inside), features, 2, seed).points.values()
-        stay, move = (_squared_distance_sql(features, centre) for centre in halves)
-        return inside & F.expr(f"{move} < {stay}")
+        stay, move = kmeans(rows.where(inside), features, 2, seed).points.values()
+        return inside & (F.expr(projection_sql(features, (stay + move) / 2, move - stay)) > 0)
 
     return in_parallel(rows.sparkSession, split, widest[:limit])
 
 
 class _Cloud:
-    """The feature columns of a table, stored once for any number of k-means fits."""
+    """A table's distinct points with their counts, stored once for any number of k-means fits.
+
+    A mass of copies thus costs no more than one row. The points are sorted, so row order doesn't affect a fit.
+    """
 
     def __init__(self, df: DataFrame, features: Sequence[str]):
-        self.features = tuple(features)
-        self.rows = materialize(df.selectExpr(*_filled(features)).hint("rebalance"))
-        vector = array_to_vector(F.expr(f"array({', '.join(map(quoted, features))})"))
-        self.vectors = self.rows.select(vector.alias("features"))
-        self.size = self.rows.count()
-        self.mean, self.spread = np.zeros(len(features)), 0.0
-        if self.size:
-            summary = self.vectors.select(Summarizer.metrics("mean", "variance").summary(F.col("features")))
-            mean, variance = summary.first()[0]
+        self.features, self.rows = tuple(features), df.selectExpr(*filled_columns_sql(features))
+        counts = self.rows.groupBy(F.expr(point_sql(features)).alias("point")).count()
+        ordered = counts.sortWithinPartitions(F.xxhash64("point"))
+        self.vectors = materialize(ordered.select(array_to_vector("point").alias("features"), "count"))
+        summary = Summarizer.metrics("mean", "variance").summary(F.col("features"), F.col("count"))
+        self.size, self.mean, self.spread = 0, np.zeros(len(features)), 0.0
+        # Grouped, so that an empty table gives no summary rather than an error.
+        if found := self.vectors.groupBy(F.lit("all")).agg(F.sum("count"), summary).collect():
+            [(_, self.size, (mean, variance))] = found
             self.mean, self.spread = mean.toArray(), math.sqrt(sum(variance.toArray()))
 
     def centres(self, k: int, seed: int, restarts: int) -> Centres:
@@ -173,7 +185,8 @@ class _Cloud:
         return self._completed(self._labelled(points), k)
 
     def _fit(self, k: int, seed: int) -> tuple[float, list[np.ndarray]]:
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=_TOLERANCE * self.spread).fit(self.vectors)
+        estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=_TOLERANCE * self.spread)
+        model = estimator.fit(self.vectors)
         occupied = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
         return model.summary.trainingCost, occupied
 
@@ -193,12 +206,3 @@ class _Cloud:
 
     def _labelled(self, points: Sequence[np.ndarray]) -> Centres:
         return Centres(self.features, dict(enumerate(sorted(points, key=tuple))))
-
-
-def _filled(features: Sequence[str]) -> list[str]:
-    return [f"{zero_filled_sql(name)} AS {quoted(name)}" for name in features]
-
-
-def _squared_distance_sql(features: Sequence[str], point: np.ndarray) -> str:
-    gaps = (f"({zero_filled_sql(name)} - {double_sql(value)})" for name, value in zip(features, point))
-    return " + ".join(f"pow({gap}, 2D)" for gap in gaps)

@@ -19,7 +19,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import as_column, quoted, zero_filled_sql
+from cohortkit.functions.columns import as_column, filled_columns_sql, quoted
 from cohortkit.functions.rowwise import recode
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.cleaning import require_columns
@@ -157,7 +157,7 @@ class Model:
 
     def _apply(self, df: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
         require_columns(df, self.features)
-        inputs = df.selectExpr("struct(*) AS _row", *_filled(self.features))
+        inputs = df.selectExpr("struct(*) AS _row", *filled_columns_sql(self.features))
         return self.pipeline.transform(inputs).select("_row.*", *(value.alias(name) for name, value in outputs.items()))
 
 
@@ -176,7 +176,7 @@ def fit(
     estimator = learner.estimator(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction", seed=seed, **learner.settings
     )
-    rows = df.selectExpr(f"double({quoted(label)}) AS _label", *_filled(features))
+    rows = df.selectExpr(f"double({quoted(label)}) AS _label", *filled_columns_sql(features))
     if estimator.hasParam("probabilityCol"):
         estimator.setProbabilityCol("_probability").setRawPredictionCol("_raw")
         rows = rows.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
@@ -199,7 +199,3 @@ def feature_importance(spark: SparkSession, models: Mapping[str, Model], top: in
         for entry in sorted(model.importances().items(), key=lambda entry: -entry[1])[:top]
     ]
     return local_frame(spark, rows, "model string, feature string, importance double")
-
-
-def _filled(features: Sequence[str]) -> list[str]:
-    return [f"{zero_filled_sql(name)} AS {quoted(name)}" for name in features]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cohortkit.functions.columns import as_column, zero_filled_sql
+from cohortkit.functions.columns import as_column, point_sql
 from cohortkit.operators.cells import BoxCells, PivotCells
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.joins import TILE, lookup, tile
@@ -127,7 +127,7 @@ class _Search:
     ):
         if k < 1:
             raise ValueError("k must be at least 1")
-        point = F.expr(f"array({', '.join(f'{zero_filled_sql(name)} + 0D' for name in features)})")
+        point = F.expr(point_sql(features))
         self.k, self.queries = k, queries.withColumn("_point", point)
         located = candidates.select(point.alias("point"), as_column(key).alias("neighbour_id"), *carry)
         self.points, self.candidates = run_together(
@@ -189,7 +189,10 @@ class _Search:
 
 
 def _visits_for_recall(search: _Search, pivots: PivotCells, cells: DataFrame, recall: float, seed: int) -> int:
-    """How many of its nearest cells a query must visit to find the wanted share of true neighbours."""
+    """How many of its nearest cells a query must visit to find the wanted share of true neighbours.
+
+    What is broadcast and collected here is k rows for each of the trial queries, whose number is fixed.
+    """
     draw = seeded_uniform("query_id", seed, "recall")
     trial = materialize(search.points.orderBy(draw, "query_id").limit(_RECALL_QUERIES))
     everywhere = materialize(_route(trial, _to_nearest(pivots, len(pivots.pivots))))

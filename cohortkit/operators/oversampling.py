@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import as_column, quoted, zero_filled_sql
+from cohortkit.functions.columns import as_column, filled_columns_sql, point_sql, quoted
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.joins import lookup
 from cohortkit.operators.neighbours import nearest_neighbours
@@ -31,9 +31,7 @@ def smote(
     rare = min(sizes, key=lambda name: (sizes[name], name), default=None)
     size = sizes.get(rare, 0)
     wanted = max(math.floor(exact(ratio) * max(sizes.values())) - size, 0) if size > 1 else 0
-    minority = df.where(as_column(label) == rare).selectExpr(
-        quoted(key), quoted(label), *(f"{zero_filled_sql(name)} AS {quoted(name)}" for name in features)
-    )
+    minority = df.where(as_column(label) == rare).selectExpr(quoted(key), quoted(label), *filled_columns_sql(features))
 
     draws = df.sparkSession.range(1, wanted + 1).select(
         F.col("id").alias("synthetic_no"), (F.pmod(seeded_hash("id", seed, "base"), max(size, 1)) + 1).alias("_place")
@@ -44,7 +42,7 @@ def smote(
     pairs = nearest_neighbours(bases, minority, key, features, k + 1).withColumns(
         {"neighbour_id": F.get(others, choice), "fraction": seeded_uniform("synthetic_no", seed, "fraction")}
     )
-    ends = minority.selectExpr(f"{quoted(key)} AS neighbour_id", f"array({', '.join(map(quoted, features))}) AS _end")
+    ends = minority.selectExpr(f"{quoted(key)} AS neighbour_id", f"{point_sql(features)} AS _end")
     return lookup(pairs.drop("neighbours"), ends, "neighbour_id").selectExpr(
         "synthetic_no",
         f"{quoted(key)} AS base_id",

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import double_sql, zero_filled_sql
+from cohortkit.functions.columns import projection_sql
 from cohortkit.operators.moments import cross_moments
 from cohortkit.runtime import local_frame
 
@@ -28,10 +28,9 @@ class Components:
 
     def project(self, df: DataFrame, prefix: str = "pc") -> DataFrame:
         """Add each row's centred projections as ``pc1``, ``pc2`` and so on."""
-        centred = [f"({zero_filled_sql(name)} - {double_sql(mean)})" for name, mean in zip(self.features, self.means)]
         return df.withColumns(
             {
-                f"{prefix}{number}": F.expr(" + ".join(f"{x} * {double_sql(w)}" for x, w in zip(centred, axis)))
+                f"{prefix}{number}": F.expr(projection_sql(self.features, self.means, axis))
                 for number, axis in enumerate(self.axes, start=1)
             }
         )

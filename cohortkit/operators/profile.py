@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType,
 
 from cohortkit.functions.columns import as_column, quoted
 from cohortkit.functions.numeric import safe_ratio, sum_or_zero
-from cohortkit.operators.joins import lookup, union_all
+from cohortkit.operators.joins import join_outer, lookup
 from cohortkit.operators.moments import column_stats
 from cohortkit.operators.quantiles import QUARTILES, quantile_of_distribution, value_distribution
 from cohortkit.operators.reshape import melt
@@ -72,11 +72,13 @@ def modes(df: DataFrame, columns: Sequence[str], dropna: bool = True, dtype: str
     return lookup(counts, highest, ["column_name", "frequency"], "left_semi")
 
 
-def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``nulls`` and ``percent_populated`` per column, from one pass without a shuffle of rows."""
-    columns = list(columns or df.columns)
-    counts = df.selectExpr("count(*) AS _rows", *(f"count({name}) AS {name}" for name in map(quoted, columns)))
-    return melt(counts, columns, ["_rows"], dtype="bigint", name="column_name").select(
+def null_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """``nulls`` and ``percent_populated`` per column, overall or per group, from one pass."""
+    columns = [name for name in columns or df.columns if name not in by]
+    filled = (F.expr(f"count({name}) AS {name}") for name in map(quoted, columns))
+    counts = df.groupBy(*by).agg(F.count("*").alias("_rows"), *filled)
+    return melt(counts, columns, [*by, "_rows"], dtype="bigint", name="column_name").select(
+        *by,
         "column_name",
         (F.col("_rows") - F.col("value")).alias("nulls"),
         safe_ratio("value", "_rows", scale=100).alias("percent_populated"),
@@ -128,23 +130,16 @@ def key_audit(feeds: Mapping[str, DataFrame], master: DataFrame, key: Column) ->
     ``key`` is the cleaned id, as an expression that is valid in every table. Rows are repeats if they agree
     in all columns passed in. All tables meet in one aggregate per id, so nothing is joined.
     """
-    entries = [master.select(key.alias("id"), F.lit(None).cast("string").alias("feed"), F.lit(1).alias("count"))]
-    for name, feed in feeds.items():
+    entries = [master.select(key.alias("id")).distinct().withColumn("known", F.lit(True))]
+    for place, feed in enumerate(feeds.values()):
         copies = feed.groupBy(*feed.columns).count()
-        entries.append(copies.select(key.alias("id"), F.lit(name).alias("feed"), "count"))
-    per_feed = [
-        aggregate
-        for place, name in enumerate(feeds)
-        for aggregate in (
-            sum_or_zero(F.when(F.col("feed") == name, F.col("count"))).alias(f"rows_{place}"),
-            F.count_if(F.col("feed") == name).alias(f"distinct_{place}"),
-        )
-    ]
-    ids = union_all(entries).groupBy("id").agg(F.bool_or(F.col("feed").isNull()).alias("known"), *per_feed)
-    has_id, known = F.col("id").isNotNull(), F.col("known")
+        sizes = F.sum("count").alias(f"rows_{place}"), F.count("*").alias(f"distinct_{place}")
+        entries.append(copies.groupBy(key.alias("id")).agg(*sizes))
+    ids = join_outer(entries, "id")
+    has_id, known = F.col("id").isNotNull(), F.col("known").isNotNull()
 
     def audit(place: int, name: str) -> Column:
-        rows = F.col(f"rows_{place}")
+        rows = F.coalesce(f"rows_{place}", F.lit(0))
         found = has_id & (rows > 0)
         return F.struct(
             F.lit(name).alias("feed"),

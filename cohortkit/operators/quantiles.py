@@ -7,6 +7,7 @@ Quantile ``p`` lies at zero-based position ``p(n - 1)``, worked out in whole num
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -18,9 +19,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import ColumnOrName, as_column, double_sql
+from cohortkit.functions.columns import ColumnOrName, as_column
 from cohortkit.functions.numeric import ceil_divide, floor_divide
-from cohortkit.functions.rowwise import case_when, recode
+from cohortkit.functions.rowwise import case_when
 from cohortkit.operators.ranking import running_totals
 from cohortkit.operators.reshape import melt
 from cohortkit.runtime import local_frame
@@ -110,7 +111,7 @@ def quantile_edges(df: DataFrame, bins: Mapping[str, int]) -> dict[str, list[flo
     return {name: points[name].edges(count) for name, count in bins.items() if name in points}
 
 
-def bin_fixed(column: ColumnOrName, cuts: Sequence[float], labels: Sequence[Any] | None = None) -> Column:
+def bin_fixed(column: ColumnOrName, cuts: Sequence[float | Column], labels: Sequence[Any] | None = None) -> Column:
     """The label, or number from 0, of the right-closed band between rising cuts. Null stays null."""
     labels = range(len(cuts) + 1) if labels is None else labels
     if len(labels) != len(cuts) + 1:
@@ -119,11 +120,13 @@ def bin_fixed(column: ColumnOrName, cuts: Sequence[float], labels: Sequence[Any]
     return case_when([*zip((value <= cut for cut in cuts), labels), (value.isNotNull(), labels[-1])])
 
 
-def bin_of_feature(cuts: Mapping[str, Sequence[float]]) -> Column:
-    """:func:`bin_fixed` for a long table of ``feature`` and ``value``, with other cuts for each feature."""
-    arrays = {name: F.expr(f"array({', '.join(map(double_sql, points))})") for name, points in cuts.items()}
-    own_cuts, value = recode("feature", arrays, F.array()), F.col("value")
-    return (F.array_position(F.sort_array(F.concat(own_cuts, F.array(value))), value) - 1).cast("int")
+def bin_features(values: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add the ``bin`` of :func:`bin_fixed` to a long table of ``feature`` and ``value``, by each feature's own cuts."""
+    slots = [f"_cut_{place}" for place in range(max(map(len, cuts.values()), default=0))]
+    padded = [(name, *points, *[math.inf] * (len(slots) - len(points))) for name, points in cuts.items()]
+    table = local_frame(values.sparkSession, padded, ", ".join(["feature string", *(f"{x} double" for x in slots)]))
+    with_cuts = values.join(F.broadcast(table), "feature", "left")
+    return with_cuts.withColumn("bin", bin_fixed("value", [F.col(slot) for slot in slots])).drop(*slots)
 
 
 def bin_quantile(df: DataFrame, column: str, bins: int, name: str = "bin", merge_repeats: bool = True) -> DataFrame:
@@ -141,8 +144,8 @@ def describe_quantile_bins(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         for number, (low, high) in enumerate(pairwise(points if len(points) > 1 else points * 2))
     ]
     contents = (
-        melt(df, list(bins))
-        .groupBy("feature", bin_of_feature({name: points[1:-1] for name, points in edges.items()}).alias("bin"))
+        bin_features(melt(df, list(bins)), {name: points[1:-1] for name, points in edges.items()})
+        .groupBy("feature", "bin")
         .agg(F.count("*").alias("records"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
     )
     table = local_frame(df.sparkSession, bounds, "feature string, bin int, lo double, hi double")

@@ -19,7 +19,7 @@ from cohortkit.functions.numeric import safe_ratio
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.cleaning import select_columns
 from cohortkit.operators.joins import lookup, union_all
-from cohortkit.operators.quantiles import CutPoints, bin_of_feature, collect_cut_points
+from cohortkit.operators.quantiles import CutPoints, bin_features, collect_cut_points
 from cohortkit.operators.ranking import running_totals, top_k_per_group
 from cohortkit.operators.reshape import melt
 from cohortkit.runtime import local_frame, materialize
@@ -133,8 +133,8 @@ def _monotonic_bins(rows: DataFrame, columns: Sequence[str], label: str, max_bin
     counts = materialize(_event_counts(melt(rows, columns, [label]), label))
     distribution = running_totals(counts.dropna(subset=["value"]), ["records", "events"], ["value"], ["feature"])
     points = collect_cut_points(distribution, range(2, max_bins + 1))
-    place = bin_of_feature({name: monotone_cuts(found, max_bins) for name, found in points.items()})
-    bins = counts.groupBy("feature", place.alias("place")).agg(
+    binned = bin_features(counts, {name: monotone_cuts(found, max_bins) for name, found in points.items()})
+    bins = binned.groupBy("feature", F.col("bin").alias("place")).agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.sum("records").alias("records"),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import NEVER, Period, format_date
+from cohortkit.functions.numeric import money_total
 from cohortkit.functions.rowwise import case_when, flag, replace_values, row_count_present
 from cohortkit.functions.text import folder_name, is_present, slice_text, split_columns
-from cohortkit.operators.aggregate import conditional_distinct
 from cohortkit.operators.checks import check_table
 from cohortkit.operators.joins import attach_features
 from cohortkit.operators.models import regression_forest, training_table
@@ -165,18 +165,20 @@ def _care_history(tables: Tables, period: Period) -> dict[str, DataFrame]:
     lines = paid_lines(tables["claim_lines"], period).select(
         "line_id", "member_id", "service_date", "procedure_code", "paid"
     )
-    visits = conditional_distinct(
-        mark_titled_lines(lines.distinct(), tables["code_lists"]),
-        ["member_id"],
-        "service_date",
-        conditions={"visits": F.lit(True), **{name: F.col(name) for name in VISIT_TITLES}},
-        sums={"plan_paid": F.col("paid")},
+    visits = (
+        mark_titled_lines(lines.distinct(), tables["code_lists"])
+        .groupBy("member_id")
+        .agg(
+            period.count_days("service_date").alias("visits"),
+            *(period.count_days("service_date", name).alias(name) for name in VISIT_TITLES),
+            money_total("paid").alias("plan_paid"),
+        )
     )
     denied = tables["claim_lines"].where((F.col("status") == DENIED) & period.contains("service_date"))
     fills = paid_fills(tables["pharmacy_fills"], period)
     return {
         "tenure": latest_spans(with_clean_ids(tables["enrollment"]), "member_id").select("member_id", "tenure_months"),
-        "visits": visits.withColumn("plan_paid", F.col("plan_paid").cast("double")),
+        "visits": visits,
         "denials": denied.groupBy("member_id").agg(F.count_distinct("claim_id").alias("denied_claims")),
         "fills": fills.groupBy("member_id").agg(F.count_distinct("fill_id").alias("fills")),
     }

@@ -1,7 +1,7 @@
 """Per-member features from medical claims and drug fills.
 
 One pooled account holds a large share of all lines. No job here shuffles lines by member: repeats are removed
-by line id, and distinct claims and days are counted in two steps whose first is keyed by the claim or the day.
+by line id, distinct claims are counted in two steps whose first is keyed by the claim, and days are set as bits.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from cohortkit.functions.dates import Period
 from cohortkit.functions.numeric import money_total
 from cohortkit.functions.rowwise import flag, recode, row_sum
 from cohortkit.functions.text import like_clean, slice_text
-from cohortkit.operators.aggregate import conditional_distinct, conditional_sums
+from cohortkit.operators.aggregate import conditional_sums
 from cohortkit.operators.joins import lookup
 from cohortkit.plans.periods import ACTIVITY_PERIOD, ASSESSMENT_PERIOD
 from cohortkit.sources.tables import Tables, read_table
@@ -56,7 +56,7 @@ def paid_fills(pharmacy_fills: DataFrame, period: Period) -> DataFrame:
 
 
 def label_lines(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Add each line's service ``categories`` and ``code_sets`` as arrays, without adding rows.
+    """Add each line's service ``categories`` and ``code_sets`` as arrays, in which a name can repeat.
 
     A category of kind ``pair`` needs both the procedure and the diagnosis. While the code lists are under
     Spark's broadcast threshold, lines are labelled in the stage that scans them.
@@ -75,7 +75,7 @@ def label_lines(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
     paired = F.array_intersect(*found("pair", ("procedure_code", "diagnosis_code")))
     return labelled.select(
         *lines.columns,
-        F.array_distinct(F.concat(*found("service"), paired)).alias("categories"),
+        F.concat(*found("service"), paired).alias("categories"),
         F.concat(*found("flag")).alias("code_sets"),
     )
 
@@ -99,10 +99,10 @@ def utilization_by_category(spark: SparkSession, data_dir: str, *, period: Perio
     tables = Tables(spark, data_dir)
     return (
         label_lines(paid_lines(tables["claim_lines"], period), tables["code_lists"])
-        .select(*_USAGE_COLUMNS, F.explode("categories").alias("category"))
+        .select(*_USAGE_COLUMNS, F.explode(F.array_distinct("categories")).alias("category"))
         .distinct()
         .groupBy("member_id", "category")
-        .agg(*_usage())
+        .agg(*_usage(period))
     )
 
 
@@ -116,7 +116,7 @@ def medical_cost_by_network(spark: SparkSession, data_dir: str, *, period: Perio
         .withColumn("network", F.explode(networks))
         .groupBy("member_id", "network")
         .agg(
-            *_usage(),
+            *_usage(period),
             money_total("deductible").alias("deductible_paid"),
             row_sum([F.sum("paid"), F.sum("member_share")]).cast("double").alias("total_cost"),
         )
@@ -130,22 +130,22 @@ def claim_features(spark: SparkSession, data_dir: str, *, period: Period = ACTIV
     flags = {name: flag(in_code_sets(sets)) for name, sets in CODE_SET_FLAGS.items()}
     derived = {**visits, "medical_cost": row_sum(["paid", "member_share"]), **flags}
     lines = label_lines(paid_lines(tables["claim_lines"], period), tables["code_lists"]).withColumns(derived)
-    members = conditional_distinct(
-        lines.select("line_id", "member_id", "service_date", *derived).distinct(),
-        ["member_id"],
-        "service_date",
-        conditions={name: F.col(name) for name in visits},
-        sums={name: F.col(name) for name in ("medical_cost", *flags)},
-    )
-    return members.withColumns(
-        {"medical_cost": F.col("medical_cost").cast("double"), **{name: flag(F.col(name) > 0) for name in flags}}
+    return (
+        lines.select("line_id", "member_id", "service_date", *derived)
+        .distinct()
+        .groupBy("member_id")
+        .agg(
+            *(period.count_days("service_date", name).alias(name) for name in visits),
+            money_total("medical_cost").alias("medical_cost"),
+            *(F.max(name).alias(name) for name in flags),
+        )
     )
 
 
 def visit_days(claim_lines: DataFrame, code_lists: DataFrame, period: Period, category: str) -> DataFrame:
     """``<category>_visits`` of the members who had any. Days are distinct, so repeats need no removing."""
     lines = label_lines(paid_lines(claim_lines, period), code_lists).where(F.array_contains("categories", category))
-    return lines.groupBy("member_id").agg(F.count_distinct("service_date").alias(f"{category}_visits"))
+    return lines.groupBy("member_id").agg(period.count_days("service_date").alias(f"{category}_visits"))
 
 
 def procedure_group_visits(spark: SparkSession, data_dir: str, *, period: Period = ASSESSMENT_PERIOD) -> DataFrame:
@@ -153,7 +153,8 @@ def procedure_group_visits(spark: SparkSession, data_dir: str, *, period: Period
     tables = Tables(spark, data_dir)
     lines = paid_lines(tables["claim_lines"], period).select("member_id", "service_date", "procedure_code")
     titled = mark_titled_lines(lines, tables["code_lists"]).where(" OR ".join(VISIT_TITLES))
-    return conditional_distinct(titled, ["member_id"], "service_date", {name: F.col(name) for name in VISIT_TITLES})
+    visits = (period.count_days("service_date", name).alias(name) for name in VISIT_TITLES)
+    return titled.groupBy("member_id").agg(*visits)
 
 
 def code_set_flags(
@@ -191,10 +192,10 @@ def pharmacy_tier_features(spark: SparkSession, data_dir: str, *, period: Period
 _USAGE_COLUMNS = ("line_id", "member_id", "claim_id", "service_date", "paid", "member_share")
 
 
-def _usage() -> list[Column]:
+def _usage(period: Period) -> list[Column]:
     return [
         F.count_distinct("claim_id").alias("claims"),
-        F.count_distinct("service_date").alias("visits"),
+        period.count_days("service_date").alias("visits"),
         money_total("paid").alias("plan_paid"),
         money_total("member_share").alias("member_paid"),
     ]

@@ -14,6 +14,7 @@ from cohortkit.operators import neighbours
 from cohortkit.operators.bayes import fit_naive_bayes
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.evaluation import accuracy_by
+from cohortkit.operators.joins import union_all
 from cohortkit.operators.models import (
     feature_importance,
     fit,
@@ -23,7 +24,7 @@ from cohortkit.operators.models import (
     training_table,
 )
 from cohortkit.operators.quantiles import bin_quantile
-from cohortkit.operators.sampling import SEED
+from cohortkit.operators.sampling import SEED, stratified_folds
 from cohortkit.operators.scaling import Scaler
 from cohortkit.operators.tuning import CrossValidation
 from cohortkit.plans.extract import (
@@ -38,7 +39,7 @@ from cohortkit.plans.extract import (
     split_by_year,
 )
 from cohortkit.plans.periods import TRAINING_YEAR
-from cohortkit.runtime import local_frame, materialize
+from cohortkit.runtime import in_parallel, local_frame, materialize
 from cohortkit.sources.workspace import Workspace
 
 NETWORK_LAYOUTS = ((20,), (10, 10, 10), (20, 20, 20))
@@ -176,25 +177,38 @@ def knn_accuracy_by_k(
     """Next year's accuracy for every number of neighbours up to ``max_k``, from a single neighbour search."""
     records = labelled_records(spark, data_dir)
     train, test = records.where(of_year(training_year)), records.where(of_year(training_year + 1))
-    found = neighbours.nearest_neighbours(
-        test.select(KEY, "lapsed", *features), train, KEY, features, max_k, carry=["lapsed"]
-    )
-    each_k = F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k")
-    voters = F.slice("labels", 1, F.col("k"))
-    predicted = flag(2 * F.array_size(F.array_remove(voters, 0)) > F.array_size(voters))
-    counts = (
-        found.select("lapsed", F.col("neighbours.lapsed").alias("labels"))
-        .select("*", each_k)
-        .withColumn("predicted", predicted)
+    return _accuracy_by_k(train, test, features, max_k)
+
+
+def knn_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = LIKENESS_FEATURES,
+    max_k: int = 20,
+    folds: int = 5,
+    training_year: int = TRAINING_YEAR,
+    seed: int = SEED,
+) -> DataFrame:
+    """Choose the number of neighbours within the training year, before any later outcome is known.
+
+    Each stratified fold is classified by the other folds. Gives the mean and deviation of the folds' accuracy.
+    """
+    rows = training_table(labelled_records(spark, data_dir).where(of_year(training_year)), KEY, [*features, "lapsed"])
+    fold = stratified_folds(rows, "lapsed", folds, KEY, seed)
+
+    def validate(held_out: int) -> DataFrame:
+        return _accuracy_by_k(rows.where(fold != held_out), rows.where(fold == held_out), features, max_k)
+
+    return (
+        union_all(in_parallel(spark, validate, range(folds)))
         .groupBy("k")
         .agg(
-            F.count("*").alias("tested"),
-            F.sum("predicted").alias("flagged"),
-            F.count_if(F.col("predicted") == F.col("lapsed")).alias("correct"),
+            F.sum("tested").alias("tested"),
+            F.avg("accuracy").alias("mean_accuracy"),
+            F.stddev_pop("accuracy").alias("accuracy_deviation"),
         )
     )
-    table = spark.range(1).select(each_k).join(counts, "k", "left").fillna(0)
-    return table.withColumn("accuracy", safe_ratio("correct", "tested"))
 
 
 def approximate_neighbours(
@@ -216,5 +230,25 @@ def approximate_neighbours(
     )
 
 
+def _accuracy_by_k(train: DataFrame, test: DataFrame, features: Sequence[str], max_k: int) -> DataFrame:
+    tested = test.select(KEY, "lapsed", *features)
+    found = neighbours.nearest_neighbours(tested, train, KEY, features, max_k, carry=["lapsed"])
+    each_k = F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k")
+    voters = F.slice("labels", 1, F.col("k"))
+    counts = (
+        found.select("lapsed", F.col("neighbours.lapsed").alias("labels"))
+        .select("*", each_k)
+        .withColumn("predicted", flag(2 * F.array_size(F.array_remove(voters, 0)) > F.array_size(voters)))
+        .groupBy("k")
+        .agg(
+            F.count("*").alias("tested"),
+            F.sum("predicted").alias("flagged"),
+            F.count_if(F.col("predicted") == F.col("lapsed")).alias("correct"),
+        )
+    )
+    table = train.sparkSession.range(1).select(each_k).join(counts, "k", "left").fillna(0)
+    return table.withColumn("accuracy", safe_ratio("correct", "tested"))
+
+
 def _decided(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", flag(F.col("probability") > 0.5))

@@ -50,15 +50,13 @@ def condition_burden(
             F.collect_set(F.when(F.col("kind") == "system", F.col("label"))).alias("code_systems"),
         )
     )
-
-    def distinct_codes(mark: str) -> Column:
-        """Only listed codes are gathered, so a member's set is never longer than the code list."""
-        return F.array_size(F.collect_set(F.when(F.col(mark), F.col("condition_code")))).cast("bigint")
-
-    critical, total = distinct_codes("is_critical"), distinct_codes("is_counted")
+    critical, total = F.count_if("is_critical"), F.count_if("is_counted")
+    # A member's set of systems is never longer than the code list.
     affected = F.array_distinct(F.flatten(F.collect_set("code_systems")))
     return (
         _current(tables)
+        .select("member_id", "condition_code")
+        .distinct()
         .join(codes, "condition_code", "left")
         .groupBy("member_id")
         .agg(

@@ -15,6 +15,7 @@ from cohortkit.operators.profile import key_audit
 from cohortkit.operators.ranking import keep_one
 from cohortkit.operators.reshape import crosstab_margins
 from cohortkit.plans.periods import MEMBERSHIP_MONTH, YEAR_BEFORE
+from cohortkit.runtime import in_parallel, materialize
 from cohortkit.sources.tables import Tables, read_table
 
 # What the source systems write when a member has no primary care physician.
@@ -78,7 +79,8 @@ def membership_movement(
 ) -> DataFrame:
     """For everyone active in either of two months, whether they ``stayed``, ``joined`` or ``left``."""
     spans = read_table(spark, data_dir, "enrollment")
-    earlier, later = (spans.where(is_active(month)).select("person_id").distinct() for month in (before, after))
+    active = [spans.where(is_active(month)).select("person_id").distinct() for month in (before, after)]
+    earlier, later = in_parallel(spark, materialize, active)
     groups = {"stayed": earlier.intersect(later), "joined": later.subtract(earlier), "left": earlier.subtract(later)}
     return union_all(persons.withColumn("movement", F.lit(name)) for name, persons in groups.items())
 

@@ -158,6 +158,10 @@ def balanced_outcome_study(
     features: Sequence[str] = CANDIDATES,
     attributes: Sequence[str] = ATTRIBUTES,
     weights: Mapping[str, float] = OUTCOME_WEIGHTS,
+    upper: float = 0.5,
+    lower: float = 0.5,
+    complete_only: bool = False,
+    by_significance: bool = False,
     keep: int = KEPT,
     trees: int = TREES,
     seed: int = SEED,
@@ -165,14 +169,15 @@ def balanced_outcome_study(
 ) -> DataFrame:
     """The whole study in one run: encode attributes, label, balance classes, select features and validate them.
 
-    Attributes with more than five levels are left out. Each candidate's row carries the out-of-fold
-    ``validated_auc`` of the kept set, and the cross-validation's reports are written.
+    Records are left out if their mix of outcomes lies between the ``lower`` and ``upper`` quantiles, and with
+    ``complete_only`` if they lack an outcome. So are attributes with more than five levels. Each candidate's row
+    carries the out-of-fold ``validated_auc`` of the kept set, and the cross-validation's reports are written.
     """
-    panel = _labelled_panel(spark, data_dir, [*features, *attributes], weights)
+    panel = _labelled_panel(spark, data_dir, [*features, *attributes], weights, upper, lower, complete_only)
     indicators = one_hot(fit_levels(panel, attributes), attributes) if attributes else {}
     balanced = panel.where(balance_classes(panel, "label", KEY, seed=seed)).withColumns(indicators)
     candidates = Candidates(balanced, KEY, [*features, *indicators], "label", boosted_trees(trees))
-    chosen = selection.select_by_vif(candidates, keep)
+    chosen = (selection.select_by_significance if by_significance else selection.select_by_vif)(candidates, keep)
     predictions = _validate(candidates.rows, chosen.kept, trees, seed, Workspace(spark, output))
     auc = roc_auc(predictions, "probability", "label").first()["auc"]
     return _selection_table(spark, candidates, chosen).withColumn("validated_auc", F.lit(auc).cast("double"))
@@ -216,11 +221,17 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_panel(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], weights: Mapping[str, float]
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    weights: Mapping[str, float],
+    upper: float = 0.5,
+    lower: float = 0.5,
+    complete_only: bool = False,
 ) -> DataFrame:
     refuse_leaks(columns, [*OUTCOMES, *weights, "score", "complete", KEY])
-    scored = composite_score(_panel(spark, data_dir), weights).select(KEY, *columns, "score")
-    return binarize_target(materialize(scored), "score")
+    scored = composite_score(_panel(spark, data_dir), weights, complete_only).select(KEY, *columns, "score")
+    return binarize_target(materialize(scored), "score", upper, lower).dropna(subset=["label"])
 
 
 def _explain_composite(
@@ -237,8 +248,8 @@ def _explain_composite(
     candidates = Candidates(panel, KEY, features, "label", boosted_trees(trees, balanced=True))
     table = _selection_table(spark, candidates, select(candidates, keep))
     Workspace(spark, output).report(
-        composite_scores=value_counts(panel, "score"),
-        composite_labels=value_counts(panel, "label"),
+        composite_scores=lambda: value_counts(panel, "score"),
+        composite_labels=lambda: value_counts(panel, "label"),
         significant_features=table.where(F.col("p_value") <= SIGNIFICANCE).orderBy("coefficient"),
     )
     return table

@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators.aggregate import aggregate_numeric, ratio_of_sums
+from cohortkit.operators.aggregate import aggregate_numeric, ratio_of_sums, with_overall
 from cohortkit.operators.cleaning import zero_filled
 from cohortkit.operators.clustering import kmeans
 from cohortkit.operators.joins import Lookup, lookup
-from cohortkit.operators.ranking import top_k_per_group
-from cohortkit.operators.reshape import crosstab_margins
+from cohortkit.operators.ranking import keep_one, top_k_per_group
+from cohortkit.operators.reshape import crosstab_margins, pivot_values
 from cohortkit.operators.sampling import SEED
 from cohortkit.operators.scaling import normalize_rows, prefixed
 from cohortkit.plans.areas import RATIOS, census_pieces, income_segments
 from cohortkit.plans.extract import FEATURES, KEY, all_records, of_year
 from cohortkit.plans.periods import CURRENT_YEAR
+from cohortkit.plans.quality import TRACKED_MEASURES, eligible_results, gap_rates
 from cohortkit.runtime import materialize, run_together
 from cohortkit.sources.workspace import Workspace
 
@@ -27,6 +28,13 @@ OUTREACH_SIZE = 600
 SEGMENTS = 3
 
 
+def segment_members(members: DataFrame, features: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add ``member_segment`` by the mix of the features; segment 0 has the lowest ``medical_cost``."""
+    mixes = materialize(normalize_rows(zero_filled(members, features), features, "unit_"))
+    centres = kmeans(mixes, prefixed("unit_", features), SEGMENTS, seed).numbered_by(mixes, F.avg("medical_cost"))
+    return centres.assign(mixes, "member_segment").drop(*centres.features)
+
+
 def segment_targets(
     members: DataFrame,
     key: str,
@@ -44,14 +52,10 @@ def segment_targets(
     reports both segmentations and their cross table.
     """
     spark, shown = members.sparkSession, [name for name in members.columns if name not in features]
-
-    def segment_members() -> DataFrame:
-        mixes = materialize(normalize_rows(zero_filled(members, features), features, "unit_"))
-        centres = kmeans(mixes, prefixed("unit_", features), SEGMENTS, seed).numbered_by(mixes, F.avg("medical_cost"))
-        return centres.assign(mixes, "member_segment").drop(*centres.features)
-
     segmented, areas = run_together(
-        spark, segment_members, lambda: Lookup(income_segments(spark, data_dir, SEGMENTS, seed), "zip")
+        spark,
+        lambda: segment_members(members, features, seed),
+        lambda: Lookup(income_segments(spark, data_dir, SEGMENTS, seed), "zip"),
     )
     crossed = materialize(areas.join(segmented))
     cell = crossed.where((F.col("member_segment") == 0) & (F.col("area_segment") == 0)).select(key, score)
@@ -81,8 +85,50 @@ def segment_outreach_list(
     output: str | None = None,
 ) -> DataFrame:
     """Segment a year's seniors whose delivered score reaches the threshold, and rank those to contact."""
-    candidates = all_records(spark, data_dir).where(
-        of_year(year) & (F.col("age") >= PILOT_AGE) & (F.col("prior_score") >= threshold)
-    )
-    members = candidates.select(KEY, "person_id", "zip", "prior_score", *FEATURES)
+    members = _pilot_records(spark, data_dir, year, threshold).select(KEY, "person_id", "zip", "prior_score", *FEATURES)
     return segment_targets(members, KEY, FEATURES, "prior_score", data_dir, Workspace(spark, output), size, seed)
+
+
+def segment_care_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = CURRENT_YEAR,
+    threshold: float = PILOT_THRESHOLD,
+    measures: Sequence[str] = TRACKED_MEASURES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Which segment of the outreach candidates has the most open care gaps, and so the most to gain.
+
+    Gives eligible results, gaps and gap rate per member segment and measure, with ``(all)`` in both directions.
+    A person with several records counts in the segment of the last.
+    """
+    records = _pilot_records(spark, data_dir, year, threshold).select(KEY, "person_id", *FEATURES)
+    persons = keep_one(segment_members(records, FEATURES, seed), "person_id", [F.desc(KEY)])
+    results = eligible_results(spark, data_dir, [year], measures).join(persons, "person_id")
+    return gap_rates(with_overall(results, "measure_name"), ["measure_name"], "member_segment")
+
+
+def pilot_measure_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = CURRENT_YEAR,
+    threshold: float = PILOT_THRESHOLD,
+    measures: Sequence[str] = TRACKED_MEASURES,
+) -> DataFrame:
+    """Talking points for outreach calls: each candidate's measures, met or not, last year beside this year.
+
+    There is one row per person and measure for which they were eligible in either year.
+    """
+    results = eligible_results(spark, data_dir, [year - 1, year], measures)
+    history = pivot_values(results, ["person_id", "measure_name"], "measure_year", [year - 1, year], ["numerator"])
+    persons = _pilot_records(spark, data_dir, year, threshold).groupBy("person_id")
+    return history.toDF("person_id", "measure_name", "met_last_year", "met_this_year").join(
+        persons.agg(F.max("prior_score").alias("prior_score")), "person_id"
+    )
+
+
+def _pilot_records(spark: SparkSession, data_dir: str, year: int, threshold: float) -> DataFrame:
+    is_candidate = of_year(year) & (F.col("age") >= PILOT_AGE) & (F.col("prior_score") >= threshold)
+    return all_records(spark, data_dir).where(is_candidate)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from cohortkit.operators.aggregate import aggregate_numeric
-from cohortkit.operators.association import association_matrix, chi_square
+from cohortkit.operators.association import association_matrix, chi_square, contingency_table
 from cohortkit.operators.cleaning import select_columns
 from cohortkit.operators.profile import (
     cardinality_profile,
@@ -17,6 +17,7 @@ from cohortkit.operators.profile import (
     frequency_table,
     histogram,
     modes,
+    null_profile,
 )
 from cohortkit.operators.reshape import crosstab, transpose_summary
 from cohortkit.plans.extract import FEATURES, all_records, labelled_records
@@ -58,6 +59,11 @@ def column_completeness(spark: SparkSession, data_dir: str, *, table: str = "mem
     return cardinality_profile(read_table(spark, data_dir, table))
 
 
+def feature_coverage_by_year(spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES) -> DataFrame:
+    """How well each feature is populated in each year. A model can't be carried to a year that lacks its inputs."""
+    return null_profile(all_records(spark, data_dir), features, ["plan_year"])
+
+
 def feature_histograms(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES, bins: int = 10
 ) -> DataFrame:
@@ -75,6 +81,13 @@ def chi_square_tests(spark: SparkSession, data_dir: str, *, attributes: Sequence
     return chi_square(labelled_records(spark, data_dir), attributes, "lapsed")
 
 
+def lapse_contingency_table(
+    spark: SparkSession, data_dir: str, *, attributes: Sequence[str] = TESTED_ATTRIBUTES
+) -> DataFrame:
+    """Observed against expected lapses for every level of each attribute, to see where a dependence comes from."""
+    return contingency_table(labelled_records(spark, data_dir), attributes, "lapsed")
+
+
 def lapse_feature_contrast(spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's mean among members who ``stayed`` beside its mean among those who ``lapsed``."""
     means = aggregate_numeric(labelled_records(spark, data_dir), ["lapsed"], columns=features).drop("records")

@@ -1,8 +1,8 @@
 """What the profiling jobs return, as DuckDB SQL."""
 
 from cohortkit.plans.extract import ATTRIBUTES
-from cohortkit.plans.extract_sql import long_form
-from cohortkit.plans.profiling import ENROLMENT_CATEGORIES
+from cohortkit.plans.extract_sql import LABELLED, long_form
+from cohortkit.plans.profiling import ENROLMENT_CATEGORIES, TESTED_ATTRIBUTES
 
 NUMERIC_PROFILE = f"""
 SELECT plan_year, feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
@@ -53,6 +53,11 @@ SELECT column_name, if(column_type = 'VARCHAR', 'text', 'numeric') AS kind,
 FROM (DESCRIBE member_years) JOIN filled USING (column_name) JOIN different USING (column_name)
 """
 
+FEATURE_COVERAGE_BY_YEAR = f"""
+SELECT plan_year, feature AS column_name, count(*) - count(x) AS nulls, 100 * count(x) / count(*) AS percent_populated
+FROM {long_form()} GROUP BY plan_year, feature
+"""
+
 FEATURE_HISTOGRAMS = f"""
 WITH ranges AS (
     SELECT feature, count(x) AS n, min(x) - if(min(x) = max(x), 0.5, 0) AS a, max(x) + if(min(x) = max(x), 0.5, 0) AS b
@@ -78,6 +83,18 @@ FROM (
 GROUP BY feature_a, feature_b
 """
 
+LAPSE_CONTINGENCY_TABLE = f"""
+WITH cells AS (
+    SELECT feature, x AS level, lapsed, count(*) AS n
+    FROM {long_form(TESTED_ATTRIBUTES, LABELLED, "VARCHAR")} WHERE x IS NOT NULL GROUP BY ALL
+)
+SELECT feature, level, lapsed, coalesce(n, 0) AS observed, level_total * class_total / total AS expected
+FROM (SELECT feature, level, sum(n) AS level_total FROM cells GROUP BY ALL)
+JOIN (SELECT feature, lapsed, sum(n) AS class_total FROM cells GROUP BY ALL) USING (feature)
+JOIN (SELECT feature, sum(n) AS total FROM cells GROUP BY ALL) USING (feature)
+LEFT JOIN cells USING (feature, level, lapsed)
+"""
+
 LAPSE_FEATURE_CONTRAST = f"""
 SELECT feature, avg(x) FILTER (records.lapsed = 0) AS stayed, avg(x) FILTER (records.lapsed = 1) AS lapsed
 FROM {long_form()} records WHERE records.lapsed IN (0, 1) GROUP BY feature

@@ -34,6 +34,18 @@ PRIORITY_WEIGHTS = {"eligible": 0.2, "gaps": 0.4, "primary_care_visits": -0.4}
 RATED_DOMAINS = ("Clinical", "Operations", "Safety")
 
 
+def eligible_results(spark: SparkSession, data_dir: str, years: Sequence[int], measures: Sequence[str]) -> DataFrame:
+    """One result per person, year and measure for which the person was eligible."""
+    wanted = F.col("measure_year").isin(*years) & F.col("measure_name").isin(*measures)
+    return _results(read_table(spark, data_dir, "member_measures").where(wanted)).where(F.col("denominator") > 0)
+
+
+def gap_rates(results: DataFrame, by: Sequence[str], across: str) -> DataFrame:
+    """``eligible``, ``gaps`` and ``gap_rate`` of eligible results, per value of ``across`` and over ``(all)``."""
+    rates = rates_with_total(results, by, across, F.col("numerator") == 0)
+    return rates.withColumnsRenamed({"records": "eligible", "events": "gaps", "rate": "gap_rate"})
+
+
 def measure_compliance(
     spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR, measures: Sequence[str] = TRACKED_MEASURES
 ) -> DataFrame:
@@ -66,8 +78,7 @@ def measure_gap_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     contracts = latest_spans(tables["enrollment"], "person_id").select("person_id", "contract")
     results = _results(tables["member_measures"]).where(F.col("denominator") > 0).join(contracts, "person_id", "left")
-    rates = rates_with_total(results, ["measure_year", "measure_name"], "contract", F.col("numerator") == 0)
-    return rates.withColumnsRenamed({"records": "eligible", "events": "gaps", "rate": "gap_rate"})
+    return gap_rates(results, ["measure_year", "measure_name"], "contract")
 
 
 def measure_results_by_year(spark: SparkSession, data_dir: str, *, years: Sequence[int] = PLAN_YEARS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from cohortkit.session import shared_folder
 from cohortkit.sources.delimited import write_csv
 from cohortkit.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 _VERSION = re.compile(r"v\d{6}")
 
@@ -44,6 +47,7 @@ class Workspace:
         version = Folder(self.spark, self.root) / name / f"v{number:06d}"
         write(version.path)
         (version / _COMPLETE).touch()
+        logger.info("wrote %s", version.path)
         return version.path
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
@@ -60,7 +64,10 @@ class Workspace:
     def stage(self, name: str, depends_on: Any, build: Callable[[], DataFrame]) -> DataFrame:
         """Resume from the stage that was completed for the same ``depends_on``, or build and store it."""
         stage = stage_name(name, depends_on)
-        return self.read(stage) if self.location(stage) else self.save(stage, build())
+        if path := self.location(stage):
+            logger.info("resuming from %s", path)
+            return self.read(stage)
+        return self.save(stage, build())
 
     def export(self, name: str, df: DataFrame, **options: Any) -> str:
         """Write a headed CSV list; the options are those of :func:`write_csv`."""

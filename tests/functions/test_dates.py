@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -39,6 +39,15 @@ def test_a_span_must_cover_every_day(frame):
     assert [row[0] for row in covered.collect()] == [True, False, False, None]
 
 
+def test_distinct_days_are_counted_within_the_period_only(frame):
+    year = Period.year(2020)
+    days = [year.first + timedelta(days=offset) for offset in range(-70, 384)]
+    rows = [(day, day.day == 1 or None) for day in days * 2] + [(None, True)]
+    df = frame(rows, "day date, is_first boolean")
+    assert df.agg(year.count_days("day"), year.count_days("day", "is_first")).first() == (366, 12)
+    assert df.limit(0).agg(year.count_days("day")).first() == (0,)
+
+
 def test_period_parses_years_months_and_ranges():
     assert Period.parse("2020") == Period(date(2020, 1, 1), date(2020, 12, 31))
     assert Period.parse("2020-02") == Period.parse("2020-02-01..2020-02-29")

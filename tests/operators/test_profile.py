@@ -11,8 +11,8 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def table(frame):
-    large = 2**60
-    rows = [(large, "a", 0.0, None), (large + 1, "b", -0.0, None), (large + 2, None, 0.0, None), (large, None, 0.0, None)]
+    ids = [2**60 + offset for offset in (0, 1, 2, 0)]
+    rows = zip(ids, ["a", "b", None, None], [0.0, -0.0, 0.0, 0.0], [None] * 4)
     return frame(rows, "id bigint, text string, zero double, empty int")
 
 

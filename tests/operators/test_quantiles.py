@@ -37,6 +37,12 @@ def test_bins_are_closed_on_the_right(frame, evaluate):
     assert evaluate(bands, [3, 4, 7, 8, None], "int") == ["High", "Medium", "Medium", "Low", None]
 
 
+def test_each_feature_is_binned_by_its_own_cuts(frame):
+    rows = [("many", 9.0, 3), ("many", 2.0, 1), ("few", 9.0, 1), ("few", None, None), ("none", 9.0, 0)]
+    values = frame([row[:2] for row in rows], "feature string, value double")
+    assert_rows(quantiles.bin_features(values, {"many": [1, 2, 3], "few": [5], "none": []}), rows)
+
+
 def test_repeated_edges_merge_and_empty_bins_stay(frame):
     df = frame([(0, 5, 0), (0, 5, 9), (0, 5, None), (0, 5, None), (8, 5, None)], "zeros int, constant int, two int")
     expected = [

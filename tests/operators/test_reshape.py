@@ -27,7 +27,8 @@ def test_pivots_have_a_column_for_every_listed_value(sales):
 
 def test_flags_for_many_codes(frame):
     codes = [f"C{number}" for number in range(130)]
-    df = frame([(1, "C0"), (1, "C63"), (1, "C64"), (1, "C129"), (1, "C64"), (2, "c1"), (3, None)], "id int, code string")
+    rows = [(1, "C0"), (1, "C63"), (1, "C64"), (1, "C129"), (1, "C64"), (2, "c1"), (3, None)]
+    df = frame(rows, "id int, code string")
     raised = [int(number in (0, 63, 64, 129)) for number in range(130)]
     assert_rows(reshape.pivot_flags(df, "id", "code", codes), [(1, *raised), (2, *[0] * 130), (3, *[0] * 130)])
 

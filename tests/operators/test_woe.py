@@ -1,7 +1,5 @@
 import math
 
-import pytest
-
 from cohortkit.operators import woe
 from tests.support import assert_rows
 

@@ -22,14 +22,16 @@ def test_each_contract_gets_its_lists_and_a_rerun_replaces_them(spark, make_tabl
         written = read_list(workspace, "work_lists", f"contract_folder=H1/list={name}")
         assert written.person_id.tolist() == persons
         assert not {"high_priority", "urgency"} & set(written)
-    assert read_report(workspace, "unassigned_members").set_index("contract").without_owner.to_dict() == {"H1": 1, "H2": 0}
+    unassigned = read_report(workspace, "unassigned_members").set_index("contract")
+    assert unassigned.without_owner.to_dict() == {"H1": 1, "H2": 0}
 
     care.care_gap_work_lists(spark, make_tables(care_roster=roster[-1:]), output=workspace.root)
     assert [path.name for path in Path(workspace.location("work_lists")).glob("contract*")] == ["contract_folder=H2"]
 
 
 def test_the_forest_with_the_least_error_is_saved(spark, data_dir, workspace):
-    grid = {"features_per_split": (1, max(care.FULL_GRID["features_per_split"])), "node_size": (9,), "row_share": (0.55,)}
+    widest = max(care.FULL_GRID["features_per_split"])
+    grid = {"features_per_split": (1, widest), "node_size": (9,), "row_share": (0.55,)}
     found = care.assessment_forest_model(spark, data_dir, grid=grid, trees=15, output=workspace.root)
     scored, mart = by_key(found, "person_id"), read_list(workspace, "assessment_mart").dropna(subset=["missed"])
     for _, persons in scored.groupby("missed"):

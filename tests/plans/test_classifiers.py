@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
+from cohortkit.operators.sampling import stratified_folds
 from cohortkit.plans import classifiers
-from cohortkit.plans.extract import FEATURES
+from cohortkit.plans.extract import FEATURES, LIKENESS_FEATURES, labelled_records
 from tests.brute_force import auc, distance_matrix, standardised
-from tests.support import by_key, read_report
+from tests.support import assert_rows, by_key, read_report
 
 
 def test_a_leaf_gives_the_lapse_share_of_its_training_records(spark, data_dir, labelled, workspace):
@@ -40,6 +41,19 @@ def test_the_best_network_layout_scores_later_years(spark, data_dir, workspace):
     assert auc(test.probability, test.lapsed) > 0.65
 
 
+def test_cross_validated_votes_equal_those_from_all_distances(spark, data_dir, labelled):
+    df = labelled_records(spark, data_dir).where("plan_year = 2018")
+    folds = by_key(df.withColumn("fold", stratified_folds(df, "lapsed", 2, "record_id")), "record_id").fold
+    points, accuracies = labelled[list(LIKENESS_FEATURES)].fillna(0), []
+    for fold in (0, 1):
+        test, train = folds.index[folds == fold], folds.index[folds != fold]
+        order = distance_matrix(points.loc[test].to_numpy(), points.loc[train].to_numpy()).argsort(kind="stable")
+        votes = labelled.lapsed[train].to_numpy()[order]
+        accuracies.append([((votes[:, :k].mean(axis=1) > 0.5) == labelled.lapsed[test]).mean() for k in (1, 2, 3, 4)])
+    expected = zip((1, 2, 3, 4), [len(folds)] * 4, np.mean(accuracies, axis=0), np.std(accuracies, axis=0))
+    assert_rows(classifiers.knn_cross_validation(spark, data_dir, max_k=4, folds=2), expected)
+
+
 def test_look_alikes_are_nearly_always_the_true_neighbours(spark, data_dir, records):
     found = by_key(classifiers.approximate_neighbours(spark, data_dir), "record_id", "neighbour_rank")
     features = records[list(FEATURES)]

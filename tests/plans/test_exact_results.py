@@ -25,6 +25,8 @@ from cohortkit.plans import (
     membership_sql,
     outcomes,
     outcomes_sql,
+    outreach,
+    outreach_sql,
     preparation,
     preparation_sql,
     profiling,
@@ -72,13 +74,16 @@ STATEMENTS = {
     care.assessment_feature_mart: care_sql.ASSESSMENT_FEATURE_MART,
     areas.area_ratios: areas_sql.AREA_RATIOS,
     mart.member_feature_mart: mart_sql.MEMBER_FEATURE_MART,
+    outreach.pilot_measure_history: outreach_sql.PILOT_MEASURE_HISTORY,
     profiling.numeric_profile: profiling_sql.NUMERIC_PROFILE,
     profiling.categorical_profile: profiling_sql.CATEGORICAL_PROFILE,
     profiling.text_column_summary: profiling_sql.TEXT_COLUMN_SUMMARY,
     profiling.feature_modes: profiling_sql.FEATURE_MODES,
     profiling.column_completeness: profiling_sql.COLUMN_COMPLETENESS,
+    profiling.feature_coverage_by_year: profiling_sql.FEATURE_COVERAGE_BY_YEAR,
     profiling.feature_histograms: profiling_sql.FEATURE_HISTOGRAMS,
     profiling.correlation_matrix: profiling_sql.CORRELATION_MATRIX,
+    profiling.lapse_contingency_table: profiling_sql.LAPSE_CONTINGENCY_TABLE,
     profiling.lapse_feature_contrast: profiling_sql.LAPSE_FEATURE_CONTRAST,
     profiling.market_persons_by_year: profiling_sql.MARKET_PERSONS_BY_YEAR,
     preparation.impute_missing: preparation_sql.IMPUTE_MISSING,

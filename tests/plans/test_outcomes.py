@@ -14,7 +14,7 @@ def panel(data_dir, records):
     """The panel with its composite label."""
     rows = connect(data_dir).sql(outcomes_sql.BENEFIT_CHANGE_PANEL).df().set_index("record_id").join(records)
     score = sum(weight * (rows[name] == 1) for name, weight in OUTCOME_WEIGHTS.items())
-    return rows.assign(label=(score > score.median()).astype(int)).sort_index()
+    return rows.assign(score=score, label=(score > score.median()).astype(int)).sort_index()
 
 
 def rescaled(rows):
@@ -61,7 +61,8 @@ def test_elimination_steps_are_numbered_without_gaps(spark, data_dir, panel):
 
 
 def test_each_outcome_is_explained_on_its_own_records(spark, data_dir, panel, workspace):
-    found = outcomes.outcome_driver_analysis(spark, data_dir, outcomes=["outcome_2"], trees=TREES, output=workspace.root)
+    settings = {"outcomes": ["outcome_2"], "trees": TREES, "output": workspace.root}
+    found = outcomes.outcome_driver_analysis(spark, data_dir, **settings)
     kept, rows = by_key(found.where("kept"), "feature"), panel.dropna(subset=["outcome_2"])
     assert (found.count(), len(kept)) == (28, 20)
     assert_estimates(kept, rows, "outcome_2")
@@ -82,9 +83,11 @@ def test_out_of_fold_predictions_carry_the_signal(spark, data_dir, panel, worksp
 
 def test_the_whole_study_runs_on_balanced_classes(spark, data_dir, panel, workspace):
     settings = {"features": ["pcp_visits", "refills"], "attributes": ["gender", "market"], "keep": 2, "trees": TREES}
-    found = by_key(outcomes.balanced_outcome_study(spark, data_dir, output=workspace.root, **settings), "feature")
+    study = outcomes.balanced_outcome_study(spark, data_dir, upper=0.75, lower=0.25, output=workspace.root, **settings)
+    found, low, high = by_key(study, "feature"), *panel.score.quantile([0.25, 0.75])
     assert set(found.index) == {"pcp_visits", "refills", "gender_M"} and (found.status == "kept").sum() == 2
-    assert read_report(workspace, "classification").support.tolist()[:2] == [panel.label.value_counts().min()] * 2
+    smaller_class = min((panel.score > high).sum(), (panel.score <= low).sum())
+    assert read_report(workspace, "classification").support.tolist()[:2] == [smaller_class] * 2
 
 
 @pytest.mark.parametrize("job", [outcomes.composite_driver_discovery, outcomes.outcome_driver_analysis])

@@ -51,4 +51,5 @@ def test_the_second_opinion_learns_only_from_earlier_years(spark, data_dir, reco
 
 def test_descent_trace(spark, data_dir, labelled):
     features = standardised(labelled[list(regressions.DESCENT_FEATURES)])
-    assert_rows(regressions.logistic_descent_trace(spark, data_dir), descent_trace(features, labelled.lapsed, 0.01, 500))
+    expected = descent_trace(features, labelled.lapsed, 0.01, 500)
+    assert_rows(regressions.logistic_descent_trace(spark, data_dir), expected)

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from cohortkit.plans import areas, areas_sql, outreach, segments
+from cohortkit.operators.aggregate import ALL
+from cohortkit.plans import areas, areas_sql, outreach, quality_sql, segments
 from cohortkit.plans.extract import FEATURES
 from tests.brute_force import best_inertia, density_clusters, share_nearest_own_mean, standardised, unit_rows
 from tests.support import assert_rows, by_key, connect, load, read_list, read_report
@@ -101,6 +102,17 @@ def test_outreach_ranks_the_best_scores_of_the_chosen_cell(spark, data_dir, reco
     assert read_list(workspace, "outreach_list").record_id.tolist() == best
 
 
+def test_gap_rates_follow_the_segments_of_the_outreach_list(spark, data_dir):
+    listed = by_key(outreach.segment_outreach_list(spark, data_dir), "record_id")
+    segment = listed.groupby("person_id").member_segment.last().astype(str)
+    compliance = connect(data_dir).sql(quality_sql.MEASURE_COMPLIANCE).df().set_index("person_id")
+    expected = compliance.assign(colon_gaps=compliance.gap_colon_screen == 1).groupby(segment).sum()
+    expected.loc[ALL] = expected.sum()
+    found = by_key(outreach.segment_care_gaps(spark, data_dir), "measure_name", "member_segment")
+    assert found.gap_rate[ALL].to_dict() == pytest.approx((expected.gaps / expected.eligible).to_dict())
+    assert found.gaps["colon_screen"].to_dict() == expected.colon_gaps.to_dict()
+
+
 def test_area_segment_zero_has_the_fewest_high_earners(spark, data_dir, ratios):
     found, filled = by_key(areas.income_segments(spark, data_dir), "zip").area_segment, ratios.fillna(ratios.mean())
     assert share_nearest_own_mean(unit_rows(filled), found) >= 0.98

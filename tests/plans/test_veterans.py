@@ -35,8 +35,9 @@ def test_the_model_tells_veterans_apart_in_the_test_set(training):
     workspace, scored = training
     test = scored[scored.split == "test"]
     assert len(test) == math.ceil(3 * len(scored) / 10)
-    assert auc(test.propensity, test.target) > 0.6
-    assert read_report(workspace, "auc").set_index("split").auc["test"] == pytest.approx(auc(test.propensity, test.target))
+    area = auc(test.propensity, test.target)
+    assert area > 0.6
+    assert read_report(workspace, "auc").set_index("split").auc["test"] == pytest.approx(area)
     assert read_report(workspace, "test_confusion").records.sum() == len(test)
     importance = read_report(workspace, "feature_importance")
     assert importance.importance.is_monotonic_decreasing and (importance.odds_ratio > 0).all()
@@ -52,7 +53,8 @@ def test_wrong_features_are_refused(spark, data_dir, settings):
 def test_scoring_uses_the_saved_model_and_fits_nothing(spark, data_dir, training, workspace, monkeypatch):
     models, trained = training
     monkeypatch.setattr(veterans, "fit", Mock(side_effect=AssertionError("fitted again")))
-    scored = by_key(veterans.population_scoring(spark, data_dir, model_dir=models.root, output=workspace.root), "person_id")
+    found = veterans.population_scoring(spark, data_dir, model_dir=models.root, output=workspace.root)
+    scored = by_key(found, "person_id")
     assert (scored.propensity - trained.propensity).dropna().eq(0).mean() > 0.9
     assert scored.decile.eq(deciles(scored, "propensity", "person_id")).all()
     assert scored.pilot.equals((scored.propensity >= 0.19) & (scored.age >= 65))

@@ -6,6 +6,7 @@ import pytest
 from cohortkit.cli import build_parser, find_jobs, run
 from cohortkit.functions.dates import Period
 from cohortkit.plans.membership import active_members
+from cohortkit.sources.database import Connection, Slicing
 
 
 def parse(*arguments):
@@ -28,6 +29,13 @@ def test_options_are_read_by_the_type_of_their_setting():
     assert (target.weights, target.complete_only, target.upper) == ({"outcome_2": 3}, True, 0.5)
 
 
+def test_a_database_job_takes_a_url_and_needs_its_query():
+    found = parse("extract_measure_summary", "jdbc:example://host", "--query", "SELECT 1", "--slicing", "den:0:90:3")
+    assert (found.source, found.slicing) == (Connection("jdbc:example://host"), Slicing("den", 0, 90, 3))
+    with pytest.raises(SystemExit, match="2"):
+        parse("extract_measure_summary", "jdbc:example://host")
+
+
 def test_a_job_runs_with_its_settings_and_stores_its_result(spark, data_dir, tmp_path):
     run(spark, parse("active_members", data_dir, "--month", "2019-03", "--result", str(tmp_path / "members")))
     expected = active_members(spark, data_dir, month=Period.month(2019, 3))
