@@ -186,12 +186,13 @@ class _Cloud:
 
     def _fit(self, k: int, seed: int) -> tuple[float, list[np.ndarray]]:
         estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=_TOLERANCE * self.spread)
-        model = estimator.fit(self.vectors)
+        # The default solver fails if the initialisation finds fewer than k centres.
+        model = estimator.setSolver("row").fit(self.vectors)
         occupied = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
         return model.summary.trainingCost, occupied
 
     def _completed(self, centres: Centres, k: int) -> Centres:
-        """When most rows are copies MLlib can find too few clusters. Start the rest at the farthest rows."""
+        """With few points or extreme outliers MLlib can find too few clusters. Start the rest at the farthest rows."""
         while len(centres.points) < k:
             farthest = centres.assign(self.rows, "_label", "_gap").orderBy(F.desc("_gap")).first()
             if farthest["_gap"] <= 1e-9 * self.spread:

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import as_column, filled_columns_sql, quoted
 from cohortkit.functions.rowwise import recode
-from cohortkit.operators.checks import refuse_leaks
+from cohortkit.operators.checks import DataCheckError, refuse_leaks
 from cohortkit.operators.cleaning import require_columns
 from cohortkit.operators.sampling import SEED, class_sizes
-from cohortkit.runtime import local_frame, materialize
+from cohortkit.runtime import local_frame, materialize, shuffle_partitions
 
 # MLlib grows no deeper tree; it stands in for "no limit".
 MAX_TREE_DEPTH = 30
+MIN_ROWS_PER_TASK = 4_000
 
 
 @dataclass(frozen=True)
@@ -162,9 +163,13 @@ class Model:
 
 
 def training_table(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Store the key and the columns that fits will read many times, evenly spread and in key order."""
+    """Store the key and the columns that fits will read many times, evenly spread and in key order.
+
+    Fitting is much work per byte, so the number of tasks follows the rows and is not left to adaptive execution.
+    """
     narrow = df.select(*map(as_column, dict.fromkeys([key, *columns])))
-    return materialize(narrow.repartition(key).sortWithinPartitions(key))
+    stored = materialize(narrow.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key))
+    return stored.coalesce(stored.count() // MIN_ROWS_PER_TASK + 1)
 
 
 def fit(
@@ -173,6 +178,8 @@ def fit(
     """Fit on all rows of ``df``. A classifier's label holds the numbers from 0 to ``classes - 1``."""
     refuse_leaks(features, [label])
     require_columns(df, [*features, label])
+    if df.isEmpty():
+        raise DataCheckError(f"there are no rows to learn {label} from")
     estimator = learner.estimator(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction", seed=seed, **learner.settings
     )

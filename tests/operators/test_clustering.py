@@ -28,8 +28,10 @@ def test_planted_groups_are_recovered(spark, blobs):
 
 @pytest.mark.parametrize(("others", "clusters"), [(0, 1), (1, 2), (4, 3)])
 def test_no_cluster_is_empty_when_nearly_all_rows_are_copies(frame, others, clusters):
-    df = frame([(0.0, None)] * 300 + [(float(x), 1.0) for x in range(others)], "x double, y double")
-    centres = clustering.kmeans(df, AXES, 3)
+    axes = [f"x{axis}" for axis in range(30)]
+    rows = [(9.0,) * 29 + (None,)] * 300 + [(x + 1.0,) * 30 for x in range(others)]
+    df = frame(rows, ", ".join(f"{axis} double" for axis in axes))
+    centres = clustering.kmeans(df, axes, 3)
     assert len(centres.points) == centres.assign(df).select("segment").distinct().count() == clusters
 
 

@@ -58,6 +58,11 @@ def test_the_label_is_refused_as_a_feature(rows):
         models.fit(models.decision_tree(), rows, ["signal", "label"], "label")
 
 
+def test_nothing_is_learnt_from_no_rows(rows):
+    with pytest.raises(ValueError, match="no rows to learn label from"):
+        models.fit(models.boosted_trees(balanced=True), rows.limit(0), FEATURES, "label")
+
+
 def test_balancing_gives_the_classes_equal_weight(rows):
     forest = models.random_forest(1, bootstrap=False, balanced=True)
     assert models.fit(forest, rows, ["constant"], "label").score(rows).first().score == pytest.approx(0.5)

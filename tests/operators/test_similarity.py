@@ -37,9 +37,7 @@ def cosine(query, target):
     return round(dot / (math.hypot(*query.values()) * math.hypot(*target.values())), 9)
 
 
-@pytest.mark.parametrize(("k", "first_wave"), [(3, 10_000), (1, 20), (7, 20)])
-def test_matches_equal_those_from_scoring_all_pairs(frame, k, first_wave):
-    queries, targets = documents(1, 150), documents(2, 400)
+def assert_matches_all_pairs(frame, queries, targets, k, first_wave=10_000):
     expected = []
     for key, query in queries.items():
         scores = sorted((-cosine(query, target), other) for other, target in targets.items())[:k]
@@ -48,5 +46,18 @@ def test_matches_equal_those_from_scoring_all_pairs(frame, k, first_wave):
     assert_rows(cosine_top_k(*(frame(rows, SCHEMA) for rows in sides), k, first_wave), expected)
 
 
+@pytest.mark.parametrize(("k", "first_wave"), [(3, 10_000), (1, 20), (7, 20), (90, 10_000)])
+def test_matches_equal_those_from_scoring_all_pairs(frame, k, first_wave):
+    assert_matches_all_pairs(frame, documents(1, 150), documents(2, 400), k, first_wave)
+
+
+def test_long_and_short_documents_match_through_their_heavy_terms(frame):
+    filler = Counter(f"filler{place}" for place in range(200))
+    queries = {1: filler + Counter(bill=90), 2: Counter(claim=1, filler3=1)}
+    targets = {1: filler + Counter(claim=90), 2: Counter(bill=1, other=1), 3: Counter(bill=9, filler1=1)}
+    targets |= {4: Counter(bill=10, other=1), 5: Counter(claim=20, other=3), 6: Counter(filler3=1, other=2)}
+    assert_matches_all_pairs(frame, queries, targets, k=1)
+
+
 def test_without_targets_nothing_matches(frame):
     assert cosine_top_k(frame([(1, "bill", 1)], SCHEMA), frame([], SCHEMA), 3).isEmpty()

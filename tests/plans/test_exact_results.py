@@ -120,3 +120,18 @@ STATEMENTS = {
 def test_job_matches_its_statement(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (lapse_scores.classification_report, 4),
+        (profiling.correlation_matrix, 576),
+        (screening.prune_correlated, 24),
+        (classifiers.knn_accuracy_by_k, 20),
+        (segments.nearest_centroid_assignment, 0),
+        (mart.member_feature_mart, 0),
+    ],
+)
+def test_reports_keep_their_shape_on_empty_tables(spark, make_tables, job, rows):
+    assert job(spark, make_tables()).count() == rows
