@@ -101,7 +101,7 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED, res
     return _Cloud(df, features).centres(k, seed, restarts)
 
 
-def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = SEED, restarts: int = 1) -> DataFrame:
+def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = SEED, restarts: int = 2) -> DataFrame:
     """For each number of clusters, the summed squared and the mean plain distance to the nearest centre."""
     cloud = _Cloud(df, features)
     fits = in_parallel(df.sparkSession, lambda k: cloud.centres(k, seed, restarts), ks)

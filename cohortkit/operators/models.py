@@ -72,7 +72,7 @@ def random_forest(
         "minInstancesPerNode": min_leaf,
         "bootstrap": bootstrap,
         # Remembering each row's node in every tree takes memory, and pays only where trees grow deep.
-        "cacheNodeIds": not max_depth and not split_share,
+        "cacheNodeIds": not max_depth,
     }
     return Learner(RandomForestClassifier, settings, balanced)
 

@@ -23,7 +23,7 @@ from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.joins import TILE, lookup, tile
 from cohortkit.operators.ranking import first_copies
 from cohortkit.operators.sampling import SEED, seeded_uniform
-from cohortkit.runtime import materialize, run_together
+from cohortkit.runtime import in_parallel, materialize
 
 CELL_ROWS = 2_048
 
@@ -65,7 +65,8 @@ def nearest_neighbours(
         unvisited = cells != boxes.home(points)[rows]
         return rows[unvisited], cells[unvisited]
 
-    cells, visits = search.route_both(_to_home(boxes.home), _to_home(boxes.home))
+    routed = (_route(rows, _to_home(boxes.home)) for rows in (search.candidates, search.points))
+    cells, visits = in_parallel(queries.sparkSession, materialize, routed)
     at_home = materialize(search.best(search.compare(visits, cells)))
     radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
     reach = search.points.join(at_home, "query_id", "left").select("query_id", "point", radius.alias("radius"))
@@ -87,18 +88,23 @@ def approximate_neighbours(
     """Like :func:`nearest_neighbours`, for many features: only about ``recall`` of the true ones are found.
 
     Each query visits a fixed number of its nearest cells. That number is measured, not guessed: a few hundred
-    queries search all cells, to see how far down their true neighbours lie. Distances are always exact, and
-    every query gets ``k`` candidates if that many exist.
+    queries search all cells, to see how far down their true neighbours lie. A point that many rows share is sure
+    to be among them, so no single miss can spoil the recall. Distances are always exact, and every query gets ``k``
+    candidates if that many exist.
     """
     search = _Search(queries, candidates, key, features, k, ())
     count = min(math.ceil(search.size / cell_rows), _MAX_PIVOTS)
-    if count <= 1 or not search.query_count:
+    if count <= 1 or search.points.isEmpty():
         return search.attach(search.in_one_cell())
     pivots = PivotCells.fit(search.sample_for(count, seed), count)
     cells = materialize(_route(search.candidates, _to_home(pivots.home)))
-    visits = max(_visits_for_recall(search, pivots, cells, recall, seed), _visits_to_fill(pivots, cells, k))
-    probes = materialize(_route(search.points, _to_nearest(pivots, visits)))
-    return search.attach(search.best(search.compare(probes, cells)))
+    trial = search.trial_queries(seed)
+    everywhere = materialize(_route(trial, _to_nearest(pivots, len(pivots.pivots))))
+    exact = materialize(search.best(search.compare(everywhere, cells)))
+    needed = _visits_for_recall(exact.join(trial, "query_id"), pivots, cells, recall)
+    others = search.points.join(F.broadcast(trial.select("query_id")), "query_id", "left_anti")
+    probes = materialize(_route(others, _to_nearest(pivots, max(needed, _visits_to_fill(pivots, cells, k)))))
+    return search.attach(search.best(exact.unionByName(search.compare(probes, cells))))
 
 
 def knn_classify(
@@ -130,11 +136,11 @@ class _Search:
         point = F.expr(point_sql(features))
         self.k, self.queries = k, queries.withColumn("_point", point)
         located = candidates.select(point.alias("point"), as_column(key).alias("neighbour_id"), *carry)
-        self.points, self.candidates = run_together(
-            queries.sparkSession,
-            lambda: materialize(queries.groupBy(point.alias("point")).agg(F.min(key).alias("query_id"))),
-            lambda: materialize(first_copies(located, ["point"], "neighbour_id", k)),
+        distinct = queries.groupBy(point.alias("point")).agg(F.min(key).alias("query_id"), F.count("*").alias("copies"))
+        self._counted_points, self.candidates = in_parallel(
+            queries.sparkSession, materialize, [distinct, first_copies(located, ["point"], "neighbour_id", k)]
         )
+        self.points = self._counted_points.drop("copies")
         axes = range(len(features))
         bounds = (f"array({', '.join(f'{end}(point[{axis}])' for axis in axes)})" for end in ("min", "max"))
         self.size, low, high = self.candidates.selectExpr("count(*)", *bounds).first()
@@ -144,9 +150,10 @@ class _Search:
             "neighbours", located.select(F.array(neighbour)).schema.toNullable()[0].dataType
         )
 
-    @property
-    def query_count(self) -> int:
-        return self.points.count()
+    def trial_queries(self, seed: int) -> DataFrame:
+        """A fixed number of query points, each drawn with a chance in proportion to the rows that share it."""
+        draw = seeded_uniform("query_id", seed, "recall") / F.col("copies")
+        return materialize(self._counted_points.orderBy(draw, "query_id").limit(_RECALL_QUERIES).drop("copies"))
 
     def sample_for(self, cells: int, seed: int) -> np.ndarray:
         """Enough candidate points to lay out that many cells, in a seeded random order."""
@@ -154,13 +161,6 @@ class _Search:
         drawn = self.candidates.select(seeded_uniform("neighbour_id", seed, "cells").alias("draw"), "point")
         return _matrix(drawn.where(F.col("draw") < share).toArrow().sort_by("draw")["point"])
 
-    def route_both(self, candidates: Router, queries: Router) -> list[DataFrame]:
-        return run_together(
-            self.points.sparkSession,
-            lambda: materialize(_route(self.candidates, candidates)),
-            lambda: materialize(_route(self.points, queries)),
-        )
-
     def in_one_cell(self) -> DataFrame:
         """The search when all candidates together are no more than a cell's worth."""
         visits, cells = (rows.withColumn("cell", F.lit(0)) for rows in (self.points, self.candidates))
@@ -188,15 +188,11 @@ class _Search:
         return attached.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
 
-def _visits_for_recall(search: _Search, pivots: PivotCells, cells: DataFrame, recall: float, seed: int) -> int:
+def _visits_for_recall(true_pairs: DataFrame, pivots: PivotCells, cells: DataFrame, recall: float) -> int:
     """How many of its nearest cells a query must visit to find the wanted share of true neighbours.
 
     What is broadcast and collected here is k rows for each of the trial queries, whose number is fixed.
     """
-    draw = seeded_uniform("query_id", seed, "recall")
-    trial = materialize(search.points.orderBy(draw, "query_id").limit(_RECALL_QUERIES))
-    everywhere = materialize(_route(trial, _to_nearest(pivots, len(pivots.pivots))))
-    true_pairs = search.best(search.compare(everywhere, cells)).join(trial, "query_id")
     wanted = true_pairs.select("point", F.explode("neighbours.neighbour_id").alias("neighbour_id"))
     located = cells.select("neighbour_id", "cell").join(F.broadcast(wanted), "neighbour_id").toArrow()
     order = pivots.nearest(_matrix(located["point"]), len(pivots.pivots))

@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Wide projections whose generated code is too long for the JIT compiler are split up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs run many short queries. Let them share compiled code, which an isolated class loader would prevent.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # MLlib's shuffles and all checkpoints go through the serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }

@@ -45,7 +45,7 @@ def test_with_few_candidates_a_query_gets_them_all(table_of, search, size):
 
 def test_approximate_search_reaches_its_recall_and_leaves_nobody_short(table_of):
     generator = np.random.default_rng(3)
-    queries, candidates = generator.standard_t(4, (600, 10)), generator.standard_t(4, (3_000, 10))
+    queries, candidates = generator.standard_t(4, (3_000, 10)), generator.standard_t(4, (3_000, 10))
     queries[0], candidates[::3] = 1e4, candidates[0]
     df = table_of(queries)
     found = approximate_neighbours(df, table_of(candidates), "id", df.columns[1:], 5, cell_rows=40).collect()
@@ -55,7 +55,17 @@ def test_approximate_search_reaches_its_recall_and_leaves_nobody_short(table_of)
         assert len(set(ids)) == 5
         assert [entry.distance for entry in row.neighbours] == pytest.approx(sorted(distances[row.id, ids]))
         hits += (distances[row.id, ids] <= np.sort(distances[row.id])[4]).sum()
-    assert len(found) == 600 and hits / 3_000 > 0.92
+    assert len(found) == 3_000 and hits / 15_000 > 0.92
+
+
+def test_a_point_that_many_queries_share_gets_its_true_neighbours(table_of):
+    generator = np.random.default_rng(4)
+    queries, candidates = generator.normal(size=(1_500, 10)), generator.normal(size=(2_000, 10))
+    queries[::3] = 0
+    df = table_of(queries)
+    found = approximate_neighbours(df, table_of(candidates), "id", df.columns[1:], 5, recall=0.1, cell_rows=40)
+    nearest = distance_matrix(queries[:1], candidates)[0].argsort()[:5]
+    assert_rows(found.where("id % 3 = 0").select("neighbours.neighbour_id").distinct(), [(nearest.tolist(),)])
 
 
 def test_a_tied_vote_goes_to_the_smaller_label(frame):

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,6 +37,7 @@ def test_totals_survive_repeats_late_lines_and_a_crash(spark, tmp_path, workspac
         crashing.setattr(CurrentTable, "upsert", store_then_crash)
         update()
     assert_rows(update(), [("01", 2020, 1, 3, 2, 2, 2.0), ("01", 2018, 3, 1, 1, 1, 0.0)])
+    assert list(Path(workspace.root).rglob("*.changelog")), "the state is not in RocksDB"
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
