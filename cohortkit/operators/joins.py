@@ -14,7 +14,7 @@ from cohortkit.functions.columns import as_column
 from cohortkit.functions.numeric import ceil_divide
 from cohortkit.functions.rowwise import row_sum
 from cohortkit.operators.checks import unique_on
-from cohortkit.runtime import materialize, shuffle_partitions
+from cohortkit.runtime import materialize, task_count
 
 BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 500_000
@@ -63,7 +63,9 @@ class Lookup:
         copies = join_on(self.table, hot, self.keys, "left", nulls_match=True).select(
             *map(as_column, self.table.columns), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
         )
-        return join_on(salted_rows, copies, [*self.keys, "_salt"], how, self.nulls_match).drop("_salt")
+        # The hint keeps Spark from broadcasting after all, on an estimate that is below the measured size.
+        joined = join_on(salted_rows, copies.hint("shuffle_merge"), [*self.keys, "_salt"], how, self.nulls_match)
+        return joined.drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The heaviest keys. Any key beyond the limit is light by comparison, and is joined unsalted."""
@@ -107,8 +109,10 @@ def tile(
     shards = sides.groupBy(*on).agg(
         ceil_divide(F.count_if("_left"), left_rows).alias("_left_shards"),
         ceil_divide(F.count_if(~F.col("_left")), right_rows).alias("_right_shards"),
+        F.count("*").alias("_key_rows"),
     )
     sizes = Lookup(shards.where("_left_shards > 0 AND _right_shards > 0"), on)
+    tasks = task_count(left.sparkSession, sizes.table.agg(F.sum("_key_rows")).first()[0] or 0)
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         tiled = sizes.join(rows, "inner").select(
@@ -116,7 +120,7 @@ def tile(
             F.pmod(_row_hash(rows), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
-        return tiled.repartition(shuffle_partitions(rows.sparkSession), *on, *TILE)
+        return tiled.repartition(tasks, *on, *TILE)
 
     return spread(left, *TILE), spread(right, *reversed(TILE))
 

@@ -24,11 +24,10 @@ from cohortkit.functions.rowwise import recode
 from cohortkit.operators.checks import DataCheckError, refuse_leaks
 from cohortkit.operators.cleaning import require_columns
 from cohortkit.operators.sampling import SEED, class_sizes
-from cohortkit.runtime import local_frame, materialize, shuffle_partitions
+from cohortkit.runtime import local_frame, materialize, task_count
 
 # MLlib grows no deeper tree; it stands in for "no limit".
 MAX_TREE_DEPTH = 30
-MIN_ROWS_PER_TASK = 4_000
 
 
 @dataclass(frozen=True)
@@ -163,13 +162,9 @@ class Model:
 
 
 def training_table(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Store the key and the columns that fits will read many times, evenly spread and in key order.
-
-    Fitting is much work per byte, so the number of tasks follows the rows and is not left to adaptive execution.
-    """
+    """Store the key and the columns that fits will read many times, evenly spread and in key order."""
     narrow = df.select(*map(as_column, dict.fromkeys([key, *columns])))
-    stored = materialize(narrow.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key))
-    return stored.coalesce(stored.count() // MIN_ROWS_PER_TASK + 1)
+    return materialize(narrow.repartition(task_count(df.sparkSession, df.count()), key).sortWithinPartitions(key))
 
 
 def fit(

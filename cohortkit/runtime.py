@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,6 +19,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+MIN_TASK_ROWS = 4_000
+FULL_TASK_ROWS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,9 +44,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: int, jobs_at_once: int = 1) -> int:
+    """Over how many tasks to spread rows that are much work per byte, as in model fits and comparisons.
+
+    Adaptive execution goes by bytes, and would leave such work to a few cores. Here the rows first fill the job's
+    share of the cores, and then further tasks up to the session's shuffle width.
+    """
+    for_cores = min(spark.sparkContext.defaultParallelism / jobs_at_once, rows / MIN_TASK_ROWS)
+    for_size = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows / FULL_TASK_ROWS)
+    return math.ceil(max(for_cores, for_size, 1))
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

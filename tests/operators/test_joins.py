@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -44,7 +45,14 @@ def test_a_table_is_broadcast_only_if_it_measures_small(skewed):
     assert Lookup(table, "key", broadcast_bytes=1_000).is_small
     wordy = Lookup(table.withColumn("text", F.lit("x" * 1_000)), "key", broadcast_bytes=1_000)
     assert not wordy.is_small
-    assert "_salt" in physical_plan(wordy.join(rows))
+    assert re.search(r"SortMergeJoin\s+Left keys .*_salt", physical_plan(wordy.join(rows)))
+
+
+def test_a_hot_key_is_joined_by_every_task(skewed):
+    rows, table = skewed
+    joined = Lookup(table, "key", broadcast_bytes=0, rows_per_salt=2).join(rows)
+    tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == "hot")
+    assert len(tasks) == 3 and max(tasks.values()) < 20
 
 
 def test_rows_of_a_key_meet_in_exactly_one_small_tile(frame):

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL statement returns, on usual and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortkit.plans import (
@@ -115,11 +117,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected comparison. They run side by side, since one alone leaves most cores idle."""
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+def test_job_matches_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize(

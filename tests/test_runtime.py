@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from cohortkit.runtime import collect_bounded, in_parallel, materialize
+from cohortkit.runtime import collect_bounded, in_parallel, materialize, task_count
 from cohortkit.session import CHECKPOINT_SETTING, shared_folder
 
 
@@ -32,3 +32,12 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda size: 1 / size, [1, 0])
+
+
+@pytest.mark.parametrize(
+    ("rows", "jobs", "tasks"),
+    [(0, 1, 1), (9_000, 1, 3), (10**5, 1, 16), (10**5, 8, 2), (10**7, 8, 100), (10**9, 1, 500)],
+)
+def test_rows_fill_the_cores_and_then_the_shuffle_width(rows, jobs, tasks):
+    cluster = Mock(**{"conf.get.return_value": "500", "sparkContext.defaultParallelism": 16})
+    assert task_count(cluster, rows, jobs) == tasks
