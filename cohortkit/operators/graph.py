@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import Lookup, lookup
-from cohortkit.runtime import local_frame, materialize
-
-LOCAL_EDGES = 100_000
+from cohortkit.runtime import materialize, task_count
 
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by the two columns of ``edges``, the smallest node of its ``component``.
 
     Every node merges into a randomly chosen neighbour, which shrinks the graph by a constant factor per
     pass whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Once no more than ``local_edges`` edges are left, they are joined up in memory.
+    The first pass takes the smallest neighbour instead, which settles cliques and stars at once.
     """
     remaining = materialize(_simple(edges.toDF("a", "b")))
-    schema = remaining.toDF("node", "component").schema
     merges: list[Lookup] = []
-    while remaining.count() > local_edges:
+    while count := remaining.count():
+        tasks = task_count(edges.sparkSession, count)
+        remaining = remaining.coalesce(tasks)
         ends = remaining.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        leader = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other")).alias("leader")
-        merges.append(Lookup(ends.groupBy("node").agg(leader), "node"))
-        half = materialize(merges[-1].join(remaining.toDF("node", "b")).selectExpr("leader AS a", "b AS node"))
-        remaining = materialize(_simple(merges[-1].join(half).selectExpr("a", "leader AS b")))
-    components = local_frame(edges.sparkSession, _join_up(remaining.collect()).items(), schema)
+        leader = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other")) if merges else F.min("other")
+        merge = Lookup(ends.groupBy("node").agg(leader.alias("leader")).coalesce(tasks), "node")
+        half = merge.join(remaining.toDF("node", "b")).selectExpr("leader AS a", "b AS node")
+        merged = merge.join(half if merge.is_small else materialize(half)).selectExpr("a", "leader AS b")
+        remaining = materialize(_simple(merged).coalesce(tasks))
+        merges.append(merge)
+    if not merges:
+        return remaining.toDF("node", "component")
+    components = merges.pop().table.toDF("node", "component")
     if not merges:
         return components
     for merge in reversed(merges):
@@ -44,18 +44,3 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats or direction."""
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _join_up(edges: Iterable[tuple[Any, Any]]) -> dict[Any, Any]:
-    parent = {}
-
-    def root(node: Any) -> Any:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    return {node: root(node) for node in parent}

@@ -82,6 +82,12 @@ def lookup(
     return Lookup(table, on, nulls_match=nulls_match).join(rows, how)
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """Store and measure the table of a join on even keys, and mark it for broadcast only if it is small."""
+    stored = materialize(table)
+    return F.broadcast(stored) if _size_in_bytes(stored) <= BROADCAST_BYTES else stored
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:

@@ -32,9 +32,8 @@ def test_no_points_give_no_rows(frame):
     assert dbscan(frame([], "id bigint, x double"), "id", ["x"], 1.0, [2]).isEmpty()
 
 
-@pytest.mark.parametrize("local_edges", [10, 1_000])
-def test_components_of_a_long_chain_and_a_star(frame, local_edges):
+def test_components_of_a_long_chain_and_a_star(frame):
     chain = random.Random(1).sample(range(80), 80)
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (200, 200), (100, 150)]
-    found = connected_components(frame(edges, "a int, b int"), local_edges)
+    found = connected_components(frame(edges, "a int, b int"))
     assert_rows(found, [(node, 0) for node in range(80)] + [(node, 100) for node in range(100, 151)])
