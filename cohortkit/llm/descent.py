@@ -27,9 +27,9 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 2.5
     l2: float = 1.0
-    dropout: float = 0.5
+    dropout: float = 0.4
     epochs: int = 6
     seed: int = 0
 

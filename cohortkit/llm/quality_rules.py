@@ -7,6 +7,7 @@ kept by its posterior probability of being good, so one unreliable rule can't th
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -121,25 +122,27 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     parts = docs.select("doc_id", text_or_empty().alias("text")).select(
         "doc_id",
-        "text",
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_extract_all(text, F.lit(r"[^\p{L}\x20\x09-\x0D]+"), 0).alias("marks"),
+        # Plain lower-case stretches shrink to one letter, so the slow Unicode patterns see only a fraction of the text.
+        F.regexp_replace(text, f"[{string.ascii_lowercase}][{string.ascii_lowercase} ]*(?<! )", "a").alias("outline"),
     )
-    parts = parts.withColumns({"phrases": _sorted_phrases(F.col("words")), "all_marks": F.array_join("marks", "")})
-    word_chars, n_marks = F.length(F.array_join("words", "")), F.length("all_marks")
+    marks = F.regexp_extract_all("outline", F.lit(r"[^\p{L}\x20\x09-\x0D]+"), 0)
+    parts = parts.withColumns({"keys": _phrase_keys(), "marks": marks, "chars": F.length(F.array_join("words", ""))})
+    parts = parts.withColumns({"suspects": _suspect_phrases(), "all_marks": F.array_join("marks", "")})
+    n_marks = F.length("all_marks")
     letterless = r"(?<![^\x20\x09-\x0D])[^\p{L}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
     counts = {
         "n_words": F.size("words"),
-        "word_chars": word_chars,
+        "word_chars": F.col("chars"),
         "n_symbols": n_marks - F.length(F.regexp_replace("all_marks", r"[#*$%&|<>]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("phrases")),
+        "n_repeat_words": _repeated_words(),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_letters": word_chars - n_marks,
-        "n_capitals": F.length(F.array_join(F.regexp_extract_all(text, F.lit(r"\p{Lu}+"), 0), "")),
-        "n_letterless_words": F.regexp_count(text, F.lit(letterless)),
+        "n_letters": F.col("chars") - n_marks,
+        "n_capitals": F.length(F.regexp_replace("outline", r"\P{Lu}+", "")),
+        "n_letterless_words": F.regexp_count("outline", F.lit(letterless)),
         "n_mark_runs": F.size("marks"),
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(*STOP_WORDS))),
     }
@@ -179,20 +182,25 @@ def fit_label_model(
     return model
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every three-word phrase with its position, sorted so that equal phrases are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-
-    def phrase(first: Column, place: Column) -> Column:
-        text = F.concat_ws(" ", first, F.get(words, place + 1), F.get(words, place + 2))
-        return F.struct(F.hash(text).alias("hash"), text.alias("text"), place.alias("place"))
+def _phrase_keys() -> Column:
+    """For every three-word phrase of ``words``, 32 bits of a hash and then its position, in sorted order."""
+    return F.expr(
+        """sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (first, place) ->
+               shiftleft(bigint(hash(first, get(words, place + 1), get(words, place + 2))), 32) | place))"""
+    )
 
-    return F.sort_array(F.transform(F.slice(words, 1, count), phrase))
 
+def _suspect_phrases() -> Column:
+    """The few phrases whose hash recurs among the ``keys``, with their positions, sorted by their words."""
+    places = """transform(
+        filter(keys, (key, rank) -> shiftright(key ^ get(keys, rank - 1), 32) = 0
+                                 OR shiftright(key ^ get(keys, rank + 1), 32) = 0),
+        key -> int(key & 2147483647))"""
+    return F.expr(f"sort_array(transform({places}, place -> struct(slice(words, place + 1, 3) AS phrase, place)))")
 
-def _repeated_words(phrases: Column) -> Column:
-    def has_twin(phrase: Column, rank: Column) -> Column:
-        return (F.get(phrases, rank - 1).text == phrase.text) | (F.get(phrases, rank + 1).text == phrase.text)
 
-    covered = F.transform(F.filter(phrases, has_twin), lambda phrase: F.sequence(phrase.place, phrase.place + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _repeated_words() -> Column:
+    """The number of words in those ``suspects`` whose words do recur."""
+    twins = """filter(suspects, (one, rank) ->
+        one.phrase = get(suspects, rank - 1).phrase OR one.phrase = get(suspects, rank + 1).phrase)"""
+    return F.expr(f"size(array_distinct(flatten(transform({twins}, one -> sequence(one.place, one.place + 2)))))")
