@@ -113,8 +113,9 @@ def fit_quality(
 def describe_passages(texts: Sequence[bytes], passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for every passage, and the number of passages of each text.
 
-    A text is cut evenly into passages of at most ``passage_words`` words. The features are the square roots of
-    shares: of kinds of bytes, word lengths, hashed words, and words and phrases that the passage repeats.
+    A text is cut evenly into passages of at most ``passage_words`` words. The features are shares: of kinds of
+    bytes, word lengths, hashed words, and words and phrases that the passage repeats. A few odd bytes matter, so
+    theirs are stretched by a square root.
     """
     words = Words(texts)
     sizes = np.maximum(-(-words.counts // passage_words), 1)
@@ -141,10 +142,10 @@ def describe_passages(texts: Sequence[bytes], passage_words: int) -> tuple[np.nd
 
     byte_groups = np.frombuffer(words.raw.translate(_GROUP_OF_BYTE), np.uint8)[1 : words.text_starts[-1]]
     features = [
-        shares(byte_groups, len(_BYTE_GROUPS) + 1, byte_counts),
+        np.sqrt(shares(byte_groups, len(_BYTE_GROUPS) + 1, byte_counts)),
         shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, word_counts),
         shares(hashes & (_WORD_BUCKETS - 1), _WORD_BUCKETS, word_counts),
         *map(repeated, _REPEAT_WORDS),
         word_counts / passage_words,
     ]
-    return np.sqrt(np.column_stack(features), dtype=np.float32), sizes
+    return np.column_stack(features).astype(np.float32), sizes

@@ -50,7 +50,7 @@ def test_accuracies_are_recovered_without_labels(frame):
 @pytest.mark.parametrize("junk", [0, 60])
 def test_junk_goes_but_one_objection_is_outvoted(docs_of, writer, junk):
     texts = {number: writer.prose(60 + number) for number in range(300)}
-    texts[0] = "\n".join(f"{writer.prose(12)}\nChorus" for _ in range(9))
+    texts[0] = "\n".join(f"{' '.join(writer.words(12))}\nChorus" for _ in range(9))
     texts |= {-1 - number: writer.junk(100) for number in range(junk)}
     judged = judge_by_rules(docs_of(texts))
     assert -1 in judged.where("doc_id = 0").select(*(rule.vote() for rule in RULES)).first()
