@@ -78,6 +78,5 @@ def set_aside(df: DataFrame, **working: Column) -> DataFrame:
 def restore(df: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`set_aside` and add the ``results``, which replace any columns of their names."""
     kept = [name for name in df.schema["row"].dataType.names if name.lower() not in results]
-    return df.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in results.items())
-    )
+    computed = df.select("row", F.struct(*(column.alias(name) for name, column in results.items())).alias("results"))
+    return computed.select(*(F.col("row")[name].alias(name) for name in kept), "results.*")

@@ -148,4 +148,4 @@ def describe_passages(texts: Sequence[bytes], passage_words: int) -> tuple[np.nd
         *map(repeated, _REPEAT_WORDS),
         word_counts / passage_words,
     ]
-    return np.column_stack(features).astype(np.float32), sizes
+    return np.column_stack(features).astype(np.float32) * (word_counts > 0)[:, None], sizes

@@ -18,7 +18,7 @@ def spoilt(writer: Writer, before: int, after: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     writer = Writer(seed=7)
-    good = [writer.prose(64 * (1 + number % 7)) for number in range(300)]
+    good = [writer.prose(30 + number) for number in range(300)]
     bad = [spoilt(writer, number % 4, number % 5) for number in range(100)]
     labels = local_frame(spark, [(number, int(number < 300)) for number in range(400)], LABEL)
     return fit_quality(local_frame(spark, enumerate(good + bad), DOCUMENT), labels)
