@@ -27,10 +27,10 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 class Lookup:
     """A table with one row (or a few) per key, to be joined to rows whose keys may be very uneven.
 
-    The table is computed once and measured. Up to ``broadcast_bytes`` it is broadcast. Beyond that both
-    sides are shuffled, and each hot key of the rows is spread over as many tasks as its count needs, with
-    only that key's table row being copied. Adaptive execution alone would not split such a key when the
-    table comes straight from an aggregate or a window.
+    The table is computed once and measured. Up to ``broadcast_bytes`` it is broadcast. Beyond that the rows
+    are stored and counted, both sides are shuffled, and each hot key is spread over as many tasks as its count
+    needs, with only that key's table row being copied. Adaptive execution alone would not split such a key when
+    the table comes straight from an aggregate or a window. A table that doesn't grow needs none of this: join it.
     """
 
     def __init__(
@@ -55,7 +55,8 @@ class Lookup:
             raise ValueError(f"a lookup cannot do a {how} join")
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.nulls_match)
-        hot = F.broadcast(self._hot_keys(rows))
+        rows = materialize(rows)
+        hot = F.broadcast(materialize(self._hot_keys(rows)))
         salts = F.coalesce("_salts", F.lit(1))
         salted_rows = join_on(rows, hot, self.keys, "left", nulls_match=True).select(
             *map(as_column, rows.columns), F.pmod(_row_hash(rows), salts).alias("_salt")

@@ -63,16 +63,16 @@ def unenrolled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = tables["claim_lines"].where(F.col("status") == PAID).select("line_id", "member_id", "service_date", "paid")
     enrolled = Lookup(with_clean_ids(tables["enrollment"]).select("member_id").distinct(), "member_id")
-    return (
-        enrolled.join(lines, "left_anti")
-        .distinct()
-        .groupBy("member_id")
-        .agg(
-            F.count("*").alias("lines"),
-            money_total("paid").alias("plan_paid"),
-            F.min("service_date").alias("first_service"),
-            F.max("service_date").alias("last_service"),
-        )
+    if enrolled.is_small:
+        strays = enrolled.join(lines, "left_anti").distinct()
+    else:
+        # Copies of a line all get the same salt, so they must go before a shuffled join.
+        strays = enrolled.join(lines.distinct(), "left_anti")
+    return strays.groupBy("member_id").agg(
+        F.count("*").alias("lines"),
+        money_total("paid").alias("plan_paid"),
+        F.min("service_date").alias("first_service"),
+        F.max("service_date").alias("last_service"),
     )
 
 

@@ -16,7 +16,6 @@ from cohortkit.functions.numeric import money_total
 from cohortkit.functions.rowwise import flag, recode, row_sum
 from cohortkit.functions.text import like_clean, slice_text
 from cohortkit.operators.aggregate import conditional_sums
-from cohortkit.operators.joins import lookup
 from cohortkit.plans.periods import ACTIVITY_PERIOD, ASSESSMENT_PERIOD
 from cohortkit.sources.tables import Tables, read_table
 
@@ -91,7 +90,7 @@ def mark_titled_lines(lines: DataFrame, code_lists: DataFrame, titles: Mapping[s
     names = code_lists.where(F.col("kind") == "title").selectExpr("code AS group_id", "label AS title")
     marks = (F.bool_or(like_clean("title", pattern)).alias(name) for name, pattern in titles.items())
     procedures = groups.join(names, "group_id").groupBy("listed_code").agg(*marks)
-    return lookup(lines.withColumn("listed_code", F.trim("procedure_code")), procedures, "listed_code")
+    return lines.withColumn("listed_code", F.trim("procedure_code")).join(procedures, "listed_code", "left")
 
 
 def utilization_by_category(spark: SparkSession, data_dir: str, *, period: Period = ACTIVITY_PERIOD) -> DataFrame:

@@ -16,10 +16,11 @@ from cohortkit.operators.reshape import crosstab_margins, pivot_values
 from cohortkit.operators.sampling import SEED
 from cohortkit.operators.scaling import normalize_rows, prefixed
 from cohortkit.plans.areas import RATIOS, census_pieces, income_segments
-from cohortkit.plans.extract import FEATURES, KEY, all_records, of_year
+from cohortkit.plans.extract import FEATURES, KEY, of_year
 from cohortkit.plans.periods import CURRENT_YEAR
 from cohortkit.plans.quality import TRACKED_MEASURES, eligible_results, gap_rates
 from cohortkit.runtime import materialize, run_together
+from cohortkit.sources.tables import Tables
 from cohortkit.sources.workspace import Workspace
 
 PILOT_THRESHOLD = 0.19
@@ -131,4 +132,4 @@ def pilot_measure_history(
 
 def _pilot_records(spark: SparkSession, data_dir: str, year: int, threshold: float) -> DataFrame:
     is_candidate = of_year(year) & (F.col("age") >= PILOT_AGE) & (F.col("prior_score") >= threshold)
-    return all_records(spark, data_dir).where(is_candidate)
+    return Tables(spark, data_dir).where("member_years", is_candidate)

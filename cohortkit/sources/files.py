@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,19 @@ class Folder:
         system, path = self._resolve()
         system.createNewFile(path)
 
-    def signature(self) -> tuple[int, int, int]:
-        """File count, bytes and time of last change: enough to notice that an input was replaced."""
+    def copy_to(self, target: Folder) -> None:
+        """Copy the file or folder to a path where nothing is stored yet."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*self._resolve(), *target._resolve(), False, False, settings)
+
+    def signature(self) -> str:
+        """A digest of the path, length and time of every file inside, which changes when any of them is rewritten."""
         system, path = self._resolve()
-        summary = system.getContentSummary(path)
-        return summary.getFileCount(), summary.getLength(), system.getFileStatus(path).getModificationTime()
+        listing, files = system.listFiles(path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.sources.files import Folder
@@ -71,14 +71,21 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table under its declared schema. A NaN means "missing" and is read as null."""
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
-        doubles = [column for column, kind in df.dtypes if kind == "double"]
-        cleaned = {column: F.expr(f"if(isnan({column}), NULL, {column})") for column in doubles}
-        return df.withColumns(cleaned) if cleaned else df
+        return _without_nan(self._stored(name))
 
-    def signature(self, *names: str) -> list[tuple]:
-        """A description of the named tables that changes when one of them is replaced or added to."""
-        return [(location.path, *location.signature()) for location in map(self._location, names)]
+    def where(self, name: str, condition: Column) -> DataFrame:
+        """The rows of a table that meet a condition which a missing value fails, such as a comparison.
+
+        A filter applied after NaN is replaced can't reach the Parquet scan for a double column. This one does.
+        """
+        return _without_nan(self._stored(name).where(condition)).where(condition)
+
+    def signature(self, *names: str) -> list[str]:
+        """A description of the named tables that changes when any of their files does."""
+        return [self._location(name).signature() for name in names]
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
     def _location(self, name: str) -> Folder:
         return Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
@@ -87,3 +94,9 @@ class Tables:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source table."""
     return Tables(spark, data_dir)[name]
+
+
+def _without_nan(df: DataFrame) -> DataFrame:
+    doubles = [column for column, kind in df.dtypes if kind == "double"]
+    cleaned = {column: F.expr(f"if(isnan({column}), NULL, {column})") for column in doubles}
+    return df.withColumns(cleaned) if cleaned else df

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from cohortkit.plans import claims, contacts, membership, quality
-from tests.support import physical_plan
+from cohortkit.operators import joins
+from cohortkit.plans import claim_review, claims, contacts, membership, outreach, quality
+from cohortkit.plans.claim_review_sql import UNENROLLED_CLAIMS
+from cohortkit.runtime import materialize
+from tests.support import assert_matches_sql, physical_plan
 
 CLAIM_JOBS = [
     claims.utilization_by_category,
@@ -33,3 +36,29 @@ def test_a_hot_person_is_cut_to_one_span_per_task_before_the_shuffle(spark, data
 @pytest.mark.parametrize("job", [contacts.note_term_counts, quality.measure_results_by_year])
 def test_one_shuffle_is_enough(spark, data_dir, job):
     assert len(re.findall(r"\(\d+\) Exchange", physical_plan(job(spark, data_dir)))) == 1
+
+
+def test_a_filter_on_a_double_reaches_the_scan(spark, data_dir):
+    plan = physical_plan(outreach.pilot_measure_history(spark, data_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(prior_score", plan)
+
+
+def test_a_join_to_the_code_lists_starts_no_job(spark, data_dir):
+    context = spark.sparkContext
+    context.setJobGroup("planning", "building a query")
+    claims.procedure_group_visits(spark, data_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_a_shuffled_lookup_scans_the_claims_once(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(physical_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "materialize", recorded)
+    assert_matches_sql(recorded(claim_review.unenrolled_claims(spark, data_dir)), UNENROLLED_CLAIMS, data_dir)
+    assert "".join(plans).count("claim_lines.parquet") == 1
