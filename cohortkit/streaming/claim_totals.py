@@ -1,51 +1,44 @@
 """Monthly claims, visit days and spend per member, kept current as claim lines arrive.
 
-There is no watermark: a line can be decided, or sent again, years after its service date, and must still count
-exactly once. The state therefore grows with the lines, and is kept in the RocksDB state store.
+A line can be decided, or sent again, years after its service date, and must still count exactly once. So there is no
+watermark, and no streaming state either, which would grow for ever. The lines seen so far are a Parquet table
+partitioned by service month. A batch reads only the months that it touches, and recounts only its member-months.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import money_total
+from cohortkit.operators.joins import lookup
 from cohortkit.plans.claims import PAID
+from cohortkit.runtime import materialize, run_together
+from cohortkit.sources.files import Folder
 from cohortkit.sources.workspace import Workspace
 from cohortkit.streaming.feed import CurrentTable, read_feed
 
 KEYS = ("member_id", "service_year", "service_month")
 
 
-def monthly_totals(claim_lines: DataFrame) -> DataFrame:
-    """Distinct paid lines, claims and visit days, and their spend, per member and month; batch or stream.
-
-    A stream cannot count distinct values. So each line yields two facts, itself and its claim, each fact is let
-    through only the first time it is seen, and what gets through is counted. A month's days fit into the bits of
-    one number.
-    """
-    is_line = F.col("is_line")
+def counted_lines(claim_lines: DataFrame) -> DataFrame:
+    """The paid lines that have a service date, repeats included, with that date's ``month`` as yyyymm."""
     paid = claim_lines.where((F.col("status") == PAID) & F.col("service_date").isNotNull())
-    facts = paid.withColumn("is_line", F.explode(F.lit([True, False]))).select(
-        "member_id",
-        F.year("service_date").alias("service_year"),
-        F.month("service_date").alias("service_month"),
-        "is_line",
-        F.when(is_line, F.col("line_id")).otherwise(F.col("claim_id")).alias("id"),
-        F.when(is_line, F.expr("shiftleft(1L, day(service_date))")).alias("day_bit"),
-        F.when(is_line, F.col("paid")).alias("paid"),
-    )
+    month = F.year("service_date") * 100 + F.month("service_date")
+    return paid.select("line_id", "claim_id", "member_id", "service_date", "paid", month.alias("month"))
+
+
+def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Distinct lines, claims and visit days among :func:`counted_lines`, and their spend, per member and month."""
     return (
-        facts.mapInArrow(_without_local_repeats, facts.schema.toNullable())
-        .dropDuplicates([*KEYS, "is_line", "id"])
-        .groupBy(*KEYS)
+        lines.distinct()
+        .groupBy("member_id", F.year("service_date").alias(KEYS[1]), F.month("service_date").alias(KEYS[2]))
         .agg(
-            F.count_if(is_line).alias("lines"),
-            F.count_if(~is_line).alias("claims"),
-            F.bit_count(F.bit_or("day_bit")).cast("bigint").alias("visits"),
+            F.count("*").alias("lines"),
+            F.count_distinct("claim_id").alias("claims"),
+            F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(service_date)))))").alias("visits"),
             money_total("paid").alias("plan_paid"),
         )
     )
@@ -56,12 +49,24 @@ def update_monthly_totals(
 ) -> DataFrame:
     """Take in the claim files that arrived since the last run with this ``output``, and return the totals."""
     table = CurrentTable(Workspace(spark, output), KEYS)
-    table.follow(monthly_totals(read_feed(spark, feed_dir, "claim_lines", files_per_batch))).awaitTermination()
+    arriving = counted_lines(read_feed(spark, feed_dir, "claim_lines", files_per_batch))
+    table.follow(arriving, changes=partial(_recount, f"{table.workspace.root}/lines")).awaitTermination()
     return table.read()
 
 
-def _without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A streaming ``dropDuplicates`` shuffles every repeat, which would send a huge claim's lines to one task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
+def _recount(ledger: str, batch: DataFrame) -> DataFrame:
+    """Append the batch's new lines to the ledger, and return the totals of the member-months that it has lines of.
+
+    Totals count distinct lines, so a batch that is replayed after its lines were stored gives the same rows.
+    """
+    spark, batch = batch.sparkSession, materialize(batch.distinct())
+    touched = {f"month={row.month}" for row in batch.select("month").distinct().collect()}
+    months = [f"{ledger}/{name}" for name in Folder(spark, ledger).names() if name in touched]
+    stored = spark.read.schema(batch.schema).option("basePath", ledger).parquet(*months) if months else batch.limit(0)
+    unseen = batch.join(stored, "line_id", "left_anti").hint("rebalance", "month")
+    earlier, _ = run_together(
+        spark,
+        lambda: lookup(stored, batch.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi"),
+        lambda: unseen.write.partitionBy("month").parquet(ledger, mode="append"),
+    )
+    return monthly_totals(batch.unionByName(earlier))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from cohortkit.sources.workspace import Workspace
 
 SNAPSHOT_EVERY = 20
 
-# The feeds accept rows however late they come, so their state belongs on disk and not on the heap.
+# A feed accepts rows however late they come, so its state belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,13 +43,19 @@ class CurrentTable:
     def __init__(self, workspace: Workspace, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
         self.workspace, self.keys, self.snapshot_every = workspace, list(keys), snapshot_every
 
-    def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start storing a streaming aggregate, going on from where an earlier run stopped.
+    def follow(
+        self, updates: DataFrame, interval: str | None = None, changes: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
+        """Start storing a stream's rows, or those that ``changes`` makes of each batch, from where the last run stopped.
 
         The query looks for files every ``interval``, or without one ends when it has caught up.
         """
+
+        def store(rows: DataFrame, batch: int) -> None:
+            self.upsert(changes(rows) if changes else rows, batch)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = updates.writeStream.outputMode("update").foreachBatch(self.upsert).trigger(**trigger)
+        writer = updates.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
         with unless_set(updates.sparkSession, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.workspace.root}/progress")
 

@@ -37,8 +37,14 @@ def test_totals_survive_repeats_late_lines_and_a_crash(spark, tmp_path, workspac
         crashing.setattr(CurrentTable, "upsert", store_then_crash)
         update()
     assert_rows(update(), [("01", 2020, 1, 3, 2, 2, 2.0), ("01", 2018, 3, 1, 1, 1, 0.0)])
-    assert list(Path(workspace.root).rglob("*.changelog")), "the state is not in RocksDB"
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    ledger = spark.read.parquet(f"{workspace.root}/lines").select("month", "line_id")
+    assert_rows(ledger, [(202001, 1), (202001, 2), (202001, 3), (201803, 4)])
+    assert not (Path(workspace.root) / "progress" / "state").exists()
+
+    # This damage is made up for the test: a batch of another month must not notice it.
+    (Path(workspace.root) / "lines" / "month=202001" / "damaged.parquet").write_text("not Parquet")
+    write_rows(feed / "3.parquet", "claim_lines", [line(5, 1, date(2018, 3, 9)), late])
+    assert_rows(update(), [("01", 2020, 1, 3, 2, 2, 2.0), ("01", 2018, 3, 2, 1, 1, 1.1)])
 
 
 def test_an_older_span_that_comes_late_replaces_nothing(spark, tmp_path, workspace):
@@ -52,6 +58,8 @@ def test_an_older_span_that_comes_late_replaces_nothing(spark, tmp_path, workspa
     assert_rows(arrive("1.parquet", (1, 1, new, "*01 "), (2, 2, new, "02")), [(1, 1, "01"), (2, 2, "02")])
     later = arrive("2.parquet", (1, 7, old, "x"), (1, 8, None, "y"), (2, 3, new, " "), (3, 4, None, "03"))
     assert_rows(later, [(1, 1, "01"), (2, 3, None), (3, 4, "03")])
+    assert list(Path(workspace.root).rglob("*.changelog")), "the state is not in RocksDB"
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_snapshots_and_replayed_batches_change_nothing(frame, workspace):
