@@ -34,15 +34,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_root() -> Path:
+    """The folder of the sample tables at their several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_root) -> str:
     """The sample tables, with a thousand persons."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(sample_root, tmp_path_factory) -> str:
     """The smallest sample tables, spoilt by nulls, repeats, stray text and keys that hold a third of the rows."""
-    return write_odd_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("odd"))
+    return write_odd_copy(sample_root / "sf0.001", tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
