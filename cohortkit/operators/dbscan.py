@@ -2,28 +2,30 @@
 
 The cells are so small that all points of one are neighbours (Gan and Tao, "DBSCAN revisited", 2015). A
 crowded cell is therefore all core without a single comparison, and clusters are chains of cells rather than
-of points. Distances are only taken for points of sparse cells, and for the few adjacent cells that one
-sample point each fails to connect. Equal points are handled once, with a weight.
+of points. Distances are only taken for points of sparse cells. Adjacent cells that one sample point
+each fails to connect are subdivided until that is decided. Equal points are handled once, with a weight.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import as_column
 from cohortkit.operators.graph import connected_components
-from cohortkit.operators.joins import TILE, lookup, tile
+from cohortkit.operators.joins import TILE, lookup, tile, union_all
 from cohortkit.runtime import materialize
 
 NOISE = -1
 ROUNDING = 1e-9
 
 _JOINED_AXES = 3
+_PARTS = 36
 _TILE_ROWS = 5_000
 
 
@@ -38,6 +40,10 @@ class _Grid:
     def axes(self) -> list[str]:
         return [f"x{axis}" for axis in range(self.dimensions)]
 
+    @property
+    def bounds(self) -> list[str]:
+        return [f"{end}_{x}" for x in self.axes for end in ("low", "high")]
+
     @property
     def side(self) -> float:
         return self.eps / math.sqrt(self.dimensions)
@@ -45,9 +51,21 @@ class _Grid:
     def cell(self) -> Column:
         return F.array(*(F.floor(F.col(x) / self.side) for x in self.axes))
 
+    def part(self, whole: str) -> Column:
+        """The name of a point's part of the box around the cell ``whole``. Its extremes always lie in different parts."""
+        cuts = max(2, round(_PARTS ** (1 / self.dimensions)))
+        places = (f"least(floor({cuts} * try_divide({x} - low_{x}, high_{x} - low_{x})), {cuts - 1})" for x in self.axes)
+        return F.concat(whole, F.array(*map(F.expr, places)))
+
     def box(self) -> list[Column]:
         return [bound for x in self.axes for bound in (F.min(x).alias(f"low_{x}"), F.max(x).alias(f"high_{x}"))]
 
+    def shape(self) -> list[Column]:
+        """Aggregate: the points' mean and their scatter matrix."""
+        means = [F.avg(x).alias(f"mean_{x}") for x in self.axes]
+        pairs = product(self.axes, repeat=2)
+        return [*means, *((F.covar_pop(x, y) * F.count("*")).alias(f"scatter_{x}_{y}") for x, y in pairs)]
+
     def central_point(self) -> Column:
         """Aggregate: the point nearest to its cell's middle."""
         positions = [F.col(x) / self.side for x in self.axes]
@@ -59,32 +77,53 @@ class _Grid:
         squares = " + ".join(f"pow({gap.format(x=x)}, 2D)" for x in self.axes)
         return F.expr(squares) <= (self.eps + ROUNDING) ** 2
 
+    def boxes_in_reach(self) -> Column:
+        return self.within_reach("greatest(low_{x} - other_high_{x}, other_low_{x} - high_{x}, 0D)")
+
+    def shapes_in_reach(self) -> Column:
+        """False if two sets of points are out of reach along the line between their means.
+
+        No point lies farther along it than the root of the summed squares of all. Unlike a box, this bound stays
+        tight for points on a slanted line.
+        """
+        gaps = {x: f"(mean_{x} - other_mean_{x})" for x in self.axes}
+        squared = " + ".join(f"{gap} * {gap}" for gap in gaps.values())
+
+        def extent(scatter: str) -> str:
+            along = " + ".join(f"{gaps[x]} * {gaps[y]} * {scatter}_{x}_{y}" for x, y in product(gaps, repeat=2))
+            rounding = f"1e-12 * ({squared}) * ({' + '.join(f'{scatter}_{x}_{x}' for x in gaps)})"
+            return f"sqrt(abs({along}) + {rounding})"
+
+        apart = F.expr(f"{squared} - {extent('scatter')} - {extent('other_scatter')}")
+        return apart <= F.sqrt(F.expr(squared)) * (self.eps + 2 * ROUNDING)
+
+    def samples_in_reach(self) -> Column:
+        return self.within_reach("sample.{x} - other_sample.{x}")
+
     def adjacent(self, cells: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Pair each cell with those whose boxes are in reach, itself included, as ``other_`` columns."""
         span = math.ceil((self.eps + ROUNDING) / self.side)
-        others = cells.select(*on, *(F.col(c).alias(f"other_{c}") for c in cells.columns if c not in on))
+        others = _as_other(cells, on)
         lines = [f"line_{axis}" for axis in range(min(self.dimensions, _JOINED_AXES))]
         for axis, line in enumerate(lines):
             position = F.col("cell")[axis]
             cells = cells.withColumn(line, F.explode(F.sequence(position - span, position + span)))
             others = others.withColumn(line, F.col("other_cell")[axis])
-        boxes_in_reach = self.within_reach("greatest(low_{x} - other_high_{x}, other_low_{x} - high_{x}, 0D)")
-        return cells.join(others, [*on, *lines]).where(boxes_in_reach).drop(*lines)
+        return cells.join(others, [*on, *lines]).where(self.boxes_in_reach()).drop(*lines)
 
     def neighbours(self, places: DataFrame, pairs: DataFrame, targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Match places with the targets in reach, looking only in the cells that ``pairs`` names.
 
         The targets' columns are prefixed ``other_``. Aggregate the result; it is never meant to be stored.
         """
-        bounds = [f"other_{end}_{x}" for x in self.axes for end in ("low", "high")]
+        bounds = [f"other_{bound}" for bound in self.bounds]
         keys = [name for name in (*on, "cell") if name in pairs.columns]
         probes = (
             lookup(places, pairs.select(*keys, "other_cell", *bounds), keys, "inner")
             .where(self.within_reach("greatest(other_low_{x} - {x}, {x} - other_high_{x}, 0D)"))
             .drop(*bounds)
         )
-        others = targets.select(*on, *(F.col(c).alias(f"other_{c}") for c in targets.columns if c not in on))
-        probes, others = tile(probes, others, [*on, "other_cell"], _TILE_ROWS, _TILE_ROWS)
+        probes, others = tile(probes, _as_other(targets, on), [*on, "other_cell"], _TILE_ROWS, _TILE_ROWS)
         matches = probes.join(others.hint("shuffle_merge"), [*on, "other_cell", *TILE])
         return matches.where(self.within_reach("{x} - other_{x}"))
 
@@ -132,15 +171,43 @@ def _cluster_cells(grid: _Grid, core: DataFrame) -> DataFrame:
             F.min("place").alias("cluster_id"), grid.central_point().alias("sample"), *grid.box()
         )
     )
-    samples_in_reach = grid.within_reach("sample.{x} - other_sample.{x}")
-    cells = _merged(cells, grid.adjacent(cells, ["min_points"]).where(samples_in_reach))
+    cells = _merged(cells, grid.adjacent(cells, ["min_points"]).where(grid.samples_in_reach()))
     undecided = materialize(grid.adjacent(cells, ["min_points"]).where("cluster_id < other_cluster_id"))
-    if not undecided.isEmpty():
-        labelled = lookup(core, cells.select("min_points", "cell", "cluster_id"), ["min_points", "cell"])
-        cells = _merged(cells, grid.neighbours(labelled, undecided, labelled, ["min_points"]))
+    if links := list(_links_by_subdivision(grid, core, cells, undecided)):
+        cells = _merged(cells, union_all(links))
     return cells.select("min_points", "cell", "cluster_id")
 
 
+def _links_by_subdivision(grid: _Grid, points: DataFrame, cells: DataFrame, pairs: DataFrame) -> Iterator[DataFrame]:
+    """The pairs of clusters that the undecided ``pairs`` of cells link, level by level.
+
+    Both cells are cut into parts. Parts that are surely out of reach drop out, and the first two samples in reach
+    settle all pairs of their clusters. What remains is cut again; two single points never remain.
+    """
+    keys, clusters = ["min_points", "cell"], ["min_points", "cluster_id", "other_cluster_id"]
+    while not pairs.isEmpty():
+        involved = pairs.selectExpr("min_points", "explode(array(cell, other_cell)) AS cell")
+        boxes = cells.join(involved, keys, "left_semi").select(*keys, *grid.bounds)
+        inside = lookup(points.select(*keys, *grid.axes), boxes, keys, "inner").withColumnRenamed("cell", "whole")
+        points = materialize(inside.select("min_points", "whole", grid.part("whole").alias("cell"), *grid.axes))
+        outline = [grid.central_point().alias("sample"), *grid.box(), *grid.shape()]
+        cells = materialize(points.groupBy("whole", *keys).agg(*outline))
+        finer = materialize(
+            pairs.selectExpr(*clusters, "cell AS whole", "other_cell AS other_whole")
+            .join(cells, ["min_points", "whole"])
+            .join(_as_other(cells, ["min_points"]), ["min_points", "other_whole"])
+            .where(grid.boxes_in_reach() & grid.shapes_in_reach())
+            .select(*clusters, "cell", "other_cell", grid.samples_in_reach().alias("linked"))
+        )
+        links = finer.where("linked").select(*clusters).distinct()
+        pairs = materialize(finer.join(links, clusters, "left_anti"))
+        yield links
+
+
+def _as_other(df: DataFrame, shared: Sequence[str]) -> DataFrame:
+    return df.toDF(*(name if name in shared else f"other_{name}" for name in df.columns))
+
+
 def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
     """Give all clusters that ``links`` chains together the smallest of their ids."""
 

@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cohortkit.operators.dbscan import dbscan
 from cohortkit.operators.graph import connected_components
+from cohortkit.runtime import materialize
 from tests.brute_force import density_clusters
 from tests.support import assert_rows
 
@@ -28,6 +31,34 @@ def test_a_border_point_links_nothing_and_eps_itself_is_in_reach(frame):
     assert_rows(dbscan(df, "id", ["x", "y"], 0.05, [4]), [(4, key, *role) for key, role in enumerate(roles)])
 
 
+def strips(spark, points: int, bridge: bool):
+    """Two slanted lines of points, a little more than 0.05 apart, and perhaps one point that joins them."""
+    along, across = np.tile(np.linspace(0, 0.03, points), 2), np.repeat([0, 0.050001], points)
+    across[points + points // 3] -= 0.00001 * bridge
+    table = {"id": range(2 * points), "x": 0.8 * along - 0.6 * across, "y": 0.6 * along + 0.8 * across}
+    return spark.createDataFrame(pd.DataFrame(table))
+
+
+def test_one_pair_in_reach_joins_two_dense_strips(spark):
+    found = dbscan(strips(spark, 1_000, bridge=True), "id", ["x", "y"], 0.05, [2])
+    assert_rows(found.groupBy("cluster_id").count(), [(0, 2_000)])
+
+
+def test_the_work_to_keep_two_dense_strips_apart_grows_no_faster_than_their_points(spark, monkeypatch):
+    compared = Counter()
+
+    def counted(df):
+        stored = materialize(df)
+        compared[points] += stored.count() if "linked" in df.columns else 0
+        return stored
+
+    monkeypatch.setattr("cohortkit.operators.dbscan.materialize", counted)
+    for points in (1_000, 4_000):
+        found = dbscan(strips(spark, points, bridge=False), "id", ["x", "y"], 0.05, [2])
+        assert_rows(found.groupBy("cluster_id").count(), [(0, points), (points, points)])
+    assert 0 < compared[4_000] <= 4 * compared[1_000] < 50_000
+
+
 def test_no_points_give_no_rows(frame):
     assert dbscan(frame([], "id bigint, x double"), "id", ["x"], 1.0, [2]).isEmpty()
 
