@@ -21,11 +21,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import ceil_divide
-from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts, parcels, text_chunks, unpacked
+from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts, parcels, text_chunks, unpacked_numbers
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import unique_documents
 from cohortkit.llm.shingle_sets import differing_bits, digest, overlaps, shingle_sets, signatures
@@ -35,7 +36,7 @@ from cohortkit.operators.joins import Lookup, lookup, sized
 from cohortkit.runtime import materialize
 
 BUCKET_SHINGLES = 1_000_000
-TILE_DOCUMENTS = 400
+TILE_DOCUMENTS = 256
 TILE_SHINGLES = 400_000
 
 # Shingles are counted by 31 bits of their hash. The other half of the 32-bit keys numbers the boilerplate.
@@ -81,8 +82,9 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     )
     originals = sizes.where("doc_id = original").drop("original")
     members = _neighbourhoods(_shared_shingles(docs, survey, shingle_words), originals, least)
-    tiles, compare = _tiles(members, docs, least), partial(_compare_tiles, shingle_words, least)
-    linked = materialize(map_buckets(tiles, compare, "original bigint, root bigint, links bigint"))
+    tiles, buckets = _tiles(members, docs, least)
+    compare = partial(_compare_tiles, shingle_words, least)
+    linked = materialize(map_buckets(tiles, buckets, compare, "original bigint, root bigint, links bigint"))
 
     components = connected_components(linked.select("original", "root")).toDF("original", "component")
     outcome = linked.groupBy("original").agg(F.sum("links").alias("links")).join(components, "original")
@@ -119,23 +121,24 @@ def _shared_shingles(docs: DataFrame, survey: DataFrame, shingle_words: int) ->
         yield parcels(routes % buckets, key=keys.astype(np.int32), doc_id=doc_ids)
 
     def count(bucket: pa.Table) -> Columns:
-        keys = unpacked(bucket, "key").view(np.uint32)
+        keys = pc.list_flatten(bucket["key"]).to_numpy().view(np.uint32)
         order = np.argsort(keys)
         starts, counts = runs(keys[order])
         places = keys[order[starts]].astype(np.int64) - _BOILERPLATE
         shared = (counts > 1) | (places >= 0)
         counts, places = counts[shared], places[shared]
-        doc_ids = unpacked(bucket, "doc_id")[order[ranges(starts[shared], counts)]]
+        doc_ids = unpacked_numbers(bucket, "doc_id")[order[ranges(starts[shared], counts)]]
         frequency, anchor = counts.copy(), np.minimum.reduceat(doc_ids, np.cumsum(counts) - counts)
         listed = places >= 0
         frequency[listed] = _BOILERPLATE + boilerplate.sightings[places[listed]]
         anchor[listed] = boilerplate.first_ids[places[listed]]
         entries = pa.table({"doc_id": doc_ids, "frequency": frequency.repeat(counts), "anchor": anchor.repeat(counts)})
         totals = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
+        totals = totals.sort_by("doc_id")
         return {"shingles": totals["count_all"], **{name: totals[name] for name in entries.column_names}}
 
-    postings = map_texts(docs, post, "bucket bigint, key array<int>, doc_id array<bigint>", SURVEY_BYTES)
-    return map_buckets(postings, count, "doc_id bigint, frequency bigint, anchor bigint, shingles bigint")
+    postings = map_texts(docs, post, "bucket bigint, key array<int>, doc_id binary", SURVEY_BYTES)
+    return map_buckets(postings, buckets, count, "doc_id bigint, frequency bigint, anchor bigint, shingles bigint")
 
 
 def _neighbourhoods(shared: DataFrame, originals: DataFrame, least: Fraction) -> DataFrame:
@@ -156,8 +159,8 @@ def _neighbourhoods(shared: DataFrame, originals: DataFrame, least: Fraction) ->
     )
 
 
-def _tiles(members: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
-    """A row with the text of every document in every tile; several small tiles share a ``bucket``.
+def _tiles(members: DataFrame, docs: DataFrame, least: Fraction) -> tuple[DataFrame, int]:
+    """A row with the text of every document in every tile, and the number of buckets that the tiles are dealt to.
 
     Bands are so wide that partners lie in the same or the next one, and so a document is also a ``guest`` of the
     band below. A crowded band is cut into parts, with a tile for every two of them.
@@ -184,7 +187,10 @@ def _tiles(members: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
     seated = docs.join(sized(members.join(taken, "doc_id")), "doc_id").select(
         "doc_id", "text", "copies", "anchors", F.inline("seats")
     )
-    return (
+    buckets = bucket_count(docs.sparkSession, load, TILE_SHINGLES)
+    # The tiles of a band have consecutive numbers, so that large ones don't meet in a task.
+    tile_number = F.expr("hash(anchor, band) + second_part * (second_part + 1) DIV 2 + first_part")
+    tiles = (
         seated.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
@@ -193,10 +199,9 @@ def _tiles(members: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
             F.greatest("part", "other").alias("second_part"),
             F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier_anchors"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(bucket_count(docs.sparkSession, load, TILE_SHINGLES))))
-        # Tiles are much work per byte, so they keep the whole shuffle width.
-        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+        .withColumn("bucket", F.pmod(tile_number, F.lit(buckets)))
     )
+    return tiles, buckets
 
 
 def _compare_tiles(shingle_words: int, least: Fraction, bucket: pa.Table) -> Columns:

@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts, parcels, unpacked
+from cohortkit.llm.batches import (
+    Columns,
+    bucket_count,
+    map_buckets,
+    map_texts,
+    parcels,
+    unpacked_numbers,
+    unpacked_strings,
+)
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import restore, set_aside, text_or_empty, unique_documents, words_of
 from cohortkit.llm.words import Words, bounds_of, grams, mix, ranges, run_heads, runs
@@ -31,7 +39,7 @@ BUCKET_TEXT_BYTES = 2 * 2**20
 MINIMISER_WORDS = 4
 
 _NO_MINIMISER = np.iinfo(np.int64).max
-_PARCELS = "bucket bigint, doc_id array<bigint>, start array<int>, windows array<int>, size bigint, strings binary"
+_PARCELS = "bucket bigint, doc_id binary, start binary, windows binary, strings binary"
 
 
 def remove_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> DataFrame:
@@ -73,7 +81,7 @@ def _removed_runs(docs: DataFrame, window_words: int) -> DataFrame:
     buckets = bucket_count(docs.sparkSession, survey.agg(F.sum("size")).first()[0] or 0, BUCKET_TEXT_BYTES)
     pack = partial(_pack, window_words, phrase_words, Boilerplate(survey), buckets)
     packed = map_texts(docs, pack, _PARCELS, SURVEY_BYTES)
-    repeats = map_buckets(packed, partial(_repeats, window_words), "doc_id bigint, start int, stop int")
+    repeats = map_buckets(packed, buckets, partial(_repeats, window_words), "doc_id bigint, start int, stop int")
     spans = repeats.repartition("doc_id").groupBy("doc_id").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("stop")).alias("stops")
     )
@@ -117,24 +125,21 @@ def _pack(
     codes = strings.dictionary_encode().indices.to_numpy()
     is_new = run_heads(np.maximum.accumulate(codes))
     routes[~is_new] = ids[owners[~is_new]]
-    packed = parcels(
+    yield parcels(
         mix(routes) % buckets,
         doc_id=ids[owners],
         start=first - words.bounds[owners],
         windows=counts,
         strings=pc.if_else(is_new, strings, b""),
     )
-    lines, codec = pc.binary_join(packed["strings"], b"\n").to_pylist(), pa.Codec("zstd", 1)
-    yield packed | {"size": list(map(len, lines)), "strings": [codec.compress(line, asbytes=True) for line in lines]}
 
 
 def _repeats(window_words: int, bucket: pa.Table) -> Columns:
     """The runs of words that the bucket's repeated windows cover."""
-    codec = pa.Codec("zstd")
-    packed = zip(bucket["strings"].to_pylist(), bucket["size"].to_pylist())
-    words = Words(b"\n".join(codec.decompress(lines, size, asbytes=True) for lines, size in packed).split(b"\n"))
-    counts = unpacked(bucket, "windows")
-    doc_ids, starts = unpacked(bucket, "doc_id").repeat(counts), ranges(unpacked(bucket, "start"), counts)
+    words = Words(unpacked_strings(bucket, "strings"))
+    counts = unpacked_numbers(bucket, "windows")
+    doc_ids = unpacked_numbers(bucket, "doc_id").repeat(counts)
+    starts = ranges(unpacked_numbers(bucket, "start"), counts)
     is_repeat = (words.counts == 0).repeat(counts)
     windows, entries = _window_starts(words, window_words), np.flatnonzero(~is_repeat)
 

@@ -76,8 +76,8 @@ def fit_toxicity(
     sample = materialize(labelled_sample(docs, labels, label, max_examples))
     examples, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = math.ceil(((size or 0) + 1) / SHARD_TEXT_BYTES)
-    dealt = sample.withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "bucket")
-    trained = map_buckets(dealt, partial(_train_shard, optimiser, examples), "feature bigint, weight double")
+    dealt = sample.withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    trained = map_buckets(dealt, shards, partial(_train_shard, optimiser, examples), "feature bigint, weight double")
     averaged = trained.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"))
     largest = averaged.orderBy(F.col("feature") != _INTERCEPT, F.abs("weight").desc(), "feature").limit(max_weights + 1)
     table = largest.toArrow().sort_by("feature")

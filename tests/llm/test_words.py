@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortkit.llm.batches import parcels, pieces
+from cohortkit.llm.batches import parcels, pieces, unpacked_numbers, unpacked_strings
 from cohortkit.llm.words import Vocabulary, Words, grams
 
 TEXTS = st.lists(st.text("ab\x00é \t\n\r\x0b\x0c\x1c\xa0", max_size=60).map(str.encode), max_size=6)
@@ -52,6 +53,13 @@ def test_pieces_cover_everything_and_end_after_a_huge_item():
     assert not list(pieces(np.zeros(0, int), 10))
 
 
-def test_parcels_keep_the_order_within_a_bucket():
-    packed = parcels(np.array([7, 0, 7]), value=np.array([1, 2, 3]))
-    assert (packed["bucket"].tolist(), packed["value"].to_pylist()) == ([0, 7], [[2], [1, 3]])
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1), st.sampled_from([b"", b"a b"]))))
+def test_parcels_give_back_each_buckets_entries_in_order(entries):
+    buckets, numbers = (np.array([entry[place] for entry in entries], np.int64) for place in (0, 1))
+    packed = pa.table(parcels(buckets, number=numbers, string=pa.array([entry[2] for entry in entries], pa.binary())))
+    found = [
+        (row["bucket"][0].as_py(), *entry)
+        for row in (packed.slice(place, 1) for place in range(packed.num_rows))
+        for entry in zip(unpacked_numbers(row, "number"), unpacked_strings(row, "string"), strict=True)
+    ]
+    assert found == sorted(entries, key=lambda entry: entry[0])
