@@ -226,7 +226,7 @@ def _compare_tiles(shingle_words: int, least: Fraction, bucket: pa.Table) -> Col
 
 
 def _open_pairs(parts: np.ndarray, one_part: bool, guests: np.ndarray, earlier: Sequence[list[int]]) -> np.ndarray:
-    """The pairs that this tile decides. Each pair belongs to its first common anchor and the band of its smaller set."""
+    """The pairs that this tile decides. A pair belongs to its first common anchor and the band of its smaller set."""
     pairs = np.triu(~np.outer(guests, guests) & (one_part | (parts[:, None] != parts)), 1)
     neighbours: dict[int, list[int]] = {}
     for row, anchors in enumerate(earlier):

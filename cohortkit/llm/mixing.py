@@ -95,7 +95,8 @@ def _targets(draws: DataFrame, weights: DataFrame, budget: float, max_copies: in
     while True:
         is_full = weight * level >= most
         spare = budget * F.sum("source_size") - F.sum(F.when(is_full, most).otherwise(0))
-        now_full, raised = sources.agg(F.count_if(is_full), F.try_divide(spare, F.sum(F.when(~is_full, weight)))).first()
+        open_weight = F.sum(F.when(~is_full, weight))
+        now_full, raised = sources.agg(F.count_if(is_full), F.try_divide(spare, open_weight)).first()
         if now_full == full_sources or raised is None:
             break
         level, full_sources = max(level, raised), now_full

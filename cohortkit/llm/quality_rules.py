@@ -2,7 +2,7 @@
 
 Each rule votes for a text, votes against it, or abstains. No labels are needed: expectation-maximisation estimates from
 the rules' agreement how often each is right (Dawid and Skene, 1979; Ratner et al., "Data programming", 2016). A text is
-kept by its posterior probability of being good, so one unreliable rule can't throw it out as it would if all had to pass.
+kept by its posterior probability of being good, so one unreliable rule can't throw it out alone.
 """
 
 from __future__ import annotations

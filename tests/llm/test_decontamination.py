@@ -48,7 +48,8 @@ def test_light_edits_are_found_but_not_halves_or_the_same_words_in_another_order
     for number, item in items.items():
         words = item.split()
         variants = writer.edited(item, 1), " ".join(words[:25]), " ".join(writer.random.sample(words, 50))
-        texts |= {3 * number + kind: f"{writer.prose(30)} {text} {writer.prose(30)}" for kind, text in enumerate(variants)}
+        for kind, text in enumerate(variants):
+            texts[3 * number + kind] = f"{writer.prose(30)} {text} {writer.prose(30)}"
     leaks = find_leaks(docs_of(texts), frame(items.items(), ITEM)).collect()
     assert all(leak.doc_id == 3 * leak.item_id and 0.75 <= leak.similarity < 1 for leak in leaks)
     assert len(leaks) >= 97

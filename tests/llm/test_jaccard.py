@@ -16,7 +16,7 @@ SETS = st.sets(st.integers(-400, 400), min_size=1)
 
 @pytest.fixture
 def corpus(writer):
-    """Copies, a crowd of near copies, a drifting chain, growing texts and a passage that many share, in random order."""
+    """Copies, a crowd of near copies, a drifting chain, growing texts and a shared passage, in random order."""
     crowd, passage, chain, growing = writer.prose(90), writer.prose(60), [writer.prose(120)], writer.words(200)
     for _ in range(14):
         chain.append(writer.edited(chain[-1], 2))

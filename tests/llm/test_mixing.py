@@ -24,7 +24,8 @@ def test_excess_is_reshared_until_no_target_is_too_high_and_targets_are_met(fram
     totals = counted.groupBy("source", "source_size", "target").agg(
         F.abs(F.sum(F.col("copies") * F.col("size")) - F.col("target")) <= 7.5, F.min("copies"), F.max("copies")
     )
-    expected = [("a", 100, 200.0, 2, 2), ("b", 500, 1000.0, 2, 2), (None, 1400, 1800.0, 1, 2), ("unweighted", 1000, 0.0, 0, 0)]
+    expected = [("a", 100, 200.0, 2, 2), ("b", 500, 1000.0, 2, 2), (None, 1400, 1800.0, 1, 2)]
+    expected.append(("unweighted", 1000, 0.0, 0, 0))
     assert_rows(totals, [(*row[:3], True, *row[3:]) for row in expected])
     assert rows_of(count_copies(docs.repartition(5), weights, size=F.col("size"))) == rows_of(counted)
 
@@ -39,7 +40,7 @@ def test_the_sample_has_a_fixed_size_and_follows_the_inclusion_odds(spark, frame
 
 
 def test_odd_rows_come_out_unchanged(frame, writer):
-    rows = [(1, None, "a"), (2, "", None), (None, "x y", "a"), (3, "x", "a"), (3, "x", "a"), (4, writer.prose(99_000), "b")]
+    rows = [(1, None, "a"), (2, "", None), (None, "x y", "a"), *[(3, "x", "a")] * 2, (4, writer.prose(99_000), "b")]
     docs = with_clashes(frame(rows, "doc_id bigint, text string, source string"), "copies", "target", "weight", "draw")
     mixed = mix_sources(docs, repeating_weights(docs, [1]), budget=5.0)
     assert mixed.columns == docs.columns

@@ -17,7 +17,8 @@ def spelled(words: Words) -> list[bytes]:
 @given(TEXTS)
 def test_only_ascii_white_space_separates_words(texts):
     words = Words(texts)
-    assert list(zip(words.owners, spelled(words))) == [(n, word) for n, text in enumerate(texts) for word in text.split()]
+    expected = [(owner, word) for owner, text in enumerate(texts) for word in text.split()]
+    assert list(zip(words.owners, spelled(words))) == expected
 
 
 @given(TEXTS, st.integers(0, 45))
