@@ -105,3 +105,12 @@ def rates_with_total(df: DataFrame, by: Sequence[str], across: str, event: Colum
         .agg(F.count("*").alias("records"), F.count_if(event).alias("events"))
     )
     return counts.withColumn("rate", safe_ratio("events", "records"))
+
+
+def funnel(df: DataFrame, filters: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass all the named filters, and a table of the ``records_left`` after each in turn."""
+    passed, counts = F.lit(True), [F.count("*").alias("all_records")]
+    for name, condition in filters.items():
+        passed &= condition
+        counts.append(F.count_if(passed).alias(name))
+    return df.where(passed), df.agg(*counts).unpivot([], None, "filter", "records_left")

@@ -30,13 +30,20 @@ from cohortkit.operators.sampling import SEED
 from cohortkit.runtime import collect_bounded, in_parallel, local_frame, materialize
 
 MAX_CENTRES = 1_000
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 3_000
 RESTARTS = 3
 
 # A fit has converged once no centre moves by more than this share of the rows' spread.
 _TOLERANCE = 1e-3
 
 
+class NotConverged(RuntimeError):
+    """The centres were still moving after :data:`MAX_ITERATIONS`."""
+
+    def __init__(self, k: int):
+        super().__init__(f"k-means with {k} centres has not converged in {MAX_ITERATIONS:,} iterations")
+
+
 @dataclass(frozen=True)
 class Centres:
     """Labelled points in the space of some features."""
@@ -188,6 +195,8 @@ class _Cloud:
         estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=_TOLERANCE * self.spread)
         # The default solver fails if the initialisation finds fewer than k centres.
         model = estimator.setSolver("row").fit(self.vectors)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise NotConverged(k)
         occupied = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
         return model.summary.trainingCost, occupied
 
@@ -203,6 +212,8 @@ class _Cloud:
                 moves = (math.dist(point, before.points[label]) for label, point in centres.points.items())
                 if max(moves) <= _TOLERANCE * self.spread:
                     break
+            else:
+                raise NotConverged(k)
         return centres
 
     def _labelled(self, points: Sequence[np.ndarray]) -> Centres:

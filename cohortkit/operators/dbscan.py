@@ -52,10 +52,10 @@ class _Grid:
         return F.array(*(F.floor(F.col(x) / self.side) for x in self.axes))
 
     def part(self, whole: str) -> Column:
-        """The name of a point's part of the box around the cell ``whole``. Its extremes always lie in different parts."""
+        """A point's part of the box around the cell ``whole``. The box's extremes always lie in different parts."""
         cuts = max(2, round(_PARTS ** (1 / self.dimensions)))
-        places = (f"least(floor({cuts} * try_divide({x} - low_{x}, high_{x} - low_{x})), {cuts - 1})" for x in self.axes)
-        return F.concat(whole, F.array(*map(F.expr, places)))
+        shares = (F.expr(f"try_divide({x} - low_{x}, high_{x} - low_{x})") for x in self.axes)
+        return F.concat(whole, F.array(*(F.least(F.floor(cuts * share), F.lit(cuts - 1)) for share in shares)))
 
     def box(self) -> list[Column]:
         return [bound for x in self.axes for bound in (F.min(x).alias(f"low_{x}"), F.max(x).alias(f"high_{x}"))]

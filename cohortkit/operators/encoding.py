@@ -16,11 +16,11 @@ from cohortkit.operators.reshape import MAX_LEVELS, melt
 from cohortkit.runtime import collect_bounded
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 5, drop_first: bool = True) -> DataFrame:
+def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: float = 5, drop_first: bool = True) -> DataFrame:
     """One row per ``attribute`` and non-null ``value``, with its sorted ``code`` from 0.
 
     ``indicator`` names the level's 0/1 column. It is null for a dropped first level, and for all levels
-    of an attribute that has more than ``max_levels``.
+    of an attribute that has more than ``max_levels``, which may be infinite.
     """
     values = melt(df, columns, dtype="string", name="attribute").dropna().distinct()
     numbered = row_number(values, ["value"], ["attribute"], size="levels")

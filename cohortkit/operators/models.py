@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
@@ -23,11 +25,23 @@ from cohortkit.functions.columns import as_column, filled_columns_sql, quoted
 from cohortkit.functions.rowwise import recode
 from cohortkit.operators.checks import DataCheckError, refuse_leaks
 from cohortkit.operators.cleaning import require_columns
+from cohortkit.operators.pruning import collapse_small_nodes
 from cohortkit.operators.sampling import SEED, class_sizes
-from cohortkit.runtime import local_frame, materialize, task_count
+from cohortkit.runtime import CONCURRENT_JOBS, driver_memory, fit_task_count, local_frame, materialize
 
-# MLlib grows no deeper tree; it stands in for "no limit".
+logger = logging.getLogger(__name__)
+
+# MLlib grows no deeper tree. It stands in for "no limit", and a fit that reaches it says so.
 MAX_TREE_DEPTH = 30
+MAX_ROUNDS = 400
+
+# Boosting stops at the first round that lowers the loss on a held-out fifth by less than this share.
+_LEAST_IMPROVEMENT = 1e-4
+_HELD_OUT_PARTS = 5
+
+# Generous figures for a tree that is grown until its leaves are pure.
+_NODES_PER_ROW = 0.5
+_BYTES_PER_NODE = 250
 
 
 @dataclass(frozen=True)
@@ -37,14 +51,41 @@ class Learner:
     estimator: type[Estimator]
     settings: Mapping[str, Any]
     balanced: bool = False
+    stop_early: bool = False
+    split_share: float = 0.0
+
+    def fits_at_once(self, spark: SparkSession, rows: int) -> int:
+        """How many fits on so many rows half the driver's memory can hold, since MLlib keeps all tree nodes there."""
+        if "numTrees" not in self.settings:
+            return CONCURRENT_JOBS
+        nodes = min(_NODES_PER_ROW * rows / self.settings["minInstancesPerNode"], 2 ** (self.settings["maxDepth"] + 1))
+        needed = 2 * self.settings["numTrees"] * (nodes + 1) * _BYTES_PER_NODE
+        if needed > driver_memory(spark):
+            raise ValueError(
+                f"a forest this deep on {rows:,} rows needs a spark.driver.memory of about {needed / 2**30:.1f} GiB;"
+                " raise that, or limit the depth, the leaf size or the number of trees"
+            )
+        return min(CONCURRENT_JOBS, int(driver_memory(spark) / needed))
+
+
+class Size(NamedTuple):
+    """The trees of a model, which for boosting are its rounds, and the depth of the deepest."""
+
+    trees: int
+    depth: int
 
 
 def boosted_trees(
-    trees: int = 400, depth: int = 3, rate: float = 0.1, min_leaf: int = 4, balanced: bool = False
+    trees: int = MAX_ROUNDS,
+    depth: int = 3,
+    rate: float = 0.1,
+    min_leaf: int = 4,
+    balanced: bool = False,
+    stop_early: bool = False,
 ) -> Learner:
-    """Gradient-boosted trees on the log loss."""
+    """Gradient-boosted trees on the log loss. With ``stop_early``, ``trees`` is a ceiling for :func:`settle_rounds`."""
     settings = {"maxIter": trees, "maxDepth": depth, "stepSize": rate, "minInstancesPerNode": min_leaf}
-    return Learner(GBTClassifier, settings, balanced)
+    return Learner(GBTClassifier, settings, balanced, stop_early)
 
 
 def random_forest(
@@ -60,20 +101,19 @@ def random_forest(
     """A random forest for two or more classes; a ``max_depth`` of 0 means no limit.
 
     ``feature_share`` is the share, number or rule (``sqrt``, ``log2``, ``all``) of features tried per split.
-    ``split_share`` is the share of training rows that a node needs to split: each child must get half of it.
+    ``split_share`` is the share of training rows that a node needs to split, however unevenly.
     """
     settings = {
         "numTrees": trees,
         "maxDepth": max_depth or MAX_TREE_DEPTH,
         "impurity": criterion,
         "featureSubsetStrategy": str(feature_share),
-        "minWeightFractionPerNode": split_share / 2,
         "minInstancesPerNode": min_leaf,
         "bootstrap": bootstrap,
         # Remembering each row's node in every tree takes memory, and pays only where trees grow deep.
         "cacheNodeIds": not max_depth,
     }
-    return Learner(RandomForestClassifier, settings, balanced)
+    return Learner(RandomForestClassifier, settings, balanced, split_share=split_share)
 
 
 def regression_forest(
@@ -130,6 +170,18 @@ class Model:
         """The columns that the model reads."""
         return self.pipeline.stages[0].getInputCols()
 
+    @cached_property
+    def size(self) -> Size:
+        """How large a tree model is. Any other has no trees."""
+        fitted = self.pipeline.stages[-1]
+        if not fitted.hasParam("maxDepth"):
+            return Size(0, 0)
+        if not hasattr(fitted, "getNumTrees"):
+            return Size(1, fitted.depth)
+        # Wrapping every tree for Python would copy all its settings, at many times the cost.
+        depths = [tree.depth() for tree in fitted._java_obj.trees()]
+        return Size(len(depths), max(depths))
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's impurity decrease."""
         return dict(zip(self.features, self.pipeline.stages[-1].featureImportances.toArray().tolist()))
@@ -163,8 +215,24 @@ class Model:
 
 def training_table(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Store the key and the columns that fits will read many times, evenly spread and in key order."""
-    narrow = df.select(*map(as_column, dict.fromkeys([key, *columns])))
-    return materialize(narrow.repartition(task_count(df.sparkSession, df.count()), key).sortWithinPartitions(key))
+    narrow = materialize(df.select(*map(as_column, dict.fromkeys([key, *columns]))))
+    return materialize(narrow.repartition(fit_task_count(narrow.count()), key).sortWithinPartitions(key))
+
+
+def settle_rounds(learner: Learner, df: DataFrame, features: Sequence[str], label: str, seed: int = SEED) -> Learner:
+    """Fix the rounds of a booster that stops early: as many as lower the loss on a fifth of ``df`` that is held out.
+
+    Any other learner is returned as it is. With too few rows to hold some out, a single round is taken.
+    """
+    if not learner.stop_early:
+        return learner
+    marked = df.withColumn("_held_out", F.pmod(F.xxhash64(F.lit(seed), "*"), F.lit(_HELD_OUT_PARTS)) == 0)
+    rounds = 1
+    if marked.select("_held_out").distinct().count() == 2:
+        stopping = {"validationIndicatorCol": "_held_out", "validationTol": _LEAST_IMPROVEMENT}
+        trial = replace(learner, settings={**learner.settings, **stopping}, stop_early=False)
+        rounds = fit(trial, marked, features, label, seed=seed).size.trees
+    return replace(learner, settings={**learner.settings, "maxIter": rounds}, stop_early=False)
 
 
 def fit(
@@ -173,24 +241,39 @@ def fit(
     """Fit on all rows of ``df``. A classifier's label holds the numbers from 0 to ``classes - 1``."""
     refuse_leaks(features, [label])
     require_columns(df, [*features, label])
-    if df.isEmpty():
+    if not (count := df.count()):
         raise DataCheckError(f"there are no rows to learn {label} from")
+    learner.fits_at_once(df.sparkSession, count)
+    settings = settle_rounds(learner, df, features, label, seed).settings
     estimator = learner.estimator(
-        featuresCol="_features", labelCol="_label", predictionCol="_prediction", seed=seed, **learner.settings
+        featuresCol="_features", labelCol="_label", predictionCol="_prediction", seed=seed, **settings
     )
-    rows = df.selectExpr(f"double({quoted(label)}) AS _label", *filled_columns_sql(features))
+    marks = [settings[name] for name in ["validationIndicatorCol"] if name in settings]
+    rows = df.selectExpr(f"double({quoted(label)}) AS _label", *marks, *filled_columns_sql(features))
     if estimator.hasParam("probabilityCol"):
         estimator.setProbabilityCol("_probability").setRawPredictionCol("_raw")
         rows = rows.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
     if estimator.hasParam("layers"):
-        estimator.setLayers([len(features), *learner.settings["layers"], classes])
+        estimator.setLayers([len(features), *settings["layers"], classes])
     if learner.balanced:
         sizes = class_sizes(rows, "_label")
         weights = {name: sum(sizes.values()) / (len(sizes) * size) for name, size in sizes.items()}
         rows = rows.withColumn("_weight", recode("_label", weights))
         estimator.setWeightCol("_weight")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    return Model(PipelineModel([assembler, estimator.fit(assembler.transform(rows))]))
+    fitted = estimator.fit(assembler.transform(rows))
+    if learner.split_share:
+        fitted = collapse_small_nodes(df.sparkSession, fitted, learner.split_share)
+    model = Model(PipelineModel([assembler, fitted]))
+    if settings.get("maxDepth") == MAX_TREE_DEPTH and model.size.depth == MAX_TREE_DEPTH:
+        logger.warning("trees for %s reached depth %d, beyond which MLlib doesn't grow them", label, MAX_TREE_DEPTH)
+    return model
+
+
+def model_sizes(spark: SparkSession, sizes: Mapping[str, Size]) -> DataFrame:
+    """The trees and depth of named fits, and whether MLlib's limit on depth may have held them back."""
+    rows = [(name, *size, size.depth == MAX_TREE_DEPTH) for name, size in sizes.items()]
+    return local_frame(spark, rows, "model string, trees int, depth int, at_depth_limit boolean")
 
 
 def feature_importance(spark: SparkSession, models: Mapping[str, Model], top: int | None = None) -> DataFrame:

@@ -13,11 +13,12 @@ from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import as_column
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.collinearity import inflation_factors
-from cohortkit.operators.models import Learner, fit, training_table
+from cohortkit.operators.models import Learner, Size, fit, settle_rounds, training_table
 from cohortkit.operators.moments import cross_moments
 from cohortkit.operators.regression import Estimate, fit_logistic, linear_from_moments
 from cohortkit.operators.scaling import Scaler
@@ -48,21 +49,28 @@ def mean_ranks(*rankings: Scores) -> dict[str, float]:
 
 
 class Candidates:
-    """Candidate features for a 0/1 label, with null as 0 and each rescaled to span 0..1."""
+    """Candidate features for a 0/1 label, with null as ``fill`` and each rescaled to span 0..1.
 
-    def __init__(self, df: DataFrame, key: str, features: Sequence[str], label: str, learner: Learner):
+    If the learner stops early, its rounds are settled once, on all candidates, and serve for every refit.
+    """
+
+    def __init__(self, df: DataFrame, key: str, features: Sequence[str], label: str, learner: Learner, fill: float = 0):
         refuse_leaks(features, [key, label])
-        self.features, self.label, self.learner = list(features), label, learner
-        self.unscaled = training_table(df.where(as_column(label).isin(0, 1)), key, [*features, label])
+        self.features, self.label = list(features), label
+        filled = df.withColumns({name: F.coalesce(as_column(name), F.lit(fill)) for name in features})
+        self.unscaled = training_table(filled.where(as_column(label).isin(0, 1)), key, [*features, label])
         self.rows = Scaler.fit(self.unscaled, features).rescale(self.unscaled)
         self._moments = cross_moments(self.rows, [*features, label])
         self._importances: dict[str, float] = {}
+        self.learner = settle_rounds(learner, self.rows, features, label)
+        self.size = Size(0, 0)
 
     def importance(self, features: Sequence[str]) -> dict[str, float]:
         """Tree importances among ``features``. They add up to 1, evenly if the trees found no split."""
         used = {name for name, share in self._importances.items() if share > 0}
         if not used <= set(features) <= set(self._importances):
-            self._importances = fit(self.learner, self.rows, features, self.label).importances()
+            model = fit(self.learner, self.rows, features, self.label)
+            self._importances, self.size = model.importances(), model.size
         shares = {name: self._importances[name] for name in features}
         return shares if any(shares.values()) else {name: 1 / len(features) for name in features}
 

@@ -92,14 +92,18 @@ def care_gap_work_lists(spark: SparkSession, data_dir: str, *, top: int = 40, ou
 
 
 def reminder_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reminder letters and calls per month, and the share of them whose member completed the assessment."""
+    """Reminder letters and calls per month, the members they reached, and the share of those who completed.
+
+    A member who is reminded several times in a month counts once in the rate.
+    """
     roster = roster_persons(Tables(spark, data_dir))
-    slots = melt(roster, [*LETTER_SLOTS, *CALL_SLOTS], ["completed"], dtype="string", name="slot")
+    slots = melt(roster, [*LETTER_SLOTS, *CALL_SLOTS], ["person_id", "completed"], dtype="string", name="slot")
     reminders = slots.where(is_present("value", NO_DATE)).select(
-        *split_columns("slot", "_", ["kind"]), *split_columns("value", "-", ["year", "month"]), "completed"
+        *split_columns("slot", "_", ["kind"]), *split_columns("value", "-", ["year", "month"]), "person_id", "completed"
     )
-    return reminders.groupBy("kind", *(F.col(part).try_cast("int").alias(part) for part in ("year", "month"))).agg(
-        F.count("*").alias("reminders"), F.avg("completed").alias("completion_rate")
+    dated = reminders.withColumns({part: F.col(part).try_cast("int") for part in ("year", "month")})
+    return dated.groupBy(*dated.columns).count().groupBy("kind", "year", "month").agg(
+        F.sum("count").alias("reminders"), F.count("*").alias("members"), F.avg("completed").alias("completion_rate")
     )
 
 
@@ -137,14 +141,16 @@ def assessment_forest_model(
     data_dir: str,
     *,
     grid: Mapping[str, Sequence[Any]] = ROUTINE_GRID,
-    trees: int = 50,
+    trees: int = 500,
+    trial_trees: int = 50,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
     """Tune and save a regression forest, and give each person's ``risk`` of missing the assessment.
 
-    Every setting is fitted on four fifths of the train rows and judged on the rest. The winner is refitted on
-    all train rows and saved as ``assessment_model``; the errors of all settings are reported.
+    Every setting is fitted with ``trial_trees`` on four fifths of the train rows and judged on the rest. The winner
+    is refitted with ``trees`` on all train rows and saved as ``assessment_model``. Reports the errors of all
+    settings and the sizes of all fits.
     """
     workspace = Workspace(spark, output)
     mart = assessment_feature_mart(spark, data_dir, output=workspace.root).where(F.col("missed").isin(0, 1))
@@ -152,10 +158,11 @@ def assessment_forest_model(
     rows = rows.withColumn("split", split_stratified(rows, "missed", 0.2, "person_id", seed, rounding=math.floor))
     train = rows.where(is_train())
     validation = CrossValidation(train, "person_id", ASSESSMENT_FEATURES, "missed", held_out=1, seed=seed)
-    search = validation.search(partial(regression_forest, trees), grid_candidates(grid), negative_squared_error)
+    trial_forest = partial(regression_forest, trees=min(trial_trees, trees))
+    search = validation.search(trial_forest, grid_candidates(grid), negative_squared_error, refit={"trees": trees})
     errors = [(*map(str, trial.settings.values()), -trial.mean, trial is search.best) for trial in search.trials]
     schema = ", ".join([*(f"{name} string" for name in grid), "squared_error double", "best boolean"])
-    workspace.report(forest_settings=local_frame(spark, errors, schema))
+    workspace.report(forest_settings=local_frame(spark, errors, schema), model_sizes=validation.model_sizes())
     workspace.publish("assessment_model", search.model.save)
     return search.model.score(rows, "risk").select("person_id", "missed", "split", "risk")
 

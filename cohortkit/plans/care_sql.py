@@ -17,13 +17,17 @@ FROM {_ROSTER} WHERE contract IS NOT NULL
 """
 
 REMINDER_CALENDAR = f"""
-SELECT kind, try_cast(split_part(day, '-', 1) AS INT) AS year, try_cast(split_part(day, '-', 2) AS INT) AS month,
-       count(*) AS reminders, avg(completed) AS completion_rate
+SELECT kind, year, month, sum(times)::BIGINT AS reminders, count(*) AS members, avg(completed) AS completion_rate
 FROM (
-    SELECT 'letter' AS kind, unnest([letter_1, letter_2]) AS day, completed FROM {_ROSTER}
-    UNION ALL SELECT 'call', unnest([call_1, call_2, call_3]), completed FROM {_ROSTER}
+    SELECT kind, try_cast(split_part(day, '-', 1) AS INT) AS year, try_cast(split_part(day, '-', 2) AS INT) AS month,
+           person_id, completed, count(*) AS times
+    FROM (
+        SELECT 'letter' AS kind, unnest([letter_1, letter_2]) AS day, person_id, completed FROM {_ROSTER}
+        UNION ALL SELECT 'call', unnest([call_1, call_2, call_3]), person_id, completed FROM {_ROSTER}
+    )
+    WHERE day {_PRESENT}
+    GROUP BY ALL
 )
-WHERE day {_PRESENT}
 GROUP BY ALL
 """
 

@@ -18,6 +18,7 @@ from cohortkit.operators.joins import union_all
 from cohortkit.operators.models import (
     feature_importance,
     fit,
+    model_sizes,
     neural_network,
     probability_tree,
     random_forest,
@@ -43,6 +44,7 @@ from cohortkit.runtime import in_parallel, local_frame, materialize
 from cohortkit.sources.workspace import Workspace
 
 NETWORK_LAYOUTS = ((20,), (10, 10, 10), (20, 20, 20))
+NETWORK_ITERATIONS = (8, 16, 32, 64, 128, 256, 512, 1_000)
 
 # The cost that is banded, and the total that contains it.
 COST_SOURCES = ("medical_cost", "total_cost")
@@ -76,13 +78,13 @@ def forest_cost_bands(
     features: Sequence[str] = COST_FEATURES,
     bands: int = 5,
     trees: int = 50,
-    max_depth: int = 8,
+    max_depth: int = 0,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
     """Predict a record's medical cost quintile from its other features, with a forest of the training year.
 
-    Reports importances, and train and test accuracy.
+    A ``max_depth`` of 0 means no limit. Reports importances, the depth reached, and train and test accuracy.
     """
     refuse_leaks(features, COST_SOURCES)
     costed = all_records(spark, data_dir).dropna(subset=["medical_cost"]).withColumn("split", split_by_year())
@@ -95,6 +97,7 @@ def forest_cost_bands(
     Workspace(spark, output).report(
         accuracy=accuracy_by(predictions, "predicted", "band"),
         feature_importance=feature_importance(spark, {"forest": forest}),
+        model_sizes=model_sizes(spark, {"forest": forest.size}),
     )
     return predictions
 
@@ -104,28 +107,30 @@ def neural_lapse_classifier(
     data_dir: str,
     *,
     layouts: Sequence[Sequence[int]] = NETWORK_LAYOUTS,
-    iterations: int = 30,
+    iterations: Sequence[int] = NETWORK_ITERATIONS,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
     """Lapse probabilities from the network whose hidden ``layers`` do best on held-out training records.
 
-    MLlib's networks have no weight penalty, so it is the number of ``iterations`` that keeps them from
-    overfitting. Reports each layout's validation accuracy, and train and test accuracy.
+    MLlib's networks have no weight penalty, so each layout stops at the one of the ``iterations`` where its
+    held-out loss is least. Reports that number and each layout's validation accuracy, and train and test accuracy.
     """
     records = labelled_records(spark, data_dir).withColumn("split", split_by_year())
     scaled = Scaler.fit(records.where(is_train()), FEATURES).standardize(records)
     train = training_table(scaled.where(is_train()), KEY, [*FEATURES, "lapsed"])
-    search = CrossValidation(train, KEY, FEATURES, "lapsed", held_out=1, seed=seed).search(
-        partial(neural_network, iterations=iterations), [{"hidden": layout} for layout in layouts]
-    )
+    holdout = CrossValidation(train, KEY, FEATURES, "lapsed", held_out=1, seed=seed)
+    networks = [partial(neural_network, layout) for layout in layouts]
+    stops = in_parallel(spark, partial(holdout.stopping_point, steps=iterations), networks)
+    candidates = [{"hidden": layout, "iterations": stop} for layout, stop in zip(layouts, stops)]
+    search = holdout.search(neural_network, candidates)
     names = ["-".join(map(str, layout)) for layout in layouts]
     chosen = F.lit(names[search.trials.index(search.best)]).alias("layers")
     scored = search.model.score(scaled, "probability").select(KEY, "split", "lapsed", chosen, "probability")
     scored = _decided(materialize(scored))
-    validation = zip(names, (trial.mean for trial in search.trials))
+    validation = zip(names, stops, (trial.mean for trial in search.trials))
     Workspace(spark, output).report(
-        layouts=local_frame(spark, validation, "layers string, validation_accuracy double"),
+        layouts=local_frame(spark, validation, "layers string, iterations int, validation_accuracy double"),
         accuracy=accuracy_by(scored, "predicted", "lapsed"),
     )
     return scored

@@ -16,7 +16,7 @@ from cohortkit.operators.cleaning import project
 from cohortkit.operators.joins import lookup, stack_periods
 from cohortkit.operators.profile import density, key_counts
 from cohortkit.operators.quantiles import bin_fixed
-from cohortkit.operators.ranking import assign_deciles
+from cohortkit.operators.ranking import assign_deciles, keep_one
 from cohortkit.plans.extract import KEY, all_records, labelled_records, of_year
 from cohortkit.plans.membership import latest_spans, with_clean_ids
 from cohortkit.plans.periods import CURRENT_YEAR, SCORING_YEAR
@@ -53,6 +53,12 @@ def risk_band() -> Column:
     return bin_fixed("decile", BAND_ENDS, BANDS)
 
 
+def later_outcomes(enrollment: DataFrame) -> DataFrame:
+    """The ``outcome`` of each cleaned member id for which one is known: 1 if any of its spans says that it left."""
+    spans = with_clean_ids(enrollment.where(F.col("lapsed_later").isin(0, 1)))
+    return spans.groupBy("member_id").agg(F.max("lapsed_later").alias("outcome"))
+
+
 def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the lapsing members each risk decile captures."""
     return evaluation.gains_table(labelled_records(spark, data_dir), SCORE, "lapsed", KEY)
@@ -97,10 +103,14 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_call_batch(
     spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR, size: int = 600, batch: int = 1
 ) -> DataFrame:
-    """One batch of a year's records for retention calls: the first holds the highest scores, and so on."""
+    """One batch of persons for retention calls: the first holds the highest scores, and so on.
+
+    A person with several records in the year is listed once, by the highest, so nobody is called twice.
+    """
     scored = all_records(spark, data_dir).where(of_year(year)).dropna(subset=[SCORE])
-    ordered = scored.select(KEY, "person_id", "market", SCORE).orderBy(F.desc(SCORE), KEY)
-    return ordered.offset((batch - 1) * size).limit(size)
+    order = [F.desc(SCORE), KEY]
+    persons = keep_one(scored.select(KEY, "person_id", "market", SCORE), "person_id", order)
+    return persons.orderBy(*order).offset((batch - 1) * size).limit(size)
 
 
 def score_backtest(
@@ -110,8 +120,7 @@ def score_backtest(
 
     Writes the records whose outcome is known as the table ``matched_records``.
     """
-    spans = with_clean_ids(read_table(spark, data_dir, "enrollment").where(F.col("lapsed_later").isin(0, 1)))
-    outcomes = spans.groupBy("member_id").agg(F.max("lapsed_later").alias("outcome"))
+    outcomes = later_outcomes(read_table(spark, data_dir, "enrollment"))
     records = materialize(lookup(_banded_records(spark, data_dir, year).drop("special_needs"), outcomes, "member_id"))
     Workspace(spark, output).save("matched_records", records.dropna(subset=["outcome"]))
     return evaluation.gains_by_decile(records, "outcome").drop("expected")

@@ -133,7 +133,9 @@ GROUP BY plan_year, grid.point, bandwidth
 
 RETENTION_CALL_BATCH = """
 SELECT record_id, person_id, market, prior_score FROM member_years
-WHERE plan_year = 2020 AND prior_score IS NOT NULL ORDER BY prior_score DESC, record_id LIMIT 600
+WHERE plan_year = 2020 AND prior_score IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY prior_score DESC, record_id) = 1
+ORDER BY prior_score DESC, record_id LIMIT 600
 """
 
 LAPSE_SCORE_DELIVERY = f"""

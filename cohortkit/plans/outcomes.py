@@ -1,4 +1,7 @@
-"""What explains quality outcomes among members whose plan changed its benefits."""
+"""What explains quality outcomes among members whose plan changed its benefits.
+
+Boosting runs for up to ``trees`` rounds and stops by held-out loss. Each job reports the rounds as ``model_sizes``.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,13 @@ from pyspark.sql import functions as F
 from cohortkit.functions.rowwise import flag, is_among, row_count_present
 from cohortkit.functions.text import concat_key
 from cohortkit.operators import selection
-from cohortkit.operators.aggregate import value_counts
+from cohortkit.operators.aggregate import funnel, value_counts
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.cleaning import zero_filled
 from cohortkit.operators.encoding import fit_levels, one_hot
 from cohortkit.operators.evaluation import classification_report, mean_roc, roc_auc
-from cohortkit.operators.joins import lookup, stack_periods
-from cohortkit.operators.models import boosted_trees, training_table
+from cohortkit.operators.joins import stack_periods
+from cohortkit.operators.models import MAX_ROUNDS, Size, boosted_trees, model_sizes, training_table
 from cohortkit.operators.regression import Estimate
 from cohortkit.operators.sampling import SEED, balance_classes
 from cohortkit.operators.selection import Candidates, Selection
@@ -33,7 +36,6 @@ PLAN_AMOUNTS = ("premium", "premium_change", "deductible_change", "copay_change"
 CANDIDATES = (*FEATURES, *PLAN_AMOUNTS)
 SIGNIFICANCE = 0.05
 KEPT = 20
-TREES = 25
 
 _ESTIMATE_SCHEMA = "importance double, coefficient double, p_value double"
 
@@ -48,14 +50,9 @@ def benefit_change_panel(
     reports the records left after each filter.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output)
-    matched = _with_plan_changes(tables, extracts)
-    passed, counts = F.lit(True), [F.count("*").alias("all_records")]
-    for name, condition in _panel_filters(list(extracts or PANEL_YEARS)).items():
-        passed &= condition
-        counts.append(F.count_if(passed).alias(name))
-    funnel = matched.agg(*counts).unpivot([], None, "filter", "records_left")
+    kept, records_left = funnel(_with_plan_changes(tables, extracts), _panel_filters(list(extracts or PANEL_YEARS)))
     panel, _ = run_together(
-        spark, lambda: workspace.save("panel", matched.where(passed)), lambda: workspace.report(panel_funnel=funnel)
+        spark, lambda: workspace.save("panel", kept), lambda: workspace.report(panel_funnel=records_left)
     )
     return panel.select(KEY, "panel_id", "period", *PLAN_AMOUNTS, "medical_changed", "drug_changed", "outcomes_known")
 
@@ -66,16 +63,18 @@ def composite_driver_discovery(
     *,
     features: Sequence[str] = CANDIDATES,
     weights: Mapping[str, float] = OUTCOME_WEIGHTS,
+    fill: float = 0.0,
     keep: int = KEPT,
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     output: str | None = None,
 ) -> DataFrame:
     """The features that best explain a weighted mix of outcomes, by tree importance and collinearity.
 
-    Reports the distribution of the mix and its label, and the significant features by coefficient.
+    A missing feature counts as ``fill``. Reports the distribution of the mix and its label, and the significant
+    features by coefficient.
     """
-    explained = _explain_composite(spark, data_dir, selection.select_by_vif, features, weights, keep, trees, output)
-    return explained.drop("drop_round")
+    panel = _labelled_panel(spark, data_dir, features, weights)
+    return _explain_composite(panel, selection.select_by_vif, features, fill, keep, trees, output).drop("drop_round")
 
 
 def select_by_significance(
@@ -84,12 +83,14 @@ def select_by_significance(
     *,
     features: Sequence[str] = CANDIDATES,
     weights: Mapping[str, float] = OUTCOME_WEIGHTS,
+    fill: float = 0.0,
     keep: int = KEPT,
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     output: str | None = None,
 ) -> DataFrame:
     """The features that best explain the mix of outcomes when every elimination also weighs logit significance."""
-    return _explain_composite(spark, data_dir, selection.select_by_significance, features, weights, keep, trees, output)
+    panel = _labelled_panel(spark, data_dir, features, weights)
+    return _explain_composite(panel, selection.select_by_significance, features, fill, keep, trees, output)
 
 
 def outcome_driver_analysis(
@@ -99,7 +100,7 @@ def outcome_driver_analysis(
     outcomes: Sequence[str] = OUTCOMES[:4],
     features: Sequence[str] = CANDIDATES,
     keep: int = KEPT,
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     output: str | None = None,
 ) -> DataFrame:
     """For each outcome on its own: the features kept by importance and information value, and their direction.
@@ -109,8 +110,8 @@ def outcome_driver_analysis(
     refuse_leaks(features, [*OUTCOMES, *outcomes])
     panel = materialize(zero_filled(_panel(spark, data_dir), features).select(KEY, *features, *outcomes))
 
-    def analyse(outcome: str) -> list[tuple]:
-        candidates = Candidates(panel, KEY, features, outcome, boosted_trees(trees))
+    def analyse(outcome: str) -> tuple[Size, list[tuple]]:
+        candidates = Candidates(panel, KEY, features, outcome, boosted_trees(trees, stop_early=True))
         iv, _ = run_together(
             spark,
             lambda: information_values(candidates.unscaled, outcome, features),
@@ -118,18 +119,22 @@ def outcome_driver_analysis(
         )
         chosen = selection.select_by_iv(candidates, iv, keep)
         linear = candidates.least_squares(chosen.kept)
-        return [
+        return candidates.size, [
             (outcome, name, iv[name], name in chosen.kept, *_estimates(chosen, name), *_direction(linear, name))
             for name in features
         ]
 
+    sizes, found = zip(*in_parallel(spark, analyse, outcomes))
     table = local_frame(
         spark,
-        [row for rows in in_parallel(spark, analyse, outcomes) for row in rows],
+        [row for rows in found for row in rows],
         f"outcome string, feature string, iv double, kept boolean, {_ESTIMATE_SCHEMA},"
         " linear_coefficient double, linear_p_value double",
     )
-    Workspace(spark, output).report(outcome_coefficients=table.where("kept").orderBy("outcome", "coefficient"))
+    Workspace(spark, output).report(
+        outcome_coefficients=table.where("kept").orderBy("outcome", "coefficient"),
+        model_sizes=model_sizes(spark, dict(zip(outcomes, sizes))),
+    )
     return table.drop("linear_coefficient", "linear_p_value")
 
 
@@ -139,7 +144,7 @@ def driver_cross_validation(
     *,
     features: Sequence[str] = CANDIDATES,
     weights: Mapping[str, float] = OUTCOME_WEIGHTS,
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
@@ -162,8 +167,9 @@ def balanced_outcome_study(
     lower: float = 0.5,
     complete_only: bool = False,
     by_significance: bool = False,
+    fill: float = 0.0,
     keep: int = KEPT,
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
@@ -176,7 +182,8 @@ def balanced_outcome_study(
     panel = _labelled_panel(spark, data_dir, [*features, *attributes], weights, upper, lower, complete_only)
     indicators = one_hot(fit_levels(panel, attributes), attributes) if attributes else {}
     balanced = panel.where(balance_classes(panel, "label", KEY, seed=seed)).withColumns(indicators)
-    candidates = Candidates(balanced, KEY, [*features, *indicators], "label", boosted_trees(trees))
+    learner = boosted_trees(trees, stop_early=True)
+    candidates = Candidates(balanced, KEY, [*features, *indicators], "label", learner, fill)
     chosen = (selection.select_by_significance if by_significance else selection.select_by_vif)(candidates, keep)
     predictions = _validate(candidates.rows, chosen.kept, trees, seed, Workspace(spark, output))
     auc = roc_auc(predictions, "probability", "label").first()["auc"]
@@ -193,7 +200,7 @@ def _with_plan_changes(tables: Tables, extracts: Mapping[int, DataFrame] | None
         (flag(F.col("drug_changes") >= 1) == 1).alias("drug_changed"),
     )
     period = concat_key(["plan_year", F.col("plan_year") + 1], "-")
-    return lookup(tables["member_years"], plans.distinct(), ["plan_year", "plan_id"]).withColumns(
+    return tables["member_years"].join(plans.distinct(), ["plan_year", "plan_id"], "left").withColumns(
         {
             "period": period,
             "panel_id": concat_key(["person_id", "plan_id", period]),
@@ -214,10 +221,7 @@ def _panel_filters(years: Sequence[int]) -> dict[str, Column]:
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = _with_plan_changes(Tables(spark, data_dir))
-    for condition in _panel_filters(PANEL_YEARS).values():
-        panel = panel.where(condition)
-    return panel
+    return funnel(_with_plan_changes(Tables(spark, data_dir)), _panel_filters(PANEL_YEARS))[0]
 
 
 def _labelled_panel(
@@ -235,22 +239,22 @@ def _labelled_panel(
 
 
 def _explain_composite(
-    spark: SparkSession,
-    data_dir: str,
+    panel: DataFrame,
     select: Callable[[Candidates, int], Selection],
     features: Sequence[str],
-    weights: Mapping[str, float],
+    fill: float,
     keep: int,
     trees: int,
     output: str | None,
 ) -> DataFrame:
-    panel = _labelled_panel(spark, data_dir, features, weights)
-    candidates = Candidates(panel, KEY, features, "label", boosted_trees(trees, balanced=True))
+    spark = panel.sparkSession
+    candidates = Candidates(panel, KEY, features, "label", boosted_trees(trees, balanced=True, stop_early=True), fill)
     table = _selection_table(spark, candidates, select(candidates, keep))
     Workspace(spark, output).report(
         composite_scores=lambda: value_counts(panel, "score"),
         composite_labels=lambda: value_counts(panel, "label"),
         significant_features=table.where(F.col("p_value") <= SIGNIFICANCE).orderBy("coefficient"),
+        model_sizes=model_sizes(spark, {"selection": candidates.size}),
     )
     return table
 
@@ -275,12 +279,13 @@ def _direction(terms: Mapping[str, Estimate], name: str) -> tuple:
 
 def _validate(rows: DataFrame, features: Sequence[str], trees: int, seed: int, workspace: Workspace) -> DataFrame:
     validation = CrossValidation(rows, KEY, features, "label", seed=seed)
-    scored = validation.out_of_fold(boosted_trees(trees, balanced=True), "probability")
+    scored = validation.out_of_fold(boosted_trees(trees, balanced=True, stop_early=True), "probability")
     predictions = materialize(scored.select(KEY, "label", "fold", "probability"))
     predictions = predictions.withColumn("predicted", flag(F.col("probability") > 0.5))
     folds = materialize(roc_auc(predictions, "probability", "label", ["fold"]))
     workspace.report(
         fold_auc=folds,
+        model_sizes=validation.model_sizes(),
         auc_summary=folds.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("auc_deviation")),
         mean_roc=lambda: mean_roc(predictions, "probability", "label", "fold"),
         classification=lambda: classification_report(predictions, "predicted", "label"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import woe
 from cohortkit.operators.collinearity import inflation_factors, screen_correlated, vif
-from cohortkit.operators.models import boosted_trees, fit, training_table
+from cohortkit.operators.models import MAX_ROUNDS, boosted_trees, fit, model_sizes, training_table
 from cohortkit.operators.moments import cross_moments
 from cohortkit.operators.selection import average_ranks, mean_ranks
 from cohortkit.plans.extract import ATTRIBUTES, FEATURES, KEY, all_records, labelled_records
@@ -70,16 +70,26 @@ def variance_inflation(spark: SparkSession, data_dir: str, *, features: Sequence
 
 
 def feature_scorecard(
-    spark: SparkSession, data_dir: str, *, features: Sequence[str] = FEATURES, trees: int = 40
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = FEATURES,
+    trees: int = MAX_ROUNDS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Tree importance, information value and variance inflation on one card, with the ranks they give."""
+    """Tree importance, information value and variance inflation on one card, with the ranks they give.
+
+    Boosting runs for up to ``trees`` rounds and stops by held-out loss; the rounds are reported.
+    """
     rows = training_table(labelled_records(spark, data_dir), KEY, [*features, "lapsed"])
-    importance, iv, inflation = run_together(
+    model, iv, inflation = run_together(
         spark,
-        lambda: fit(boosted_trees(trees), rows, features, "lapsed").importances(),
+        lambda: fit(boosted_trees(trees, stop_early=True), rows, features, "lapsed"),
         lambda: woe.information_values(rows, "lapsed", features),
         lambda: inflation_factors(cross_moments(all_records(spark, data_dir), features)),
     )
+    Workspace(spark, output).report(model_sizes=model_sizes(spark, {"scorecard": model.size}))
+    importance = model.importances()
     ranks = average_ranks(importance, falling=True), average_ranks(iv, falling=True), average_ranks(inflation)
     columns = importance, iv, inflation, *ranks, mean_ranks(*ranks[:2])
     return local_frame(

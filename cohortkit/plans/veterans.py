@@ -13,9 +13,9 @@ from cohortkit.functions.rowwise import case_when, flag, recode
 from cohortkit.operators.aggregate import value_counts
 from cohortkit.operators.checks import check_table, refuse_leaks
 from cohortkit.operators.evaluation import confusion_matrix, decile_profile, gains_table, roc_auc
-from cohortkit.operators.models import Model, boosted_trees, fit, training_table
+from cohortkit.operators.models import MAX_ROUNDS, Model, boosted_trees, fit, model_sizes, training_table
 from cohortkit.operators.ranking import assign_deciles
-from cohortkit.operators.regression import Fit, fit_logistic
+from cohortkit.operators.regression import fit_logistic
 from cohortkit.operators.sampling import SEED, sample_n, split_holdout
 from cohortkit.plans.areas import home_zips
 from cohortkit.plans.extract import is_train
@@ -28,7 +28,8 @@ from cohortkit.sources.tables import Tables, read_table
 from cohortkit.sources.workspace import Workspace, stage_name
 
 MODEL = "veteran_model"
-TREES = 50
+TEST_SHARE = 0.3
+NOT_FEATURES = ("target", "source", "person_id", "member_id")
 
 # How many non-veterans to draw from each pool, and what puts a person in one.
 POOL_SAMPLES = {"survey": 19_000, "general": 15_500}
@@ -57,6 +58,23 @@ def label_persons(enrollment: DataFrame, month: Period = MEMBERSHIP_MONTH) -> Da
     return persons.withColumn("target", flag(F.col("source") == "listed"))
 
 
+def leave_out(features: Sequence[str], without: Sequence[str]) -> list[str]:
+    """The features that are not named in ``without``. A name that is no feature is taken for a mistake."""
+    if unknown := set(without) - set(features):
+        raise ValueError(f"cannot leave out what is not a feature: {sorted(unknown)}")
+    return [name for name in features if name not in without]
+
+
+def importance_with_odds(model: Model, train: DataFrame) -> DataFrame:
+    """The trees tell how much a feature matters, and a logistic fit on the same rows in which direction."""
+    logistic, rows = fit_logistic(train, model.features, "target", penalty=1.0), []
+    for name, importance in sorted(model.importances().items(), key=lambda entry: -entry[1]):
+        coefficient = logistic.terms[name].coefficient
+        rows.append((name, importance, coefficient, None if coefficient is None else math.exp(coefficient)))
+    schema = "feature string, importance double, coefficient double, odds_ratio double"
+    return local_frame(train.sparkSession, rows, schema)
+
+
 def training_cohort(
     spark: SparkSession,
     data_dir: str,
@@ -91,23 +109,22 @@ def veteran_model_training(
     period: Period = ACTIVITY_PERIOD,
     features: Sequence[str] = MART_FEATURES,
     without: Sequence[str] = (),
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
     """Train the boosted veteran model on 70% of the labelled persons, score all of them and save the model.
 
-    Name features in ``without`` to refit without them; with the same ``output`` the mart is reused. Reports
-    AUC, the test gains table and confusion matrix, and importances beside logistic odds ratios.
+    Boosting runs for up to ``trees`` rounds and stops by the loss on held-out train rows. Name features in
+    ``without`` to refit without them; with the same ``output`` the mart is reused. Reports the rounds, AUC, the
+    test gains table and confusion matrix, and importances beside logistic odds ratios.
     """
-    refuse_leaks(features, ["target", "source", "person_id", "member_id"])
-    if unknown := set(without) - set(features):
-        raise ValueError(f"cannot leave out what is not a feature: {sorted(unknown)}")
+    refuse_leaks(features, NOT_FEATURES)
+    kept = leave_out(features, without)
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output)
     mart, labels = run_together(
         spark, lambda: staged_mart(tables, workspace, month, period), lambda: label_persons(tables["enrollment"], month)
     )
-    kept = [name for name in features if name not in without]
     return _train(mart.join(labels, "person_id"), kept, trees, seed, workspace, MODEL)
 
 
@@ -147,7 +164,7 @@ def veteran_outreach_campaign(
     period: Period = ACTIVITY_PERIOD,
     threshold: float = PILOT_THRESHOLD,
     size: int = OUTREACH_SIZE,
-    trees: int = TREES,
+    trees: int = MAX_ROUNDS,
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
@@ -191,12 +208,9 @@ def _train(
 ) -> DataFrame:
     spark = labelled.sparkSession
     rows = training_table(labelled, "person_id", [*features, "target"])
-    rows = rows.withColumn("split", split_holdout(rows, 0.3, "person_id", seed))
-    model, logistic = run_together(
-        spark,
-        lambda: fit(boosted_trees(trees), rows.where(is_train()), features, "target", seed=seed),
-        lambda: fit_logistic(rows.where(is_train()), features, "target", penalty=1.0),
-    )
+    rows = rows.withColumn("split", split_holdout(rows, TEST_SHARE, "person_id", seed))
+    train = rows.where(is_train())
+    model = fit(boosted_trees(trees, stop_early=True), train, features, "target", seed=seed)
     scored = materialize(model.score(rows, "propensity").select("person_id", "target", "split", "propensity"))
     scored = scored.withColumn("predicted", flag(F.col("propensity") > 0.5))
     test = scored.where(~is_train())
@@ -204,21 +218,13 @@ def _train(
         auc=lambda: roc_auc(scored, "propensity", "target", ["split"]),
         test_gains=lambda: gains_table(test, "propensity", "target", "person_id"),
         test_confusion=confusion_matrix(test, "predicted", "target"),
-        feature_importance=_importance_with_odds(spark, model, logistic),
+        feature_importance=lambda: importance_with_odds(model, train),
+        model_sizes=model_sizes(spark, {MODEL: model.size}),
     )
     workspace.publish(name, model.save)
     return scored
 
 
-def _importance_with_odds(spark: SparkSession, model: Model, logistic: Fit) -> DataFrame:
-    """The trees tell how much a feature matters, and the logistic fit in which direction."""
-    rows = []
-    for name, importance in sorted(model.importances().items(), key=lambda entry: -entry[1]):
-        coefficient = logistic.terms[name].coefficient
-        rows.append((name, importance, coefficient, None if coefficient is None else math.exp(coefficient)))
-    return local_frame(spark, rows, "feature string, importance double, coefficient double, odds_ratio double")
-
-
 def _score(model: Model, mart: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     scored = materialize(model.score(mart, "propensity").select("person_id", "member_id", "age", "propensity"))
     likely = F.col("propensity") >= threshold

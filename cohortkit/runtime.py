@@ -21,6 +21,7 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 8
 MIN_TASK_ROWS = 4_000
 FULL_TASK_ROWS = 100_000
+SMALL_FIT_TASKS = 8
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def task_count(spark: SparkSession, rows: int, jobs_at_once: int = 1) -> int:
-    """Over how many tasks to spread rows that are much work per byte, as in model fits and comparisons.
+    """Over how many tasks to spread rows that are much work per byte, as in comparisons of points.
 
     Adaptive execution goes by bytes, and would leave such work to a few cores. Here the rows first fill the job's
     share of the cores, and then further tasks up to the session's shuffle width.
@@ -55,9 +56,24 @@ def task_count(spark: SparkSession, rows: int, jobs_at_once: int = 1) -> int:
     return math.ceil(max(for_cores, for_size, 1))
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def fit_task_count(rows: int, fits_at_once: int = 1) -> int:
+    """Over how many tasks to spread the rows of a model fit.
+
+    MLlib's random draws follow the partitions, so this depends on the data alone and not on the cluster.
+    """
+    return math.ceil(max(min(SMALL_FIT_TASKS / fits_at_once, rows / MIN_TASK_ROWS), rows / FULL_TASK_ROWS, 1))
+
+
+def driver_memory(spark: SparkSession) -> int:
+    """The bytes of heap in which MLlib must hold its models."""
+    return spark._jvm.Runtime.getRuntime().maxMemory()
+
+
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run one Spark action per item side by side, so that short stages of one fill the gaps of another."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

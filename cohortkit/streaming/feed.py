@@ -46,7 +46,7 @@ class CurrentTable:
     def follow(
         self, updates: DataFrame, interval: str | None = None, changes: Callable[[DataFrame], DataFrame] | None = None
     ) -> StreamingQuery:
-        """Start storing a stream's rows, or those that ``changes`` makes of each batch, from where the last run stopped.
+        """Store a stream's rows, or those that ``changes`` makes of each batch, from where the last run stopped.
 
         The query looks for files every ``interval``, or without one ends when it has caught up.
         """

@@ -26,6 +26,12 @@ def test_planted_groups_are_recovered(spark, blobs):
     assert_rows(centres.to_table(spark), blobs.groupby("planted")[AXES].mean().itertuples())
 
 
+def test_a_fit_that_has_not_converged_says_so(spark, blobs, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 2)
+    with pytest.raises(clustering.NotConverged):
+        clustering.kmeans(spark.createDataFrame(blobs), AXES, 12, restarts=1)
+
+
 @pytest.mark.parametrize(("others", "clusters"), [(0, 1), (1, 2), (4, 3)])
 def test_no_cluster_is_empty_when_nearly_all_rows_are_copies(frame, others, clusters):
     axes = [f"x{axis}" for axis in range(30)]

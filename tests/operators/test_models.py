@@ -1,12 +1,15 @@
 """Models, their validation and feature elimination, on data with a planted signal."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cohortkit.operators import models, selection, tuning
+from cohortkit.operators.regression import Estimate
 from tests.brute_force import auc
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 FEATURES = ["signal", "weak", "noise", "constant"]
 
@@ -115,3 +118,67 @@ def test_elimination_by_information_drops_noise_first(rows):
     chosen = selection.select_by_iv(candidates, {"signal": 2.0, "weak": 0.5, "noise": 0.01, "constant": 0.0}, keep=2)
     assert chosen.kept == ["signal", "weak"]
     assert sum(chosen.importance.values()) == pytest.approx(1)
+
+
+def test_boosting_goes_on_while_it_helps_and_stops_when_it_does_not(frame, rows):
+    votes = [(key, *(key >> bit & 1 for bit in range(5)), int((key % 32).bit_count() > 2)) for key in range(3_200)]
+    majority = frame(votes, "id int, a int, b int, c int, d int, e int, label int").coalesce(1)
+    learner = models.boosted_trees(40, depth=1, stop_early=True)
+    assert models.settle_rounds(learner, majority, list("abcde"), "label").settings["maxIter"] > 25
+    assert models.fit(learner, rows, ["noise"], "label").size.trees < 25
+
+
+@pytest.mark.parametrize(("common", "rare"), [(950, (0.8, 0.8)), (100, (1.0, 0.0))])
+def test_the_split_share_bounds_the_node_and_not_its_children(frame, tmp_path, common, rare):
+    """The rare rows are split off, however few. Whether they split again depends on their own share."""
+    groups = [(0, 0, 0)] * (common // 2) + [(0, 1, 0)] * (common // 2) + [(1, 0, 1)] * 40 + [(1, 1, 0)] * 10
+    df = frame(groups, "rare int, exception int, label int")
+    forest = models.random_forest(2, feature_share="all", split_share=0.2, bootstrap=False)
+    models.fit(forest, df, ["rare", "exception"], "label").save(str(tmp_path / "forest"))
+    scored = models.Model.load(str(tmp_path / "forest")).score(df.distinct()).drop("label")
+    assert_rows(scored, [(0, 0, 0.0), (0, 1, 0.0), (1, 0, rare[0]), (1, 1, rare[1])])
+
+
+def test_a_fit_that_reaches_the_depth_limit_says_so(spark, frame, caplog):
+    df = frame([(x, x % 2) for x in range(32)], "x int, label int")
+    forest = models.fit(models.random_forest(1, bootstrap=False), df, ["x"], "label")
+    assert rows_of(models.model_sizes(spark, {"deep": forest.size})) == [("deep", 1, 30, True)]
+    assert "reached depth 30" in caplog.text
+
+
+def test_deep_forests_run_only_as_far_as_memory_allows(spark, rows, monkeypatch):
+    monkeypatch.setattr(models, "driver_memory", lambda session: 2**30)
+    assert models.random_forest(30, max_depth=3).fits_at_once(spark, 10**9) == 8
+    assert models.random_forest(30).fits_at_once(spark, 50_000) == 2
+    with pytest.raises(ValueError, match="spark.driver.memory"):
+        models.fit(models.random_forest(10_000), rows, FEATURES, "label")
+
+
+def fixed_candidates(**scores: tuple[float, float, float]) -> Mock:
+    """Candidates whose importance, variance inflation and p-value never change."""
+
+    def column(place: int, wrap=float):
+        return lambda features: {name: wrap(scores[name][place]) for name in features}
+
+    logit = column(2, lambda p_value: Estimate(p_value=p_value))
+    return Mock(features=list(scores), importance=column(0), vif=column(1), logit=logit)
+
+
+def test_the_worst_mean_rank_is_dropped_first():
+    # By importance and inflation the places are (1, 1), (2, 4), (3, 2) and (4, 3).
+    candidates = fixed_candidates(a=(0.4, 1, 0.01), b=(0.3, 9, 0.5), c=(0.2, 2, 0.03), d=(0.1, 3, 0.02))
+    assert selection.select_by_vif(candidates, keep=3).dropped == {"d": 1}
+    assert selection.select_by_vif(candidates, keep=1).kept == ["a"]
+    assert selection.select_by_significance(candidates, keep=1).dropped == {"b": 1, "d": 2, "c": 3}
+
+
+@pytest.mark.parametrize(("p_value", "dropped"), [(0.3, {"d": 1, "b": 1, "c": 1}), (0.2, {"d": 1})])
+def test_one_more_negligible_and_insignificant_feature_clears_out_all_negligible_ones(p_value, dropped):
+    candidates = fixed_candidates(a=(0.9, 1, 0.01), b=(0.0015, 2, 0.02), c=(0.001, 3, p_value), d=(0.0, 4, 0.9))
+    assert selection.select_by_significance(candidates, keep=3).dropped == dropped
+
+
+def test_missing_candidates_take_the_fill_value(frame):
+    df = frame([(1, None, 0), (2, 4, 1), (3, 2, 1)], "id int, x int, label int")
+    candidates = selection.Candidates(df, "id", ["x"], "label", models.boosted_trees(1), fill=2.5)
+    assert rows_of(candidates.rows.select("id", "x")) == [(1, 0.25), (2, 1.0), (3, 0.0)]

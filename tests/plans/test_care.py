@@ -32,7 +32,7 @@ def test_each_contract_gets_its_lists_and_a_rerun_replaces_them(spark, make_tabl
 def test_the_forest_with_the_least_error_is_saved(spark, data_dir, workspace):
     widest = max(care.FULL_GRID["features_per_split"])
     grid = {"features_per_split": (1, widest), "node_size": (9,), "row_share": (0.55,)}
-    found = care.assessment_forest_model(spark, data_dir, grid=grid, trees=15, output=workspace.root)
+    found = care.assessment_forest_model(spark, data_dir, grid=grid, trees=20, trial_trees=15, output=workspace.root)
     scored, mart = by_key(found, "person_id"), read_list(workspace, "assessment_mart").dropna(subset=["missed"])
     for _, persons in scored.groupby("missed"):
         assert (persons.split == "train").sum() == math.ceil(4 * len(persons) / 5)
@@ -40,5 +40,6 @@ def test_the_forest_with_the_least_error_is_saved(spark, data_dir, workspace):
     assert scored.risk.between(0, 1).all() and auc(test.risk, test.missed) > 0.65
     assert errors.squared_error[errors.best].tolist() == [errors.squared_error.min()] and len(errors) == 2
     reloaded = Model.load(workspace.location("assessment_model"))
+    assert read_report(workspace, "model_sizes").trees.tolist() == [15, 15, reloaded.size.trees] == [15, 15, 20]
     inputs = spark.createDataFrame(mart[["person_id", *reloaded.features]])
     assert by_key(reloaded.score(inputs), "person_id").score.tolist() == pytest.approx(scored.risk.tolist())

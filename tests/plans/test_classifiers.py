@@ -38,6 +38,7 @@ def test_the_best_network_layout_scores_later_years(spark, data_dir, workspace):
     scored = by_key(classifiers.neural_lapse_classifier(spark, data_dir, output=workspace.root), "record_id")
     layouts, test = read_report(workspace, "layouts").set_index("layers"), scored[scored.split == "test"]
     assert set(scored.layers) == {str(layouts.validation_accuracy.idxmax())}
+    assert set(layouts.iterations) <= set(classifiers.NETWORK_ITERATIONS)
     assert auc(test.probability, test.lapsed) > 0.65
 
 

@@ -41,7 +41,9 @@ def test_the_model_tells_veterans_apart_in_the_test_set(training):
     assert read_report(workspace, "test_confusion").records.sum() == len(test)
     importance = read_report(workspace, "feature_importance")
     assert importance.importance.is_monotonic_decreasing and (importance.odds_ratio > 0).all()
-    assert "calls" not in Model.load(workspace.location(veterans.MODEL)).features
+    saved = Model.load(workspace.location(veterans.MODEL))
+    assert "calls" not in saved.features
+    assert read_report(workspace, "model_sizes").trees.item() == saved.size.trees <= TREES
 
 
 @pytest.mark.parametrize("settings", [{"features": ["age", "person_id"]}, {"features": ["target"]}, {"without": ["x"]}])

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from cohortkit.runtime import collect_bounded, in_parallel, materialize, task_count
+from cohortkit.runtime import collect_bounded, fit_task_count, in_parallel, materialize, task_count
 from cohortkit.session import CHECKPOINT_SETTING, shared_folder
 
 
@@ -41,3 +41,7 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 def test_rows_fill_the_cores_and_then_the_shuffle_width(rows, jobs, tasks):
     cluster = Mock(**{"conf.get.return_value": "500", "sparkContext.defaultParallelism": 16})
     assert task_count(cluster, rows, jobs) == tasks
+
+
+def test_a_fit_is_laid_out_by_its_rows_alone():
+    assert [fit_task_count(rows) for rows in (0, 9_000, 10**5, 10**9)] == [1, 3, 8, 10_000]
