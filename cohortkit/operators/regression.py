@@ -26,6 +26,7 @@ INTERCEPT = "intercept"
 
 _MAX_NEWTON_PASSES = 100
 _CACHE_ROWS = 128
+_REDUNDANT_SHARE = 1e-9
 
 
 class Estimate(NamedTuple):
@@ -45,6 +46,34 @@ class Fit(NamedTuple):
     r_squared: float | None = None
 
 
+class Significance(NamedTuple):
+    """The rows used and, per feature, whether it is redundant and its estimate; ``None`` where rows are too few."""
+
+    n: int
+    redundant: dict[str, bool | None]
+    terms: dict[str, Estimate]
+
+    def significant(self, level: float) -> list[str]:
+        """The features whose p-value is at most ``level``."""
+        return [name for name, term in self.terms.items() if term.p_value is not None and term.p_value <= level]
+
+
+def screen_significance(df: DataFrame, features: Sequence[str], label: str) -> Significance:
+    """Least squares without an intercept, in one pass, on the features that the ones before them don't explain."""
+    moments = cross_moments(df.where(as_column(label).isNotNull()), [*features, label])
+    terms = dict.fromkeys(features, Estimate())
+    if moments.records <= len(features):
+        return Significance(moments.records, dict.fromkeys(features), terms)
+    unexplained, redundant = moments.subset(features).raw, {}
+    for place, (name, squares) in enumerate(zip(features, np.diag(unexplained).tolist())):
+        redundant[name] = bool(unexplained[place, place] <= _REDUNDANT_SHARE * squares)
+        if not redundant[name]:
+            unexplained -= np.outer(unexplained[place], unexplained[place]) / unexplained[place, place]
+    if fitted := [name for name in features if not redundant[name]]:
+        terms |= linear_from_moments(moments, fitted, label, intercept=False).terms
+    return Significance(moments.records, redundant, terms)
+
+
 def fit_linear(df: DataFrame, features: Sequence[str], label: str, intercept: bool = True) -> Fit:
     """Ordinary least squares over the rows that have a label, in one pass."""
     moments = cross_moments(df.where(as_column(label).isNotNull()), [*features, label])

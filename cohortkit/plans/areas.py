@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cohortkit.functions.numeric import sum_or_zero
 from cohortkit.functions.text import postal_code, zero_pad
 from cohortkit.operators.aggregate import aggregate_numeric, ratio_of_sums
-from cohortkit.operators.clustering import centroids, kmeans
+from cohortkit.operators.clustering import centroids, elbow, kmeans
 from cohortkit.operators.imputation import fit_fill_values, impute
 from cohortkit.operators.joins import lookup
 from cohortkit.operators.profile import key_audit
-from cohortkit.operators.sampling import SEED
+from cohortkit.operators.sampling import SEED, Share
 from cohortkit.operators.scaling import Scaler, normalize_rows, prefixed
 from cohortkit.plans.membership import latest_spans
+from cohortkit.plans.segments import VALIDATION_SHARE, in_development, sample_comparison, with_samples
 from cohortkit.runtime import materialize, run_together
 from cohortkit.sources.tables import read_table
 from cohortkit.sources.workspace import Workspace
@@ -70,7 +71,7 @@ def area_segmentation(
     Writes the table ``person_segments``, and reports census coverage, segment profiles and centre distances.
     """
     homes = materialize(home_zips(spark, data_dir))
-    inhabited = homes.dropna(subset=["zip"]).groupBy("zip").agg(F.count("*").alias("persons"))
+    inhabited = _inhabited(homes)
     census, ratios = area_ratios(spark, data_dir), list(RATIOS)
     areas = materialize(inhabited.join(census, "zip"))
     scaled, features = Scaler.fit(areas, ratios).standardize(areas, "z_"), prefixed("z_", ratios)
@@ -87,3 +88,44 @@ def area_segmentation(
         ),
     )
     return segmented.select("zip", "persons", "segment", centres.distance_to("segment").alias("distance"))
+
+
+def area_segment_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    max_k: int = 9,
+    validation_share: Share = VALIDATION_SHARE,
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Vet the area segments before use: fit them on development areas, and see that they reappear in the others.
+
+    Segment 0 has the fewest high earners. ``distortion_K`` is the elbow curve: the mean distance of the development
+    areas' unit-length ratios to the nearest of K centres. Reports that curve, both samples' segment sizes and mean
+    ratios side by side, and the distances between centres.
+    """
+    ratios = list(RATIOS)
+    areas = materialize(_inhabited(home_zips(spark, data_dir)).join(area_ratios(spark, data_dir), "zip"))
+    areas = with_samples(areas, "zip", validation_share, seed)
+    scaled = Scaler.fit(areas.where(in_development()), ratios).standardize(areas, "z_")
+    development, features = scaled.where(in_development()), prefixed("z_", ratios)
+    curve, centres = run_together(
+        spark,
+        lambda: elbow(normalize_rows(development, ratios), ratios, range(1, max_k + 1), seed),
+        lambda: kmeans(development, features, k, seed).numbered_by(development, F.avg("z_high_earner_ratio")),
+    )
+    segmented = centres.assign(scaled, distance="distance")
+    Workspace(spark, output).report(
+        elbow_curve=curve,
+        sample_comparison=sample_comparison(segmented, ratios),
+        centre_distances=centres.distance_table(spark),
+    )
+    found = {row.k: row.mean_distance for row in curve.collect()}
+    distortions = (F.lit(found.get(count)).cast("double").alias(f"distortion_{count}") for count in range(1, max_k + 1))
+    return segmented.select("zip", "sample", "segment", "distance", *distortions)
+
+
+def _inhabited(homes: DataFrame) -> DataFrame:
+    return homes.dropna(subset=["zip"]).groupBy("zip").agg(F.count("*").alias("persons"))

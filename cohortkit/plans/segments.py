@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.rowwise import recode
@@ -30,6 +30,23 @@ VALIDATION_SHARE = Fraction(142, 379)
 SAMPLES = {"train": "development", "test": "validation"}
 
 
+def with_samples(df: DataFrame, key: str, validation_share: Share, seed: int) -> DataFrame:
+    """Add each row's ``sample``: validation for the given share, rounded up, and development for the rest."""
+    return df.withColumn("sample", recode(split_holdout(df, validation_share, key, seed), SAMPLES))
+
+
+def in_development() -> Column:
+    """Whether a row's ``sample`` may shape scalings and centres."""
+    return F.col("sample") == SAMPLES["train"]
+
+
+def sample_comparison(segmented: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each segment's size and feature means, with the two samples side by side."""
+    profile = aggregate_numeric(segmented, ["segment", "sample"], columns=features)
+    figures = melt(profile, ["records", *features], ["segment", "sample"])
+    return pivot_values(figures, ["segment", "feature"], "sample", list(SAMPLES.values()), ["value"])
+
+
 def member_segment_map(
     spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = SEED, output: str | None = None
 ) -> DataFrame:
@@ -68,17 +85,13 @@ def segment_stability(
 
     Reports both samples' segment sizes and means side by side, and the distances between centres.
     """
-    records = all_records(spark, data_dir)
-    records = records.withColumn("sample", recode(split_holdout(records, validation_share, KEY, seed), SAMPLES))
-    in_development = F.col("sample") == SAMPLES["train"]
-    scaled = _standardised(records, records.where(in_development))
-    development = scaled.where(in_development)
+    records = with_samples(all_records(spark, data_dir), KEY, validation_share, seed)
+    scaled = _standardised(records, records.where(in_development()))
+    development = scaled.where(in_development())
     centres = kmeans(development, STANDARDISED, k, seed).numbered_by(development, F.avg("medical_cost"))
     segmented = centres.assign(scaled, distance="distance")
-    profile = aggregate_numeric(segmented, ["segment", "sample"], columns=FEATURES)
-    figures = melt(profile, ["records", *FEATURES], ["segment", "sample"])
     Workspace(spark, output).report(
-        sample_comparison=pivot_values(figures, ["segment", "feature"], "sample", list(SAMPLES.values()), ["value"]),
+        sample_comparison=sample_comparison(segmented, FEATURES),
         centre_distances=centres.distance_table(spark),
     )
     return segmented.select(KEY, "sample", "segment", "distance")

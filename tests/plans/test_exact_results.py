@@ -19,6 +19,8 @@ from cohortkit.plans import (
     conditions_sql,
     contacts,
     contacts_sql,
+    lapse_base,
+    lapse_base_sql,
     lapse_scores,
     lapse_scores_sql,
     mart,
@@ -100,6 +102,7 @@ STATEMENTS = {
     classifiers.naive_bayes_lapse: classifiers_sql.NAIVE_BAYES_LAPSE,
     classifiers.knn_lapse_votes: classifiers_sql.KNN_LAPSE_VOTES,
     classifiers.knn_accuracy_by_k: classifiers_sql.KNN_ACCURACY_BY_K,
+    lapse_base.lapse_modelling_base: lapse_base_sql.LAPSE_MODELLING_BASE,
     lapse_scores.gains_table: lapse_scores_sql.GAINS_TABLE,
     lapse_scores.roc_curve: lapse_scores_sql.ROC_CURVE,
     lapse_scores.roc_auc_by_market: lapse_scores_sql.ROC_AUC_BY_MARKET,

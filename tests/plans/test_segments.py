@@ -6,7 +6,14 @@ import pytest
 from cohortkit.operators.aggregate import ALL
 from cohortkit.plans import areas, areas_sql, outreach, quality_sql, segments
 from cohortkit.plans.extract import FEATURES
-from tests.brute_force import best_inertia, density_clusters, share_nearest_own_mean, standardised, unit_rows
+from tests.brute_force import (
+    best_inertia,
+    density_clusters,
+    distance_matrix,
+    share_nearest_own_mean,
+    standardised,
+    unit_rows,
+)
 from tests.support import assert_rows, by_key, connect, load, read_list, read_report
 
 
@@ -92,6 +99,22 @@ def test_areas_are_segmented_and_every_person_is_written(spark, data_dir, ratios
     assert read_report(workspace, "census_coverage").match_rate.item() == pytest.approx(len(found) / homes.nunique())
 
 
+def test_area_segments_are_fitted_on_the_development_areas_alone(spark, data_dir, ratios, workspace):
+    found = by_key(areas.area_segment_validation(spark, data_dir, max_k=3, output=workspace.root), "zip")
+    development = found.index[found["sample"] == "development"]
+    assert len(found) - len(development) == math.ceil(142 * len(found) / 379)
+    points = standardised(ratios.loc[found.index], ratios.loc[development])
+    centres = points.loc[development].groupby(found.segment).mean()
+    distances = distance_matrix(points.to_numpy(), centres.to_numpy())
+    assert centres.high_earner_ratio.is_monotonic_increasing and len(centres) == 5
+    assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
+    assert found.distance.tolist() == pytest.approx(distances.min(axis=1), abs=0.01)
+    units = unit_rows(ratios.loc[development].fillna(0))
+    assert found.distortion_1.unique() == pytest.approx([np.linalg.norm(units - units.mean(), axis=1).mean()])
+    assert read_report(workspace, "elbow_curve").sort_values("k").mean_distance.is_monotonic_decreasing
+    assert len(read_report(workspace, "sample_comparison")) == 5 * 10
+
+
 def test_outreach_ranks_the_best_scores_of_the_chosen_cell(spark, data_dir, records, features, workspace):
     found = by_key(outreach.segment_outreach_list(spark, data_dir, size=10, output=workspace.root), "record_id")
     assert found.index.equals(records.query("plan_year == 2020 and age >= 65 and prior_score >= 0.19").index)
