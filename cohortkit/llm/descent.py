@@ -25,11 +25,11 @@ class Ftrl:
     feature that usually comes with others learns to decide a short row alone.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 2.5
-    l2: float = 1.0
-    dropout: float = 0.4
+    l1: float = 1.5
+    l2: float = 0.1
+    dropout: float = 0.5
     epochs: int = 6
     seed: int = 0
 

@@ -71,15 +71,18 @@ def fit_toxicity(
     """Learn from a :func:`labelled_sample` of at most ``max_examples`` documents.
 
     The sample is dealt into shards of bounded size. Each is trained on in a task of its own, and the weights are
-    averaged; the ``max_weights`` largest make up the model. Without examples it scores everything 0.5.
+    averaged. A weight that only one of several shards found is taken for chance, which would add up over a long clean
+    text; of the others the ``max_weights`` largest make up the model. Without examples it scores everything 0.5.
     """
     sample = materialize(labelled_sample(docs, labels, label, max_examples))
     examples, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = math.ceil(((size or 0) + 1) / SHARD_TEXT_BYTES)
-    dealt = sample.withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    trained = map_buckets(dealt, shards, partial(_train_shard, optimiser, examples), "feature bigint, weight double")
-    averaged = trained.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"))
-    largest = averaged.orderBy(F.col("feature") != _INTERCEPT, F.abs("weight").desc(), "feature").limit(max_weights + 1)
+    dealt = sample.withColumn("bucket", F.pmod(F.hash("text"), F.lit(shards)))
+    train = partial(_train_shard, optimiser, examples)
+    trained = materialize(map_buckets(dealt, shards, train, "feature bigint, weight double"))
+    averaged = trained.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"), F.count("*").alias("shards"))
+    agreed = averaged.where(F.col("shards") >= min(2, trained.where(F.col("feature") == _INTERCEPT).count()))
+    largest = agreed.orderBy(F.col("feature") != _INTERCEPT, F.abs("weight").desc(), "feature").limit(max_weights + 1)
     table = largest.toArrow().sort_by("feature")
     features, weights = table["feature"].to_numpy(), table["weight"].to_numpy()
     return ToxicityModel(Vocabulary(features[1:]), weights[1:], float(weights[:1].sum()))
@@ -122,11 +125,12 @@ def _train_shard(optimiser: Ftrl, all_examples: int, shard: pa.Table) -> Columns
 def _log_count_ratios(rows: Sequence[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
     """The value of each feature: how much likelier it is in toxic text (Wang and Manning, 2012).
 
-    A feature that is less likely there gets 0, so that no amount of harmless words can clear an abusive text.
+    One standard error is taken off, and what falls below 0 is 0, so no amount of harmless words clears an insult.
     """
     counts = np.zeros((2, width))
     for row, label in zip(rows, labels):
         counts[label, row] += 1
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    clean, toxic = np.log(counts / shares + PRIOR_DOCUMENTS)
-    return np.maximum(toxic - clean, 0)
+    counts += PRIOR_DOCUMENTS * shares
+    clean, toxic = np.log(counts / shares)
+    return np.maximum(toxic - clean - np.sqrt((1 / counts).sum(axis=0)), 0)
