@@ -1,75 +1,91 @@
-"""Two ways to divide a feature space into cells, both fitted on a sample of bounded size.
+"""Dividing a feature space into cells of bounded size, which decide what Spark shuffles together for a search.
 
-They only decide which rows Spark shuffles together for a neighbour search.
+A cell with too many rows is split by a small layout, fitted on a sample of that cell, and its parts are split again
+until none is too large. So cells stay the same size however much data there is, and placing a point takes one layout
+per level.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortkit.operators.joins import TILE, Lookup, tile
+from cohortkit.operators.sampling import seeded_uniform
+from cohortkit.runtime import materialize
+
+FAN_OUT = 1_024
+OVERSIZE = 4
+
+_SAMPLE_PER_CELL = 32
+_LEAST_SAMPLE = 2_048
 _PIVOT_REFINEMENTS = 4
 _DISTANCES_PER_BLOCK = 2**20
+_ROUTED_AT_ONCE = 1_024
+_TILE_ROWS = 65_536
+_NAME_FACTOR = np.array([0x2545F4914F6CDD1D])
 
 
 @dataclass(frozen=True)
 class BoxCells:
     """Boxes made by halving the sample along its widest axis, again and again (a k-d tree).
 
-    Split ``i`` leads on to ``2i`` and ``2i + 1``, starting from 1. ``low`` and ``high`` bound all the data.
+    Row ``i`` of ``numbers`` holds the axis and the cut of a split that leads on to ``2i`` and ``2i + 1``, from 1.
     """
 
-    axis: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    numbers: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> BoxCells:
-        """Make ``2 ** depth`` boxes with about equal shares of the sample."""
-        axis, cut = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
-        parts = {1: sample}
-        for split in range(1, 2**depth):
-            part = parts.pop(split)
+    def fit(cls, sample: np.ndarray, cells: int) -> BoxCells:
+        """Make that many boxes, rounded up to a power of two, with about equal shares of the sample."""
+        numbers, parts = np.tile([0, np.inf], (2 ** (cells - 1).bit_length(), 1)), {1: sample}
+        for split in range(1, len(numbers)):
+            part, axis, cut = parts.pop(split), 0, np.inf
             if len(part):
-                axis[split] = part.var(axis=0).argmax()
-                values = part[:, axis[split]]
+                axis = part.var(axis=0).argmax()
+                values = part[:, axis]
                 below_top = values[values < values.max()]
-                cut[split] = min(np.median(values), below_top.max()) if len(below_top) else np.inf
-            above = part[:, axis[split]] > cut[split]
+                cut = min(np.median(values), below_top.max()) if len(below_top) else np.inf
+            numbers[split], above = (axis, cut), part[:, axis] > cut
             parts[2 * split], parts[2 * split + 1] = part[~above], part[above]
-        return cls(axis, cut, low, high)
+        return cls(numbers)
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The box of each point."""
         rows, splits = np.arange(len(points)), np.ones(len(points), dtype=int)
-        for _ in range(len(self.axis).bit_length() - 1):
-            splits = 2 * splits + (points[rows, self.axis[splits]] > self.cut[splits])
-        return splits - len(self.axis)
+        for _ in range(len(self.numbers).bit_length() - 1):
+            axes, cuts = self.numbers[splits].T
+            splits = 2 * splits + (points[rows, axes.astype(int)] > cuts)
+        return splits - len(self.numbers)
 
-    def in_reach(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and boxes: every box that comes within a point's radius."""
+    def in_reach(self, points: np.ndarray, gaps: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and boxes: every box within a point's radius, given its ``gaps`` to all the data by axis."""
         rows, splits = np.arange(len(points)), np.ones(len(points), dtype=int)
-        gaps = np.maximum(np.maximum(self.low - points, points - self.high), 0)
-        for _ in range(len(self.axis).bit_length() - 1):
-            entries, axes = np.arange(len(rows)), self.axis[splits]
-            beyond = points[rows, axes] - self.cut[splits]
+        for _ in range(len(self.numbers).bit_length() - 1):
+            entries, axes = np.arange(len(rows)), self.numbers[splits, 0].astype(int)
+            beyond = points[rows, axes] - self.numbers[splits, 1]
             far_gaps = gaps.copy()
             far_gaps[entries, axes] = np.maximum(gaps[entries, axes], np.abs(beyond))
-            crosses = (far_gaps**2).sum(axis=1) <= squared_radius[rows] * (1 + 1e-12)
+            crosses = (far_gaps**2).sum(axis=1) <= radius[rows] ** 2 * (1 + 1e-12)
             near = 2 * splits + (beyond > 0)
             rows = np.concatenate([rows, rows[crosses]])
             splits = np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return rows, splits - len(self.axis)
+        return rows, splits - len(self.numbers)
 
 
 @dataclass(frozen=True)
 class PivotCells:
-    """Each point belongs to its nearest pivot. Unlike boxes, such cells stay compact in many dimensions."""
+    """Each point belongs to its nearest pivot, a row of ``numbers``. Such cells stay compact in many dimensions."""
 
-    pivots: np.ndarray
+    numbers: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int) -> PivotCells:
@@ -85,10 +101,98 @@ class PivotCells:
         return self.nearest(points, 1)[:, 0]
 
     def nearest(self, points: np.ndarray, count: int) -> np.ndarray:
-        """For each point, its ``count`` nearest cells from the nearest on."""
-        lengths, found = (self.pivots**2).sum(axis=1), []
-        for block in np.array_split(points, len(points) * len(self.pivots) // _DISTANCES_PER_BLOCK + 1):
-            scores = lengths - 2 * block @ self.pivots.T
+        """For each point, its ``count`` nearest cells, or all if there are fewer, from the nearest on."""
+        pivots, count = self.numbers, min(count, len(self.numbers))
+        lengths, found = (pivots**2).sum(axis=1), []
+        for block in np.array_split(points, len(points) * len(pivots) // _DISTANCES_PER_BLOCK + 1):
+            scores = lengths - 2 * block @ pivots.T
             best = np.argpartition(scores, count - 1, axis=1)[:, :count]
             found.append(np.take_along_axis(best, np.take_along_axis(scores, best, 1).argsort(axis=1), 1))
         return np.concatenate(found)
+
+
+Layout = BoxCells | PivotCells
+
+# From a layout, a batch's points and the batch: row numbers, and the part of the layout that each goes to.
+Router = Callable[[Layout, np.ndarray, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
+
+def to_home(layout: Layout, points: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The router that sends each row to the one part that its point lies in."""
+    return np.arange(len(points)), layout.home(points)
+
+
+@dataclass(frozen=True)
+class Level:
+    """The layouts that split some cells. The first level has one, which goes with the tasks; later ones are tables."""
+
+    kind: type[Layout]
+    layouts: Layout | DataFrame
+
+    def route(self, rows: DataFrame, router: Router) -> DataFrame:
+        """Copy each row to the parts of its ``cell`` that the router names. Rows of unsplit cells stay as they are."""
+        kind, layouts, schema = self.kind, self.layouts, rows.schema.toNullable()
+        if not isinstance(layouts, DataFrame):
+            return materialize(rows.mapInArrow(lambda batches: _routed(batches, layouts, router), schema))
+
+        def route_tile(part: pa.Table, layout: pa.Table) -> pa.Table:
+            part = part.drop_columns(list(TILE))
+            if not len(part):
+                return part
+            fitted = kind(matrix(pc.list_flatten(layout["numbers"])))
+            return pa.Table.from_batches(_routed(part.to_batches(), fitted, router), part.schema)
+
+        split, shared = (side.groupBy("cell", *TILE) for side in tile(rows, layouts, ["cell"], _TILE_ROWS, 1))
+        unsplit = rows.join(layouts, "cell", "left_anti")
+        return materialize(split.cogroup(shared).applyInArrow(route_tile, schema).unionByName(unsplit))
+
+
+def divide(
+    rows: DataFrame, key: str, size: int, kind: type[Layout], cell_rows: int, seed: int
+) -> tuple[DataFrame, list[Level]]:
+    """Spread ``size`` stored rows with a ``point``, all in ``cell`` 0, over cells of about ``cell_rows``.
+
+    Returns the rows with their cells, and the levels that lead other points there. Splitting ends when no cell is
+    :data:`OVERSIZE` times too large, or when those that are can't be split because their points coincide.
+    """
+    if size <= cell_rows:
+        return rows, []
+    drawn = seeded_uniform(key, seed, "cells").alias("draw")
+    parts = F.least(F.ceil(F.col("count") / cell_rows), F.lit(FAN_OUT)).alias("parts")
+
+    def sample(counted: DataFrame) -> DataFrame:
+        share = (parts * _SAMPLE_PER_CELL + _LEAST_SAMPLE) / F.col("count")
+        return counted.where(drawn < share).select("cell", "point", drawn, parts)
+
+    def fit(points: pa.Table) -> Layout:
+        return kind.fit(matrix(points.sort_by("draw")["point"]), points["parts"][0].as_py())
+
+    def fit_as_row(points: pa.Table) -> pa.Table:
+        return pa.table({"cell": points["cell"][:1], "numbers": [fit(points).numbers.tolist()]})
+
+    levels, last_excess = [Level(kind, fit(sample(rows.withColumn("count", F.lit(size))).toArrow()))], math.inf
+    while True:
+        rows = levels[-1].route(rows, to_home)
+        oversized = rows.groupBy("cell").count().where(F.col("count") > OVERSIZE * cell_rows)
+        excess = size > OVERSIZE * cell_rows and oversized.agg(F.sum(F.pow("count", 2))).first()[0]
+        if not excess or excess >= last_excess:
+            return rows, levels
+        samples, last_excess = sample(Lookup(oversized, "cell").join(rows, "inner")).groupBy("cell"), excess
+        layouts = samples.applyInArrow(fit_as_row, "cell bigint, numbers array<array<double>>")
+        levels.append(Level(kind, materialize(layouts)))
+
+
+def matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
+
+
+def _routed(batches: Iterator[pa.RecordBatch], layout: Layout, router: Router) -> Iterator[pa.RecordBatch]:
+    """A part's name is a 64-bit hash of its path, so names never run out however deep cells are nested."""
+    for batch in batches:
+        place = batch.schema.get_field_index("cell")
+        for start in range(0, len(batch), _ROUTED_AT_ONCE):
+            some = batch.slice(start, _ROUTED_AT_ONCE)
+            rows, parts = router(layout, matrix(some["point"]), some)
+            cells = some["cell"].to_numpy()[rows] * _NAME_FACTOR + parts + 1
+            yield some.take(rows).set_column(place, batch.schema.field(place), pa.array(cells))

@@ -8,36 +8,29 @@ hold its neighbours. A task compares one bounded tile of a cell and returns k ca
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortkit.functions.columns import as_column, point_sql
-from cohortkit.operators.cells import BoxCells, PivotCells
+from cohortkit.operators.cells import BoxCells, Level, PivotCells, Router, divide, matrix, to_home
 from cohortkit.operators.checks import refuse_leaks
-from cohortkit.operators.joins import TILE, lookup, tile
+from cohortkit.operators.joins import TILE, lookup, tile, union_all
 from cohortkit.operators.ranking import first_copies
 from cohortkit.operators.sampling import SEED, seeded_uniform
 from cohortkit.runtime import in_parallel, materialize
 
 CELL_ROWS = 2_048
 
-_MAX_BOX_DEPTH = 17
-_MAX_PIVOTS = 8_192
-_SAMPLE_PER_CELL = 32
-_MAX_SAMPLE = 2**20
 _RECALL_QUERIES = 400
 _TILE_QUERIES = 8_192
 _TILE_CANDIDATES = 32_768
 _DISTANCES_PER_BLOCK = 2**18
 
-Router = Callable[[np.ndarray, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -55,23 +48,20 @@ def nearest_neighbours(
     A query first searches its own box. The k-th distance found there tells which other boxes it must visit.
     """
     search = _Search(queries, candidates, key, features, k, carry)
-    depth = min(max(math.ceil(math.log2(max(search.size, 1) / cell_rows)), 0), _MAX_BOX_DEPTH)
-    if depth == 0:
-        return search.attach(search.in_one_cell())
-    boxes = BoxCells.fit(search.sample_for(2**depth, SEED), depth, search.low, search.high)
-
-    def to_other_boxes(points: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        rows, cells = boxes.in_reach(points, batch["radius"].to_numpy() ** 2)
-        unvisited = cells != boxes.home(points)[rows]
-        return rows[unvisited], cells[unvisited]
-
-    routed = (_route(rows, _to_home(boxes.home)) for rows in (search.candidates, search.points))
-    cells, visits = in_parallel(queries.sparkSession, materialize, routed)
-    at_home = materialize(search.best(search.compare(visits, cells)))
+    cells, levels = divide(search.candidates, "neighbour_id", search.size, BoxCells, cell_rows, SEED)
+    visits = _descend(search.points, levels, to_home)
+    at_home = search.best(search.compare(visits, cells))
+    if not levels:
+        return search.attach(at_home)
+    at_home, low, high = materialize(at_home), search.low, search.high
+
+    def to_boxes_in_reach(boxes: BoxCells, points: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return boxes.in_reach(points, np.abs(points - np.clip(points, low, high)), batch["radius"].to_numpy())
+
     radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
-    reach = search.points.join(at_home, "query_id", "left").select("query_id", "point", radius.alias("radius"))
-    elsewhere = search.compare(materialize(_route(reach, to_other_boxes)), cells)
-    return search.attach(search.best(at_home.unionByName(elsewhere)))
+    reach = visits.join(at_home, "query_id", "left").withColumns({"radius": radius, "home": F.col("cell")})
+    others = _descend(_in_first_cell(reach.drop("neighbours")), levels, to_boxes_in_reach).where("cell <> home")
+    return search.attach(search.best(at_home.unionByName(search.compare(others, cells))))
 
 
 def approximate_neighbours(
@@ -87,24 +77,27 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Like :func:`nearest_neighbours`, for many features: only about ``recall`` of the true ones are found.
 
-    Each query visits a fixed number of its nearest cells. That number is measured, not guessed: a few hundred
-    queries search all cells, to see how far down their true neighbours lie. A point that many rows share is sure
-    to be among them, so no single miss can spoil the recall. Distances are always exact, and every query gets ``k``
-    candidates if that many exist.
+    At each level a query visits a fixed number of its nearest cells. That number is measured, not guessed: a few
+    hundred queries search all candidates, to see how far down their true neighbours lie. A point that many rows share
+    is sure to be among them, so no single miss can spoil the recall. Distances are always exact, and the rare query
+    whose cells hold fewer than ``k`` candidates searches them all.
     """
     search = _Search(queries, candidates, key, features, k, ())
-    count = min(math.ceil(search.size / cell_rows), _MAX_PIVOTS)
-    if count <= 1 or search.points.isEmpty():
-        return search.attach(search.in_one_cell())
-    pivots = PivotCells.fit(search.sample_for(count, seed), count)
-    cells = materialize(_route(search.candidates, _to_home(pivots.home)))
+    cells, levels = divide(search.candidates, "neighbour_id", search.size, PivotCells, cell_rows, seed)
+    if not levels or search.points.isEmpty():
+        return search.attach(search.among_all(search.points))
     trial = search.trial_queries(seed)
-    everywhere = materialize(_route(trial, _to_nearest(pivots, len(pivots.pivots))))
-    exact = materialize(search.best(search.compare(everywhere, cells)))
-    needed = _visits_for_recall(exact.join(trial, "query_id"), pivots, cells, recall)
-    others = search.points.join(F.broadcast(trial.select("query_id")), "query_id", "left_anti")
-    probes = materialize(_route(others, _to_nearest(pivots, max(needed, _visits_to_fill(pivots, cells, k)))))
-    return search.attach(search.best(exact.unionByName(search.compare(probes, cells))))
+    exact = materialize(search.among_all(trial))
+    # What is broadcast here is k rows for each of the trial queries, whose number is fixed.
+    wanted = exact.join(trial, "query_id").selectExpr("point AS query", "query_id", "inline(neighbours)")
+    true_pairs = materialize(search.candidates.join(F.broadcast(wanted), "neighbour_id"))
+    probes = others = search.points.join(F.broadcast(trial.select("query_id")), "query_id", "left_anti")
+    for level in levels:
+        probes = level.route(probes, _to_nearest(_visits_for_recall(true_pairs, level, recall ** (1 / len(levels)))))
+        true_pairs = level.route(true_pairs, to_home)
+    found = materialize(search.best(search.compare(probes, cells)).where(F.size("neighbours") >= min(k, search.size)))
+    short = materialize(others.join(found, "query_id", "left_anti"))
+    return search.attach(union_all([exact, found, *([] if short.isEmpty() else [search.among_all(short)])]))
 
 
 def knn_classify(
@@ -137,9 +130,8 @@ class _Search:
         self.k, self.queries = k, queries.withColumn("_point", point)
         located = candidates.select(point.alias("point"), as_column(key).alias("neighbour_id"), *carry)
         distinct = queries.groupBy(point.alias("point")).agg(F.min(key).alias("query_id"), F.count("*").alias("copies"))
-        self._counted_points, self.candidates = in_parallel(
-            queries.sparkSession, materialize, [distinct, first_copies(located, ["point"], "neighbour_id", k)]
-        )
+        sides = map(_in_first_cell, [distinct, first_copies(located, ["point"], "neighbour_id", k)])
+        self._counted_points, self.candidates = in_parallel(queries.sparkSession, materialize, sides)
         self.points = self._counted_points.drop("copies")
         axes = range(len(features))
         bounds = (f"array({', '.join(f'{end}(point[{axis}])' for axis in axes)})" for end in ("min", "max"))
@@ -155,16 +147,9 @@ class _Search:
         draw = seeded_uniform("query_id", seed, "recall") / F.col("copies")
         return materialize(self._counted_points.orderBy(draw, "query_id").limit(_RECALL_QUERIES).drop("copies"))
 
-    def sample_for(self, cells: int, seed: int) -> np.ndarray:
-        """Enough candidate points to lay out that many cells, in a seeded random order."""
-        share = min(cells * _SAMPLE_PER_CELL + 2_048, _MAX_SAMPLE) / self.size
-        drawn = self.candidates.select(seeded_uniform("neighbour_id", seed, "cells").alias("draw"), "point")
-        return _matrix(drawn.where(F.col("draw") < share).toArrow().sort_by("draw")["point"])
-
-    def in_one_cell(self) -> DataFrame:
-        """The search when all candidates together are no more than a cell's worth."""
-        visits, cells = (rows.withColumn("cell", F.lit(0)) for rows in (self.points, self.candidates))
-        return self.best(self.compare(materialize(visits), materialize(cells)))
+    def among_all(self, points: DataFrame) -> DataFrame:
+        """The exact search of a few query points against every candidate, in tiles."""
+        return self.best(self.compare(points, self.candidates))
 
     def compare(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
         """The nearest candidates that each visiting query finds in each tile of a cell."""
@@ -188,48 +173,35 @@ class _Search:
         return attached.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
 
-def _visits_for_recall(true_pairs: DataFrame, pivots: PivotCells, cells: DataFrame, recall: float) -> int:
-    """How many of its nearest cells a query must visit to find the wanted share of true neighbours.
-
-    What is broadcast and collected here is k rows for each of the trial queries, whose number is fixed.
-    """
-    wanted = true_pairs.select("point", F.explode("neighbours.neighbour_id").alias("neighbour_id"))
-    located = cells.select("neighbour_id", "cell").join(F.broadcast(wanted), "neighbour_id").toArrow()
-    order = pivots.nearest(_matrix(located["point"]), len(pivots.pivots))
-    places = (order == located["cell"].to_numpy()[:, None]).argmax(axis=1) + 1
-    return int(np.quantile(places, recall, method="higher"))
-
-
-def _visits_to_fill(pivots: PivotCells, cells: DataFrame, k: int) -> int:
-    """How many cells hold ``k`` candidates between them, even if they are the emptiest."""
-    sizes = sorted(size for _, size in cells.groupBy("cell").count().collect())
-    empty = len(pivots.pivots) - len(sizes)
-    return min(empty + int(np.searchsorted(np.cumsum(sizes), k)) + 1, len(pivots.pivots))
-
+def _visits_for_recall(true_pairs: DataFrame, level: Level, recall: float) -> int:
+    """How many of the nearest parts of a cell a query must visit, to reach that share of its true neighbours."""
 
-def _to_home(home: Callable[[np.ndarray], np.ndarray]) -> Router:
-    return lambda points, batch: (np.arange(len(points)), home(points))
+    def until_found(pivots: PivotCells, points: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        order = pivots.nearest(matrix(batch["query"]), len(pivots.numbers))
+        last = (order == pivots.home(points)[:, None]).argmax(axis=1)
+        rows, ranks = np.nonzero(np.arange(order.shape[1]) <= last[:, None])
+        return rows, order[rows, ranks]
 
+    visits = level.route(true_pairs, until_found).groupBy("query_id", "neighbour_id").count()
+    return math.ceil(visits.agg(F.percentile("count", recall)).first()[0])
 
-def _to_nearest(pivots: PivotCells, count: int) -> Router:
-    return lambda points, batch: (np.arange(len(points)).repeat(count), pivots.nearest(points, count).ravel())
 
+def _to_nearest(count: int) -> Router:
+    def route(pivots: PivotCells, points: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        nearest = pivots.nearest(points, count)
+        return np.arange(len(points)).repeat(nearest.shape[1]), nearest.ravel()
 
-def _route(df: DataFrame, router: Router) -> DataFrame:
-    """Copy each row to the cells that the router names for its ``point``."""
+    return route
 
-    def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 1_024):
-                part = batch.slice(start, 1_024)
-                rows, cells = router(_matrix(part["point"]), part)
-                yield part.take(rows).append_column("cell", pa.array(cells, pa.int32()))
 
-    return df.mapInArrow(route_batches, df.schema.toNullable().add("cell", "integer"))
+def _descend(rows: DataFrame, levels: Sequence[Level], router: Router) -> DataFrame:
+    for level in levels:
+        rows = level.route(rows, router)
+    return rows
 
 
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
+def _in_first_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(0).cast("bigint"))
 
 
 def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
@@ -237,7 +209,7 @@ def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, k: int, schema: pa
     if not len(queries) or not len(candidates):
         return schema.empty_table()
     candidates = candidates.sort_by("neighbour_id")
-    sources, targets = _matrix(queries["point"]), _matrix(candidates["point"])
+    sources, targets = matrix(queries["point"]), matrix(candidates["point"])
     origin = targets.mean(axis=0)
     doubled, lengths = -2 * (targets - origin).T, ((targets - origin) ** 2).sum(axis=1)
     count, block_rows = min(k, len(targets)), max(_DISTANCES_PER_BLOCK // len(targets), 1)

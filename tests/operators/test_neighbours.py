@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cohortkit.operators import cells
 from cohortkit.operators.neighbours import approximate_neighbours, knn_classify, nearest_neighbours
 from tests.brute_force import distance_matrix
 from tests.support import assert_rows
@@ -23,8 +24,20 @@ def tied_points(seed, size, dimensions):
     return points
 
 
-@pytest.mark.parametrize(("k", "cell_rows"), [(1, 8), (5, 30), (20, 8), (5, 10_000)])
-def test_exact_search_equals_sorting_all_distances(table_of, k, cell_rows):
+@pytest.mark.parametrize("kind", [cells.BoxCells, cells.PivotCells])
+def test_cells_keep_their_size_when_one_level_is_too_few(spark, monkeypatch, kind):
+    monkeypatch.setattr(cells, "FAN_OUT", 8)
+    rows = spark.range(4_000).selectExpr("id", "array(sin(id), cos(id * id)) AS point", "0L AS cell")
+    placed, levels = cells.divide(rows, "id", 4_000, kind, 40, seed=1)
+    sizes = [size for _, size in placed.groupBy("cell").count().collect()]
+    assert len(levels) > 1 and sum(sizes) == 4_000 and max(sizes) <= cells.OVERSIZE * 40
+
+
+@pytest.mark.parametrize(
+    ("k", "cell_rows", "fan_out"), [(1, 8, 1_024), (5, 30, 1_024), (20, 8, 1_024), (5, 10_000, 1_024), (5, 8, 4)]
+)
+def test_exact_search_equals_sorting_all_distances(table_of, monkeypatch, k, cell_rows, fan_out):
+    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
     queries, candidates = tied_points(1, 200, 3), tied_points(2, 500, 3)
     df = table_of(queries)
     found = nearest_neighbours(df, table_of(candidates), "id", df.columns[1:], k, cell_rows=cell_rows).collect()
@@ -43,7 +56,9 @@ def test_with_few_candidates_a_query_gets_them_all(table_of, search, size):
     assert [len(row.neighbours) for row in found.collect()] == [size] * 3
 
 
-def test_approximate_search_reaches_its_recall_and_leaves_nobody_short(table_of):
+@pytest.mark.parametrize("fan_out", [1_024, 12])
+def test_approximate_search_reaches_its_recall_and_leaves_nobody_short(table_of, monkeypatch, fan_out):
+    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
     generator = np.random.default_rng(3)
     queries, candidates = generator.standard_t(4, (3_000, 10)), generator.standard_t(4, (3_000, 10))
     queries[0], candidates[::3] = 1e4, candidates[0]
