@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cohortkit.llm.corpus import restore, set_aside, text_or_empty
 from cohortkit.runtime import materialize
 
-SLICE_BYTES = 64 * 2**20
+SLICES_PER_TASK = 4
+LEAST_SLICE_BYTES = 2**16
 PROBES_PER_CELL = 16
 
 _GROUP_BITS, _ROW_BITS = 42, 20
@@ -40,7 +41,7 @@ def shard_by_bytes(
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` in the shard, gapless from 0.
 
-    Every boundary lies within ``tolerance`` of a shard's size from its ideal place, or as near as whole rows allow.
+    Every boundary lies within ``tolerance`` of a shard's size from its ideal place, or within half the largest row.
     ``size`` defaults to :func:`text_size`, and counts as 1 at least. Rows of one ``group`` (by default, one id) get
     neighbouring slots, and are parted only where a boundary could not be met otherwise.
 
@@ -79,11 +80,9 @@ class _Slice:
 
 
 def _slices(keys: DataFrame, shards: int, tolerance: float) -> list[_Slice]:
-    """Cut the keys at the splitters, and between them into slices of about :data:`SLICE_BYTES` at most."""
-    cells = _refined_cells(keys, shards, tolerance)
-    below = [0, *accumulate(cell.bytes for cell in cells)]
-    splitters = [_nearest(below, below[-1] * shard / shards) for shard in range(1, shards)]
-    slice_bytes = min(SLICE_BYTES, below[-1] / (4 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    """Cut the keys at the splitters, and between them into slices that a task can take."""
+    cells, slice_bytes = _refined_cells(keys, shards, tolerance)
+    splitters = _splitters(cells, shards, tolerance)
     slices, slot, filled = [_Slice(0, 0, 0)], 0, 0
     for place, cell in enumerate(cells):
         shard = bisect_left(splitters, place + 1)
@@ -96,32 +95,54 @@ def _slices(keys: DataFrame, shards: int, tolerance: float) -> list[_Slice]:
     return slices
 
 
-def _refined_cells(keys: DataFrame, shards: int, tolerance: float) -> list[Row]:
-    """A histogram in key order that has an edge near every ideal boundary, and no cell too large for a task."""
-    probes = _probes(0, 2 ** (_GROUP_BITS + _ROW_BITS) - 1, max(2048, PROBES_PER_CELL * shards)) | {0}
+def _refined_cells(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[Row], float]:
+    """A histogram in key order with an edge near every ideal boundary and no cell above a slice, and that size.
+
+    Its length follows the shards and the session's shuffle width, never the number of rows.
+    """
+    slices = SLICES_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = _probes(0, 2 ** (_GROUP_BITS + _ROW_BITS) - 1, max(2 * slices, 8 * PROBES_PER_CELL * shards)) | {0}
     totals = [
         F.sum("size").alias("bytes"),
         F.count("*").alias("rows"),
+        F.max("size").alias("largest"),
         F.min("key").alias("first_key"),
         F.max("key").alias("last_key"),
     ]
     while True:
-        counted = keys.groupBy(_interval(sorted(probes)).alias("cell")).agg(*totals)
-        cells = sorted(counted.collect())
+        cells = sorted(keys.groupBy(_interval(sorted(probes)).alias("cell")).agg(*totals).collect())
         below = [0, *accumulate(cell.bytes for cell in cells)]
-        ideal = below[-1] / shards
+        ideal, slice_bytes = below[-1] / shards, max(below[-1] / slices, LEAST_SLICE_BYTES)
         missed = {
             bisect_left(below, ideal * shard) - 1
             for shard in range(1, shards)
             if abs(below[_nearest(below, ideal * shard)] - ideal * shard) > tolerance * ideal
         }
-        coarse = [cell for place, cell in enumerate(cells) if place in missed or cell.bytes > SLICE_BYTES]
-        finer = set().union(*(_probes(cell.first_key, cell.last_key, PROBES_PER_CELL) for cell in coarse))
+        finer = {
+            probe
+            for place, cell in enumerate(cells)
+            if place in missed or cell.bytes > slice_bytes
+            for probe in _probes(cell.first_key, cell.last_key, PROBES_PER_CELL + int(2 * cell.bytes / slice_bytes))
+        }
         if not finer:
-            return cells
+            return cells, slice_bytes
         probes |= finer
 
 
+def _splitters(cells: Sequence[Row], shards: int, tolerance: float) -> list[int]:
+    """The cells with which the shards after the first begin: at an edge between two groups, if one is near enough."""
+    below = [0, *accumulate(cell.bytes for cell in cells)]
+    slack = max([tolerance * below[-1] / shards, *(cell.largest / 2 for cell in cells)])
+    parted = [(left.last_key ^ right.first_key) >> _ROW_BITS for left, right in pairwise(cells)]
+    between_groups = list(compress(below, [True, *parted, True]))
+    splitters = []
+    for shard in range(1, shards):
+        wanted = below[-1] * shard / shards
+        edge = between_groups[_nearest(between_groups, wanted)]
+        splitters.append(_nearest(below, edge if abs(edge - wanted) <= slack else wanted))
+    return sorted(splitters)
+
+
 def _probes(first_key: int, last_key: int, parts: int) -> set[int]:
     """Boundaries that cut these keys into even parts. They fall between groups, unless all keys are of one."""
     unit = 2**_ROW_BITS if first_key >> _ROW_BITS != last_key >> _ROW_BITS else 1

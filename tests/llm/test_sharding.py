@@ -37,7 +37,7 @@ def test_the_order_depends_on_the_seed_but_not_on_partitions_or_slices(sizes, mo
         return sharded.sort_values(["shard", "slot"]).doc_id.tolist()
 
     first = order(sizes)
-    monkeypatch.setattr(sharding, "SLICE_BYTES", 1_000)
+    monkeypatch.setattr(sharding, "SLICES_PER_TASK", 1)
     assert order(sizes.repartition(7)) == first != order(sizes, seed=1)
 
 
