@@ -16,10 +16,11 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import Columns, map_texts, pieces, text_chunks
+from cohortkit.llm.batches import Columns, map_texts, per_text, pieces, text_chunks
 from cohortkit.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
 from cohortkit.llm.words import Vocabulary, Words, distinct, grams, mix, ranges
 from cohortkit.operators.joins import sized, union_all
@@ -42,13 +43,17 @@ def find_leaks(
     as much as its words are rare among the items, so a prompt that all items share proves little. Case, punctuation and
     Unicode form are ignored, and an item with too few words is one shingle.
 
+    The corpus is scanned once for every :data:`INDEX_BYTES` of index, about 100,000 words of items at the default
+    ``radius``. A radius of 7 fits eight times as many, and one of 3 ninety times; verbatim copies are found at any.
+
     Null and wordless texts match nothing, on either side. Documents without an id are left out; a repeated document
     row is reported again, a repeated item is not, and an item without an id is reported with a null one.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").dropna(subset="text")
     items = materialize(items.distinct())
-    word_weights, item_words = _word_weights(items)
-    blocks = max(1, math.ceil(item_words * HammingIndex.bytes_per_fingerprint(radius) / INDEX_BYTES))
+    word_weights = _word_weights(items)
+    fingerprints = items.select(per_text(_fingerprint_counts, "bigint").alias("each")).agg(F.sum("each")).first()[0]
+    blocks = max(1, math.ceil((fingerprints or 0) * HammingIndex.bytes_per_fingerprint(radius) / INDEX_BYTES))
 
     def scan(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
@@ -152,7 +157,9 @@ def _window_starts(words: Words, first: int, stop: int, size: int) -> np.ndarray
     return lowest.repeat(counts) + step * ranges(np.zeros_like(counts), counts)
 
 
-def _scan(index: ItemIndex, item_ids, threshold: float, ids: np.ndarray, texts: list[bytes]) -> Iterator[Columns]:
+def _scan(
+    index: ItemIndex, item_ids: pa.Array, threshold: float, ids: np.ndarray, texts: list[bytes]
+) -> Iterator[Columns]:
     words = Words.folded(texts)
     hashes = words.hashes()
     owners, items, starts = index.candidates(words, hashes).T
@@ -171,19 +178,23 @@ def _scan(index: ItemIndex, item_ids, threshold: float, ids: np.ndarray, texts:
     }
 
 
-def _word_weights(items: DataFrame) -> tuple[np.ndarray, int]:
-    """The rounded inverse item frequency of the words in each hashed slot, and the number of words in all items."""
+def _fingerprint_counts(texts: list[bytes]) -> np.ndarray:
+    lengths = Words.folded(texts).counts
+    return lengths - window_sizes(lengths) + 1
+
+
+def _word_weights(items: DataFrame) -> np.ndarray:
+    """The rounded inverse item frequency of the words in each hashed slot."""
 
-    def slots(_: np.ndarray, texts: list[bytes]) -> Iterator[Columns]:
+    def slots(texts: list[bytes]) -> list[np.ndarray]:
         words = Words.folded(texts)
-        keys, counts = np.unique(words.owners * WEIGHT_SLOTS + words.hashes() % WEIGHT_SLOTS, return_counts=True)
-        yield {"slot": keys % WEIGHT_SLOTS, "uses": counts}
+        return [distinct(each) for each in np.split(words.hashes() % WEIGHT_SLOTS, words.bounds[1:-1])]
 
-    used = map_texts(items.select(F.lit(0).alias("doc_id"), "text"), slots, "slot bigint, uses bigint")
-    table = used.groupBy("slot").agg(F.count("*").alias("items"), F.sum("uses").alias("uses")).toArrow()
+    used = items.select(per_text(slots, "array<bigint>").alias("slots")).select(F.explode("slots").alias("slot"))
+    table = used.groupBy("slot").agg(F.count("*").alias("items")).toArrow()
     frequency = np.zeros(WEIGHT_SLOTS)
     frequency[table["slot"].to_numpy()] = table["items"].to_numpy()
     weights = np.minimum(1 + np.round(np.log2((items.count() + 1) / (frequency + 1))), MAX_WEIGHT)
     # A word that no item has says nothing about which item a window is near, so it gets the least weight.
     weights[frequency == 0] = 1
-    return weights.astype(np.uint8), int(table["uses"].to_numpy().sum())
+    return weights.astype(np.uint8)

@@ -30,7 +30,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius_and_no_other(radius
     assert np.array_equal(HammingIndex(indexed, radius).within_radius(probes), expected)
 
 
-@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 4 * 2**20])
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 2**19])
 def test_every_verbatim_copy_is_found_where_it_is(frame, docs_of, writer, monkeypatch, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
     items = {length: " ".join([f"item{length}", *writer.words(length - 1)]) for length in [*range(1, 70), 700]}
