@@ -10,7 +10,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -86,58 +85,19 @@ def map_buckets(rows: DataFrame, buckets: int, work: Callable[[pa.Table], Column
     def over_bucket(bucket: pa.Table) -> pa.Table:
         return _table(work(bucket), arrow_schema)
 
-    tasks = min(buckets, _shuffle_width(rows.sparkSession))
+    tasks = min(buckets, shuffle_width(rows.sparkSession))
     dealt = rows.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket")
     return dealt.groupBy("bucket").applyInArrow(over_bucket, schema)
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to keep each to about ``per_bucket`` of the total, and the same number for every task."""
-    tasks = min(_shuffle_width(spark), math.ceil((total + 1) / (per_bucket * _LEAST_FILL)))
+    tasks = min(shuffle_width(spark), math.ceil((total + 1) / (per_bucket * _LEAST_FILL)))
     return tasks * math.ceil((total + 1) / (per_bucket * tasks))
 
 
-def parcels(buckets: np.ndarray, **columns: np.ndarray | pa.BinaryArray) -> Columns:
-    """Pack entries into one row per bucket, which a shuffle moves far faster than a row per entry.
-
-    Each column becomes one compressed value: whole numbers as their differences, and strings, which must not hold a
-    line break, as lines. Numbers of 32 bits are taken to be hashes, which don't compress, and become arrays.
-    """
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts, counts = runs(buckets[order])
-    offsets, compress = bounds_of(counts).astype(np.int32), zstandard.ZstdCompressor(1).compress
-
-    def pack(values: np.ndarray | pa.BinaryArray) -> pa.Array:
-        if isinstance(values, pa.Array):
-            parts = pc.binary_join(pa.ListArray.from_arrays(offsets, values), b"\n").to_pylist()
-        elif values.dtype == np.int32:
-            return pa.ListArray.from_arrays(offsets, values)
-        else:
-            steps = np.diff(values, prepend=0)
-            steps[starts] = values[starts]
-            planes = steps.view(np.uint8).reshape(-1, 8)
-            parts = (planes[start:stop].T.tobytes() for start, stop in pairwise(offsets.tolist()))
-        return pa.array(map(compress, parts), pa.binary())
-
-    return {"bucket": buckets[order[starts]], **{name: pack(values.take(order)) for name, values in columns.items()}}
-
-
-def unpacked_numbers(bucket: pa.Table, name: str) -> np.ndarray:
-    """One column of whole numbers, for all the entries in a bucket's :func:`parcels`."""
-    planes = (np.frombuffer(part, np.uint8).reshape(8, -1) for part in _decompressed(bucket, name))
-    return np.concatenate([each.T.copy().view(np.int64).cumsum() for each in planes])
-
-
-def unpacked_strings(bucket: pa.Table, name: str) -> list[bytes]:
-    """One column of strings, for all the entries in a bucket's :func:`parcels`."""
-    return b"\n".join(_decompressed(bucket, name)).split(b"\n")
-
-
-def _decompressed(bucket: pa.Table, name: str) -> Iterator[bytes]:
-    return map(zstandard.ZstdDecompressor().decompress, bucket[name].to_pylist())
-
-
-def _shuffle_width(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

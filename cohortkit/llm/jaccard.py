@@ -21,14 +21,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import ceil_divide
-from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts, parcels, text_chunks, unpacked_numbers
+from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts, text_chunks
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import unique_documents
+from cohortkit.llm.parcels import Packing, exchange
 from cohortkit.llm.shingle_sets import differing_bits, digest, overlaps, shingle_sets, signatures
 from cohortkit.llm.words import mix, ranges, runs
 from cohortkit.operators.graph import connected_components
@@ -118,16 +118,16 @@ def _shared_shingles(docs: DataFrame, survey: DataFrame, shingle_words: int) ->
         keys, routes = shingles & (_BOILERPLATE - 1), shingles >> 32
         positions, places = boilerplate.find(shingles)
         keys[positions], routes[positions] = _BOILERPLATE + places, mix(doc_ids[positions])
-        yield parcels(routes % buckets, key=keys.astype(np.int32), doc_id=doc_ids)
+        yield {"route": routes, "key": keys.astype(np.uint32), "doc_id": doc_ids}
 
-    def count(bucket: pa.Table) -> Columns:
-        keys = pc.list_flatten(bucket["key"]).to_numpy().view(np.uint32)
+    def count(bucket: Columns) -> Columns:
+        keys = bucket["key"]
         order = np.argsort(keys)
         starts, counts = runs(keys[order])
         places = keys[order[starts]].astype(np.int64) - _BOILERPLATE
         shared = (counts > 1) | (places >= 0)
         counts, places = counts[shared], places[shared]
-        doc_ids = unpacked_numbers(bucket, "doc_id")[order[ranges(starts[shared], counts)]]
+        doc_ids = bucket["doc_id"][order[ranges(starts[shared], counts)]]
         frequency, anchor = counts.copy(), np.minimum.reduceat(doc_ids, np.cumsum(counts) - counts)
         listed = places >= 0
         frequency[listed] = _BOILERPLATE + boilerplate.sightings[places[listed]]
@@ -137,8 +137,8 @@ def _shared_shingles(docs: DataFrame, survey: DataFrame, shingle_words: int) ->
         totals = totals.sort_by("doc_id")
         return {"shingles": totals["count_all"], **{name: totals[name] for name in entries.column_names}}
 
-    postings = map_texts(docs, post, "bucket bigint, key array<int>, doc_id binary", SURVEY_BYTES)
-    return map_buckets(postings, buckets, count, "doc_id bigint, frequency bigint, anchor bigint, shingles bigint")
+    schema = "doc_id bigint, frequency bigint, anchor bigint, shingles bigint"
+    return exchange(docs, post, {"key": Packing.HASHES, "doc_id": Packing.NUMBERS}, buckets, count, schema)
 
 
 def _neighbourhoods(shared: DataFrame, originals: DataFrame, least: Fraction) -> DataFrame:

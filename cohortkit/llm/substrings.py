@@ -20,17 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import (
-    Columns,
-    bucket_count,
-    map_buckets,
-    map_texts,
-    parcels,
-    unpacked_numbers,
-    unpacked_strings,
-)
+from cohortkit.llm.batches import Columns, bucket_count, map_texts
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import restore, set_aside, text_or_empty, unique_documents, words_of
+from cohortkit.llm.parcels import Packing, exchange
 from cohortkit.llm.words import Words, bounds_of, grams, mix, ranges, run_heads, runs
 from cohortkit.operators.joins import sized
 from cohortkit.runtime import materialize
@@ -39,7 +32,7 @@ BUCKET_TEXT_BYTES = 2 * 2**20
 MINIMISER_WORDS = 4
 
 _NO_MINIMISER = np.iinfo(np.int64).max
-_PARCELS = "bucket bigint, doc_id binary, start binary, windows binary, strings binary"
+_PACKINGS = {"doc_id": Packing.NUMBERS, "start": Packing.NUMBERS, "windows": Packing.NUMBERS, "words": Packing.LINES}
 
 
 def remove_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> DataFrame:
@@ -79,9 +72,9 @@ def _removed_runs(docs: DataFrame, window_words: int) -> DataFrame:
     phrase_words = min(MINIMISER_WORDS, window_words)
     survey = materialize(map_texts(docs, partial(_survey, phrase_words), f"{SIGHTINGS}, size bigint", SURVEY_BYTES))
     buckets = bucket_count(docs.sparkSession, survey.agg(F.sum("size")).first()[0] or 0, BUCKET_TEXT_BYTES)
-    pack = partial(_pack, window_words, phrase_words, Boilerplate(survey), buckets)
-    packed = map_texts(docs, pack, _PARCELS, SURVEY_BYTES)
-    repeats = map_buckets(packed, buckets, partial(_repeats, window_words), "doc_id bigint, start int, stop int")
+    send = partial(_super_k_mers, window_words, phrase_words, Boilerplate(survey))
+    receive = partial(_repeats, window_words)
+    repeats = exchange(docs, send, _PACKINGS, buckets, receive, "doc_id bigint, start int, stop int")
     spans = repeats.repartition("doc_id").groupBy("doc_id").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("stop")).alias("stops")
     )
@@ -100,10 +93,10 @@ def _survey(phrase_words: int, ids: np.ndarray, texts: list[bytes]) -> Iterator[
     yield {"size": [len(words.raw)]}
 
 
-def _pack(
-    window_words: int, phrase_words: int, boilerplate: Boilerplate, buckets: int, ids: np.ndarray, texts: list[bytes]
+def _super_k_mers(
+    window_words: int, phrase_words: int, boilerplate: Boilerplate, ids: np.ndarray, texts: list[bytes]
 ) -> Iterator[Columns]:
-    """Parcels of super-k-mers. One that repeats an earlier one of this chunk is sent without its words."""
+    """The runs of windows with one minimiser. One that repeats an earlier one of this chunk goes without its words."""
     by_id = np.argsort(ids)
     ids, words = ids[by_id], Words([b" ".join(texts[row].split()) for row in by_id])
     hashes = words.hashes()
@@ -125,21 +118,19 @@ def _pack(
     codes = strings.dictionary_encode().indices.to_numpy()
     is_new = run_heads(np.maximum.accumulate(codes))
     routes[~is_new] = ids[owners[~is_new]]
-    yield parcels(
-        mix(routes) % buckets,
-        doc_id=ids[owners],
-        start=first - words.bounds[owners],
-        windows=counts,
-        strings=pc.if_else(is_new, strings, b""),
-    )
+    yield {
+        "route": mix(routes),
+        "doc_id": ids[owners],
+        "start": first - words.bounds[owners],
+        "windows": counts,
+        "words": pc.if_else(is_new, strings, b""),
+    }
 
 
-def _repeats(window_words: int, bucket: pa.Table) -> Columns:
+def _repeats(window_words: int, bucket: Columns) -> Columns:
     """The runs of words that the bucket's repeated windows cover."""
-    words = Words(unpacked_strings(bucket, "strings"))
-    counts = unpacked_numbers(bucket, "windows")
-    doc_ids = unpacked_numbers(bucket, "doc_id").repeat(counts)
-    starts = ranges(unpacked_numbers(bucket, "start"), counts)
+    words, counts = Words(bucket["words"].to_pylist()), bucket["windows"]
+    doc_ids, starts = bucket["doc_id"].repeat(counts), ranges(bucket["start"], counts)
     is_repeat = (words.counts == 0).repeat(counts)
     windows, entries = _window_starts(words, window_words), np.flatnonzero(~is_repeat)
 

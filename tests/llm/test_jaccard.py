@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortkit.llm import jaccard
+from cohortkit.llm import jaccard, parcels
 from cohortkit.llm.jaccard import drop_near_duplicates, jaccard_groups
 from cohortkit.llm.shingle_sets import differing_bits, overlaps, signatures
 from cohortkit.operators import joins
@@ -47,6 +47,7 @@ def test_groups_and_link_counts_equal_brute_force(docs_of, corpus):
 
 def test_small_tiles_shuffled_joins_and_other_settings_lose_no_link(docs_of, corpus, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 9)
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     found = jaccard_groups(docs_of(corpus, 1), shingle_words=2, threshold=0.6)
     assert_rows(found, brute_force.jaccard_groups(corpus, 2, 0.6))

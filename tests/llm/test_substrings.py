@@ -1,5 +1,6 @@
 import pytest
 
+from cohortkit.llm import parcels
 from cohortkit.llm.substrings import remove_repeated_passages
 from cohortkit.operators import joins
 from tests.llm.brute_force import without_repeats
@@ -30,7 +31,8 @@ def test_kept_texts_equal_brute_force(docs_of, corpus, window_words, partitions)
     assert_rows(cleaned.select(*COUNTS), without_repeats(corpus, window_words))
 
 
-def test_a_repeat_at_the_end_of_a_very_long_text_is_found_without_broadcasts(docs_of, writer, monkeypatch):
+def test_a_repeat_that_ends_a_very_long_text_is_found_with_the_plan_for_large_data(docs_of, writer, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     passage = writer.prose(55)
     texts = {1: passage, 2: f"{passage} {writer.prose(150_000)} {passage}"}
