@@ -5,6 +5,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.llm.corpus import read_corpus_table
@@ -13,7 +16,8 @@ from cohortkit.llm.jaccard import drop_near_duplicates
 from cohortkit.llm.mixing import mix_sources, repeating_weights
 from cohortkit.llm.quality_classifier import fit_quality
 from cohortkit.llm.queries import GOOD_FROM, MIX_SETTINGS, SHARDS, SOURCE_WEIGHTS, training_labels
-from cohortkit.llm.sharding import shard_by_bytes
+from cohortkit.llm.sharding import shard_by_bytes, write_shards
+from cohortkit.session import build_session
 from cohortkit.sources.workspace import Workspace
 
 
@@ -61,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     for name, stage in STAGES:
         docs = workspace.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the shards as files."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage and for the shards")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        sharded = run(spark, arguments.tables, output=arguments.output)
+        print(Workspace(spark, arguments.output).publish("shards", partial(write_shards, sharded)))
+
+
+if __name__ == "__main__":
+    main()
