@@ -1,9 +1,11 @@
 import math
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
+from cohortkit.operators.joins import tile
 from cohortkit.operators.similarity import cosine_top_k
 from cohortkit.operators.terms import term_counts
 from tests.support import assert_rows
@@ -59,5 +61,29 @@ def test_long_and_short_documents_match_through_their_heavy_terms(frame):
     assert_matches_all_pairs(frame, queries, targets, k=1)
 
 
+def test_a_slightly_lighter_target_with_a_smaller_id_wins_a_tie_after_rounding(frame):
+    targets = {1: Counter(word=50_000, last=1), 2: Counter(word=1), 3: Counter(word=3)}
+    assert_matches_all_pairs(frame, {1: Counter(word=2)}, targets, k=1)
+
+
+def test_under_a_tenth_of_the_pairs_that_share_a_term_meet_in_the_join(frame, monkeypatch):
+    generator, joined = random.Random(3), []
+    weights = list(accumulate(1 / (rank + 20) for rank in range(6_000)))
+
+    def notes(size):
+        drawn = (generator.choices(range(6_000), cum_weights=weights, k=generator.randint(3, 14)) for _ in range(size))
+        counted = enumerate(map(Counter, drawn))
+        return frame([(key, f"term{term}", count) for key, terms in counted for term, count in terms.items()], SCHEMA)
+
+    def counted_tile(probes, postings, keys, *sizes):
+        joined.append(probes.join(postings, list(keys)).count())
+        return tile(probes, postings, keys, *sizes)
+
+    monkeypatch.setattr("cohortkit.operators.similarity.tile", counted_tile)
+    queries, targets = notes(1_000), notes(6_000)
+    cosine_top_k(queries, targets, 3)
+    assert sum(joined) < queries.join(targets, "term").count() / 10
+
+
 def test_without_targets_nothing_matches(frame):
     assert cosine_top_k(frame([(1, "bill", 1)], SCHEMA), frame([], SCHEMA), 3).isEmpty()
