@@ -105,11 +105,13 @@ def exchange(
         # A group of buckets is shared between as many tasks as there are for it.
         tasks = shuffle_width(docs.sparkSession)
         shares = math.ceil(tasks * span / buckets)
-        task = F.col("bucket") * shares + F.pmod(F.hash("destination"), F.lit(shares))
-        grouped = parcels.repartitionById(tasks, task.cast("int")).sortWithinPartitions("bucket")
+        task = (F.col("bucket") * shares + F.spark_partition_id() % shares).cast("int")
+        grouped = parcels.withColumn("task", task).repartitionById(tasks, "task").sortWithinPartitions("bucket")
         return grouped.mapInArrow(repack, parcel_schema(next_span))
 
-    rows = map_texts(docs, first_hop, parcel_schema(spans[-1]), PACKED_AT_ONCE)
+    # A task that is run again must see the same chunks, or some entries could take another way than before.
+    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
+    rows = map_texts(ordered, first_hop, parcel_schema(spans[-1]), PACKED_AT_ONCE)
     for span, next_span in pairwise(reversed(spans)):
         rows = next_hop(rows, span, next_span)
     return map_buckets(rows, buckets, lambda bucket: receive(unpack(bucket, packings)), schema)

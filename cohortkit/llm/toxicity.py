@@ -68,16 +68,17 @@ def fit_toxicity(
     max_weights: int = 2**18,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
-    """Learn from a :func:`labelled_sample` of at most ``max_examples`` documents.
+    """Learn from a :func:`labelled_sample` of at most ``max_examples`` documents. Copies of a text count once.
 
     The sample is dealt into shards of bounded size. Each is trained on in a task of its own, and the weights are
     averaged. A weight that only one of several shards found is taken for chance, which would add up over a long clean
     text; of the others the ``max_weights`` largest make up the model. Without examples it scores everything 0.5.
     """
-    sample = materialize(labelled_sample(docs, labels, label, max_examples))
+    copies = labelled_sample(docs, labels, label, max_examples).groupBy("text", "label")
+    sample = materialize(copies.agg(F.min("doc_id").alias("doc_id")))
     examples, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = math.ceil(((size or 0) + 1) / SHARD_TEXT_BYTES)
-    dealt = sample.withColumn("bucket", F.pmod(F.hash("text"), F.lit(shards)))
+    dealt = sample.withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(shards)))
     train = partial(_train_shard, optimiser, examples)
     trained = materialize(map_buckets(dealt, shards, train, "feature bigint, weight double"))
     averaged = trained.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"), F.count("*").alias("shards"))
@@ -103,9 +104,8 @@ def _feature_sets(texts: Sequence[bytes]) -> list[np.ndarray]:
 
 
 def _train_shard(optimiser: Ftrl, all_examples: int, shard: pa.Table) -> Columns:
-    """The shard's share of the averaged weights. Copies of a text would pass for evidence, so they count once."""
-    share = shard.num_rows / all_examples
-    shard = shard.group_by(["text", "label"], use_threads=False).aggregate([("doc_id", "min")]).sort_by("doc_id_min")
+    """The shard's share of the averaged weights."""
+    share, shard = shard.num_rows / all_examples, shard.sort_by("doc_id")
     labels = shard["label"].to_numpy()
     rows = [row for _, texts in text_chunks(shard["text"]) for row in _feature_sets(texts)]
     seen = np.concatenate(rows)
