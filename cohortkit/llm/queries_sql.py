@@ -7,8 +7,7 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(_LOWER_CASE)} AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' ')))
-               AS shingle
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 overlaps_of AS (
