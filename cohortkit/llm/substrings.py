@@ -28,8 +28,8 @@ from cohortkit.llm.words import Words, bounds_of, grams, mix, ranges, run_heads,
 from cohortkit.operators.joins import sized
 from cohortkit.runtime import materialize
 
-BUCKET_TEXT_BYTES = 2 * 2**20
-MINIMISER_WORDS = 4
+BUCKET_TEXT_BYTES = 3 * 2**20
+MINIMISER_WORDS = 3
 
 _NO_MINIMISER = np.iinfo(np.int64).max
 _PACKINGS = {"doc_id": Packing.NUMBERS, "start": Packing.NUMBERS, "windows": Packing.NUMBERS, "words": Packing.LINES}
