@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import Lookup, lookup
-from cohortkit.runtime import materialize, task_count
+from cohortkit.runtime import materialize
+
+TASK_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by the two columns of ``edges``, the smallest node of its ``component``.
 
-    Every node merges into a randomly chosen neighbour, which shrinks the graph by a constant factor per
-    pass whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    The first pass takes the smallest neighbour instead, which settles cliques and stars at once.
+    Each pass first reduces the edges within every task to stars, as a combiner would. Then every node merges into a
+    randomly chosen neighbour, which shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). The first pass takes the smallest neighbour instead,
+    which settles cliques and stars at once.
     """
     remaining = materialize(_simple(edges.toDF("a", "b")))
     merges: list[Lookup] = []
     while count := remaining.count():
-        tasks = task_count(edges.sparkSession, count)
-        remaining = remaining.coalesce(tasks)
+        tasks = math.ceil(count / TASK_EDGES)
+        remaining = materialize(remaining.repartition(tasks, "a", "b").mapInArrow(_as_stars, remaining.schema))
         ends = remaining.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
         leader = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other")) if merges else F.min("other")
         merge = Lookup(ends.groupBy("node").agg(leader.alias("leader")).coalesce(tasks), "node")
@@ -44,3 +52,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, repeats or direction."""
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of a task's edges, one from each of their nodes to the smallest node that they connect it with."""
+    if not (batches := list(batches)):
+        return
+    nodes = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+    fields = pa.table({"node": nodes}).flatten().to_pandas()
+    ranks = fields.groupby(list(fields)).ngroup().to_numpy()
+    _, places = np.unique(ranks, return_index=True)
+    ends, roots = ranks.reshape(2, -1), np.arange(len(places))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    leaves = places != places[roots]
+    yield pa.record_batch({"a": nodes.take(places[roots][leaves]), "b": nodes.take(places[leaves])})

@@ -63,7 +63,9 @@ def test_no_points_give_no_rows(frame):
     assert dbscan(frame([], "id bigint, x double"), "id", ["x"], 1.0, [2]).isEmpty()
 
 
-def test_components_of_a_long_chain_and_a_star(frame):
+@pytest.mark.parametrize("task_edges", [10, 1_000])
+def test_components_of_a_long_chain_and_a_star(frame, monkeypatch, task_edges):
+    monkeypatch.setattr("cohortkit.operators.graph.TASK_EDGES", task_edges)
     chain = random.Random(1).sample(range(80), 80)
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (200, 200), (100, 150)]
     found = connected_components(frame(edges, "a int, b int"))
