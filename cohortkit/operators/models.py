@@ -27,7 +27,7 @@ from cohortkit.operators.checks import DataCheckError, refuse_leaks
 from cohortkit.operators.cleaning import require_columns
 from cohortkit.operators.pruning import collapse_small_nodes
 from cohortkit.operators.sampling import SEED, class_sizes
-from cohortkit.runtime import CONCURRENT_JOBS, driver_memory, fit_task_count, local_frame, materialize
+from cohortkit.runtime import CONCURRENT_JOBS, model_memory, fit_task_count, local_frame, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -55,17 +55,17 @@ class Learner:
     split_share: float = 0.0
 
     def fits_at_once(self, spark: SparkSession, rows: int) -> int:
-        """How many fits on so many rows half the driver's memory can hold, since MLlib keeps all tree nodes there."""
+        """How many fits on so many rows can share half of the one heap in which MLlib keeps all tree nodes."""
         if "numTrees" not in self.settings:
             return CONCURRENT_JOBS
         nodes = min(_NODES_PER_ROW * rows / self.settings["minInstancesPerNode"], 2 ** (self.settings["maxDepth"] + 1))
         needed = 2 * self.settings["numTrees"] * (nodes + 1) * _BYTES_PER_NODE
-        if needed > driver_memory(spark):
+        if needed > model_memory(spark):
             raise ValueError(
                 f"a forest this deep on {rows:,} rows needs a spark.driver.memory of about {needed / 2**30:.1f} GiB;"
                 " raise that, or limit the depth, the leaf size or the number of trees"
             )
-        return min(CONCURRENT_JOBS, int(driver_memory(spark) / needed))
+        return min(CONCURRENT_JOBS, int(model_memory(spark) / needed))
 
 
 class Size(NamedTuple):

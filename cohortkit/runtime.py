@@ -64,7 +64,7 @@ def fit_task_count(rows: int, fits_at_once: int = 1) -> int:
     return math.ceil(max(min(SMALL_FIT_TASKS / fits_at_once, rows / MIN_TASK_ROWS), rows / FULL_TASK_ROWS, 1))
 
 
-def driver_memory(spark: SparkSession) -> int:
+def model_memory(spark: SparkSession) -> int:
     """The bytes of heap in which MLlib must hold its models."""
     return spark._jvm.Runtime.getRuntime().maxMemory()
 

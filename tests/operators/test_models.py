@@ -147,7 +147,7 @@ def test_a_fit_that_reaches_the_depth_limit_says_so(spark, frame, caplog):
 
 
 def test_deep_forests_run_only_as_far_as_memory_allows(spark, rows, monkeypatch):
-    monkeypatch.setattr(models, "driver_memory", lambda session: 2**30)
+    monkeypatch.setattr(models, "model_memory", lambda session: 2**30)
     assert models.random_forest(30, max_depth=3).fits_at_once(spark, 10**9) == 8
     assert models.random_forest(30).fits_at_once(spark, 50_000) == 2
     with pytest.raises(ValueError, match="spark.driver.memory"):
