@@ -71,6 +71,7 @@ def count_copies(
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **settings: Column | float) -> DataFrame:
     """The mixed corpus: every row, unchanged, as many times as :func:`count_copies` says with these settings."""
+    # The name is longer than any that the documents have.
     whole_row = "_" * max(map(len, docs.columns)) + "row"
     counted = count_copies(docs.withColumn(whole_row, F.struct("*")), weights, **settings)
     return counted.select(F.inline(F.array_repeat(whole_row, "copies")))

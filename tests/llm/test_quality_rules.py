@@ -53,7 +53,7 @@ def test_junk_goes_but_one_objection_is_outvoted(docs_of, writer, junk):
     texts[0] = "\n".join(f"{' '.join(writer.words(12))}\nChorus" for _ in range(9))
     texts |= {-1 - number: writer.junk(100) for number in range(junk)}
     judged = judge_by_rules(docs_of(texts))
-    assert -1 in judged.where("doc_id = 0").select(*(rule.vote() for rule in RULES)).first()
+    assert min(judged.where("doc_id = 0").select(*(rule.vote() for rule in RULES)).first()) == -1
     assert_rows(judged.select("doc_id", "base_failed", "kept"), [(key, False, key >= 0) for key in texts])
 
 
