@@ -40,6 +40,16 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def hash_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
+    """Up to ``limit`` distinct rows: those whose ``key`` has the least hash.
+
+    Rows that are far from qualifying are dropped where they lie, so what meets in one task doesn't grow with the table.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    likely = df.where(draw * df.count() <= 1.1 * limit + 100)
+    return likely.distinct().orderBy(draw, *df.columns).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and 0/1 ``label`` of up to ``max_examples`` documents, drawn by a hash of the id.
 
@@ -47,13 +57,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     and its least text. Only the drawn ids are broadcast, so the corpus is not shuffled.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    drawn = (
-        known.where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    drawn = hash_sample(known.where("doc_id IS NOT NULL AND label IN (0, 1)"), "doc_id", max_examples)
+    drawn = drawn.groupBy("doc_id").agg(F.max("label").alias("label"))
     return unique_documents(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 

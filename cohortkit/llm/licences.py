@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.batches import per_text
-from cohortkit.llm.corpus import restore, set_aside, text_or_empty
+from cohortkit.llm.corpus import hash_sample, restore, set_aside, text_or_empty
 from cohortkit.llm.descent import Adam
 from cohortkit.llm.licence_templates import OTHER_WORDINGS, TEMPLATES
 from cohortkit.llm.words import Vocabulary, Words, distinct, grams, runs
@@ -103,7 +103,7 @@ def fit_licences(
     labelled unknown unless they resemble a template. An empty corpus still gives a working model.
     """
     known = Templates(templates)
-    background = _background(docs, known, max_background, seed)
+    background = _background(docs, known, max_background)
     generator = random.Random(seed)
     examples = list(_examples([*templates.values(), OTHER_WORDINGS], background, generator))
     generator.shuffle(examples)
@@ -119,12 +119,12 @@ def fit_licences(
     return LicenceModel(known, ngrams, sharpness * weights, bias)
 
 
-def _background(docs: DataFrame, known: Templates, limit: int, seed: int) -> list[str]:
-    """One paragraph of each document, that with the least hash, is put forward; so little is shuffled."""
-    fitting = F.filter(F.split(text_or_empty(), "\n"), lambda line: F.length(line).between(1, MAX_BACKGROUND_CHARS))
-    hashed = F.transform(fitting, lambda line: F.struct(F.xxhash64(F.lit(seed), line), line.alias("text")))
-    drawn = docs.select(F.array_min(hashed).alias("drawn")).orderBy(F.col("drawn").asc_nulls_last()).limit(limit)
-    paragraphs = sorted({row.drawn.text for row in drawn.collect() if row.drawn})
+def _background(docs: DataFrame, known: Templates, limit: int) -> list[str]:
+    """The paragraph with the least hash of each drawn text, unless it resembles a template."""
+    fitting = F.filter(F.split("text", "\n"), lambda line: F.length(line).between(1, MAX_BACKGROUND_CHARS))
+    hashed = F.transform(fitting, lambda line: F.struct(F.xxhash64(line), line.alias("text")))
+    drawn = hash_sample(docs.select(text_or_empty().alias("text")), "text", limit).select(F.array_min(hashed).text)
+    paragraphs = sorted({paragraph for (paragraph,) in drawn.collect() if paragraph})
     families = range(len(known.families))
     return [
         paragraph

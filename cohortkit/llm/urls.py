@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.boosting import BoostedTrees, Booster
-from cohortkit.llm.corpus import restore, set_aside
+from cohortkit.llm.corpus import hash_sample, restore, set_aside
 from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import materialize
 
@@ -79,7 +79,7 @@ def fit_url_model(labelled: DataFrame, *, max_examples: int = 50_000, booster: B
             F.avg("blocked").alias(f"{name}_rate"), F.count("*").alias("urls")
         )
         suffix_rates[name] = Lookup(rates.where(F.col("urls") >= MIN_SUFFIX_URLS).drop("urls"), name)
-    sample = examples.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples).repartition("url")
+    sample = hash_sample(examples, "url", max_examples).repartition("url")
     features = [*lexical_features(), *(f"{name}_rate" for name in _SUFFIXES)]
     trees = booster.fit(_describe(sample, suffix_rates, block_rate), features, "blocked")
     return UrlModel(suffix_rates, block_rate, trees)
