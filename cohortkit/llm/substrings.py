@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import Columns, bucket_count, map_texts
+from cohortkit.llm.batches import Columns, bucket_count, map_texts, pieces, text_chunks
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import restore, set_aside, text_or_empty, unique_documents, words_of
 from cohortkit.llm.parcels import Packing, exchange
@@ -28,9 +28,10 @@ from cohortkit.llm.words import Words, bounds_of, grams, mix, ranges, run_heads,
 from cohortkit.operators.joins import sized
 from cohortkit.runtime import materialize
 
-BUCKET_TEXT_BYTES = 3 * 2**20
+BUCKET_TEXT_BYTES = 2 * 2**20
 MINIMISER_WORDS = 3
 
+_COMPARED_AT_ONCE = 2**14
 _NO_MINIMISER = np.iinfo(np.int64).max
 _PACKINGS = {"doc_id": Packing.NUMBERS, "start": Packing.NUMBERS, "windows": Packing.NUMBERS, "words": Packing.LINES}
 
@@ -98,11 +99,23 @@ def _super_k_mers(
 ) -> Iterator[Columns]:
     """The runs of windows with one minimiser. One that repeats an earlier one of this chunk goes without its words."""
     by_id = np.argsort(ids)
-    ids, words = ids[by_id], Words([b" ".join(texts[row].split()) for row in by_id])
-    hashes = words.hashes()
-    windows = _window_starts(words, window_words)
-    if not len(windows):
-        return
+    ids, texts = ids[by_id], pa.array([b" ".join(texts[row].split()) for row in by_id], pa.large_binary())
+    found = pa.concat_tables(
+        pa.table(_runs_of_windows(window_words, phrase_words, boilerplate, ids[rows], Words(some)))
+        for rows, some in text_chunks(texts)
+    )
+    strings = found["words"].combine_chunks()
+    codes = strings.dictionary_encode().indices.to_numpy()
+    is_new = run_heads(np.maximum.accumulate(codes))
+    entries = {name: found[name].to_numpy() for name in ("doc_id", "start", "windows")}
+    routes = np.where(is_new, found["minimiser"].to_numpy(), entries["doc_id"])
+    yield {**entries, "route": mix(routes), "words": pc.if_else(is_new, strings, b"")}
+
+
+def _runs_of_windows(
+    window_words: int, phrase_words: int, boilerplate: Boilerplate, ids: np.ndarray, words: Words
+) -> Columns:
+    hashes, windows = words.hashes(), _window_starts(words, window_words)
     phrases, positions = grams(hashes, words.owners, range(phrase_words))
     ranks = np.full(len(hashes), _NO_MINIMISER)
     ranks[positions] = phrases
@@ -110,20 +123,14 @@ def _super_k_mers(
     minimisers = _sliding_minimum(ranks, window_words - phrase_words + 1)[windows]
     plain = minimisers == _NO_MINIMISER
     minimisers[plain] = _fingerprints(hashes, windows[plain], window_words)
-
     heads, counts = runs(minimisers, words.owners[windows])
-    first, routes = windows[heads], minimisers[heads]
-    owners = words.owners[first]
-    strings = pa.array(words.spans(first, first + counts + window_words - 1), pa.binary())
-    codes = strings.dictionary_encode().indices.to_numpy()
-    is_new = run_heads(np.maximum.accumulate(codes))
-    routes[~is_new] = ids[owners[~is_new]]
-    yield {
-        "route": mix(routes),
+    first, owners = windows[heads], words.owners[windows[heads]]
+    return {
+        "minimiser": minimisers[heads],
         "doc_id": ids[owners],
         "start": first - words.bounds[owners],
         "windows": counts,
-        "words": pc.if_else(is_new, strings, b""),
+        "words": pa.array(words.spans(first, first + counts + window_words - 1), pa.binary()),
     }
 
 
@@ -139,12 +146,14 @@ def _repeats(window_words: int, bucket: Columns) -> Columns:
     sums = totals[windows + window_words] - totals[windows]
     order = np.argsort(sums)
     _, alike = runs(sums[order])
-    suspects = np.sort(order[(alike > 1).repeat(alike)])
-    windows, entries = windows[suspects], entries[suspects]
-    texts = pa.array(words.spans(windows, windows + window_words), pa.large_binary())
-    codes = texts.dictionary_encode().indices.to_numpy()
-    order = np.lexsort((starts[entries], doc_ids[entries], codes))
-    is_repeat[entries[order[~run_heads(codes[order])]]] = True
+    order, alike = order[(alike > 1).repeat(alike)], alike[alike > 1]
+    bounds = bounds_of(alike)
+    for piece in pieces(alike, _COMPARED_AT_ONCE):
+        suspects = order[bounds[piece.start] : bounds[piece.stop]]
+        texts = pa.array(words.spans(windows[suspects], windows[suspects] + window_words), pa.large_binary())
+        codes, places = texts.dictionary_encode().indices.to_numpy(), entries[suspects]
+        earliest_first = np.lexsort((starts[places], doc_ids[places], codes))
+        is_repeat[places[earliest_first[~run_heads(codes[earliest_first])]]] = True
 
     doc_ids, starts = doc_ids[is_repeat], starts[is_repeat]
     heads, lengths = runs(doc_ids, starts - np.arange(len(starts)))
