@@ -35,8 +35,11 @@ logger = logging.getLogger(__name__)
 MAX_TREE_DEPTH = 30
 MAX_ROUNDS = 400
 
-# Boosting stops at the first round that lowers the loss on a held-out fifth by less than this share.
+# Boosting stops at the first round that lowers the loss on a held-out fifth by less than this share. A very early
+# stop may be chance, so twice the doubtful rounds are then tried, and the fewest that are nearly best are taken.
 _LEAST_IMPROVEMENT = 1e-4
+_DOUBTFUL_ROUNDS = 15
+_NEARLY_BEST = 1.01
 _HELD_OUT_PARTS = 5
 
 # Generous figures for a tree that is grown until its leaves are pure.
@@ -227,11 +230,15 @@ def settle_rounds(learner: Learner, df: DataFrame, features: Sequence[str], labe
     if not learner.stop_early:
         return learner
     marked = df.withColumn("_held_out", F.pmod(F.xxhash64(F.lit(seed), "*"), F.lit(_HELD_OUT_PARTS)) == 0)
-    rounds = 1
+    rounds, ceiling = 1, learner.settings["maxIter"]
     if marked.select("_held_out").distinct().count() == 2:
-        stopping = {"validationIndicatorCol": "_held_out", "validationTol": _LEAST_IMPROVEMENT}
-        trial = replace(learner, settings={**learner.settings, **stopping}, stop_early=False)
-        rounds = fit(trial, marked, features, label, seed=seed).size.trees
+        _, booster, rows = _prepare(learner, marked, features, label, 2, seed, carry=["_held_out"])
+        stopping = {booster.validationIndicatorCol: "_held_out", booster.validationTol: _LEAST_IMPROVEMENT}
+        rounds = booster.fit(rows, stopping).getNumTrees
+        if rounds < min(_DOUBTFUL_ROUNDS, ceiling):
+            longer = booster.fit(rows.where("NOT _held_out"), {booster.maxIter: min(2 * _DOUBTFUL_ROUNDS, ceiling)})
+            losses = list(longer.evaluateEachIteration(rows.where("_held_out")))
+            rounds = next(count for count, loss in enumerate(losses, start=1) if loss <= _NEARLY_BEST * min(losses))
     return replace(learner, settings={**learner.settings, "maxIter": rounds}, stop_early=False)
 
 
@@ -244,28 +251,13 @@ def fit(
     if not (count := df.count()):
         raise DataCheckError(f"there are no rows to learn {label} from")
     learner.fits_at_once(df.sparkSession, count)
-    settings = settle_rounds(learner, df, features, label, seed).settings
-    estimator = learner.estimator(
-        featuresCol="_features", labelCol="_label", predictionCol="_prediction", seed=seed, **settings
-    )
-    marks = [settings[name] for name in ["validationIndicatorCol"] if name in settings]
-    rows = df.selectExpr(f"double({quoted(label)}) AS _label", *marks, *filled_columns_sql(features))
-    if estimator.hasParam("probabilityCol"):
-        estimator.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-        rows = rows.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    if estimator.hasParam("layers"):
-        estimator.setLayers([len(features), *settings["layers"], classes])
-    if learner.balanced:
-        sizes = class_sizes(rows, "_label")
-        weights = {name: sum(sizes.values()) / (len(sizes) * size) for name, size in sizes.items()}
-        rows = rows.withColumn("_weight", recode("_label", weights))
-        estimator.setWeightCol("_weight")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    fitted = estimator.fit(assembler.transform(rows))
+    learner = settle_rounds(learner, df, features, label, seed)
+    assembler, estimator, rows = _prepare(learner, df, features, label, classes, seed)
+    fitted = estimator.fit(rows)
     if learner.split_share:
         fitted = collapse_small_nodes(df.sparkSession, fitted, learner.split_share)
     model = Model(PipelineModel([assembler, fitted]))
-    if settings.get("maxDepth") == MAX_TREE_DEPTH and model.size.depth == MAX_TREE_DEPTH:
+    if learner.settings.get("maxDepth") == MAX_TREE_DEPTH and model.size.depth == MAX_TREE_DEPTH:
         logger.warning("trees for %s reached depth %d, beyond which MLlib doesn't grow them", label, MAX_TREE_DEPTH)
     return model
 
@@ -284,3 +276,31 @@ def feature_importance(spark: SparkSession, models: Mapping[str, Model], top: in
         for entry in sorted(model.importances().items(), key=lambda entry: -entry[1])[:top]
     ]
     return local_frame(spark, rows, "model string, feature string, importance double")
+
+
+def _prepare(
+    learner: Learner,
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: int,
+    seed: int,
+    carry: Sequence[str] = (),
+) -> tuple[VectorAssembler, Estimator, DataFrame]:
+    """The assembler and the estimator of a fit, and the rows in the form that the estimator takes."""
+    estimator = learner.estimator(
+        featuresCol="_features", labelCol="_label", predictionCol="_prediction", seed=seed, **learner.settings
+    )
+    rows = df.selectExpr(f"double({quoted(label)}) AS _label", *carry, *filled_columns_sql(features))
+    if estimator.hasParam("probabilityCol"):
+        estimator.setProbabilityCol("_probability").setRawPredictionCol("_raw")
+        rows = rows.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
+    if estimator.hasParam("layers"):
+        estimator.setLayers([len(features), *learner.settings["layers"], classes])
+    if learner.balanced:
+        sizes = class_sizes(rows, "_label")
+        weights = {name: sum(sizes.values()) / (len(sizes) * size) for name, size in sizes.items()}
+        rows = rows.withColumn("_weight", recode("_label", weights))
+        estimator.setWeightCol("_weight")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    return assembler, estimator, assembler.transform(rows)
