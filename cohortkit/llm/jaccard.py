@@ -29,7 +29,7 @@ from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts,
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import unique_documents
 from cohortkit.llm.parcels import Packing, exchange
-from cohortkit.llm.shingle_sets import differing_bits, digest, overlaps, shingle_sets, signatures
+from cohortkit.llm.shingle_sets import deviations, differing_bits, digest, overlaps, shingle_sets, signatures
 from cohortkit.llm.words import mix, ranges, runs
 from cohortkit.operators.graph import connected_components
 from cohortkit.operators.joins import Lookup, lookup, sized
@@ -248,10 +248,14 @@ def _partners(sets: Sequence[np.ndarray], open_pairs: np.ndarray, least: Fractio
     if not len(rows):
         return
     sizes, bitmaps = np.array([len(shingles) for shingles in sets]), signatures(sets)
+    unusual = deviations(sets)
+    # Two sets overlap in half the sum of these, and in what their deviations share.
+    usual = sizes - [len(shingles) for shingles in unusual]
     for row in rows:
         others = np.flatnonzero(open_pairs[row])
         total = sizes[others] + sizes[row]
         others = others[similar((total - differing_bits(bitmaps[row], bitmaps[others])) // 2, total)]
         if len(others):
-            shared = overlaps(sets[row], [sets[other] for other in others.tolist()])
+            shared = overlaps(unusual[row], [unusual[other] for other in others.tolist()])
+            shared += (usual[others] + usual[row]) // 2
             yield row, others[similar(shared, sizes[others] + sizes[row])]

@@ -52,8 +52,20 @@ def differing_bits(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(others ^ signature).sum(axis=1, dtype=np.int64)
 
 
+def deviations(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The sorted shingles in which each set differs from what most of the sets have.
+
+    Two sets differ just as their deviations do, and those of near copies are far shorter to intersect.
+    """
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    usual = shingles[2 * holders > len(sets)]
+    return [np.setxor1d(each, usual, assume_unique=True) for each in sets]
+
+
 def overlaps(shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
-    """The exact size of a sorted set's intersection with each of the others. None of the sets may be empty."""
+    """The exact size of a sorted set's intersection with each of the others."""
+    if not len(shingles):
+        return np.zeros(len(others), np.int64)
     theirs = np.concatenate(others)
     shared = shingles.take(np.searchsorted(shingles, theirs), mode="clip") == theirs
-    return np.add.reduceat(shared, bounds_of([len(other) for other in others])[:-1], dtype=np.int64)
+    return np.diff(bounds_of(shared)[bounds_of([len(other) for other in others])])
