@@ -62,6 +62,8 @@ class Learner:
         if "numTrees" not in self.settings:
             return CONCURRENT_JOBS
         nodes = min(_NODES_PER_ROW * rows / self.settings["minInstancesPerNode"], 2 ** (self.settings["maxDepth"] + 1))
+        if least_share := self.settings.get("minWeightFractionPerNode"):
+            nodes = min(nodes, 2 / least_share)
         needed = 2 * self.settings["numTrees"] * (nodes + 1) * _BYTES_PER_NODE
         if needed > model_memory(spark):
             raise ValueError(
@@ -100,23 +102,26 @@ def random_forest(
     min_leaf: int = 1,
     bootstrap: bool = True,
     balanced: bool = False,
+    child_share: float = 0.0,
 ) -> Learner:
     """A random forest for two or more classes; a ``max_depth`` of 0 means no limit.
 
     ``feature_share`` is the share, number or rule (``sqrt``, ``log2``, ``all``) of features tried per split.
-    ``split_share`` is the share of training rows that a node needs to split, however unevenly.
+    ``split_share`` is the share of training rows that a node needs to split. Each child needs ``child_share`` of
+    that. A half forbids very uneven splits, but is several times faster, as no nodes must be collapsed afterwards.
     """
     settings = {
         "numTrees": trees,
         "maxDepth": max_depth or MAX_TREE_DEPTH,
         "impurity": criterion,
         "featureSubsetStrategy": str(feature_share),
+        "minWeightFractionPerNode": split_share * child_share,
         "minInstancesPerNode": min_leaf,
         "bootstrap": bootstrap,
         # Remembering each row's node in every tree takes memory, and pays only where trees grow deep.
         "cacheNodeIds": not max_depth,
     }
-    return Learner(RandomForestClassifier, settings, balanced, split_share=split_share)
+    return Learner(RandomForestClassifier, settings, balanced, split_share=split_share * (child_share < 0.5))
 
 
 def regression_forest(

@@ -1,7 +1,7 @@
 """A forest setting that MLlib lacks: the least share of the training rows that a node needs in order to split.
 
 MLlib can only bound the size of a split's children, which forbids the uneven splits that isolate a rare class. A tree's
-splits don't depend on what lies below them, so growing the forest in full and then turning its small nodes into leaves
+splits don't depend on what lies below them, so growing the forest further and then turning its small nodes into leaves
 gives the same trees as stopping at those nodes.
 """
 
