@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -90,6 +90,18 @@ def map_buckets(rows: DataFrame, buckets: int, work: Callable[[pa.Table], Column
     return dealt.groupBy("bucket").applyInArrow(over_bucket, schema)
 
 
+def map_local_buckets(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Like :func:`map_buckets`, without a shuffle: for rows whose every ``bucket`` lies in one partition already."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def over_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["bucket"].to_numpy())))
+        for _, bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+            yield from _table(work(pa.Table.from_batches(bucket)), arrow_schema).to_batches()
+
+    return rows.sortWithinPartitions("bucket").mapInArrow(over_buckets, schema)
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to keep each to about ``per_bucket`` of the total, and the same number for every task."""
     tasks = min(shuffle_width(spark), math.ceil((total + 1) / (per_bucket * _LEAST_FILL)))

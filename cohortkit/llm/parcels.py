@@ -2,7 +2,8 @@
 
 A row per shingle or window would cost more in row overhead than in data. Here a task packs its entries for one
 destination into one compressed row, a parcel. Parcels are only worthwhile while destinations are few, so beyond
-:data:`FAN_OUT` buckets they are sent to groups of buckets first, and repacked there for the next hop.
+:data:`FAN_OUT` buckets they are addressed to tasks, which sort the entries into their buckets. Beyond as many tasks,
+they are sent to groups of tasks first, and repacked there for the next hop.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import Columns, map_buckets, map_texts, pieces, shuffle_width
+from cohortkit.llm.batches import Columns, map_buckets, map_local_buckets, map_texts, pieces, shuffle_width
 from cohortkit.llm.words import bounds_of, runs
 
 FAN_OUT = 4_096
@@ -80,7 +81,11 @@ def exchange(
     ``send`` makes the entries from the ids and texts of a chunk of documents: the columns of ``packings``, and a
     hash called ``route``. Entries with the same route meet in one bucket.
     """
-    spans = [1]
+    tasks = shuffle_width(docs.sparkSession)
+    task_span = math.ceil(buckets / tasks)
+    by_task = buckets > FAN_OUT and task_span > 1
+    # The number of buckets that a parcel holds entries for, from the last hop back to the first.
+    spans = [1, task_span] if by_task else [1]
     while spans[-1] * FAN_OUT < buckets:
         spans.append(spans[-1] * FAN_OUT)
 
@@ -103,15 +108,17 @@ def exchange(
                     yield pa.record_batch(pack(entries["destination"] // next_span, entries, on_the_way(next_span)))
 
         # A group of buckets is shared between as many tasks as there are for it.
-        tasks = shuffle_width(docs.sparkSession)
-        shares = math.ceil(tasks * span / buckets)
+        shares = span // task_span
         task = (F.col("bucket") * shares + F.spark_partition_id() % shares).cast("int")
         grouped = parcels.withColumn("task", task).repartitionById(tasks, "task").sortWithinPartitions("bucket")
         return grouped.mapInArrow(repack, parcel_schema(next_span))
 
+    def open_bucket(parcels: pa.Table) -> Columns:
+        return receive(unpack(parcels, packings))
+
     # A task that is run again must see the same chunks, or some entries could take another way than before.
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
     rows = map_texts(ordered, first_hop, parcel_schema(spans[-1]), PACKED_AT_ONCE)
     for span, next_span in pairwise(reversed(spans)):
         rows = next_hop(rows, span, next_span)
-    return map_buckets(rows, buckets, lambda bucket: receive(unpack(bucket, packings)), schema)
+    return map_local_buckets(rows, open_bucket, schema) if by_task else map_buckets(rows, buckets, open_bucket, schema)

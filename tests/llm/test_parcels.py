@@ -20,8 +20,8 @@ def test_parcels_give_back_each_buckets_entries_in_order(entries):
     assert [tuple(entry.values()) for parcel in found for entry in parcel] == sorted(entries, key=lambda each: each[0])
 
 
-@pytest.mark.parametrize(("fan_out", "hops"), [(4_096, 1), (3, 3)])
-def test_entries_of_a_route_meet_after_any_number_of_hops(spark, monkeypatch, fan_out, hops):
+@pytest.mark.parametrize(("fan_out", "tasks", "hops"), [(4_096, 3, 1), (3, 3, 1), (3, 7, 2), (3, 20, 3)])
+def test_entries_of_a_route_meet_after_any_number_of_hops(spark, monkeypatch, fan_out, tasks, hops):
     def send(ids, texts):
         yield {"route": ids % 20, "key": (ids % 20).astype(np.uint32), "number": ids, "text": pa.array(texts)}
 
@@ -29,6 +29,7 @@ def test_entries_of_a_route_meet_after_any_number_of_hops(spark, monkeypatch, fa
         return {"key": np.unique(entries["key"]), "ids": [sorted(entries["number"])]}
 
     monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr(parcels, "shuffle_width", lambda session: tasks)
     docs = spark.range(200).selectExpr("id AS doc_id", "string(id) AS text")
     met = exchange(docs, send, PACKINGS, 20, receive, "key int, ids array<bigint>")
     assert physical_plan(met).count(") Exchange") == hops
