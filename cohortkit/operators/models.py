@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -25,9 +26,9 @@ from cohortkit.functions.columns import as_column, filled_columns_sql, quoted
 from cohortkit.functions.rowwise import recode
 from cohortkit.operators.checks import DataCheckError, refuse_leaks
 from cohortkit.operators.cleaning import require_columns
-from cohortkit.operators.pruning import collapse_small_nodes
+from cohortkit.operators.pruning import GrownForest
 from cohortkit.operators.sampling import SEED, class_sizes
-from cohortkit.runtime import CONCURRENT_JOBS, model_memory, fit_task_count, local_frame, materialize
+from cohortkit.runtime import CONCURRENT_JOBS, fit_task_count, local_frame, materialize, model_memory
 
 logger = logging.getLogger(__name__)
 
@@ -62,8 +63,6 @@ class Learner:
         if "numTrees" not in self.settings:
             return CONCURRENT_JOBS
         nodes = min(_NODES_PER_ROW * rows / self.settings["minInstancesPerNode"], 2 ** (self.settings["maxDepth"] + 1))
-        if least_share := self.settings.get("minWeightFractionPerNode"):
-            nodes = min(nodes, 2 / least_share)
         needed = 2 * self.settings["numTrees"] * (nodes + 1) * _BYTES_PER_NODE
         if needed > model_memory(spark):
             raise ValueError(
@@ -102,26 +101,23 @@ def random_forest(
     min_leaf: int = 1,
     bootstrap: bool = True,
     balanced: bool = False,
-    child_share: float = 0.0,
 ) -> Learner:
     """A random forest for two or more classes; a ``max_depth`` of 0 means no limit.
 
     ``feature_share`` is the share, number or rule (``sqrt``, ``log2``, ``all``) of features tried per split.
-    ``split_share`` is the share of training rows that a node needs to split. Each child needs ``child_share`` of
-    that. A half forbids very uneven splits, but is several times faster, as no nodes must be collapsed afterwards.
+    ``split_share`` is the share of training rows that a node needs to split. Its children may be of any size.
     """
     settings = {
         "numTrees": trees,
         "maxDepth": max_depth or MAX_TREE_DEPTH,
         "impurity": criterion,
         "featureSubsetStrategy": str(feature_share),
-        "minWeightFractionPerNode": split_share * child_share,
         "minInstancesPerNode": min_leaf,
         "bootstrap": bootstrap,
         # Remembering each row's node in every tree takes memory, and pays only where trees grow deep.
         "cacheNodeIds": not max_depth,
     }
-    return Learner(RandomForestClassifier, settings, balanced, split_share=split_share * (child_share < 0.5))
+    return Learner(RandomForestClassifier, settings, balanced, split_share=split_share)
 
 
 def regression_forest(
@@ -251,20 +247,45 @@ def fit(
     learner: Learner, df: DataFrame, features: Sequence[str], label: str, classes: int = 2, seed: int = SEED
 ) -> Model:
     """Fit on all rows of ``df``. A classifier's label holds the numbers from 0 to ``classes - 1``."""
+    return fit_family([learner], df, features, label, classes, seed)[0]
+
+
+def families(learners: Sequence[Learner], feature_count: int) -> list[list[int]]:
+    """The places of the learners, in groups that need only one fit.
+
+    Forests with a split share are of one family if they differ in nothing but that share and their number of trees.
+    """
+    groups: dict[Any, list[int]] = {}
+    for place, learner in enumerate(learners):
+        growth: Any = place
+        if learner.split_share:
+            rule = learner.settings["featureSubsetStrategy"]
+            tried = str(math.ceil(float(rule) * feature_count)) if "." in rule else rule
+            growth = (learner.balanced, *{**learner.settings, "numTrees": 0, "featureSubsetStrategy": tried}.items())
+        groups.setdefault(growth, []).append(place)
+    return list(groups.values())
+
+
+def fit_family(
+    family: Sequence[Learner], df: DataFrame, features: Sequence[str], label: str, classes: int = 2, seed: int = SEED
+) -> list[Model]:
+    """A model for each learner in one of the :func:`families`. The largest is fitted, and all are cut from it."""
     refuse_leaks(features, [label])
     require_columns(df, [*features, label])
     if not (count := df.count()):
         raise DataCheckError(f"there are no rows to learn {label} from")
-    learner.fits_at_once(df.sparkSession, count)
-    learner = settle_rounds(learner, df, features, label, seed)
-    assembler, estimator, rows = _prepare(learner, df, features, label, classes, seed)
-    fitted = estimator.fit(rows)
-    if learner.split_share:
-        fitted = collapse_small_nodes(df.sparkSession, fitted, learner.split_share)
-    model = Model(PipelineModel([assembler, fitted]))
-    if learner.settings.get("maxDepth") == MAX_TREE_DEPTH and model.size.depth == MAX_TREE_DEPTH:
+    largest = max(family, key=lambda learner: learner.settings.get("numTrees", 0))
+    largest.fits_at_once(df.sparkSession, count)
+    largest = settle_rounds(largest, df, features, label, seed)
+    assembler, estimator, rows = _prepare(largest, df, features, label, classes, seed)
+    fitted = [estimator.fit(rows)]
+    if largest.split_share:
+        grown = GrownForest(df.sparkSession, fitted.pop())
+        fitted = [grown.cut(learner.settings["numTrees"], learner.split_share) for learner in family]
+    models = [Model(PipelineModel([assembler, each])) for each in fitted]
+    if largest.settings.get("maxDepth") == MAX_TREE_DEPTH and any(each.size.depth == MAX_TREE_DEPTH for each in models):
         logger.warning("trees for %s reached depth %d, beyond which MLlib doesn't grow them", label, MAX_TREE_DEPTH)
-    return model
+    return models
 
 
 def model_sizes(spark: SparkSession, sizes: Mapping[str, Size]) -> DataFrame:

@@ -2,58 +2,69 @@
 
 MLlib can only bound the size of a split's children, which forbids the uneven splits that isolate a rare class. A tree's
 splits don't depend on what lies below them, so growing the forest further and then turning its small nodes into leaves
-gives the same trees as stopping at those nodes.
+gives the same trees as stopping at those nodes. Trees are drawn independently, so the first few of a forest are a
+random forest too, and one grown forest serves every number of trees and every share.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.runtime import local_frame
 from cohortkit.session import shared_folder
 from cohortkit.sources.files import Folder
 
 _NO_SPLIT = "named_struct('featureIndex', -1, 'leftCategoriesOrThreshold', array(), 'numCategories', -1)"
 
 
-def collapse_small_nodes(
-    spark: SparkSession, forest: RandomForestClassificationModel, split_share: float
-) -> RandomForestClassificationModel:
-    """The forest without the splits of nodes that hold under ``split_share`` of their tree's rows.
+class GrownForest:
+    """A fully grown forest in the shared folder. Smaller ones are cut from it by editing MLlib's saved tables."""
 
-    The result is an ordinary MLlib model, made by editing the table of nodes that MLlib saves.
-    """
-    folder = Folder(spark, shared_folder(spark)) / "forests" / uuid.uuid4().hex
-    grown, collapsed = folder / "grown", folder / "collapsed"
-    forest.save(grown.path)
-    for part in ("metadata", "treesMetadata"):
-        (grown / part).copy_to(collapsed / part)
-    _collapsed(spark.read.parquet((grown / "data").path), split_share).write.parquet((collapsed / "data").path)
-    return RandomForestClassificationModel.load(collapsed.path)
+    def __init__(self, spark: SparkSession, forest: RandomForestClassificationModel):
+        self._spark, self._folder = spark, Folder(spark, shared_folder(spark)) / "forests" / uuid.uuid4().hex
+        grown = self._folder / "grown"
+        forest.save(grown.path)
+        self._metadata = json.loads(spark.read.text((grown / "metadata").path).first().value)
+        self._trees, self._nodes = (spark.read.parquet((grown / part).path) for part in ("treesMetadata", "data"))
+
+    def cut(self, trees: int, split_share: float) -> RandomForestClassificationModel:
+        """The first ``trees`` trees, without the splits of nodes that hold under ``split_share`` of a tree's rows."""
+        target = self._folder / uuid.uuid4().hex
+        metadata = {**self._metadata, "numTrees": trees, "paramMap": {**self._metadata["paramMap"], "numTrees": trees}}
+        local_frame(self._spark, [(json.dumps(metadata),)], "value string").write.text((target / "metadata").path)
+        self._trees.where(self._trees[0] < trees).coalesce(1).write.parquet((target / "treesMetadata").path)
+        _collapsed(self._nodes.where(F.col("treeID") < trees), split_share).write.parquet((target / "data").path)
+        return RandomForestClassificationModel.load(target.path)
 
 
 def _collapsed(nodes: DataFrame, split_share: float) -> DataFrame:
     """The root and the children of every node that still splits, numbered from 0 again in each tree."""
-    tree, node, splits = Window.partitionBy("treeID"), F.col("nodeData"), F.col("splits")
-    large = node.rawCount >= split_share * F.max(node.rawCount).over(tree)
-    children = F.flatten(F.collect_list(F.when(splits, F.array(node.leftChild, node.rightChild))).over(tree))
+
+    def still_splits(node: Column) -> Column:
+        return (node.rawCount >= F.col("least_rows")) & (node.leftChild >= 0)
 
     def renumbered(old_id: Column) -> Column:
         return (F.array_position("kept", old_id) - 1).cast("int")
 
+    trees = nodes.groupBy("treeID").agg(
+        F.collect_list("nodeData").alias("nodes"), (split_share * F.max("nodeData.rawCount")).alias("least_rows")
+    )
+    parents, node = F.filter("nodes", still_splits), F.col("node")
     edited = (
         node.withField("id", renumbered(node.id))
         .withField("leftChild", renumbered(node.leftChild))
         .withField("rightChild", renumbered(node.rightChild))
-        .withField("gain", F.when(splits, node.gain).otherwise(-1.0))
-        .withField("split", F.when(splits, node["split"]).otherwise(F.expr(_NO_SPLIT)))
+        .withField("gain", F.when(still_splits(node), node.gain).otherwise(-1.0))
+        .withField("split", F.when(still_splits(node), node["split"]).otherwise(F.expr(_NO_SPLIT)))
     )
     return (
-        nodes.withColumn("splits", large & (node.leftChild >= 0))
-        .withColumn("kept", F.sort_array(F.array_append(children, 0)))
+        trees.withColumn("kept", F.sort_array(F.concat(F.lit([0]), parents.leftChild, parents.rightChild)))
+        .select("treeID", "least_rows", "kept", F.explode("nodes").alias("node"))
         .where(F.array_contains("kept", node.id))
         .select("treeID", edited.alias("nodeData"))
     )

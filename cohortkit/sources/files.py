@@ -35,11 +35,6 @@ class Folder:
         system, path = self._resolve()
         system.createNewFile(path)
 
-    def copy_to(self, target: Folder) -> None:
-        """Copy the file or folder to a path where nothing is stored yet."""
-        settings = self.spark._jsc.hadoopConfiguration()
-        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*self._resolve(), *target._resolve(), False, False, settings)
-
     def signature(self) -> str:
         """A digest of the path, length and time of every file inside, which changes when any of them is rewritten."""
         system, path = self._resolve()

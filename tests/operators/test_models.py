@@ -139,6 +139,26 @@ def test_the_split_share_bounds_the_node_and_not_its_children(frame, tmp_path, c
     assert_rows(scored, [(0, 0, 0.0), (0, 1, 0.0), (1, 0, rare[0]), (1, 1, rare[1])])
 
 
+def test_forests_that_grow_alike_are_of_one_family():
+    drawn = [(5, 0.26, 0.1), (9, 0.33, 0.1), (7, 0.29, 0.2), (5, 0.26, 0.0), (3, 7, 0.05)]
+    forests = [models.random_forest(trees, feature_share=tried, split_share=share) for trees, tried, share in drawn]
+    others = [models.random_forest(5, criterion="entropy", feature_share=0.26, split_share=0.1), models.boosted_trees()]
+    assert models.families([*forests, *others], 24) == [[0, 2, 4], [1], [3], [5], [6]]
+
+
+def test_each_forest_of_a_family_has_its_own_trees_and_share(frame):
+    groups = [(0, 0, 0)] * 475 + [(0, 1, 0)] * 475 + [(1, 0, 1)] * 40 + [(1, 1, 0)] * 10
+    df = frame(groups, "rare int, exception int, label int")
+    family = [
+        models.random_forest(trees, feature_share="all", split_share=share, bootstrap=False)
+        for trees, share in [(2, 0.04), (5, 0.2)]
+    ]
+    fine, coarse = models.fit_family(family, df, ["rare", "exception"], "label")
+    assert (fine.size, coarse.size) == ((2, 2), (5, 1))
+    scored = coarse.score(fine.score(df.where("rare = 1").distinct(), "fine"), "coarse")
+    assert_rows(scored.select("exception", "fine", "coarse"), [(0, 1.0, 0.8), (1, 0.0, 0.8)])
+
+
 def test_a_fit_that_reaches_the_depth_limit_says_so(spark, frame, caplog):
     df = frame([(x, x % 2) for x in range(32)], "x int, label int")
     forest = models.fit(models.random_forest(1, bootstrap=False), df, ["x"], "label")
