@@ -8,8 +8,10 @@ tiles are cut from *neighbourhoods*, which lose no link:
 2. With all shingles ordered from rare to common, two linked documents share one of the rarest of each (the prefix
    filter of Chaudhuri, Ganti and Kaushik, 2006). A document joins the neighbourhood of those shingles' anchors.
    Most documents have only shingles of their own there and drop out, and near copies gather around a few anchors.
-3. A neighbourhood is cut into size bands, and a band into tiles of bounded size. A tile returns a link count and a
-   local root per document, never pairs.
+3. In a crowded neighbourhood, the documents that lie close enough to its consensus must all be linked with each other.
+   They form a *clique*, whose links are counted without comparing its pairs.
+4. A neighbourhood is cut into size bands, and a band into tiles of bounded size, which decide all other pairs. A tile
+   returns a link count and a local root per document, never pairs.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import ceil_divide
@@ -29,7 +32,16 @@ from cohortkit.llm.batches import Columns, bucket_count, map_buckets, map_texts,
 from cohortkit.llm.boilerplate import SIGHTINGS, SURVEY_BYTES, Boilerplate, sight_phrases
 from cohortkit.llm.corpus import unique_documents
 from cohortkit.llm.parcels import Packing, exchange
-from cohortkit.llm.shingle_sets import deviations, differing_bits, digest, overlaps, shingle_sets, signatures
+from cohortkit.llm.shingle_sets import (
+    consensus,
+    deviations,
+    differing_bits,
+    digest,
+    in_clique,
+    overlaps,
+    shingle_sets,
+    signatures,
+)
 from cohortkit.llm.words import mix, ranges, runs
 from cohortkit.operators.graph import connected_components
 from cohortkit.operators.joins import Lookup, lookup, sized
@@ -38,6 +50,7 @@ from cohortkit.runtime import materialize
 BUCKET_SHINGLES = 1_000_000
 TILE_DOCUMENTS = 256
 TILE_SHINGLES = 400_000
+CONSENSUS_VOTERS = 16
 
 # Shingles are counted by 31 bits of their hash. The other half of the 32-bit keys numbers the boilerplate.
 _BOILERPLATE = 2**31
@@ -81,10 +94,12 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         "doc_id", "n_shingles", "coalesce(original, doc_id) AS original", "coalesce(copies, 1) AS copies"
     )
     originals = sizes.where("doc_id = original").drop("original")
-    members = _neighbourhoods(_shared_shingles(docs, survey, shingle_words), originals, least)
+    members = materialize(_neighbourhoods(_shared_shingles(docs, survey, shingle_words), originals, least))
+    members = _with_cliques(members, docs, shingle_words, least)
     tiles, buckets = _tiles(members, docs, least)
     compare = partial(_compare_tiles, shingle_words, least)
-    linked = materialize(map_buckets(tiles, buckets, compare, "original bigint, root bigint, links bigint"))
+    compared = materialize(map_buckets(tiles, buckets, compare, "original bigint, root bigint, links bigint"))
+    linked = compared.union(members.where("clique_links > 0").select("doc_id", "clique", "clique_links"))
 
     components = connected_components(linked.select("original", "root")).toDF("original", "component")
     outcome = linked.groupBy("original").agg(F.sum("links").alias("links")).join(components, "original")
@@ -159,61 +174,132 @@ def _neighbourhoods(shared: DataFrame, originals: DataFrame, least: Fraction) ->
     )
 
 
+def _with_cliques(members: DataFrame, docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """Add the least id of each member's ``clique``, and its ``clique_links`` within that. Most members are alone.
+
+    A document is tried in its most crowded neighbourhood. That is cut into parts, and a few of its documents are sent
+    to every part as voters, so that all parts find the same consensus. The voters change the work, never the result.
+    """
+    seats = members.select("doc_id", "n_shingles", "copies", F.explode("anchors").alias("anchor"))
+    sizes = seats.groupBy("anchor").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("load"))
+    crowds = sizes.withColumn("parts", _parts(F.col("documents"), F.col("load"))).where("parts > 1")
+    if not (load := crowds.agg(F.sum("load")).first()[0]):
+        return members.selectExpr("*", "doc_id AS clique", "0L AS clique_links")
+    chosen = lookup(seats, crowds, "anchor", "inner").groupBy("doc_id", "copies").agg(
+        F.max(F.struct("documents", "anchor", "parts")).alias("crowd")
+    )
+    buckets, draw = bucket_count(docs.sparkSession, load, TILE_SHINGLES), F.xxhash64("doc_id")
+    visited = F.when(F.col("voter"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own_part"))
+    parts = (
+        docs.join(sized(chosen.select("doc_id", "copies", "crowd.*")), "doc_id")
+        .withColumns({"own_part": F.pmod(draw, "parts"), "voter": F.pmod(draw, "documents") < CONSENSUS_VOTERS})
+        .select("doc_id", "text", "copies", "anchor", "own_part", "voter", F.explode(visited).alias("part"))
+        .withColumn("bucket", F.pmod(F.hash("anchor") + F.col("part"), F.lit(buckets)))
+    )
+    gather = partial(_gather_cliques, shingle_words, least)
+    close = materialize(map_buckets(parts, buckets, gather, "doc_id bigint, anchor bigint, copies bigint"))
+    cliques = close.groupBy("anchor").agg(F.min("doc_id").alias("least_id"), F.sum("copies").alias("total"))
+    found = lookup(close, cliques, "anchor").select("doc_id", "least_id", "total")
+    added = ["coalesce(least_id, doc_id) AS clique", "coalesce(total - copies, 0) AS clique_links"]
+    return materialize(members.join(found, "doc_id", "left").selectExpr(*members.columns, *added))
+
+
+def _gather_cliques(shingle_words: int, least: Fraction, bucket: pa.Table) -> Columns:
+    bucket = bucket.sort_by([("anchor", "ascending"), ("part", "ascending")])
+    sets = _sets_of(bucket, shingle_words)
+    column = {name: bucket[name].to_numpy() for name in ("doc_id", "copies", "anchor", "part", "own_part", "voter")}
+    close = column["part"] == column["own_part"]
+    for start, count in zip(*runs(column["anchor"], column["part"])):
+        part = slice(start, start + count)
+        close[part] &= in_clique(consensus(list(compress(sets[part], column["voter"][part]))), sets[part], least)
+    return {name: column[name][close] for name in ("doc_id", "anchor", "copies")}
+
+
+def _bands(seats: DataFrame) -> DataFrame:
+    """The bands that have pairs to decide, with their ``parts`` and the ``load`` of all their tiles.
+
+    If the largest clique of a band fills several parts, it is the ``main_clique`` and has the last parts to itself.
+    All other documents lie in the first ``loose_parts``.
+    """
+    documents, load = F.col("documents"), F.col("load")
+    cliques = seats.groupBy("anchor", "band", F.when(F.col("clique_links") > 0, F.col("clique")).alias("clique")).agg(
+        F.count("*").alias("documents"), F.sum("n_shingles").alias("load"), F.bool_and("guest").alias("only_guests")
+    )
+    is_large = F.col("clique").isNotNull() & (_parts(documents, load) > 1)
+    bands = cliques.groupBy("anchor", "band").agg(
+        F.sum(documents).alias("documents"),
+        F.sum(load).alias("load"),
+        F.bool_and("only_guests").alias("only_guests"),
+        F.max(F.when(is_large, F.struct(documents, load, "clique"))).alias("main"),
+    )
+    main_documents, main_load = F.zeroifnull("main.documents"), F.zeroifnull("main.load")
+    loose_parts = _parts(documents - main_documents, load - main_load)
+    parts = loose_parts + _parts(main_documents, main_load)
+    return bands.where((documents > 1) & ~F.col("only_guests") & (loose_parts > 0)).select(
+        *("anchor", "band", F.col("main.clique").alias("main_clique")),
+        loose_parts.alias("loose_parts"),
+        parts.alias("parts"),
+        ((load - main_load) * parts + main_load * loose_parts).alias("load"),
+    )
+
+
+def _parts(documents: Column, load: Column) -> Column:
+    return F.greatest(ceil_divide(documents, TILE_DOCUMENTS), ceil_divide(load, TILE_SHINGLES))
+
+
 def _tiles(members: DataFrame, docs: DataFrame, least: Fraction) -> tuple[DataFrame, int]:
     """A row with the text of every document in every tile, and the number of buckets that the tiles are dealt to.
 
     Bands are so wide that partners lie in the same or the next one, and so a document is also a ``guest`` of the
-    band below. A crowded band is cut into parts, with a tile for every two of them.
+    band below. A crowded band is cut into parts, with a tile for every two of them unless both are of one clique.
     """
-    members = materialize(members)
     own_band = F.floor(F.log("n_shingles") / math.log(1.001 / least))
     seats = (
-        members.select("doc_id", "n_shingles", F.explode("anchors").alias("anchor"))
+        members.select("doc_id", "n_shingles", "clique", "clique_links", F.explode("anchors").alias("anchor"))
         .withColumn("guest", F.explode(F.lit([False, True])))
         .withColumn("band", own_band - F.col("guest").cast("int"))
     )
-    crowds = seats.groupBy("anchor", "band").agg(
-        F.count("*").alias("documents"), F.sum("n_shingles").alias("load"), F.bool_and("guest").alias("only_guests")
-    )
-    parts = F.greatest(ceil_divide(F.col("documents"), TILE_DOCUMENTS), ceil_divide(F.col("load"), TILE_SHINGLES))
-    bands = Lookup(
-        crowds.where("documents > 1 AND NOT only_guests").select("anchor", "band", "load", parts.alias("parts")),
-        ["anchor", "band"],
-    )
-    load = bands.table.agg(F.sum(F.col("load") * F.col("parts"))).first()[0] or 0
+    bands = Lookup(_bands(seats), ["anchor", "band"])
     taken = bands.join(seats, "inner").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "band", "guest", "parts")).alias("seats")
+        F.collect_list(F.struct("anchor", "band", "guest", "main_clique", "loose_parts", "parts")).alias("seats")
     )
     seated = docs.join(sized(members.join(taken, "doc_id")), "doc_id").select(
-        "doc_id", "text", "copies", "anchors", F.inline("seats")
+        "doc_id", "text", "copies", "clique", "anchors", F.inline("seats")
     )
-    buckets = bucket_count(docs.sparkSession, load, TILE_SHINGLES)
+    buckets = bucket_count(docs.sparkSession, bands.table.agg(F.sum("load")).first()[0] or 0, TILE_SHINGLES)
+    in_main, draw = F.col("clique") == F.col("main_clique"), F.xxhash64("doc_id")
+    loose_parts, parts = F.col("loose_parts"), F.col("parts")
+    own_part = F.when(in_main, loose_parts + F.pmod(draw, parts - loose_parts)).otherwise(F.pmod(draw, loose_parts))
     # The tiles of a band have consecutive numbers, so that large ones don't meet in a task.
-    tile_number = F.expr("hash(anchor, band) + second_part * (second_part + 1) DIV 2 + first_part")
+    tile_number = F.expr("hash(anchor, band) + first_part * (2 * parts - first_part - 1) DIV 2 + second_part")
     tiles = (
-        seated.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        seated.withColumn("part", own_part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, loose_parts).otherwise(parts) - 1)))
+        .withColumns({"first_part": F.least("part", "other"), "second_part": F.greatest("part", "other")})
         .select(
-            *("doc_id", "text", "copies", "anchor", "band", "guest", "part"),
-            F.least("part", "other").alias("first_part"),
-            F.greatest("part", "other").alias("second_part"),
+            *(*_TILE, "doc_id", "text", "copies", "clique", "guest", "part"),
             F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier_anchors"),
+            F.pmod(tile_number, F.lit(buckets)).alias("bucket"),
         )
-        .withColumn("bucket", F.pmod(tile_number, F.lit(buckets)))
     )
     return tiles, buckets
 
 
+def _sets_of(bucket: pa.Table, shingle_words: int) -> list[np.ndarray]:
+    return [each for _, texts in text_chunks(bucket["text"]) for each in shingle_sets(texts, shingle_words)]
+
+
 def _compare_tiles(shingle_words: int, least: Fraction, bucket: pa.Table) -> Columns:
     bucket = bucket.sort_by([(name, "ascending") for name in (*_TILE, "part", "doc_id")])
-    sets = [each for _, texts in text_chunks(bucket["text"]) for each in shingle_sets(texts, shingle_words)]
-    column = {name: bucket[name].to_numpy() for name in (*_TILE, "part", "doc_id", "copies", "guest")}
+    sets = _sets_of(bucket, shingle_words)
+    column = {name: bucket[name].to_numpy() for name in (*_TILE, "part", "doc_id", "copies", "clique", "guest")}
     earlier_anchors = bucket["earlier_anchors"].to_pylist()
     roots, links = column["doc_id"].copy(), np.zeros(len(sets), np.int64)
     for start, count in zip(*runs(*(column[name] for name in _TILE))):
         tile = slice(start, start + count)
         one_part = column["first_part"][start] == column["second_part"][start]
         open_pairs = _open_pairs(column["part"][tile], one_part, column["guest"][tile], earlier_anchors[tile])
+        open_pairs &= column["clique"][tile, None] != column["clique"][tile]
         tile_roots, tile_links, copies = roots[tile], links[tile], column["copies"][tile]
         for row, partners in _partners(sets[tile], open_pairs, least):
             tile_links[row] += copies[partners].sum()

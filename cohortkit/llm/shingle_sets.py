@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 
@@ -52,13 +53,30 @@ def differing_bits(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(others ^ signature).sum(axis=1, dtype=np.int64)
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The sorted shingles that more than half of the sets have."""
+    shingles, holders = np.unique(np.concatenate([np.zeros(0, np.int64), *sets]), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
+def in_clique(centre: np.ndarray, sets: Sequence[np.ndarray], least: Fraction) -> np.ndarray:
+    """True for the sets that are so close to ``centre`` that any two of them have a similarity of ``least`` or more.
+
+    Two sets overlap in at least the centre less what each lacks, and their union is at most the centre plus what each
+    adds. So they are linked if neither uses up more than half of the slack that the threshold leaves.
+    """
+    shared = overlaps(centre, sets)
+    lacking, added = len(centre) - shared, [len(shingles) for shingles in sets] - shared
+    slack = (least.denominator - least.numerator) * len(centre)
+    return 2 * (lacking * least.denominator + added * least.numerator) <= slack
+
+
 def deviations(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The sorted shingles in which each set differs from what most of the sets have.
 
     Two sets differ just as their deviations do, and those of near copies are far shorter to intersect.
     """
-    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-    usual = shingles[2 * holders > len(sets)]
+    usual = consensus(sets)
     return [np.setxor1d(each, usual, assume_unique=True) for each in sets]
 
 

@@ -1,3 +1,6 @@
+from fractions import Fraction
+from itertools import combinations, compress
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -5,7 +8,7 @@ from hypothesis import strategies as st
 
 from cohortkit.llm import jaccard, parcels
 from cohortkit.llm.jaccard import drop_near_duplicates, jaccard_groups
-from cohortkit.llm.shingle_sets import differing_bits, overlaps, signatures
+from cohortkit.llm.shingle_sets import differing_bits, in_clique, overlaps, signatures
 from cohortkit.operators import joins
 from tests.llm import brute_force
 from tests.llm.texts import WORDLESS, with_clashes
@@ -41,6 +44,32 @@ def test_bit_counts_bound_the_overlap_from_above(left, right):
     assert overlaps(sets[0], sets).tolist() == [len(left), len(left & right)]
 
 
+@given(st.lists(st.sets(st.integers(0, 60), max_size=8), min_size=2), st.sampled_from(["3/5", "3/4", "1"]))
+def test_any_two_sets_of_a_clique_are_linked(changes, threshold):
+    sets = [set(range(40)) ^ change for change in changes]
+    close = in_clique(np.arange(40), [np.array(sorted(each)) for each in sets], Fraction(threshold))
+    assert all(close[place] for place, change in enumerate(changes) if not change)
+    for left, right in combinations(compress(sets, close), 2):
+        assert Fraction(len(left & right), len(left | right)) >= Fraction(threshold)
+
+
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(docs_of, writer, monkeypatch):
+    text, make_tiles, tile_rows = writer.prose(200), jaccard._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles, buckets = make_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles, buckets
+
+    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 10)
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    close, loose = [writer.edited(text, 2) for _ in range(400)], [writer.edited(text, edits) for edits in (4, 5, 6, 9)]
+    texts = dict(enumerate([*close, *loose, *close[:20]]))
+    assert_rows(jaccard_groups(docs_of(texts)), brute_force.jaccard_groups(texts))
+    # A tile for every two of the forty parts would take forty rows for each text.
+    assert sum(tile_rows) < 5 * len(texts)
+
+
 def test_groups_and_link_counts_equal_brute_force(docs_of, corpus):
     assert_rows(jaccard_groups(docs_of(corpus)), brute_force.jaccard_groups(corpus))
 
