@@ -1,12 +1,11 @@
 """Finding benchmark items inside documents, so that a model is not trained on what it will be tested with.
 
-Item-sized windows slide over every text. A window whose SimHash lies within a Hamming radius of an item's is a
-candidate, and the exact weighted similarity of their word shingles decides. The benchmark is indexed in blocks of
-bounded size that go to the tasks, so the corpus is only scanned.
+A text leaks an item if one of its item-sized windows has enough of the item's word shingles, by weight. The benchmark
+is indexed in blocks of bounded size that go to the tasks, so the corpus is only scanned.
 
-Items of similar length share one window size, a little below theirs, and windows advance several words at a time.
-Every stretch of that size within an item is indexed, so a verbatim copy always contains a window at distance 0. An
-edited copy is found if one of its windows is within the radius, which is very likely but not certain.
+An item's anchors are its rarest shingles, so many that the others together stay below the threshold (the prefix filter
+of Chaudhuri, Ganti and Kaushik, 2006). Every shingle of a text is looked up among the anchors, and every window around
+a hit is scored. No window that reaches the threshold can be missed, however the copy was edited.
 """
 
 from __future__ import annotations
@@ -21,21 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.batches import Columns, map_texts, per_text, pieces, text_chunks
-from cohortkit.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
-from cohortkit.llm.words import Vocabulary, Words, distinct, grams, mix, ranges
+from cohortkit.llm.words import Vocabulary, Words, bounds_of, distinct, grams, mix, ranges, run_heads, runs
 from cohortkit.operators.joins import sized, union_all
 from cohortkit.runtime import materialize
 
 INDEX_BYTES = 64 * 2**20
 WEIGHT_SLOTS = 2**20
+MAX_WEIGHT = 15
 
 _LEAKS = "doc_id bigint, item_id bigint, start int, n_words int, similarity double"
-_WORDS_AT_ONCE = 2**15
+_INDEX_BYTES_PER_WORD = 128
+_HITS_AT_ONCE = 2**18
+_WORDS_AT_ONCE = 2**18
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, radius: int = 11
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """One row for each item of ``benchmark`` (``item_id``, ``text``) that a document contains, whole or lightly edited.
 
     Returns ``doc_id``, ``item_id``, the ``start`` and ``n_words`` of the best window (the first one, on a tie), and
@@ -43,8 +42,7 @@ def find_leaks(
     as much as its words are rare among the items, so a prompt that all items share proves little. Case, punctuation and
     Unicode form are ignored, and an item with too few words is one shingle.
 
-    The corpus is scanned once for every :data:`INDEX_BYTES` of index, about 100,000 words of items at the default
-    ``radius``. A radius of 7 fits eight times as many, and one of 3 ninety times; verbatim copies are found at any.
+    The corpus is scanned once for every :data:`INDEX_BYTES` of index, about 500,000 words of items.
 
     Null and wordless texts match nothing, on either side. Documents without an id are left out; a repeated document
     row is reported again, a repeated item is not, and an item without an id is reported with a null one.
@@ -52,14 +50,14 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").dropna(subset="text")
     items = materialize(items.distinct())
     word_weights = _word_weights(items)
-    fingerprints = items.select(per_text(_fingerprint_counts, "bigint").alias("each")).agg(F.sum("each")).first()[0]
-    blocks = max(1, math.ceil((fingerprints or 0) * HammingIndex.bytes_per_fingerprint(radius) / INDEX_BYTES))
+    words = items.select(per_text(_word_counts, "bigint").alias("each")).agg(F.sum("each")).first()[0]
+    blocks = max(1, math.ceil((words or 0) * _INDEX_BYTES_PER_WORD / INDEX_BYTES))
 
     def scan(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         texts = [text for _, chunk in text_chunks(block["text"]) for text in chunk]
-        index = ItemIndex(texts, word_weights, shingle_words, radius)
-        leaks = map_texts(docs, partial(_scan, index, block["item_id"].combine_chunks(), threshold), _LEAKS)
+        index = ItemIndex(texts, word_weights, shingle_words, threshold)
+        leaks = map_texts(docs, partial(_scan, index, block["item_id"].combine_chunks()), _LEAKS)
         # Storing a block's findings frees its index before the next one is built.
         return leaks if blocks == 1 else materialize(leaks)
 
@@ -73,114 +71,108 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings: float) -> D
 
 
 class ItemIndex:
-    """Some items' fingerprints, by window size, and their weighted shingles."""
+    """Some items' weighted shingles, and the items that each anchor stands for."""
 
-    def __init__(self, texts: Sequence[bytes], word_weights: np.ndarray, shingle_words: int, radius: int):
-        self.word_weights, self.shingle_words = word_weights, shingle_words
+    def __init__(self, texts: Sequence[bytes], word_weights: np.ndarray, shingle_words: int, threshold: float):
         words = Words.folded(texts)
         hashes, self.lengths = words.hashes(), words.counts
-        simhash = self._simhash(hashes)
-        self.by_size = {}
-        sizes = window_sizes(self.lengths)
-        for size in set(sizes.tolist()) - {0}:
-            starts = ranges(words.bounds[:-1][sizes == size], self.lengths[sizes == size] - size + 1)
-            items = words.owners[starts]
-            index = HammingIndex(simhash.fingerprints(starts, size), radius)
-            self.by_size[size] = index, items, starts - words.bounds[items]
-        keys, items, weights = self._shingles(hashes, words.bounds[:-1], self.lengths, np.arange(len(texts)))
-        keys, first = np.unique(keys, return_index=True)
-        self.shingles, self.shingle_weights = Vocabulary(keys), weights[first]
-        self.item_weights = np.bincount(items[first], weights[first], len(texts))
-
-    def candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """Rows of a text, an item, and the word at which the item would start if a near window is part of it."""
-        found = [np.zeros((0, 3), np.int64)]
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            stop = first + _WORDS_AT_ONCE
-            simhash = self._simhash(hashes[first : stop + max(self.by_size, default=0)])
-            for size, (index, items, offsets) in self.by_size.items():
-                starts = _window_starts(words, first, stop, size)
-                windows, entries = index.within_radius(simhash.fingerprints(starts - first, size))
-                near = starts[windows]
-                found.append(np.column_stack([words.owners[near], items[entries], near - offsets[entries]]))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def similarity(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """For each window, the weighted share of its item's distinct shingles that it has."""
-        shared = np.zeros(len(items))
-        for piece in pieces(lengths, 8 * _WORDS_AT_ONCE):
-            keys, windows, _ = self._shingles(hashes, starts[piece], lengths[piece], items[piece])
-            positions, places = self.shingles.find(keys)
-            windows, places = np.divmod(distinct(windows[positions] * 2**32 + places), 2**32)
-            shared[piece] = np.bincount(windows, self.shingle_weights[places], piece.stop - piece.start)
-        return shared / self.item_weights[items]
-
-    def _weights(self, hashes: np.ndarray) -> np.ndarray:
-        return self.word_weights.take(hashes & (WEIGHT_SLOTS - 1))
-
-    def _simhash(self, hashes: np.ndarray) -> SlidingSimHash:
-        return SlidingSimHash(hashes, self._weights(hashes))
-
-    def _shingles(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Three rows for the shingles of some windows: a key that is bound to the item, the window, and the weight."""
-        found = [np.zeros((3, 0), np.int64)]
-        widths = np.minimum(self.lengths[items], self.shingle_words)
-        for width in set(widths.tolist()) - {0}:
-            chosen = np.flatnonzero(widths == width)
-            inside, windows = hashes[ranges(starts[chosen], lengths[chosen])], chosen.repeat(lengths[chosen])
-            shingles, positions = grams(inside, windows, range(width))
-            weights = sum(self._weights(inside[positions + offset]).astype(np.int64) for offset in range(width))
-            found.append([shingles + mix(items[windows[positions]]), windows[positions], weights])
-        return np.concatenate(found, axis=1)
-
-
-def stride(size: int) -> int:
-    """By how many words a window of this size advances."""
-    return max(1, size // 6)
-
-
-def window_sizes(lengths: np.ndarray) -> np.ndarray:
-    """For each item length, the largest shared size of which every copy of the item holds a whole window."""
-    sizes = [0]
-    while (larger := max(sizes[-1] + 1, sizes[-1] * 5 // 4)) <= MAX_WINDOW:
-        sizes.append(larger)
-    needed = [size + stride(size) - 1 for size in sizes]
-    return np.array(sizes)[np.searchsorted(needed, lengths, "right") - 1]
-
-
-def _window_starts(words: Words, first: int, stop: int, size: int) -> np.ndarray:
-    """The windows that start from word ``first`` up to ``stop``. Strides count from each text's own first word."""
-    step, begins = stride(size), words.bounds[:-1]
-    lowest = begins - np.minimum(begins - first, 0) // step * step
-    highest = np.minimum(words.bounds[1:] - size, stop - 1)
-    counts = np.maximum((highest - lowest) // step + 1, 0)
-    return lowest.repeat(counts) + step * ranges(np.zeros_like(counts), counts)
-
-
-def _scan(
-    index: ItemIndex, item_ids: pa.Array, threshold: float, ids: np.ndarray, texts: list[bytes]
-) -> Iterator[Columns]:
+        self.widths, self.threshold = np.minimum(self.lengths, shingle_words), threshold
+        shingles, positions = _shingles(hashes, words.owners, self.widths)
+        keys, first = np.unique(shingles + mix(words.owners[positions]), return_index=True)
+        shingles, positions = shingles[first], positions[first]
+        items, totals = words.owners[positions], bounds_of(word_weights.take(hashes & (WEIGHT_SLOTS - 1)))
+        weights = totals[positions + self.widths[items]] - totals[positions]
+        self.shingles, self.shingle_weights = Vocabulary(keys), weights
+        self.item_weights = np.bincount(items, weights, len(texts))
+
+        _, kinds, frequency = np.unique(shingles, return_inverse=True, return_counts=True)
+        common_first = np.lexsort((weights, -frequency[kinds], items))
+        so_far = np.cumsum(weights[common_first]) - bounds_of(self.item_weights)[items[common_first]]
+        anchors = common_first[so_far / self.item_weights[items[common_first]] >= threshold]
+        anchors = anchors[np.argsort(shingles[anchors])]
+        self.anchor_starts, self.anchor_counts = runs(shingles[anchors])
+        self.anchors, self.anchor_items = Vocabulary(shingles[anchors[self.anchor_starts]]), items[anchors]
+
+    def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """Stretches that hold all windows with an anchor, some at a time: rows of text, item, first word and length."""
+        for width in set(self.widths.tolist()) - {0}:
+            shingles, positions = grams(hashes, words.owners, range(width))
+            hits, anchors = self.anchors.find(shingles)
+            counts = self.anchor_counts[anchors]
+            for piece in pieces(counts, _HITS_AT_ONCE):
+                items = self.anchor_items[ranges(self.anchor_starts[anchors[piece]], counts[piece])]
+                stretches = self._around(words, positions[hits[piece]].repeat(counts[piece]), items)
+                yield from (stretches[some] for some in pieces(stretches[:, -1], _WORDS_AT_ONCE))
+
+    def best_windows(
+        self, hashes: np.ndarray, items: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, where the first window with most of its item starts, and the weight that it shares."""
+        inside, bounds = ranges(firsts, lengths), bounds_of(lengths)
+        stretches, sizes = np.arange(len(items)).repeat(lengths), np.minimum(self.lengths[items], lengths)
+        shingles, positions = _shingles(hashes[inside], stretches, self.widths[items])
+        hits, places = self.shingles.find(shingles + mix(items)[stretches[positions]])
+        order = np.lexsort((positions[hits], places))
+        positions, places = positions[hits[order]], places[order]
+        owners = stretches[positions]
+
+        # A shingle counts for the windows that start from ``since`` up to itself: those that hold no earlier copy.
+        since = np.maximum(positions - (sizes - self.widths[items])[owners], bounds[owners])
+        repeats = np.flatnonzero(~run_heads(places))
+        since[repeats] = np.maximum(since[repeats], positions[repeats - 1] + 1)
+        weights, slots = self.shingle_weights[places], len(inside) + 1
+        shared = np.cumsum(np.bincount(since, weights, slots) - np.bincount(positions + 1, weights, slots))[:-1]
+
+        # A window that the stretch's end cuts short is part of an earlier whole one, so it never comes first.
+        most = np.maximum.reduceat(shared, bounds[:-1])
+        best = np.flatnonzero(shared == most[stretches])
+        return inside[best[run_heads(stretches[best])]], most.astype(np.int64)
+
+    def _around(self, words: Words, positions: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The words that share a window with each anchor. Those of one text and item are merged where they overlap."""
+        order = np.lexsort((positions, items))
+        positions, items = positions[order], items[order]
+        owners = words.owners[positions]
+        firsts = np.maximum(positions + self.widths[items] - self.lengths[items], words.bounds[owners])
+        stops = np.minimum(positions + self.lengths[items], words.bounds[owners + 1])
+        apart = run_heads(items, owners)
+        apart[1:] |= firsts[1:] >= stops[:-1]
+        lengths = np.maximum.reduceat(stops, np.flatnonzero(apart)) - firsts[apart]
+        return np.column_stack([owners[apart], items[apart], firsts[apart], lengths])
+
+
+def _shingles(hashes: np.ndarray, owners: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Two rows: the hash and the position of every shingle, where each owner's have a width of their own."""
+    found = [np.zeros((2, 0), np.int64)]
+    for width in set(widths.tolist()) - {0}:
+        chosen = np.flatnonzero(widths[owners] == width)
+        shingles, positions = grams(hashes[chosen], owners[chosen], range(width))
+        found.append([shingles, chosen[positions]])
+    return np.concatenate(found, axis=1)
+
+
+def _scan(index: ItemIndex, item_ids: pa.Array, ids: np.ndarray, texts: list[bytes]) -> Iterator[Columns]:
     words = Words.folded(texts)
-    hashes = words.hashes()
-    owners, items, starts = index.candidates(words, hashes).T
-    lengths = np.minimum(index.lengths[items], words.counts[owners])
-    starts = np.clip(starts, words.bounds[owners], words.bounds[owners + 1] - lengths)
-    similarity = index.similarity(hashes, starts, lengths, items)
-    order = np.lexsort((starts, -similarity))
-    order = order[similarity[order] >= threshold]
-    best = order[np.unique(owners[order] * len(item_ids) + items[order], return_index=True)[1]]
+    hashes, found = words.hashes(), [np.zeros((0, 4), np.int64)]
+    for stretches in index.candidates(words, hashes):
+        owners, items, firsts, lengths = stretches.T
+        starts, shared = index.best_windows(hashes, items, firsts, lengths)
+        leaking = shared / index.item_weights[items] >= index.threshold
+        found.append(np.column_stack([owners, items, starts, shared])[leaking])
+    owners, items, starts, shared = np.concatenate(found).T
+    order = np.lexsort((starts, -shared, items, owners))
+    best = order[run_heads(owners[order], items[order])]
     yield {
         "doc_id": ids[owners[best]],
         "item_id": item_ids.take(items[best]),
         "start": starts[best] - words.bounds[owners[best]],
-        "n_words": lengths[best],
-        "similarity": similarity[best],
+        "n_words": np.minimum(index.lengths[items[best]], words.counts[owners[best]]),
+        "similarity": shared[best] / index.item_weights[items[best]],
     }
 
 
-def _fingerprint_counts(texts: list[bytes]) -> np.ndarray:
-    lengths = Words.folded(texts).counts
-    return lengths - window_sizes(lengths) + 1
+def _word_counts(texts: list[bytes]) -> np.ndarray:
+    return Words.folded(texts).counts
 
 
 def _word_weights(items: DataFrame) -> np.ndarray:
@@ -195,6 +187,4 @@ def _word_weights(items: DataFrame) -> np.ndarray:
     frequency = np.zeros(WEIGHT_SLOTS)
     frequency[table["slot"].to_numpy()] = table["items"].to_numpy()
     weights = np.minimum(1 + np.round(np.log2((items.count() + 1) / (frequency + 1))), MAX_WEIGHT)
-    # A word that no item has says nothing about which item a window is near, so it gets the least weight.
-    weights[frequency == 0] = 1
     return weights.astype(np.uint8)

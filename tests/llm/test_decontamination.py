@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -10,6 +13,23 @@ from tests.support import assert_rows
 ITEM = "item_id bigint, text string"
 
 
+def leaks_by_every_window(texts, items, threshold):
+    def shingles(words, width):
+        return list(zip(*(words[offset:] for offset in range(width))))
+
+    frequency = Counter(word for item in items for word in set(item))
+    rarity = {word: 1 + round(math.log2((len(items) + 1) / (count + 1))) for word, count in frequency.items()}
+    for item_id, item in enumerate(items):
+        width = min(len(item), 5)
+        weights = {shingle: sum(map(rarity.get, shingle)) for shingle in shingles(item, width)}
+        for doc_id, text in enumerate(texts):
+            size, own = min(len(item), len(text)), shingles(text, width)
+            windows = (own[start : start + size - width + 1] for start in range(len(text) - size + 1))
+            shared = [sum(map(weights.get, weights.keys() & window)) for window in windows]
+            if (similarity := max(shared) / sum(weights.values())) >= threshold:
+                yield doc_id, item_id, shared.index(max(shared)), size, similarity
+
+
 def test_sliding_fingerprints_equal_those_of_each_window_alone():
     generator = np.random.default_rng(0)
     hashes, weights = generator.integers(-(2**63), 2**63, 20_000), generator.integers(1, 16, 20_000).astype(np.uint8)
@@ -30,7 +50,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius_and_no_other(radius
     assert np.array_equal(HammingIndex(indexed, radius).within_radius(probes), expected)
 
 
-@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 2**19])
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 2**19, 2**17])
 def test_every_verbatim_copy_is_found_where_it_is(frame, docs_of, writer, monkeypatch, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
     items = {length: " ".join([f"item{length}", *writer.words(length - 1)]) for length in [*range(1, 70), 700]}
@@ -55,6 +75,26 @@ def test_light_edits_are_found_but_not_halves_or_the_same_words_in_another_order
     assert len(leaks) >= 97
 
 
+@pytest.mark.parametrize(("threshold", "at_once"), [(0.75, None), (0.75, 7), (0.4, None)])
+def test_edited_copies_are_found_as_by_scoring_every_window(frame, docs_of, writer, monkeypatch, threshold, at_once):
+    if at_once:
+        monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", at_once)
+        monkeypatch.setattr(decontamination, "_WORDS_AT_ONCE", at_once)
+    items = [*map(writer.words, (3, 12, 30, 35, 40, 45, 50, 60, 150)), writer.words(8) * 4]
+    # Made up for the test: copies in which a run of words is replaced, dropped or inserted.
+    texts = []
+    for item in items:
+        for dropped, added in [(1, 1), (3, 3), (5, 5), (7, 7), (22, 22), (4, 0), (0, 4)]:
+            place = writer.random.randrange(len(item))
+            copy = [*item[:place], *writer.random.sample(items[-2], added), *item[place + dropped :]]
+            before, after = writer.words(writer.random.randrange(30)), writer.words(10)
+            texts += [copy, before + copy + after, before + copy + after + copy]
+    docs, benchmark = (list(enumerate(map(" ".join, each))) for each in (texts, items))
+    expected = list(leaks_by_every_window(texts, items, threshold))
+    assert sum(leak[-1] < 0.8 for leak in expected) >= 10
+    assert_rows(find_leaks(docs_of(docs), frame(benchmark, ITEM), threshold=threshold), expected)
+
+
 def test_a_prompt_that_all_items_share_is_not_a_leak(frame, docs_of, writer):
     prompt = writer.prose(44)
     items = {number: f"{prompt} {' '.join(f'answer{number}x{word}' for word in range(9))}" for number in range(64)}
