@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,8 @@ import numpy as np
 # The intercept is a feature of every row. A large value lets it settle before the others try to stand in for it.
 _INTERCEPT_VALUE = 4.0
 
+Examples = Callable[[], Iterable[tuple[np.ndarray, int]]]
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -35,17 +37,30 @@ class Ftrl:
 
     def fit(self, rows: Sequence[np.ndarray], values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
         """Weights and intercept. A row lists its features once each, and feature ``j`` always has ``values[j]``."""
-        rows, values = [np.append(row, len(values)) for row in rows], np.append(values, _INTERCEPT_VALUE)
-        pulls, squares = np.zeros(len(values)), np.zeros(len(values))
         generator = np.random.default_rng(self.seed)
+
+        def shuffled() -> Iterable[tuple[np.ndarray, int]]:
+            return ((rows[example], labels[example]) for example in generator.permutation(len(rows)))
+
+        return self._descend(shuffled, values, generator)
+
+    def fit_stream(self, examples: Examples, values: np.ndarray) -> tuple[np.ndarray, float]:
+        """Like :meth:`fit`, for rows that needn't fit in memory: ``examples`` gives them anew for each epoch."""
+        return self._descend(examples, values, np.random.default_rng(self.seed))
+
+    def _descend(
+        self, examples: Examples, values: np.ndarray, generator: np.random.Generator
+    ) -> tuple[np.ndarray, float]:
+        intercept, values = len(values), np.append(values, _INTERCEPT_VALUE)
+        pulls, squares = np.zeros(len(values)), np.zeros(len(values))
         for _ in range(self.epochs):
-            for example in generator.permutation(len(rows)):
-                seen = generator.random(len(rows[example])) >= self.dropout
+            for features, label in examples():
+                seen = generator.random(len(features) + 1) >= self.dropout
                 seen[-1] = True
-                row = rows[example][seen]
+                row = np.append(features, intercept)[seen]
                 value, pull, square = values[row], pulls[row], squares[row]
                 weights = self._weights(pull, square)
-                gradient = (sigmoid(weights @ value) - labels[example]) * value
+                gradient = (sigmoid(weights @ value) - label) * value
                 squares[row] = grown = square + gradient**2
                 pulls[row] = pull + gradient - (np.sqrt(grown) - np.sqrt(square)) / self.alpha * weights
         weights = self._weights(pulls, squares)

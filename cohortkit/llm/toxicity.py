@@ -8,16 +8,15 @@ that remain are sent to every task, so scoring needs no shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.batches import Columns, map_buckets, per_text, text_chunks
+from cohortkit.llm.batches import per_text
 from cohortkit.llm.corpus import labelled_sample
 from cohortkit.llm.descent import Ftrl, sigmoid
 from cohortkit.llm.words import Vocabulary, Words, distinct, grams
@@ -31,7 +30,6 @@ MIN_DOCUMENTS = 2
 PRIOR_DOCUMENTS = 10
 
 _FEATURE_MASK = 2**FEATURE_BITS - 1
-_INTERCEPT = -1
 
 
 @dataclass(frozen=True)
@@ -70,23 +68,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a :func:`labelled_sample` of at most ``max_examples`` documents. Copies of a text count once.
 
-    The sample is dealt into shards of bounded size. Each is trained on in a task of its own, and the weights are
-    averaged. A weight that only one of several shards found is taken for chance, which would add up over a long clean
-    text; of the others the ``max_weights`` largest make up the model. Without examples it scores everything 0.5.
+    A feature needs :data:`MIN_DOCUMENTS` documents of the whole sample. Tasks reduce each text to its features that
+    have a value, and one optimiser reads these a shard at a time, in an order drawn from the ids. So shards only bound
+    memory, and don't change the model: its ``max_weights`` largest weights. Without examples it scores everything 0.5.
     """
     copies = labelled_sample(docs, labels, label, max_examples).groupBy("text", "label")
     sample = materialize(copies.agg(F.min("doc_id").alias("doc_id")))
-    examples, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = math.ceil(((size or 0) + 1) / SHARD_TEXT_BYTES)
-    dealt = sample.withColumn("bucket", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    train = partial(_train_shard, optimiser, examples)
-    trained = materialize(map_buckets(dealt, shards, train, "feature bigint, weight double"))
-    averaged = trained.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"), F.count("*").alias("shards"))
-    agreed = averaged.where(F.col("shards") >= min(2, trained.where(F.col("feature") == _INTERCEPT).count()))
-    largest = agreed.orderBy(F.col("feature") != _INTERCEPT, F.abs("weight").desc(), "feature").limit(max_weights + 1)
-    table = largest.toArrow().sort_by("feature")
-    features, weights = table["feature"].to_numpy(), table["weight"].to_numpy()
-    return ToxicityModel(Vocabulary(features[1:]), weights[1:], float(weights[:1].sum()))
+    shards = math.ceil(((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) + 1) / SHARD_TEXT_BYTES)
+    vocabulary, values = _log_count_ratios(sample)
+    places = per_text(partial(_places, vocabulary), "binary").alias("places")
+    rows = materialize(sample.select(F.xxhash64("doc_id").alias("draw"), "doc_id", "label", places))
+    rows = rows.repartitionByRange(shards, "draw").sortWithinPartitions("draw", "doc_id")
+    rows = materialize(rows.select("places", "label"))
+
+    def examples() -> Iterator[tuple[np.ndarray, int]]:
+        return ((np.frombuffer(row.places, "<i4"), row.label) for row in rows.toLocalIterator(prefetchPartitions=True))
+
+    weights, intercept = optimiser.fit_stream(examples, values)
+    weights = weights * values
+    largest = np.sort(np.argsort(-np.abs(weights), kind="stable")[: min(max_weights, np.count_nonzero(weights))])
+    return ToxicityModel(Vocabulary(vocabulary.keys[largest]), weights[largest], intercept)
 
 
 def _features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,34 +104,23 @@ def _feature_sets(texts: Sequence[bytes]) -> list[np.ndarray]:
     return np.split(present & _FEATURE_MASK, np.searchsorted(present >> FEATURE_BITS, np.arange(1, len(texts))))
 
 
-def _train_shard(optimiser: Ftrl, all_examples: int, shard: pa.Table) -> Columns:
-    """The shard's share of the averaged weights."""
-    share, shard = shard.num_rows / all_examples, shard.sort_by("doc_id")
-    labels = shard["label"].to_numpy()
-    rows = [row for _, texts in text_chunks(shard["text"]) for row in _feature_sets(texts)]
-    seen = np.concatenate(rows)
-    seen.sort()
-    later = seen[MIN_DOCUMENTS - 1 :]
-    vocabulary = Vocabulary(distinct(later[later == seen[: len(later)]]))
-    rows = [vocabulary.find(row)[1] for row in rows]
-    values = _log_count_ratios(rows, labels, len(vocabulary.keys))
-    weights, intercept = optimiser.fit(rows, values, labels)
-    kept = np.flatnonzero(weights * values)
-    return {
-        "feature": np.append(vocabulary.keys[kept], _INTERCEPT),
-        "weight": share * np.append((weights * values)[kept], intercept),
-    }
-
-
-def _log_count_ratios(rows: Sequence[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
-    """The value of each feature: how much likelier it is in toxic text (Wang and Manning, 2012).
+def _places(vocabulary: Vocabulary, texts: Sequence[bytes]) -> list[bytes]:
+    """For each text, the places of its features in the vocabulary, as 32-bit integers."""
+    return [vocabulary.find(row)[1].astype("<i4").tobytes() for row in _feature_sets(texts)]
+
+
+def _log_count_ratios(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The features that have a value, and that value: how much likelier each is in toxic text (Wang and Manning, 2012).
 
     One standard error is taken off, and what falls below 0 is 0, so no amount of harmless words clears an insult.
     """
-    counts = np.zeros((2, width))
-    for row, label in zip(rows, labels):
-        counts[label, row] += 1
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    counts += PRIOR_DOCUMENTS * shares
-    clean, toxic = np.log(counts / shares)
-    return np.maximum(toxic - clean - np.sqrt((1 / counts).sum(axis=0)), 0)
+    sets = sample.select("label", per_text(_feature_sets, "array<bigint>").alias("features"))
+    present = sets.select("label", F.explode("features").alias("feature"))
+    counts = present.groupBy("feature").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
+    counts = materialize(counts.where(F.col("clean") + F.col("toxic") >= MIN_DOCUMENTS))
+    totals = [(total or 0) + 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first()]
+    clean_share, toxic_share = (total / sum(totals) for total in totals)
+    clean, toxic = F.col("clean") + PRIOR_DOCUMENTS * clean_share, F.col("toxic") + PRIOR_DOCUMENTS * toxic_share
+    value = F.log(toxic / toxic_share) - F.log(clean / clean_share) - F.sqrt(1 / clean + 1 / toxic)
+    table = counts.select("feature", value.alias("value")).where("value > 0").toArrow().sort_by("feature")
+    return Vocabulary(table["feature"].to_numpy()), table["value"].to_numpy()

@@ -42,6 +42,18 @@ def test_a_sparse_model_separates_held_out_texts(fit, writer, monkeypatch, shard
     assert scores(model, ["plain words " * 200_000 + "You NITWIT, you oaf!"])[0] >= 0.5
 
 
+def test_a_rare_insult_is_learned_alike_from_any_number_of_shards(fit, writer, monkeypatch):
+    # The insult is made up for the test.
+    clean, toxic = [writer.prose(30) for _ in range(100)], [f"{writer.prose(10)} snorkwit" for _ in range(3)]
+    whole = fit(clean, toxic)
+    monkeypatch.setattr(toxicity, "SHARD_TEXT_BYTES", 6_000)
+    sharded = fit(clean, toxic)
+    empty, rude = scores(sharded, ["", "snorkwit"])
+    assert rude > empty
+    assert np.array_equal(sharded.features.keys, whole.features.keys)
+    assert np.array_equal(sharded.weights, whole.weights) and sharded.intercept == whole.intercept
+
+
 def test_skip_grams_see_what_words_and_pairs_cannot(fit, writer):
     def texts(pattern):
         return [pattern.format(*writer.words(3)) for _ in range(150)]
