@@ -99,14 +99,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with shards of nearly equal bytes and equal texts side by side."""
-    digests = _texts(spark, data_dir).select(
-        "doc_id",
-        text_size().alias("size"),
-        F.crc32(text_or_empty()).alias("text_crc32"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
-    sharded = shard_by_bytes(materialize(digests), SHARDS, size=F.col("size"), group=F.col("text_hash"))
-    return sharded.selectExpr(
+    sharded = shard_by_bytes(_texts(spark, data_dir), SHARDS, group=F.xxhash64(text_or_empty()))
+    return sharded.withColumns({"size": text_size(), "text_crc32": F.crc32(text_or_empty())}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -85,6 +85,17 @@ def test_the_mix_and_the_shards_cover_every_document(spark, data_dir):
     assert len(totals) == 16 and (totals - totals.mean()).abs().max() <= shards["size"].max()
 
 
+def test_the_shard_layout_digests_the_texts_that_were_sharded(spark, tmp_path, monkeypatch):
+    shard_by_bytes = queries.shard_by_bytes
+
+    def shard_and_change(*arguments, **settings):
+        return shard_by_bytes(*arguments, **settings).replace("read", "sharded")
+
+    monkeypatch.setattr(queries, "shard_by_bytes", shard_and_change)
+    layout = queries.shard_layout(spark, write_corpus(tmp_path, documents=[(1, "read")]))
+    assert_rows(layout.select("size", "text_crc32"), [(8, zlib.crc32(b"sharded"))])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, writer, tmp_path, workspace):
     item, clean = writer.prose(30), {number: writer.prose(60 + number) for number in range(120)}
     clean[0] = writer.prose(50_000)
