@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import filled_columns_sql, quoted, zero_filled_sql
 from cohortkit.operators.blocks import Block, gather, map_blocks, packed, to_blocks, unpack
-from cohortkit.operators.splits import BINS, SplitRule, descend, paths_to, rows_at
+from cohortkit.operators.splits import BINS, Router, SplitRule, descend, paths_to
 from cohortkit.runtime import local_frame, materialize
 
 GROVE_ROWS = 200_000
@@ -52,19 +52,31 @@ class Resampling:
     def _quantiles(self) -> np.ndarray:
         poisson = [math.exp(-self.share) * self.share**count / math.factorial(count) for count in range(_MOST_DRAWS)]
         chances = poisson if self.with_replacement else [1 - self.share, self.share]
-        return np.searchsorted(np.cumsum(chances), (np.arange(_DRAW_STEPS) + 0.5) / _DRAW_STEPS).astype(np.uint8)
+        return np.searchsorted(np.cumsum(chances), (np.arange(_DRAW_STEPS) + 0.5) / _DRAW_STEPS).astype(float)
 
     def generator(self, *purpose: int) -> np.random.Generator:
         """An independent stream of random numbers."""
         return np.random.default_rng([self.seed % 2**64, len(purpose), *purpose])
 
-    def draws(self, tree: int, key: int, rows: int) -> np.ndarray:
-        """The draws of a block's rows, of which at least one is taken."""
+    def lots(self, tree: int, key: int, rows: int) -> np.ndarray:
+        """A random number for each of a block's rows, such that at least one row is drawn."""
         generator = self.generator(tree, key)
-        draws = self._quantiles.take(generator.integers(_DRAW_STEPS, size=rows, dtype=np.uint16))
-        if not draws.any():
-            draws[generator.integers(rows)] = 1
-        return draws
+        lots = generator.bit_generator.random_raw(rows // 4 + 1).view(np.uint16)[:rows]
+        if not self.is_drawn(lots).any():
+            lots[generator.integers(rows)] = min(self._blanks, _DRAW_STEPS - 1)
+        return lots
+
+    def is_drawn(self, lots: np.ndarray) -> np.ndarray:
+        """Which rows are drawn at all."""
+        return lots >= self._blanks
+
+    def draws(self, lots: np.ndarray) -> np.ndarray:
+        """How often each row is drawn."""
+        return self._quantiles.take(lots)
+
+    @property
+    def _blanks(self) -> int:
+        return int(self._quantiles.searchsorted(1))
 
 
 @dataclass(frozen=True, eq=False)
@@ -225,7 +237,7 @@ def grow_forest(
         groves = _grow_groves(blocks, crown, stems, rule, sampling)
         if groves.agg(F.sum(F.octet_length("arrays"))).first()[0] <= BROADCAST_NODES * crown.itemsize:
             crown, stems, groves = _graft(crown, stems, groves), stems[:0], None
-    return Forest(list(features), bool(rule.weights), trees, rule.split_share, thresholds, crown, stems, groves)
+    return Forest(list(features), bool(rule.weights), trees, 0.0, thresholds, crown, stems, groves)
 
 
 def _thresholds(points: DataFrame, count: int, seed: int) -> list[np.ndarray]:
@@ -249,7 +261,7 @@ def _grow_crown(
     bare = rule.leaves(np.ones((len(rule.weights) or 2, trees)), roots, 0)
     sums = _histograms(blocks, bare, roots, np.zeros((1, trees), int), rule, sampling)[0].sum(axis=2)
     crown, level, handed = rule.leaves(sums, roots, 0), roots, []
-    small = GROVE_ROWS if rule.split_share * count * _PARTS_WORTH_A_SHUFFLE < GROVE_ROWS else 0
+    small = GROVE_ROWS if min(rule.split_shares) * count * _PARTS_WORTH_A_SHUFFLE < GROVE_ROWS else 0
     while True:
         is_open, is_small = rule.may_split(crown[level], crown["rows"]), crown["rows"][level] <= small
         handed.append(level[is_open & is_small])
@@ -276,12 +288,20 @@ def _histograms(
         path, trees = paths_to(crown, places), np.unique(owners).tolist()
         numbers = {node: number for number, node in enumerate(places.tolist())}
         for key, _, (bins, labels) in blocks:
+            router, cells = Router(crown, bins, path), bins
+            if rule.weights:
+                cells = labels.astype(np.min_scalar_type(lines * BINS)) * BINS + bins
             for tree in trees:
-                draws = sampling.draws(tree, key, len(labels))
-                for node, rows in rows_at(crown, tree, bins, np.flatnonzero(draws > 0), path):
-                    number, own = numbers[node], (labels.take(rows), draws.take(rows).astype(float))
-                    for total, feature in zip(totals[number], tried[:, number]):
-                        total += rule.tally(bins[feature].take(rows), BINS, *own)
+                lots = sampling.lots(tree, key, len(labels))
+                for node, rows in router.rows_at(tree, sampling.is_drawn(lots)):
+                    number, draws = numbers[node], sampling.draws(lots.take(rows))
+                    found = (cells[feature].take(rows) for feature in tried[:, number])
+                    if rule.weights:
+                        sums = [np.bincount(each, draws, lines * BINS) for each in found]
+                    else:
+                        amounts = draws * labels.take(rows)
+                        sums = [np.bincount(each, values, BINS) for each in found for values in (draws, amounts)]
+                    totals[number] += np.concatenate(sums).reshape(-1, lines, BINS)
         return ((tree, 0, [totals[owners == tree]]) for tree in trees)
 
     def add_up(blocks: Iterator[Block]) -> Iterator[Block]:
@@ -317,14 +337,16 @@ def _grow_groves(
     def send(blocks: Iterator[Block]) -> Iterator[Block]:
         path, address = paths_to(crown, stems[:, 0]), {leaf: rest for leaf, *rest in stems.tolist()}
         for key, _, (bins, labels) in blocks:
+            router = Router(crown, bins, path)
             for tree in np.unique(crown["tree"][stems[:, 0]]).tolist():
-                draws, parts = sampling.draws(tree, key, len(labels)), defaultdict(list)
-                for leaf, rows in rows_at(crown, tree, bins, np.flatnonzero(draws > 0), path):
+                lots, parts = sampling.lots(tree, key, len(labels)), defaultdict(list)
+                for leaf, rows in router.rows_at(tree, sampling.is_drawn(lots)):
                     grove, root = address[leaf]
                     parts[grove].append((rows, np.full(len(rows), root, np.int32)))
                 for grove, found in parts.items():
                     rows, roots = map(np.concatenate, zip(*found))
-                    yield grove, key, (roots, bins.take(rows, axis=1), labels[rows], draws[rows])
+                    draws = sampling.draws(lots[rows]).astype(np.uint8)
+                    yield grove, key, (roots, bins.take(rows, axis=1), labels[rows], draws)
 
     def grow(blocks: Iterator[Block]) -> Iterator[Block]:
         for grove, group in groupby(blocks, itemgetter(0)):

@@ -334,8 +334,11 @@ def fit_family(
         raise DataCheckError(f"there are no rows to learn {label} from")
     largest = max(family, key=lambda learner: learner.settings.get("numTrees", 0))
     if largest.is_large_forest(count):
-        finest = replace(largest, split_share=min(learner.split_share for learner in family))
-        forest = _grow_large_forest(finest, df, count, features, label, classes, seed)
+        shares = tuple(
+            min(each.split_share for each in family if each.settings["numTrees"] > tree)
+            for tree in range(largest.settings["numTrees"])
+        )
+        forest = _grow_large_forest(largest, shares, df, count, features, label, classes, seed)
         models = [ForestModel(None, forest.cut(each.settings["numTrees"], each.split_share)) for each in family]
     else:
         largest = settle_rounds(largest, df, features, label, seed)
@@ -367,9 +370,16 @@ def feature_importance(spark: SparkSession, models: Mapping[str, Model], top: in
 
 
 def _grow_large_forest(
-    learner: Learner, df: DataFrame, count: int, features: Sequence[str], label: str, classes: int, seed: int
+    learner: Learner,
+    split_shares: tuple[float, ...],
+    df: DataFrame,
+    count: int,
+    features: Sequence[str],
+    label: str,
+    classes: int,
+    seed: int,
 ) -> Forest:
-    """Grow a forest across the cluster, with each setting meaning what it means to MLlib."""
+    """Grow a forest across the cluster, each tree down to its split share. Settings mean what they mean to MLlib."""
     estimator, weights = learner.estimator(**learner.settings), ()
     if estimator.hasParam("probabilityCol"):
         balance = _class_weights(df, label) if learner.balanced else {}
@@ -381,7 +391,7 @@ def _grow_large_forest(
     impurity = estimator.getImpurity().lower()
     if tried <= 0 or impurity not in estimator.supportedImpurities:
         raise ValueError(f"a forest cannot split by {impurity} on {strategy} features")
-    limits = estimator.getMaxDepth(), estimator.getMinInstancesPerNode(), learner.split_share
+    limits = estimator.getMaxDepth(), estimator.getMinInstancesPerNode(), split_shares
     rule = SplitRule(impurity, weights, min(math.ceil(tried), width), *limits)
     sampling = Resampling(estimator.getSubsamplingRate(), estimator.getBootstrap(), seed)
     return grow_forest(df, count, features, label, trees, rule, sampling)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -17,14 +18,14 @@ _ROUNDING = 1e-11
 
 @dataclass(frozen=True)
 class SplitRule:
-    """When and how a node splits. ``weights`` has one entry per class, and none for a regression."""
+    """When and how a node splits. There is a weight per class, none for a regression, and a share per tree."""
 
     impurity: str
     weights: tuple[float, ...]
     tried: int
     max_depth: int
     min_leaf: int
-    split_share: float
+    split_shares: tuple[float, ...]
 
     def tally(self, cells: np.ndarray, size: int, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The sums of ``size`` cells, with each row counted as often as it was drawn."""
@@ -47,7 +48,7 @@ class SplitRule:
 
     def may_split(self, nodes: np.ndarray, tree_rows: np.ndarray) -> np.ndarray:
         """Which nodes are shallow, large and mixed enough to look for a split."""
-        least = np.maximum(self.split_share * tree_rows[nodes["tree"]], 2 * self.min_leaf)
+        least = np.maximum(np.take(self.split_shares, nodes["tree"]) * tree_rows[nodes["tree"]], 2 * self.min_leaf)
         mixed = nodes["value"].max(axis=1) < 1 if self.weights else True
         return (nodes["depth"] < self.max_depth) & (nodes["rows"] >= least) & mixed
 
@@ -99,22 +100,27 @@ class SplitRule:
         return (parts * parts).sum(axis=0) / whole
 
 
-def rows_at(
-    nodes: np.ndarray, root: int, bins: np.ndarray, rows: np.ndarray, path: Collection[int]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows that reach each leaf of one tree, visiting only the nodes in ``path``."""
-    left, feature, cut = nodes["left"], nodes["feature"], nodes["cut"]
-    waiting = [(root, rows)]
-    while waiting:
-        node, rows = waiting.pop()
-        if not (child := int(left[node])):
-            yield node, rows
-            continue
-        is_right = bins[feature[node]].take(rows) > cut[node]
-        if child + 1 in path:
-            waiting.append((child + 1, rows.compress(is_right)))
-        if child in path:
-            waiting.append((child, rows.compress(~is_right)))
+class Router:
+    """Sends a block's rows down many trees. Sets of rows are bitmaps, and each comparison is made only once."""
+
+    def __init__(self, nodes: np.ndarray, bins: np.ndarray, path: Collection[int]):
+        self._left, self._feature, self._cut = (nodes[field].tolist() for field in ("left", "feature", "cut"))
+        self._above = cache(lambda feature, cut: np.packbits(bins[feature] > cut))
+        self._path = path
+
+    def rows_at(self, root: int, is_drawn: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The drawn rows that reach each leaf of one tree, visiting only the nodes in the path."""
+        waiting = [(root, np.packbits(is_drawn))]
+        while waiting:
+            node, rows = waiting.pop()
+            if not (child := self._left[node]):
+                yield node, np.unpackbits(rows).view(bool).nonzero()[0]
+                continue
+            right = rows & self._above(self._feature[node], self._cut[node])
+            if child + 1 in self._path:
+                waiting.append((child + 1, right))
+            if child in self._path:
+                waiting.append((child, rows ^ right))
 
 
 def paths_to(nodes: np.ndarray, ends: np.ndarray) -> set[int]:

@@ -66,3 +66,18 @@ def test_balancing_gives_the_classes_equal_weight(rows, monkeypatch):
     spread(monkeypatch)
     model = models.fit(models.random_forest(1, bootstrap=False, balanced=True), rows, ["constant"], "label")
     assert_rows(model.score(rows).select("score").distinct(), [(0.5,)])
+
+
+def test_nodes_under_the_split_share_are_never_split(frame, monkeypatch):
+    spread(monkeypatch)
+    groups = [(0, 0, 0)] * 475 + [(0, 1, 0)] * 475 + [(1, 0, 1)] * 40 + [(1, 1, 0)] * 10
+    df = frame(groups, "rare int, exception int, label int")
+    family = [
+        models.random_forest(trees, feature_share="all", split_share=share, bootstrap=False)
+        for trees, share in [(2, 0.04), (5, 0.2)]
+    ]
+    fine, coarse = models.fit_family(family, df, ["rare", "exception"], "label")
+    assert np.bincount(fine.forest.crown["tree"]).tolist() == [5, 5, 3, 3, 3]
+    assert (fine.size, coarse.size) == ((2, 2), (5, 1))
+    scored = coarse.score(fine.score(df.where("rare = 1").distinct(), "fine"), "coarse")
+    assert_rows(scored.select("exception", "fine", "coarse"), [(0, 1.0, 0.8), (1, 0.0, 0.8)])
