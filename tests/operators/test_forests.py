@@ -1,10 +1,12 @@
 """Forests that are spread over the cluster, with limits so low that small tables take every route."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.operators import forests, models
+from cohortkit.operators import forests, models, tuning
 from tests.brute_force import auc
 from tests.support import assert_rows, by_key
 
@@ -81,3 +83,12 @@ def test_nodes_under_the_split_share_are_never_split(frame, monkeypatch):
     assert (fine.size, coarse.size) == ((2, 2), (5, 1))
     scored = coarse.score(fine.score(df.where("rare = 1").distinct(), "fine"), "coarse")
     assert_rows(scored.select("exception", "fine", "coarse"), [(0, 1.0, 0.8), (1, 0.0, 0.8)])
+
+
+def test_large_forests_of_a_search_run_side_by_side_whatever_the_heap(rows, monkeypatch):
+    monkeypatch.setattr(models, "MAX_MLLIB_NODES", 0)
+    monkeypatch.setattr(models, "model_memory", lambda session: 1)
+    monkeypatch.setattr(tuning, "in_parallel", Mock(wraps=tuning.in_parallel))
+    (scores,) = tuning.CrossValidation(rows, "id", FEATURES, "label", 2).scores([models.random_forest(5)])
+    assert tuning.in_parallel.call_args.args[-1] == tuning.CONCURRENT_JOBS
+    assert min(scores) > 0.85
