@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import money_total
-from cohortkit.operators.joins import lookup
 from cohortkit.plans.claims import PAID
-from cohortkit.runtime import materialize, run_together
 from cohortkit.sources.files import Folder
 from cohortkit.sources.workspace import Workspace
 from cohortkit.streaming.feed import CurrentTable, read_feed
 
 KEYS = ("member_id", "service_year", "service_month")
 
+# The member-months of a batch up to this size are broadcast, so that stored lines of others are never shuffled.
+SMALL_BATCH_LINES = 400_000
+
+_CLAIM = ("member_id", "month", "claim_id")
+
 
 def counted_lines(claim_lines: DataFrame) -> DataFrame:
     """The paid lines that have a service date, repeats included, with that date's ``month`` as yyyymm."""
@@ -30,17 +33,40 @@ def counted_lines(claim_lines: DataFrame) -> DataFrame:
     return paid.select("line_id", "claim_id", "member_id", "service_date", "paid", month.alias("month"))
 
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
-    """Distinct lines, claims and visit days among :func:`counted_lines`, and their spend, per member and month."""
-    return (
-        lines.distinct()
-        .groupBy("member_id", F.year("service_date").alias(KEYS[1]), F.month("service_date").alias(KEYS[2]))
+def monthly_totals(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Distinct lines, claims and visit days among :func:`counted_lines`, and their spend, per member and month.
+
+    ``earlier`` lines count too, but only in the member-months of ``lines``. One shuffle by claim drops the repeats and
+    sums up each claim.
+    """
+    marked = lines.withColumn("wanted", F.lit(True))
+    if earlier is not None:
+        marked = marked.unionByName(earlier.withColumn("wanted", F.lit(False)))
+    wanted = F.max("wanted").alias("wanted")
+    claims = (
+        marked.repartition(*_CLAIM)
+        .groupBy(*lines.columns)
+        .agg(wanted)
+        .groupBy(*_CLAIM)
         .agg(
+            wanted,
             F.count("*").alias("lines"),
-            F.count_distinct("claim_id").alias("claims"),
-            F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(service_date)))))").alias("visits"),
+            F.expr("bit_or(shiftleft(1L, day(service_date)))").alias("days"),
+            F.sum("paid").alias("paid"),
+        )
+    )
+    year, month = F.floor(F.col("month") / 100).cast("int"), F.pmod("month", F.lit(100))
+    return (
+        claims.groupBy("member_id", year.alias(KEYS[1]), month.alias(KEYS[2]))
+        .agg(
+            wanted,
+            F.sum("lines").alias("lines"),
+            F.count("claim_id").alias("claims"),
+            F.expr("bigint(bit_count(bit_or(days)))").alias("visits"),
             money_total("paid").alias("plan_paid"),
         )
+        .where("wanted")
+        .drop("wanted")
     )
 
 
@@ -59,14 +85,12 @@ def _recount(ledger: str, batch: DataFrame) -> DataFrame:
 
     Totals count distinct lines, so a batch that is replayed after its lines were stored gives the same rows.
     """
-    spark, batch = batch.sparkSession, materialize(batch.distinct())
-    touched = {f"month={row.month}" for row in batch.select("month").distinct().collect()}
+    spark = batch.sparkSession
+    touched = {f"month={month}": lines for month, lines in batch.groupBy("month").count().collect()}
     months = [f"{ledger}/{name}" for name in Folder(spark, ledger).names() if name in touched]
     stored = spark.read.schema(batch.schema).option("basePath", ledger).parquet(*months) if months else batch.limit(0)
-    unseen = batch.join(stored, "line_id", "left_anti").hint("rebalance", "month")
-    earlier, _ = run_together(
-        spark,
-        lambda: lookup(stored, batch.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi"),
-        lambda: unseen.write.partitionBy("month").parquet(ledger, mode="append"),
-    )
-    return monthly_totals(batch.unionByName(earlier))
+    unseen = batch.repartition("line_id").join(stored, "line_id", "left_anti").distinct()
+    unseen.hint("rebalance", "month").write.partitionBy("month").parquet(ledger, mode="append")
+    if sum(touched.values()) <= SMALL_BATCH_LINES:
+        stored = stored.join(F.broadcast(batch.select("member_id", "month")), ["member_id", "month"], "left_semi")
+    return monthly_totals(batch, stored)

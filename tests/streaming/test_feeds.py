@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortkit.streaming import claim_totals
 from cohortkit.streaming.claim_totals import update_monthly_totals
 from cohortkit.streaming.enrollment_upsert import update_latest_enrolment
 from cohortkit.streaming.feed import STATE_SETTINGS, CurrentTable
@@ -68,3 +69,17 @@ def test_snapshots_and_replayed_batches_change_nothing(frame, workspace):
     for batch in (0, 1, 1, 2, 2):
         table.upsert(frame(batches[batch], "id int, value string"), batch)
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
+def test_a_large_batch_recounts_its_member_months_in_two_shuffles(frame, tmp_path, monkeypatch):
+    def recount(*lines):
+        schema = "line_id long, claim_id long, member_id string, service_date date, paid decimal(12,2), status string"
+        batch = frame([(*each, Decimal("1.10"), "P") for each in lines], schema)
+        return claim_totals._recount(str(tmp_path / "lines"), claim_totals.counted_lines(batch))
+
+    monkeypatch.setattr(claim_totals, "SMALL_BATCH_LINES", 0)
+    first, last = date(2020, 12, 1), date(2020, 12, 31)
+    recount((1, 1, "01", first), (2, 2, "01", first), (3, 3, "02", first))
+    totals = recount((1, 1, "01", first), (4, 1, "01", last), (4, 1, "01", last))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_rows(totals, [("01", 2020, 12, 3, 2, 2, 3.3)])
