@@ -94,6 +94,7 @@ class Forest:
     crown: np.ndarray
     stems: np.ndarray
     groves: DataFrame | None
+    is_boosted: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
@@ -101,11 +102,12 @@ class Forest:
         head = spark.read.parquet(f"{path}/crown").first()
         crown, stems, *thresholds = unpack(head.arrays)
         groves = spark.read.parquet(f"{path}/groves") if len(stems) else None
-        return cls(*json.loads(head.settings), thresholds, crown, stems, groves)
+        *settings, is_boosted = json.loads(head.settings)
+        return cls(*settings, thresholds, crown, stems, groves, is_boosted)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest as Parquet tables in a new folder."""
-        settings = json.dumps([list(self.features), self.is_classifier, self.trees, self.split_share])
+        settings = json.dumps([list(self.features), self.is_classifier, self.trees, self.split_share, self.is_boosted])
         head = [(settings, packed([self.crown, self.stems, *self.thresholds]))]
         local_frame(spark, head, "settings string, arrays binary").write.parquet(f"{path}/crown")
         if self.groves is not None:
@@ -121,13 +123,13 @@ class Forest:
         return self._summary[0]
 
     def importances(self) -> list[float]:
-        """Each feature's share of the impurity decrease, with all trees weighing the same."""
-        gains = self._summary[1]
+        """Each feature's share of the impurity decrease, with all trees weighing the same unless boosted."""
+        gains = self._summary[1].sum(axis=0, keepdims=True) if self.is_boosted else self._summary[1]
         gains = gains[gains.any(axis=1)]
         return ((gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)).tolist()
 
     def vote(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the trees' mean as an array: the probability of each class, or a regression's one prediction."""
+        """Add the trees' mean as an array: the probability of each class, or one prediction or margin."""
         thresholds, trees, least = self.thresholds, self.trees, self._least_rows
         stems = self.stems[self.crown["tree"][self.stems[:, 0]] < trees]
         context = df.sparkSession.sparkContext
@@ -139,7 +141,7 @@ class Forest:
             return (descend(crown, left, np.full(bins.shape[1], tree), bins) for tree in range(trees))
 
         def crown_votes(*columns: pa.Array) -> pa.Array:
-            bins = _binned([column.to_numpy() for column in columns], thresholds)
+            bins = bin_features([column.to_numpy() for column in columns], thresholds)
             return _as_lists(sum(shared.value[0]["value"][ends] for ends in ends_by_tree(bins)) / trees)
 
         if not len(stems):
@@ -184,7 +186,7 @@ class Forest:
 
         numbered = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
         inputs = numbered.selectExpr("_id", *filled_columns_sql(self.features))
-        questions = map_blocks(to_blocks(inputs, lambda columns: [_binned(columns, thresholds)]), send)
+        questions = map_blocks(to_blocks(inputs, lambda columns: [bin_features(columns, thresholds)]), send)
         tasks = _grove_tasks(df.sparkSession, max(stems[-1, 1] + 1, numbered.count() * trees / GROVE_ROWS))
         answered = map_blocks(gather(questions.unionByName(self.groves), tasks), answer)
         votes = gather(answered, tasks).mapInArrow(add_up, f"_id bigint, {quoted(name)} array<double>")
@@ -221,13 +223,13 @@ def grow_forest(
     df: DataFrame, count: int, features: Sequence[str], label: str, trees: int, rule: SplitRule, sampling: Resampling
 ) -> Forest:
     """Fit a forest on all ``count`` rows of ``df``."""
-    thresholds = _thresholds(df.selectExpr(*filled_columns_sql(features)), count, sampling.seed)
+    thresholds = find_thresholds(df.selectExpr(*filled_columns_sql(features)), count, sampling.seed)
 
     def convert(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         labels, classes = columns[0], len(rule.weights)
         if not (np.isin(labels, range(classes)) if classes else np.isfinite(labels)).all():
             raise ValueError(f"{label} holds a value that cannot be learnt")
-        return _binned(columns[1:], thresholds), labels.astype(np.min_scalar_type(classes) if classes else float)
+        return bin_features(columns[1:], thresholds), labels.astype(np.min_scalar_type(classes) if classes else float)
 
     columns = ["monotonically_increasing_id() AS _id", f"double({quoted(label)})", *filled_columns_sql(features)]
     blocks = materialize(to_blocks(df.selectExpr(*columns), convert))
@@ -240,7 +242,7 @@ def grow_forest(
     return Forest(list(features), bool(rule.weights), trees, 0.0, thresholds, crown, stems, groves)
 
 
-def _thresholds(points: DataFrame, count: int, seed: int) -> list[np.ndarray]:
+def find_thresholds(points: DataFrame, count: int, seed: int) -> list[np.ndarray]:
     """Where each feature may be split: between the values of a sample as large as MLlib's, at its quantiles."""
     found = []
     for column in points.sample(min(_THRESHOLD_ROWS / count, 1.0), seed).toArrow().columns:
@@ -407,7 +409,8 @@ def _children(nodes: np.ndarray, least_rows: np.ndarray) -> np.ndarray:
     return np.where(nodes["rows"] >= least_rows[nodes["tree"]], nodes["left"], 0)
 
 
-def _binned(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) -> np.ndarray:
+def bin_features(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) -> np.ndarray:
+    """For each value, how many of its feature's thresholds it exceeds."""
     if any(np.isnan(column).any() for column in columns):
         raise ValueError("a feature holds NaN")
     return np.stack([np.searchsorted(cuts, column).astype(np.uint8) for column, cuts in zip(columns, thresholds)])

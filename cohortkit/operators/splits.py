@@ -1,6 +1,7 @@
 """Choosing and following the splits of decision trees on binned features, for many nodes at once.
 
 ``bins`` has one line per feature. ``sums`` have one line per class, or for a regression the rows and their label total.
+If those rows are weighted, their weight stands between the two.
 """
 
 from __future__ import annotations
@@ -71,9 +72,7 @@ class SplitRule:
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             left = found.cumsum(axis=1)
             left -= (left[:, starts] - found[:, starts]).take(owner, axis=1)
-            right = sums.take(owner, axis=1) - left
-            allowed = np.minimum(self.rows(left), self.rows(right)) >= self.min_leaf
-            purity = np.where(allowed, self._purity(left) + self._purity(right), -np.inf)
+            purity = self._purity_after(left, sums.take(owner, axis=1) - left)
             highest = np.maximum.reduceat(purity, starts)
             better = np.flatnonzero(highest > best)
             peaks = np.flatnonzero(purity == highest[owner])
@@ -88,9 +87,20 @@ class SplitRule:
         halves = np.stack([chosen[:, splits], (sums - chosen)[:, splits]], axis=2).reshape(len(sums), -1)
         return self.leaves(halves, nodes["tree"][parents].repeat(2), nodes["depth"][parents].repeat(2) + 1), halves
 
+    def best_attempt(self, histograms: np.ndarray) -> tuple:
+        """The attempt at each node's best feature, from a regression's sums by feature, line, node and bin."""
+        left = histograms.swapaxes(0, 1).cumsum(axis=3)
+        best = self._purity_after(left, left[..., -1:] - left).max(axis=2).argmax(axis=0)
+        found = histograms[best, :, np.arange(len(best))].swapaxes(0, 1)
+        return best, np.flatnonzero(found[0]), found[:, found[0] > 0]
+
+    def _purity_after(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        allowed = np.minimum(self.rows(left), self.rows(right)) >= self.min_leaf
+        return np.where(allowed, self._purity(left) + self._purity(right), -np.inf)
+
     def _weighed(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        parts = sums * np.array(self.weights)[:, None] if self.weights else sums[1:]
-        return parts, np.maximum(parts.sum(axis=0) if self.weights else sums[0], _ROUNDING)
+        parts = sums * np.array(self.weights)[:, None] if self.weights else sums[-1:]
+        return parts, np.maximum(parts.sum(axis=0) if self.weights else sums[-2], _ROUNDING)
 
     def _purity(self, sums: np.ndarray) -> np.ndarray:
         """Weight times impurity, negated, without the terms that no split changes."""
