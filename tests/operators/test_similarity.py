@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import pytest
 
-from cohortkit.operators.joins import tile
+from cohortkit.operators.joins import TILE, likely_among, tile
 from cohortkit.operators.similarity import cosine_top_k
 from cohortkit.operators.terms import term_counts
 from tests.support import assert_rows
@@ -87,3 +87,18 @@ def test_under_a_tenth_of_the_pairs_that_share_a_term_meet_in_the_join(frame, mo
 
 def test_without_targets_nothing_matches(frame):
     assert cosine_top_k(frame([(1, "bill", 1)], SCHEMA), frame([], SCHEMA), 3).isEmpty()
+
+
+def test_tiles_of_estimated_sizes_split_the_large_key_and_lose_no_pair(spark):
+    left = spark.range(1_500).selectExpr("id", "greatest(id, 999) AS key")
+    right = spark.range(900, 1_500).selectExpr("id AS other", "greatest(id, 999) AS key")
+    left_tiles, right_tiles = tile(left, right, ["key"], 200, 200, 10)
+    pairs = left_tiles.join(right_tiles, ["key", *TILE])
+    assert_rows(pairs.selectExpr("count(*)", "count(DISTINCT id, other)"), [(100_500, 100_500)])
+    assert left_tiles.groupBy("key", *TILE).count().where("count > 400").isEmpty()
+
+
+def test_places_that_no_target_has_are_dropped_before_the_shuffle(spark):
+    places = spark.range(5_000).selectExpr("id", "xxhash64(id) AS place")
+    kept = {row.id for row in likely_among(places, places.where("id < 100"), "place").collect()}
+    assert kept >= set(range(100)) and len(kept) < 110
