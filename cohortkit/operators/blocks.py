@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 BLOCK_ROWS = 100_000
 
+_TASK_VALUES = 4_000_000
 _SCHEMA = "key bigint, part bigint, arrays binary"
 
 Block = tuple[int, int, Sequence[np.ndarray]]
@@ -57,10 +59,13 @@ def gather(blocks: DataFrame, tasks: int) -> DataFrame:
     return blocks.repartition(tasks, "key").sortWithinPartitions("key", "part")
 
 
-def keep_in_memory(blocks: DataFrame) -> RDD[list[np.ndarray]]:
-    """The arrays of the blocks, cached in at most one partition per core, for passes too short to plan a query for."""
-    stored = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism).rdd
-    return stored.map(lambda row: unpack(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK)
+def keep_in_memory(blocks: DataFrame, values: int) -> RDD[list[np.ndarray]]:
+    """Cache the arrays of blocks that hold so many ``values``, for passes too short to plan a query for.
+
+    Starting a task costs much of such a pass, so tasks are kept full, and no core gets more than one.
+    """
+    tasks = min(math.ceil(values / _TASK_VALUES), blocks.sparkSession.sparkContext.defaultParallelism)
+    return blocks.coalesce(tasks).rdd.map(lambda row: unpack(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def unpack(stored: bytes) -> list[np.ndarray]:

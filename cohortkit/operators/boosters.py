@@ -53,7 +53,8 @@ class Booster:
             return codes.take(order, axis=1), np.sum(columns[0] == 0), np.zeros(len(order))
 
         columns = ["0L AS _id", f"double({held_out}) AS _out", f"double({quoted(label)})"]
-        self._blocks = keep_in_memory(to_blocks(df.selectExpr(*columns, *filled_columns_sql(features)), convert))
+        blocks = to_blocks(df.selectExpr(*columns, *filled_columns_sql(features)), convert)
+        self._blocks = keep_in_memory(blocks, count * len(features))
         self._features, self._thresholds = list(features), thresholds
         self._rule, self._rate, self._weights = rule, rate, np.array(weights)
         self._trees: list[np.ndarray] = []

@@ -39,7 +39,8 @@ class NetworkDescent:
             return columns[1:].astype(np.float32), columns[0].astype(np.min_scalar_type(layers[-1]))
 
         columns = ["0L AS _id", f"double({quoted(label)})", *filled_columns_sql(features)]
-        self._blocks, self._layers = keep_in_memory(to_blocks(df.selectExpr(*columns), convert)), list(layers)
+        blocks = to_blocks(df.selectExpr(*columns), convert)
+        self._blocks, self._layers = keep_in_memory(blocks, df.count() * len(features)), list(layers)
         self._path, self._steps = [start], self._descend(start)
 
     def weights(self, iterations: int) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.operators import models
+from cohortkit.operators import blocks, models
 
 FEATURES = ["a", "b", "c"]
 
@@ -30,3 +30,9 @@ def test_rounds_scores_and_importances_equal_those_of_mllib(rows, monkeypatch, t
     assert found.importances() == pytest.approx(expected.importances())
     scored = found.score(expected.score(rows, "expected")).toPandas()
     assert scored.score.tolist() == pytest.approx(scored.expected.tolist())
+
+
+def test_a_small_table_is_cached_whole_in_one_task(rows):
+    cached = blocks.keep_in_memory(blocks.to_blocks(rows, lambda columns: [columns]), values=12_000)
+    assert cached.getNumPartitions() == 1
+    assert cached.map(lambda arrays: arrays[0].size).sum() == 12_000
