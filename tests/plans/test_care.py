@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortkit.operators.models import Model
+from cohortkit.operators.models import ForestModel, Model
 from cohortkit.plans import care
 from tests.brute_force import auc
 from tests.support import by_key, read_list, read_report
@@ -43,3 +43,15 @@ def test_the_forest_with_the_least_error_is_saved(spark, data_dir, workspace):
     assert read_report(workspace, "model_sizes").trees.tolist() == [15, 15, reloaded.size.trees] == [15, 15, 20]
     inputs = spark.createDataFrame(mart[["person_id", *reloaded.features]])
     assert by_key(reloaded.score(inputs), "person_id").score.tolist() == pytest.approx(scored.risk.tolist())
+
+
+def test_a_large_forest_ranks_the_risk_and_reloads_the_same(spark, data_dir, workspace, monkeypatch):
+    monkeypatch.setattr("cohortkit.operators.models.MAX_MLLIB_NODES", 0)
+    grid = {"features_per_split": ("all",), "node_size": (9,), "row_share": (0.55,)}
+    scored = by_key(care.assessment_forest_model(spark, data_dir, grid=grid, output=workspace.root), "person_id")
+    test, reloaded = scored[scored.split == "test"], Model.load(workspace.location("assessment_model"))
+    assert scored.risk.between(0, 1).all() and auc(test.risk, test.missed) > 0.65
+    assert isinstance(reloaded, ForestModel) and reloaded.size.trees == 500
+    mart = read_list(workspace, "assessment_mart").dropna(subset=["missed"])
+    inputs = spark.createDataFrame(mart[["person_id", *reloaded.features]])
+    assert by_key(reloaded.score(inputs), "person_id").score.tolist() == pytest.approx(scored.risk.tolist())
