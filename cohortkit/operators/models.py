@@ -44,6 +44,10 @@ MAX_ROUNDS = 400
 
 # MLlib plans and keeps every node in one process. A forest that may have more nodes is spread over the cluster.
 MAX_MLLIB_NODES = 100_000
+# It also runs a job per level and ships all trees with each. Regression trees grow the deepest, so beyond a small table
+# that costs many times their growth in groves, unless the forest is tiny.
+MAX_MLLIB_REGRESSION_ROWS = 2_000
+MAX_MLLIB_REGRESSION_NODES = 5_000
 # Beyond so many rows or feature values, a pass over blocks of arrays is quicker than one of MLlib's over rows.
 MAX_MLLIB_NETWORK_ROWS = 20_000
 MAX_MLLIB_BOOSTED_VALUES = 2_000_000
@@ -72,7 +76,10 @@ class Learner:
 
     def is_large_forest(self, rows: int) -> bool:
         """Whether a fit on so many rows gives a forest with too many nodes for MLlib."""
-        return "numTrees" in self.settings and self._nodes(rows) > MAX_MLLIB_NODES
+        limit = MAX_MLLIB_NODES
+        if self.estimator is RandomForestRegressor and rows > MAX_MLLIB_REGRESSION_ROWS:
+            limit = min(limit, MAX_MLLIB_REGRESSION_NODES)
+        return "numTrees" in self.settings and self._nodes(rows) > limit
 
     def is_large_boosting(self, rows: int, features: int) -> bool:
         """Whether this is a booster, and a table so large is better boosted in blocks of arrays."""

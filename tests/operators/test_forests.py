@@ -8,7 +8,7 @@ import pytest
 
 from cohortkit.operators import forests, models, tuning
 from tests.brute_force import auc
-from tests.support import assert_rows, by_key
+from tests.support import assert_rows, by_key, counted_jobs
 
 FEATURES = ["a", "b", "c", "constant"]
 
@@ -92,3 +92,11 @@ def test_large_forests_of_a_search_run_side_by_side_whatever_the_heap(rows, monk
     (scores,) = tuning.CrossValidation(rows, "id", FEATURES, "label", 2).scores([models.random_forest(5)])
     assert tuning.in_parallel.call_args.args[-1] == tuning.CONCURRENT_JOBS
     assert min(scores) > 0.85
+
+
+def test_a_regression_forest_with_large_leaves_takes_no_job_per_level(spark, rows):
+    with counted_jobs(spark) as jobs:
+        model = models.fit(models.regression_forest(50, "all", node_size=9), rows, FEATURES, "amount")
+    assert model.size.trees == 50 and len(jobs) < model.size.depth
+    scored = model.score(rows).toPandas()
+    assert len(scored) == 5_000 and (scored.score - 2 * scored.a - scored.b).std() < 2

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -90,3 +91,15 @@ def _same(left, right, rel: float) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=rel, abs_tol=1e-9)
     return left == right
+
+
+@contextmanager
+def counted_jobs(spark) -> Iterator[list[int]]:
+    """A list that afterwards holds the ids of the Spark jobs that were started within."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
