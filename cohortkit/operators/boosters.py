@@ -1,13 +1,18 @@
 """MLlib's gradient boosting on the log loss, for tables on which its passes over single rows take too long.
 
-Each level of a tree is one pass in which the tasks add up histograms of cached blocks. Two features and the label share
-one code, so one count serves both features, and the larger child of a node is its parent less the smaller one.
+Each level of a tree is one pass in which the tasks add up histograms of cached blocks. A feature takes only the bits that
+its bins need, and features are packed into *bundles*. Two bundles and the label share one code, so one count serves all
+their features, and the larger child of a node is its parent less the smaller one.
+
+The pass for a root also counts the children of its likeliest split. A right guess saves a pass; none changes a tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import StorageLevel
@@ -18,8 +23,52 @@ from cohortkit.operators.blocks import keep_in_memory, to_blocks
 from cohortkit.operators.forests import Forest, bin_features, find_thresholds
 from cohortkit.operators.splits import BINS, SplitRule
 
-_CODES = 2 * BINS * BINS
+_BUNDLE_BITS = 6
+_BUNDLE_VALUES = 2**_BUNDLE_BITS
+_CODES = 2 * _BUNDLE_VALUES**2
 _ROUNDS_PER_REFRESH = 8
+_GUESS_ROWS = 10_000
+
+
+class Packing(NamedTuple):
+    """Where each feature's bin lies: its bundle, and its lowest bit and number of bits there."""
+
+    bundle: np.ndarray
+    shift: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, thresholds: Sequence[np.ndarray]) -> Packing:
+        """Put each feature, from the widest down, into the first bundle that has room."""
+        bits = np.array([len(cuts).bit_length() for cuts in thresholds])
+        bundle, shift, filled = np.zeros((3, len(bits)), int)
+        for feature in np.argsort(-bits, kind="stable"):
+            bundle[feature] = first = np.argmax(filled + bits[feature] <= _BUNDLE_BITS)
+            shift[feature] = filled[first]
+            filled[first] += bits[feature]
+        return cls(bundle, shift, bits)
+
+    def encode(self, bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The codes of some rows, with one line per two bundles."""
+        codes = np.tile(labels.astype(np.uint16) << 2 * _BUNDLE_BITS, (self.bundle.max() // 2 + 1, 1))
+        for feature, values in enumerate(bins):
+            line, shift = self._place(feature)
+            codes[line] |= values.astype(np.uint16) << shift
+        return codes
+
+    def exceeds(self, codes: np.ndarray, feature: int, cut: int) -> np.ndarray:
+        """Which rows have a feature's bin above ``cut``."""
+        line, shift = self._place(feature)
+        return (codes[line] & (2 ** int(self.bits[feature]) - 1) << shift) > cut << shift
+
+    def bin_indicators(self) -> np.ndarray:
+        """By feature, value of its bundle and bin: 1 where the value stands for the bin."""
+        bins = (np.arange(_BUNDLE_VALUES) >> self.shift[:, None]) % 2 ** self.bits[:, None]
+        return np.eye(BINS)[bins]
+
+    def _place(self, feature: int) -> tuple[int, int]:
+        line, is_second = divmod(int(self.bundle[feature]), 2)
+        return line, int(self.shift[feature]) + (0 if is_second else _BUNDLE_BITS)
 
 
 class Booster:
@@ -41,14 +90,13 @@ class Booster:
         held_out: str = "false",
     ):
         thresholds = find_thresholds(df.selectExpr(*filled_columns_sql(features)), count, seed)
+        packing = Packing.of(thresholds)
 
         def convert(columns: np.ndarray) -> tuple[np.ndarray, ...]:
             """The codes with the training rows first, the number of those, and the margins."""
             if not np.isin(columns[1], (0, 1)).all():
                 raise ValueError(f"{label} holds a value that cannot be learnt")
-            bins = bin_features(columns[2:], thresholds)
-            codes = (columns[1].astype(np.uint16) * BINS + bins[::2]) * BINS
-            codes[: len(bins) // 2] += bins[1::2]
+            codes = packing.encode(bin_features(columns[2:], thresholds), columns[1])
             order = columns[0].argsort(kind="stable")
             return codes.take(order, axis=1), np.sum(columns[0] == 0), np.zeros(len(order))
 
@@ -57,9 +105,22 @@ class Booster:
         self._blocks = keep_in_memory(blocks, count * len(features))
         self._features, self._thresholds = list(features), thresholds
         self._rule, self._rate, self._weights = rule, rate, np.array(weights)
-        self._trees: list[np.ndarray] = []
-        self._applied = 0
-        self._root, _ = self._pass(None, [0])
+        self._packing, self._indicators = packing, packing.bin_indicators()[:, None]
+        self._stride = count // _GUESS_ROWS + 1
+        self._start([])
+
+    @property
+    def rounds(self) -> int:
+        """How many trees there are so far."""
+        return len(self._trees)
+
+    def on_all_rows(self) -> Booster:
+        """A new booster that holds no rows out, made without reading the table again. Close it too."""
+        whole = copy(self)
+        whole._blocks = self._blocks.map(lambda block: (block[0], len(block[2]), np.zeros_like(block[2])))
+        whole._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        whole._start([])
+        return whole
 
     def advance(self) -> float:
         """Add a tree, and return the mean loss of the held-out rows."""
@@ -73,24 +134,30 @@ class Booster:
             if depth == rule.max_depth or not len(level):
                 break
             smaller = np.arange(0, len(level), 2) + children["rows"].reshape(-1, 2).argmin(axis=1)
-            counted, _ = self._pass(nodes, level[smaller].tolist())
+            if depth > 1 or (counted := self._guessed.get(_first_split(nodes))) is None:
+                counted, _ = self._pass(nodes, level[smaller].tolist())
             histograms = (parents - counted).repeat(2, axis=2)
             histograms[:, :, smaller] = counted
         nodes["value"] *= self._rate if self._trees else 1.0
         self._trees.append(nodes)
         former = self._blocks
-        if len(self._trees) - self._applied == _ROUNDS_PER_REFRESH:
-            self._blocks = former.map(partial(_with_trees, self._trees[self._applied :]))
+        if len(self._trees) - self._applied >= _ROUNDS_PER_REFRESH:
+            self._blocks = former.map(partial(_with_trees, self._packing, self._trees[self._applied :]))
             self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
             self._applied = len(self._trees)
-        self._root, loss = self._pass(None, [0])
+        stump = self._likeliest_stump()
+        places = [0, 1 + int(stump["rows"][1:].argmin())] if len(stump) > 1 and rule.max_depth > 1 else [0]
+        counted, loss = self._pass(stump, places)
+        self._root[:, -1] = counted[:, -1, :1]
+        self._guessed = {_first_split(stump): counted[:, :, 1:]} if len(places) > 1 else {}
         if former is not self._blocks:
             former.unpersist()
         return loss
 
-    def forest(self) -> Forest:
-        """The trees so far, scaled so that their mean is the margin."""
-        trees, size = [tree.copy() for tree in self._trees], len(self._trees)
+    def forest(self, rounds: int | None = None) -> Forest:
+        """The trees so far, or the first of them, scaled so that their mean is the margin."""
+        trees = [tree.copy() for tree in self._trees[:rounds]]
+        size = len(trees)
         for tree in trees:
             tree["left"][tree["left"] > 0] += size - 1
             tree["value"] *= len(trees)
@@ -102,58 +169,99 @@ class Booster:
         """Release the cached blocks."""
         self._blocks.unpersist()
 
+    def _start(self, trees: list[np.ndarray]) -> None:
+        """Count the root, and draw the bounded sample for guesses. The blocks' margins already hold ``trees``."""
+        self._trees, self._applied, self._guessed, stride = trees, len(trees), {}, self._stride
+        self._root, _ = self._pass(None, [0])
+        drawn = self._blocks.map(lambda block: [block[part][..., : int(block[1]) : stride] for part in (0, 2)])
+        codes, margins = (np.concatenate(parts, axis=-1) for parts in zip(*drawn.collect()))
+        self._sample = codes, len(margins), margins
+        self._sampled = self._mean_residuals()
+
+    def _likeliest_stump(self) -> np.ndarray:
+        """The next root with its split, if the last tree moved each bin's residuals as it moved the sample's."""
+        self._sample = _with_trees(self._packing, self._trees[-1:], self._sample)
+        before, self._sampled = self._sampled, self._mean_residuals()
+        expected = self._root.copy()
+        expected[:, -1] += expected[:, -2] * (self._sampled - before)
+        attempt = self._rule.best_attempt(expected)
+        sums, place = attempt[-1].sum(axis=1, keepdims=True), np.arange(1)
+        root = self._rule.leaves(sums, place, 0)
+        children, _ = self._rule.split(root, place, sums, [attempt], 1)
+        return np.concatenate([root, children])
+
+    def _mean_residuals(self) -> np.ndarray:
+        sums = self._by_feature(next(_count(self._packing, [], not self._trees, None, [0], [self._sample]))[0])
+        return sums[:, -1] / np.where(sums[:, 0], sums[:, -2], 1)
+
     def _pass(self, nodes: np.ndarray | None, places: list[int]) -> tuple[np.ndarray, float]:
-        """Rows, weight and weighted residual by feature, line, node and bin. Without a tree: the root and the loss."""
-        count = partial(_count, self._trees[self._applied :], not self._trees, nodes, places)
+        """The sums of some nodes of a tree, and with those of the root the loss."""
+        count = partial(_count, self._packing, self._trees[self._applied :], not self._trees, nodes, places)
         totals, losses = map(sum, zip(*self._blocks.mapPartitions(count).collect()))
-        rows, residuals = totals[:, : len(self._features)]
-        sums = np.stack([rows.sum(axis=-1), rows @ self._weights, residuals @ self._weights], axis=1)
         weight, loss = losses @ self._weights
-        return sums, loss / weight if weight else 0.0
+        return self._by_feature(totals), loss / weight if weight else 0.0
+
+    def _by_feature(self, totals: np.ndarray) -> np.ndarray:
+        """Rows, weight and weighted residual by feature, line, node and bin."""
+        rows, residuals = (totals[:, self._packing.bundle] @ self._indicators).swapaxes(3, 4)
+        return np.stack([rows.sum(axis=-1), rows @ self._weights, residuals @ self._weights], axis=1)
+
+
+def _first_split(nodes: np.ndarray) -> tuple[int, int]:
+    return int(nodes["feature"][0]), int(nodes["cut"][0])
 
 
 def _count(
-    pending: Sequence[np.ndarray], is_first: bool, nodes: np.ndarray | None, places: list[int], blocks: Iterable
+    packing: Packing,
+    pending: Sequence[np.ndarray],
+    is_first: bool,
+    nodes: np.ndarray | None,
+    places: list[int],
+    blocks: Iterable,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and residuals by feature, node, bin and class; and held-out rows and their loss by class."""
+    """Rows and residuals by bundle, node, class and value; and held-out rows and their loss by class.
+
+    The root's rows never change, so they are counted only in a pass without a tree.
+    """
     totals, losses = None, np.zeros((2, 2))
-    for codes, train, margins in map(partial(_with_trees, pending), blocks):
+    for codes, train, margins in map(partial(_with_trees, packing, pending), blocks):
         if totals is None:
-            totals = np.zeros((2, len(codes), len(places), _CODES))
-        labels = codes[0] // (BINS * BINS)
-        if nodes is None:
+            totals = np.zeros((2, len(codes), 2, len(places), 2, _BUNDLE_VALUES))
+        labels = codes[0] >> 2 * _BUNDLE_BITS
+        if 0 in places:
             loss = 2 * np.logaddexp(0, (2 - 4.0 * labels[train:]) * margins[train:])
             losses += np.bincount(labels[train:], minlength=2), np.bincount(labels[train:], loss, 2)
-            parts = [slice(train)]
-        else:
-            ends = _ends(nodes, codes[:, :train])
-            parts = [np.flatnonzero(ends == place) for place in places]
-        for number, rows in enumerate(parts):
+        ends = _ends(packing, nodes, codes[:, :train]) if any(places) else None
+        for number, place in enumerate(places):
+            rows = np.flatnonzero(ends == place) if place else slice(train)
             signs = 2.0 * labels[rows] - 1
             residuals = signs if is_first else 2 * (signs - np.tanh(margins[rows]))
+            cells = np.empty(len(signs), np.intp)
             for pair, line in enumerate(codes):
-                cells = line[rows].astype(np.intp)
-                totals[0, pair, number] += np.bincount(cells, minlength=_CODES)
-                totals[1, pair, number] += np.bincount(cells, residuals, _CODES)
+                cells[:] = line.take(rows) if place else line[rows]
+                if place or nodes is None:
+                    totals[0, pair, :, number] += _by_bundle(np.bincount(cells, minlength=_CODES))
+                totals[1, pair, :, number] += _by_bundle(np.bincount(cells, residuals, _CODES))
     if totals is not None:
-        joint = totals.reshape(2, -1, len(places), 2, BINS, BINS)
-        single = np.stack([joint.sum(axis=5), joint.sum(axis=4)], axis=2)
-        yield single.reshape(2, -1, len(places), 2, BINS).swapaxes(3, 4), losses
+        yield totals.reshape(2, -1, len(places), 2, _BUNDLE_VALUES), losses
+
+
+def _by_bundle(by_code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    joint, ones = by_code.reshape(2, _BUNDLE_VALUES, -1).astype(float, copy=False), np.ones(_BUNDLE_VALUES)
+    return joint @ ones, ones @ joint
 
 
-def _with_trees(trees: Sequence[np.ndarray], block: Sequence[np.ndarray]) -> tuple:
+def _with_trees(packing: Packing, trees: Sequence[np.ndarray], block: Sequence[np.ndarray]) -> tuple:
     codes, train, margins = block
     for tree in trees:
-        margins = margins + tree["value"][:, 0].take(_ends(tree, codes))
+        margins = margins + tree["value"][:, 0].take(_ends(packing, tree, codes))
     return codes, int(train), margins
 
 
-def _ends(nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _ends(packing: Packing, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The leaf of each row. A tree has so few splits that comparing whole columns is quickest."""
     ends = np.zeros(codes.shape[1], np.min_scalar_type(len(nodes)))
     for place, (feature, cut, left) in enumerate(nodes[["feature", "cut", "left"]].tolist()):
         if left:
-            unit = 1 if feature % 2 else BINS
-            is_right = (codes[feature // 2] & (BINS - 1) * unit) > cut * unit
-            ends += (ends == place) * (is_right + ends.dtype.type(left - place))
+            ends += (ends == place) * (packing.exceeds(codes, feature, cut) + ends.dtype.type(left - place))
     return ends

@@ -169,12 +169,21 @@ def attach_features(
 
     Each block is checked to have one row per key, so none can multiply the spine. Gaps are filled with 0,
     or with the column's value in ``fill``, where ``None`` leaves them empty.
+
+    A block travels as one struct, so that its rows don't pay for the columns of all other blocks.
     """
-    features = join_outer((unique_on(block, on, name) for name, block in blocks.items()), on)
-    defaults = {name: (fill or {}).get(name, 0) for name in features.columns if name != on}
-    return lookup(spine, features, on).withColumns(
-        {name: F.coalesce(as_column(name), F.lit(value)) for name, value in defaults.items()}
+    values = {name: [column for column in block.columns if column != on] for name, block in blocks.items()}
+    defaults = {column: (fill or {}).get(column, 0) for columns in values.values() for column in columns}
+    if len(defaults) != sum(map(len, values.values())):
+        raise ValueError("the tables may share no column but the key")
+    structs = (
+        unique_on(block, on, name).select(on, F.struct(*map(as_column, values[name])).alias(f"_block_{place}"))
+        for place, (name, block) in enumerate(blocks.items())
+    )
+    attached = lookup(spine, join_outer(structs, on), on).select(
+        *map(as_column, spine.columns), *(f"_block_{place}.*" for place in range(len(blocks)))
     )
+    return attached.withColumns({name: F.coalesce(as_column(name), F.lit(value)) for name, value in defaults.items()})
 
 
 def flag_membership(df: DataFrame, lists: Mapping[str, DataFrame], on: str) -> DataFrame:
@@ -206,6 +215,8 @@ def _size_in_bytes(df: DataFrame) -> int:
     def payload(column: Column, kind: DataType) -> Column:
         if isinstance(kind, ArrayType) and not isinstance(kind.elementType, _VARIABLE_WIDTH):
             return 8 * F.array_size(column)
+        if isinstance(kind, StructType) and not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in kind):
+            return F.lit(8 * (len(kind) + 1))
         return F.octet_length(column.cast("string"))
 
     variable = [field for field in df.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]

@@ -33,7 +33,7 @@ from cohortkit.operators.networks import NetworkDescent
 from cohortkit.operators.pruning import GrownForest
 from cohortkit.operators.sampling import SEED, class_sizes
 from cohortkit.operators.splits import SplitRule
-from cohortkit.runtime import CONCURRENT_JOBS, fit_task_count, local_frame, materialize, model_memory
+from cohortkit.runtime import CONCURRENT_JOBS, fit_task_count, local_frame, materialize, model_memory, run_together
 from cohortkit.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -309,7 +309,7 @@ def settle_rounds(learner: Learner, df: DataFrame, features: Sequence[str], labe
     """
     if not learner.stop_early:
         return learner
-    marked = df.withColumn("_held_out", F.pmod(F.xxhash64(F.lit(seed), "*"), F.lit(_HELD_OUT_PARTS)) == 0)
+    marked = _mark_held_out(df, seed)
     rounds, ceiling = 1, learner.settings["maxIter"]
     parts = class_sizes(marked, "_held_out")
     if len(parts) == 2 and learner.is_large_boosting(sum(parts.values()), len(features)):
@@ -366,7 +366,6 @@ def fit_family(
     if not (count := df.count()):
         raise DataCheckError(f"there are no rows to learn {label} from")
     largest = max(family, key=lambda learner: learner.settings.get("numTrees", 0))
-    largest = settle_rounds(largest, df, features, label, seed)
     if largest.is_large_forest(count):
         shares = tuple(
             min(each.split_share for each in family if each.settings["numTrees"] > tree)
@@ -375,11 +374,10 @@ def fit_family(
         forest = _grow_large_forest(largest, shares, df, count, features, label, classes, seed)
         models = [ForestModel(None, forest.cut(each.settings["numTrees"], each.split_share)) for each in family]
     elif largest.is_large_boosting(count, len(features)):
-        with closing(_booster(largest, df, count, features, label, seed)) as booster:
-            for _ in range(largest.settings["maxIter"]):
-                booster.advance()
-            models = [ForestModel(None, booster.forest())]
+        boost = _boost_until_settled if largest.stop_early else _boost
+        models = [ForestModel(None, boost(largest, df, count, features, label, seed))]
     else:
+        largest = settle_rounds(largest, df, features, label, seed)
         assembler, estimator, rows = _prepare(largest, df, features, label, classes, seed)
         if estimator.hasParam("layers") and count > MAX_MLLIB_NETWORK_ROWS:
             fitted = [_fit_large_network(estimator, rows, features, {} if descents is None else descents)]
@@ -447,6 +445,40 @@ def _booster(
     return Booster(df, count, features, label, rule, estimator.getStepSize(), weights, seed, held_out)
 
 
+def _mark_held_out(df: DataFrame, seed: int) -> DataFrame:
+    return df.withColumn("_held_out", F.pmod(F.xxhash64(F.lit(seed), "*"), F.lit(_HELD_OUT_PARTS)) == 0)
+
+
+def _boost(learner: Learner, df: DataFrame, count: int, features: Sequence[str], label: str, seed: int) -> Forest:
+    with closing(_booster(learner, df, count, features, label, seed)) as booster:
+        while booster.rounds < learner.settings["maxIter"]:
+            booster.advance()
+        return booster.forest()
+
+
+def _boost_until_settled(
+    learner: Learner, df: DataFrame, count: int, features: Sequence[str], label: str, seed: int
+) -> Forest:
+    """Boost all rows beside the trial that settles the rounds, from one reading of the table."""
+    rounds = ceiling = learner.settings["maxIter"]
+
+    def settle() -> None:
+        nonlocal rounds
+        try:
+            rounds = _helpful_rounds(trial, ceiling)
+        finally:
+            rounds = min(rounds, trial.rounds)
+
+    def follow() -> None:
+        while whole.rounds < rounds:
+            whole.advance()
+
+    trial = _booster(learner, _mark_held_out(df, seed), count, features, label, seed, "_held_out")
+    with closing(trial), closing(trial.on_all_rows()) as whole:
+        run_together(df.sparkSession, settle, follow)
+        return whole.forest(rounds)
+
+
 def _helpful_rounds(booster: Booster, ceiling: int) -> int:
     """MLlib's rule for stopping, and the second look at a very early stop."""
     losses, rounds = [booster.advance()], 1

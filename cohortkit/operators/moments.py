@@ -5,7 +5,7 @@ Rows stay on the executors. What comes back is sized by the number of columns, n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import quoted
+from cohortkit.operators.blocks import packed, unpack
 from cohortkit.operators.reshape import melt
+from cohortkit.runtime import materialize
+
+Summary = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -44,21 +48,46 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, ColumnStats
     return stats
 
 
-def sum_blocks(df: DataFrame, columns: Sequence[str], summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def sum_blocks(df: DataFrame, columns: Sequence[str], summarise: Summary) -> np.ndarray:
     """Add up ``summarise(block)`` over all blocks of rows, each a matrix of doubles with NaN for null.
 
     This is for sums of outer products, where one matrix product replaces hundreds of SQL aggregates.
     Tasks add up their own blocks and Spark adds up the tasks.
     """
-    total = np.array(summarise(np.empty((0, len(columns)))), dtype=float)
+    return _sum_matrices(_as_doubles(df, columns), lambda batch: [_matrix(batch)], len(columns), summarise)
+
+
+def stored_sums(df: DataFrame, columns: Sequence[str]) -> Callable[[Summary], np.ndarray]:
+    """:func:`sum_blocks` for many passes over one table. Its rows are turned into matrices once, and those stored."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"matrix": [packed([_matrix(batch)])]}) for batch in batches)
+
+    def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (unpack(matrix.as_py())[0] for matrix in batch["matrix"])
+
+    stored = materialize(_as_doubles(df, columns).mapInArrow(pack, "matrix binary"))
+    return lambda summarise: _sum_matrices(stored, read, len(columns), summarise)
+
+
+def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+
+
+def _sum_matrices(
+    df: DataFrame, read: Callable[[pa.RecordBatch], Iterable[np.ndarray]], width: int, summarise: Summary
+) -> np.ndarray:
+    total = np.array(summarise(np.empty((0, width))), dtype=float)
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) for batch in batches)
-        values = np.ravel(sum(map(summarise, blocks))).astype(float)
+        values = np.ravel(sum(summarise(block) for batch in batches for block in read(batch))).astype(float)
         yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
 
-    numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
-    partial = numbers.mapInArrow(summarise_task, "slot bigint, value double")
+    partial = df.mapInArrow(summarise_task, "slot bigint, value double")
     for slot, value in partial.groupBy("slot").agg(F.sum("value")).collect():
         total.flat[slot] += value
     return total

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_column
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.collinearity import RANK_TOLERANCE
-from cohortkit.operators.moments import Moments, cross_moments, sum_blocks
+from cohortkit.operators.moments import Moments, cross_moments, stored_sums, sum_blocks
 from cohortkit.operators.tails import normal_two_sided, student_two_sided
 from cohortkit.runtime import local_frame, materialize
 
@@ -113,16 +113,16 @@ def fit_logistic(
     """Logistic regression by Newton's method on the rows labelled 0 or 1, with Wald tests.
 
     It minimises the summed log loss plus ``penalty / 2`` times the squared coefficients, the intercept
-    excepted. Each of the half dozen steps is one pass, so store ``df`` first if it is costly to compute.
+    excepted. ``df`` is read once, and each of the half dozen steps is one pass over the stored numbers.
     """
     refuse_leaks(features, [label])
-    rows = df.where(as_column(label).isin(0, 1))
+    add_up = stored_sums(df.where(as_column(label).isin(0, 1)), [*features, label])
     names = [*features, INTERCEPT] if intercept else list(features)
     ridge = np.array([penalty] * len(features) + [0.0] * intercept)
     weights, step = np.zeros(len(names)), np.zeros(len(names))
     lowest, curvature_at_zero = math.inf, None
     for _ in range(_MAX_NEWTON_PASSES):
-        sums = sum_blocks(rows, [*features, label], partial(_likelihood_sums, weights, intercept))
+        sums = add_up(partial(_likelihood_sums, weights, intercept))
         n, loss = int(sums[0]), sums[1] + ridge @ weights**2 / 2
         if loss > lowest * (1 + 1e-10):
             step = step / 2

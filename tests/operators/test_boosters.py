@@ -1,10 +1,13 @@
 """Boosting on blocks of arrays. The features have so few values that MLlib bins them alike."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.operators import blocks, models
+from cohortkit.operators import blocks, boosters, models
+from tests.support import counted_jobs
 
 FEATURES = ["a", "b", "c"]
 
@@ -36,3 +39,31 @@ def test_a_small_table_is_cached_whole_in_one_task(rows):
     cached = blocks.keep_in_memory(blocks.to_blocks(rows, lambda columns: [columns]), values=12_000)
     assert cached.getNumPartitions() == 1
     assert cached.map(lambda arrays: arrays[0].size).sum() == 12_000
+
+
+def test_flags_share_their_codes_and_give_the_trees_of_mllib(rows, monkeypatch):
+    flags = {f"flag{number}": f"int(pmod(hash(id, {number}), 9) < 2 + {number % 3} * label)" for number in range(12)}
+    wide = rows.selectExpr("*", "1 AS constant", *(f"{value} AS {name}" for name, value in flags.items()))
+    features, learner = ["constant", *flags, *FEATURES], models.boosted_trees(6, min_leaf=40)
+    expected = models.fit(learner, wide, features, "label")
+    monkeypatch.setattr(models, "MAX_MLLIB_BOOSTED_VALUES", 0)
+    found = models.fit(learner, wide, features, "label")
+    assert len(set(boosters.Packing.of(found.forest.thresholds).bundle)) == 4
+    assert found.importances() == pytest.approx(expected.importances())
+    assert any(found.importances()[name] for name in flags)
+    scored = found.score(expected.score(wide, "expected")).toPandas()
+    assert scored.score.tolist() == pytest.approx(scored.expected.tolist())
+
+
+def test_most_rounds_take_a_pass_less_than_their_levels(spark, rows, monkeypatch):
+    monkeypatch.setattr(models, "MAX_MLLIB_BOOSTED_VALUES", 0)
+    with counted_jobs(spark) as jobs:
+        model = models.fit(models.boosted_trees(20), rows, FEATURES, "label")
+    assert model.size == (20, 3) and len(jobs) < 20 * 2.5
+
+
+def test_stopping_early_bins_the_table_once(rows, monkeypatch):
+    monkeypatch.setattr(models, "MAX_MLLIB_BOOSTED_VALUES", 0)
+    monkeypatch.setattr(boosters, "to_blocks", Mock(wraps=boosters.to_blocks))
+    assert models.fit(models.boosted_trees(3, stop_early=True), rows, FEATURES, "label").forest.is_boosted
+    assert boosters.to_blocks.call_count == 1

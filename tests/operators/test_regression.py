@@ -77,3 +77,16 @@ def test_naive_bayes_is_a_number_even_far_from_both_classes(frame):
     assert_rows(model.score(rows).drop("constant"), expected, rel=1e-6)
     one_class = fit_naive_bayes(train.where("label = 0"), ["x"], "label")
     assert {row.probability for row in one_class.score(rows).collect()} == {0.0}
+
+
+def test_a_logistic_fit_reads_its_table_once(spark, table):
+    read, df = spark.sparkContext.accumulator(0), spark.createDataFrame(table).coalesce(2)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    fit = fit_logistic(df.mapInArrow(counted, df.schema), FEATURES, "label")
+    assert read.value == fit.n == len(table)
+    assert estimates(fit) == pytest.approx(estimates(fit_logistic(df, FEATURES, "label")))
