@@ -74,7 +74,8 @@ class Packing(NamedTuple):
 class Booster:
     """Adds one tree after another on the ``count`` rows of ``df``, but for those where the SQL ``held_out`` is true.
 
-    ``weights`` are those of the two classes. Close it to release the cached blocks.
+    ``weights`` are those of the two classes. ``earlier`` is a forest that was boosted alike on the same rows and more
+    features; its leading trees are taken over as far as they would grow again. Close it to release the cached blocks.
     """
 
     def __init__(
@@ -88,9 +89,10 @@ class Booster:
         weights: Sequence[float],
         seed: int,
         held_out: str = "false",
+        earlier: Forest | None = None,
     ):
         thresholds = find_thresholds(df.selectExpr(*filled_columns_sql(features)), count, seed)
-        packing = Packing.of(thresholds)
+        packing, trees = Packing.of(thresholds), list(_leading_trees(earlier, features)) if earlier else []
 
         def convert(columns: np.ndarray) -> tuple[np.ndarray, ...]:
             """The codes with the training rows first, the number of those, and the margins."""
@@ -98,7 +100,8 @@ class Booster:
                 raise ValueError(f"{label} holds a value that cannot be learnt")
             codes = packing.encode(bin_features(columns[2:], thresholds), columns[1])
             order = columns[0].argsort(kind="stable")
-            return codes.take(order, axis=1), np.sum(columns[0] == 0), np.zeros(len(order))
+            block = codes.take(order, axis=1), np.sum(columns[0] == 0), np.zeros(len(order))
+            return _with_trees(packing, trees, block)
 
         columns = ["0L AS _id", f"double({held_out}) AS _out", f"double({quoted(label)})"]
         blocks = to_blocks(df.selectExpr(*columns, *filled_columns_sql(features)), convert)
@@ -107,7 +110,7 @@ class Booster:
         self._rule, self._rate, self._weights = rule, rate, np.array(weights)
         self._packing, self._indicators = packing, packing.bin_indicators()[:, None]
         self._stride = count // _GUESS_ROWS + 1
-        self._start([])
+        self._start(trees)
 
     @property
     def rounds(self) -> int:
@@ -207,6 +210,20 @@ class Booster:
         return np.stack([rows.sum(axis=-1), rows @ self._weights, residuals @ self._weights], axis=1)
 
 
+def _leading_trees(forest: Forest, features: Sequence[str]) -> Iterator[np.ndarray]:
+    """The trees as they were before :meth:`Booster.forest`, up to the first that needs more than ``features``."""
+    places = np.array([features.index(name) if name in features else -1 for name in forest.features])
+    for number in range(forest.trees):
+        tree = forest.crown[forest.crown["tree"] == number]
+        inner = tree["left"] > 0
+        tree["feature"][inner] = places[tree["feature"][inner]]
+        if (tree["feature"] < 0).any():
+            return
+        tree["left"][inner] -= tree["left"][0] - 1
+        tree["value"] /= forest.trees
+        yield tree
+
+
 def _first_split(nodes: np.ndarray) -> tuple[int, int]:
     return int(nodes["feature"][0]), int(nodes["cut"][0])
 

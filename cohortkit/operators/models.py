@@ -332,6 +332,19 @@ def fit(
     return fit_family([learner], df, features, label, classes, seed)[0]
 
 
+def refit(
+    model: Model | None, learner: Learner, df: DataFrame, features: Sequence[str], label: str, seed: int = SEED
+) -> Model:
+    """What :func:`fit` gives on some of the features of a ``model`` that was fitted with the same other arguments.
+
+    Boosting comes out the same up to the first tree that used a feature now gone, so a large table goes on from there.
+    """
+    if isinstance(model, ForestModel) and not learner.stop_early and set(features) <= set(model.features):
+        if learner.is_large_boosting(count := df.count(), len(features)):
+            return ForestModel(None, _boost(learner, df, count, features, label, seed, model.forest))
+    return fit(learner, df, features, label, seed=seed)
+
+
 def families(learners: Sequence[Learner], feature_count: int) -> list[list[int]]:
     """The places of the learners, in groups that need only one fit.
 
@@ -437,20 +450,35 @@ def _grow_large_forest(
 
 
 def _booster(
-    learner: Learner, df: DataFrame, count: int, features: Sequence[str], label: str, seed: int, held_out: str = "false"
+    learner: Learner,
+    df: DataFrame,
+    count: int,
+    features: Sequence[str],
+    label: str,
+    seed: int,
+    held_out: str = "false",
+    earlier: Forest | None = None,
 ) -> Booster:
     estimator, balance = learner.estimator(**learner.settings), _class_weights(df, label) if learner.balanced else {}
     rule = SplitRule("variance", (), len(features), estimator.getMaxDepth(), estimator.getMinInstancesPerNode(), ())
     weights = [balance.get(name, 1.0) for name in (0, 1)]
-    return Booster(df, count, features, label, rule, estimator.getStepSize(), weights, seed, held_out)
+    return Booster(df, count, features, label, rule, estimator.getStepSize(), weights, seed, held_out, earlier)
 
 
 def _mark_held_out(df: DataFrame, seed: int) -> DataFrame:
     return df.withColumn("_held_out", F.pmod(F.xxhash64(F.lit(seed), "*"), F.lit(_HELD_OUT_PARTS)) == 0)
 
 
-def _boost(learner: Learner, df: DataFrame, count: int, features: Sequence[str], label: str, seed: int) -> Forest:
-    with closing(_booster(learner, df, count, features, label, seed)) as booster:
+def _boost(
+    learner: Learner,
+    df: DataFrame,
+    count: int,
+    features: Sequence[str],
+    label: str,
+    seed: int,
+    earlier: Forest | None = None,
+) -> Forest:
+    with closing(_booster(learner, df, count, features, label, seed, earlier=earlier)) as booster:
         while booster.rounds < learner.settings["maxIter"]:
             booster.advance()
         return booster.forest()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_column
 from cohortkit.operators.checks import refuse_leaks
 from cohortkit.operators.collinearity import inflation_factors
-from cohortkit.operators.models import Learner, Size, fit, settle_rounds, training_table
+from cohortkit.operators.models import Learner, Model, Size, refit, settle_rounds, training_table
 from cohortkit.operators.moments import cross_moments
 from cohortkit.operators.regression import Estimate, fit_logistic, linear_from_moments
 from cohortkit.operators.scaling import Scaler
@@ -61,6 +61,7 @@ class Candidates:
         self.unscaled = training_table(filled.where(as_column(label).isin(0, 1)), key, [*features, label])
         self.rows = Scaler.fit(self.unscaled, features).rescale(self.unscaled)
         self._moments = cross_moments(self.rows, [*features, label])
+        self._model: Model | None = None
         self._importances: dict[str, float] = {}
         self.learner = settle_rounds(learner, self.rows, features, label)
         self.size = Size(0, 0)
@@ -69,7 +70,7 @@ class Candidates:
         """Tree importances among ``features``. They add up to 1, evenly if the trees found no split."""
         used = {name for name, share in self._importances.items() if share > 0}
         if not used <= set(features) <= set(self._importances):
-            model = fit(self.learner, self.rows, features, self.label)
+            self._model = model = refit(self._model, self.learner, self.rows, features, self.label)
             self._importances, self.size = model.importances(), model.size
         shares = {name: self._importances[name] for name in features}
         return shares if any(shares.values()) else {name: 1 / len(features) for name in features}

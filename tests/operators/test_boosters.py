@@ -1,12 +1,12 @@
 """Boosting on blocks of arrays. The features have so few values that MLlib bins them alike."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.operators import blocks, boosters, models
+from cohortkit.operators import blocks, boosters, models, selection
 from tests.support import counted_jobs
 
 FEATURES = ["a", "b", "c"]
@@ -67,3 +67,14 @@ def test_stopping_early_bins_the_table_once(rows, monkeypatch):
     monkeypatch.setattr(boosters, "to_blocks", Mock(wraps=boosters.to_blocks))
     assert models.fit(models.boosted_trees(3, stop_early=True), rows, FEATURES, "label").forest.is_boosted
     assert boosters.to_blocks.call_count == 1
+
+
+def test_an_elimination_regrows_only_from_the_first_tree_that_used_the_dropped_feature(rows, monkeypatch):
+    monkeypatch.setattr(models, "MAX_MLLIB_BOOSTED_VALUES", 0)
+    noisy, learner = rows.selectExpr("*", "pmod(hash(id), 30) AS noise"), models.boosted_trees(14, rate=0.5)
+    candidates = selection.Candidates(noisy, "id", ["noise", *FEATURES], "label", learner)
+    assert candidates.importance(candidates.features)["noise"] > 0
+    expected = models.fit(learner, candidates.rows, FEATURES, "label")
+    with patch.object(boosters.Booster, "advance", autospec=True, side_effect=boosters.Booster.advance) as advance:
+        assert candidates.importance(FEATURES) == pytest.approx(expected.importances())
+    assert candidates.size == expected.size and 0 < advance.call_count < 14
