claim_feed_monthly_totals: scan each arriving file once

Symptom: Keeping the monthly totals of 2.67 million claim lines current read 16.78 million rows from files.
Evidence: Each batch scanned its files three times (to list its months, to store new lines, to recount), and a small batch four times.
Fix: One pass checkpoints the six needed columns of the paid lines and notes their months and count; the other steps use that copy.
Effect: at 1 GB of input CPU 911 -> 815 s, shuffle 5.82 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.82 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 4978 -> 5043 s, shuffle 35.25 -> 35.26 GB, spill 32.63 -> 32.95 GB, read 18.38 -> 11.00 GB, longest task 89 -> 97 s, peak JVM execution memory of a task 4083 -> 3949 MB; with hot keys, at 1 GB of input CPU 981 -> 1083 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 1.73 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1242 -> 1242 MB.

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import money_total
 from cohortkit.plans.claims import PAID
+from cohortkit.runtime import materialize
 from cohortkit.sources.files import Folder
 from cohortkit.sources.workspace import Workspace
 from cohortkit.streaming.feed import CurrentTable, read_feed
@@ -84,13 +85,15 @@ def _recount(ledger: str, batch: DataFrame) -> DataFrame:
     """Append the batch's new lines to the ledger, and return the totals of the member-months that it has lines of.
 
     Totals count distinct lines, so a batch that is replayed after its lines were stored gives the same rows.
+    Every use of a stream's batch would scan its files again, so one pass stores the lines and notes their months.
     """
-    spark = batch.sparkSession
-    touched = {f"month={month}": lines for month, lines in batch.groupBy("month").count().collect()}
+    spark, arrived = batch.sparkSession, Observation()
+    batch = materialize(batch.observe(arrived, F.collect_set("month").alias("months"), F.count("*").alias("lines")))
+    touched = {f"month={month}" for month in arrived.get["months"]}
     months = [f"{ledger}/{name}" for name in Folder(spark, ledger).names() if name in touched]
     stored = spark.read.schema(batch.schema).option("basePath", ledger).parquet(*months) if months else batch.limit(0)
     unseen = batch.repartition("line_id").join(stored, "line_id", "left_anti").distinct()
     unseen.hint("rebalance", "month").write.partitionBy("month").parquet(ledger, mode="append")
-    if sum(touched.values()) <= SMALL_BATCH_LINES:
+    if arrived.get["lines"] <= SMALL_BATCH_LINES:
         stored = stored.join(F.broadcast(batch.select("member_id", "month")), ["member_id", "month"], "left_semi")
     return monthly_totals(batch, stored)

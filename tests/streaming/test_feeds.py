@@ -83,3 +83,41 @@ def test_a_large_batch_recounts_its_member_months_in_two_shuffles(frame, tmp_pat
     totals = recount((1, 1, "01", first), (4, 1, "01", last), (4, 1, "01", last))
     assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert_rows(totals, [("01", 2020, 12, 3, 2, 2, 3.3)])
+
+
+@pytest.mark.parametrize("small_batch_lines", [0, claim_totals.SMALL_BATCH_LINES])
+def test_each_arriving_line_is_read_once(spark, tmp_path, workspace, monkeypatch, small_batch_lines):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments, read=claim_totals.read_feed):
+        lines = read(*arguments)
+        return lines.mapInArrow(counted, lines.schema)
+
+    monkeypatch.setattr(claim_totals, "read_feed", read_and_count)
+    monkeypatch.setattr(claim_totals, "SMALL_BATCH_LINES", small_batch_lines)
+    feed, day = tmp_path / "feed", date(2020, 1, 1)
+    write_rows(feed / "1.parquet", "claim_lines", [line(1, 1, day), line(2, 1, day)])
+    write_rows(feed / "2.parquet", "claim_lines", [line(2, 1, day), line(3, 2, day)])
+    totals = update_monthly_totals(spark, str(feed), files_per_batch=1, output=workspace.root)
+    assert_rows(totals, [("01", 2020, 1, 3, 2, 1, 3.3)])
+    assert rows_read.value == 4
+
+
+def test_empty_batches_null_ids_and_a_reused_line_id(spark, tmp_path, workspace):
+    def arrive(name, *lines):
+        write_rows(tmp_path / "feed" / name, "claim_lines", lines)
+        return update_monthly_totals(spark, str(tmp_path / "feed"), output=workspace.root)
+
+    day = date(2020, 1, 1)
+    assert_rows(arrive("1.parquet"), [])
+    nobodys = (None, 2020, 1, 1, 1, 1, 1.1)
+    totals = arrive("2.parquet", line(None, 1, day), line(2, None, day), {**line(3, 3, day), "member_id": None})
+    assert_rows(totals, [("01", 2020, 1, 2, 1, 1, 2.2), nobodys])
+    totals = arrive("3.parquet", line(None, 1, day), line(2, 2, day, "5.00"))
+    assert_rows(totals, [("01", 2020, 1, 3, 2, 1, 7.2), nobodys])
+    assert_rows(arrive("4.parquet", line(8, 8, day, status="D"), line(9, 9, None)), totals.collect())
