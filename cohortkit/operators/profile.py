@@ -5,17 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from cohortkit.functions.columns import as_column, quoted
 from cohortkit.functions.numeric import safe_ratio, sum_or_zero
-from cohortkit.operators.joins import join_outer, lookup
+from cohortkit.operators.joins import join_outer, lookup, union_all
 from cohortkit.operators.moments import column_stats
 from cohortkit.operators.quantiles import QUARTILES, quantile_of_distribution, value_distribution
 from cohortkit.operators.reshape import melt
-from cohortkit.runtime import local_frame, materialize
+from cohortkit.runtime import in_parallel, local_frame, materialize
+
+# A shuffle partition is crowded if it would get more than this many times its even share of the rows.
+_CROWDED = 1.5
 
 
 def describe(
@@ -128,14 +131,20 @@ def key_audit(feeds: Mapping[str, DataFrame], master: DataFrame, key: Column) ->
     """Per feed: repeats, missing ids, the heaviest id, and coverage against a master table.
 
     ``key`` is the cleaned id, as an expression that is valid in every table. Rows are repeats if they agree
-    in all columns passed in. All tables meet in one aggregate per id, so nothing is joined.
+    in all columns passed in. All tables meet in one aggregate per id, so nothing is joined. The order of a feed's
+    columns doesn't change the result, but least is shuffled if its id comes first.
     """
-    entries = [master.select(key.alias("id")).distinct().withColumn("known", F.lit(True))]
-    for place, feed in enumerate(feeds.values()):
-        copies = feed.groupBy(*feed.columns).count()
-        sizes = F.sum("count").alias(f"rows_{place}"), F.count("*").alias(f"distinct_{place}")
-        entries.append(copies.groupBy(key.alias("id")).agg(*sizes))
-    ids = join_outer(entries, "id")
+    stacked = union_all(
+        copies.select(key.alias("id"), F.lit(place).alias("place"), "count", "_first")
+        for place, copies in enumerate(in_parallel(master.sparkSession, _mark_copies, feeds.values()))
+    )
+    sizes = []
+    for place in range(len(feeds)):
+        of_feed = F.col("place") == place
+        sizes.append(F.sum(F.when(of_feed, F.col("count"))).alias(f"rows_{place}"))
+        sizes.append(F.count_if(of_feed & F.col("_first")).alias(f"distinct_{place}"))
+    listed = master.select(key.alias("id")).distinct().withColumn("known", F.lit(True))
+    ids = join_outer([listed, stacked.groupBy("id").agg(*sizes)], "id")
     has_id, known = F.col("id").isNotNull(), F.col("known").isNotNull()
 
     def audit(place: int, name: str) -> Column:
@@ -247,3 +256,32 @@ def _typed_cell(place: int, field: StructField) -> str:
         for name, kind in (("text", "string"), ("whole", "bigint"), ("fraction", "double"))
     )
     return f"struct({place} AS place, {', '.join(slots)})"
+
+
+def _mark_copies(feed: DataFrame) -> DataFrame:
+    """A feed's rows, each with the ``count`` of rows that it stands for. Of equal rows, exactly one is ``_first``.
+
+    Rows are shuffled by the first column, the id, so that a later sum sends on one row per id. Ids that would crowd a
+    task are salted. A salt can't spread the copies of one row, so if those would, they are counted before the shuffle.
+    """
+    stored_id, *others = feed.columns
+    counted = feed.groupBy(*feed.columns).count().withColumn("_first", F.lit(True))
+    if not others:
+        return counted
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_id, by_row = (F.pmod(F.hash(*columns), F.lit(partitions)) for columns in ([stored_id], feed.columns))
+    crowded_by_id, crowded_by_row = _crowded_partitions(feed, [by_id, by_row], partitions)
+    if crowded_by_row:
+        return counted
+    salt = [F.when(by_id.isin(crowded_by_id), F.hash(*others))] if crowded_by_id else []
+    together = Window.partitionBy(stored_id, *salt).orderBy(*others)
+    is_first = F.row_number().over(together) == F.rank().over(together)
+    # The window's own shuffle would carry the salt as a column.
+    return feed.repartition(stored_id, *salt).withColumns({"count": F.lit(1), "_first": is_first})
+
+
+def _crowded_partitions(df: DataFrame, ways: Sequence[Column], partitions: int) -> list[list[int]]:
+    """For each way of giving the rows a partition number, the numbers that too many get, from one scan."""
+    sizes = df.select(F.posexplode(F.array(*ways))).groupBy("pos", "col").count().collect()
+    limit = _CROWDED * sum(rows for _, _, rows in sizes) / len(ways) / partitions
+    return [[number for way, number, rows in sizes if way == place and rows > limit] for place in range(len(ways))]

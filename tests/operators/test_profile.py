@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.functions.text import clean_id
 from cohortkit.operators import profile
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffles
 
 
 @pytest.fixture
@@ -53,6 +54,40 @@ def test_key_audit_of_a_feed_and_of_an_empty_one(frame):
     assert_rows(audit, [("feed", 5, 4, 1, 2, 3, 1, 1, 1, 0.5), ("empty", 0, 0, 0, 0, 0, 0, 0, 2, None)])
 
 
+def test_key_audit_shuffles_the_rows_once_and_then_one_sum_per_id(spark):
+    feed = spark.range(12_000).selectExpr("string(id % 600) AS member", "id AS line")
+    audit = profile.key_audit({"feed": feed}, feed.where("line = 0"), clean_id("member"))
+    assert sorted(shuffle["rows"] for shuffle in shuffles(audit))[-2:] == [600, 12_000]
+    assert_rows(audit, [("feed", 12_000, 12_000, 0, 600, 20, 1, 599, 0, 1 / 600)])
+
+
+@pytest.mark.parametrize(
+    ("member", "line", "counts"),
+    [
+        ("'hot'", "id", (12_000, 0, 601, 6_000)),
+        ("'hot'", "0", (6_001, 0, 601, 6_000)),
+        ("NULL", "id", (12_000, 6_000, 600, 10)),
+    ],
+)
+def test_key_audit_crowds_no_task_with_a_hot_id_or_row(spark, member, line, counts):
+    feed = spark.range(12_000, numPartitions=4).selectExpr(
+        f"if(id < 6000, {member}, string(id % 600)) AS member", f"xxhash64(if(id < 6000, {line}, id)) AS line"
+    )
+    audit = profile.key_audit({"feed": feed}, feed, clean_id("member"))
+    (of_rows,) = (shuffle for shuffle in shuffles(audit) if shuffle["rows"] > 6_000)
+    assert of_rows["rows"] < counts[0] + 100 and of_rows["largest"] < 0.4 * of_rows["bytes"]
+    assert_rows(audit.select("distinct_rows", "missing_ids", "distinct_ids", "largest_id_rows"), [counts])
+
+
+@pytest.mark.parametrize("columns", [("member", "code", "kind"), ("kind", "member", "code")])
+def test_key_audit_compares_rows_as_stored_with_null_equal_to_null(frame, columns):
+    rows = [("a", 1, None), ("*a ", 1, None), ("a", None, 1), ("b", 1, None), (None, None, None), ("*", None, None)]
+    feed = frame(rows * 2, "member string, code int, kind int").select(*columns)
+    feeds = {"feed": feed, "ids": feed.select("member")}
+    audit = profile.key_audit(feeds, frame([("a",)], "member string"), clean_id("member"))
+    assert_rows(audit, [("feed", 12, 6, 4, 2, 6, 1, 1, 0, 0.5), ("ids", 12, 5, 4, 2, 6, 1, 1, 0, 0.5)])
+
+
 def test_histograms_agree_with_numpy(frame):
     values = np.random.default_rng(3).exponential(size=200).tolist()
     df = frame([(value, 2, None) for value in values], "x double, constant int, empty int")

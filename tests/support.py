@@ -103,3 +103,19 @@ def counted_jobs(spark) -> Iterator[list[int]]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
+def shuffles(df: DataFrame) -> list[dict[str, int]]:
+    """Run a query, and give the ``rows``, ``bytes`` and ``largest`` partition's bytes of each of its shuffles."""
+
+    def below(node) -> Iterator[dict[str, int]]:
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes, rows = list(node.mapStats().get().bytesByPartitionId()), node.getRuntimeStatistics().rowCount().get()
+            yield {"rows": int(str(rows)), "bytes": sum(sizes), "largest": max(sizes)}
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan().executedPlan()))
