@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortkit.functions.columns import as_column, point_sql
 from cohortkit.operators.cells import BoxCells, Level, PivotCells, Router, divide, matrix, to_home
@@ -30,6 +31,7 @@ _RECALL_QUERIES = 400
 _TILE_QUERIES = 8_192
 _TILE_CANDIDATES = 32_768
 _DISTANCES_PER_BLOCK = 2**18
+_CANDIDATE_SHARD = TILE[1]
 
 
 def nearest_neighbours(
@@ -40,28 +42,34 @@ def nearest_neighbours(
     k: int,
     *,
     carry: Sequence[str] = (),
+    only: str | None = None,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Add ``neighbours``: exactly the ``k`` nearest candidates of each query row, ties to the smaller key.
 
     It is an array of ``distance``, ``neighbour_id`` and the candidate's ``carry`` columns, nearest first.
-    A query first searches its own box. The k-th distance found there tells which other boxes it must visit.
+    With ``only``, it is an array of just that field, which is far less to join back to the rows.
+
+    A query first searches its own box. The k-th distance found there tells which other boxes it must visit, and
+    which of their candidates are near enough to be sent back.
     """
     search = _Search(queries, candidates, key, features, k, carry)
     cells, levels = divide(search.candidates, "neighbour_id", search.size, BoxCells, cell_rows, SEED)
     visits = _descend(search.points, levels, to_home)
-    at_home = search.best(search.compare(visits, cells))
     if not levels:
-        return search.attach(at_home)
-    at_home, low, high = materialize(at_home), search.low, search.high
+        return search.attach(search.best(search.compare(visits, cells)), only)
+    at_home = materialize(search.compare(visits, cells, keep=["point", "cell", _CANDIDATE_SHARD]))
+    low, high = search.low, search.high
 
     def to_boxes_in_reach(boxes: BoxCells, points: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return boxes.in_reach(points, np.abs(points - np.clip(points, low, high)), batch["radius"].to_numpy())
 
-    radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
-    reach = visits.join(at_home, "query_id", "left").withColumns({"radius": radius, "home": F.col("cell")})
-    others = _descend(_in_first_cell(reach.drop("neighbours")), levels, to_boxes_in_reach).where("cell <> home")
-    return search.attach(search.best(at_home.unionByName(search.compare(others, cells))))
+    radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf)).alias("radius")
+    # Any one tile of a box bounds the k-th distance, so a query's tiles need not be merged yet.
+    reach = at_home.where(F.col(_CANDIDATE_SHARD) == 0).select("query_id", "point", radius, F.col("cell").alias("home"))
+    others = _descend(_in_first_cell(reach), levels, to_boxes_in_reach).where("cell <> home").drop("home")
+    nearby = search.compare(others, cells).where(F.size("neighbours") > 0)
+    return search.attach(search.best(at_home.select("query_id", "neighbours").unionByName(nearby)), only)
 
 
 def approximate_neighbours(
@@ -151,26 +159,33 @@ class _Search:
         """The exact search of a few query points against every candidate, in tiles."""
         return self.best(self.compare(points, self.candidates))
 
-    def compare(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
-        """The nearest candidates that each visiting query finds in each tile of a cell."""
-        k, schema = self.k, to_arrow_schema(self._found_schema)
+    def compare(self, visits: DataFrame, cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The nearest candidates that each visiting query finds in each tile of a cell, beside its ``keep`` columns.
+
+        A visit that has a ``radius`` finds none beyond it.
+        """
+        visits, cells = tile(visits, cells, ["cell"], _TILE_QUERIES, _TILE_CANDIDATES)
+        found = StructType([*self._found_schema, *(visits.schema[name] for name in keep)]).toNullable()
+        k, schema = self.k, to_arrow_schema(found)
 
         def compare_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _nearest_in_tile(queries, candidates, k, schema)
+            lists = _nearest_in_tile(queries, candidates, k, schema.field("neighbours").type.value_type)
+            return queries.append_column("neighbours", lists).select(schema.names).cast(schema)
 
-        visits, cells = tile(visits, cells, ["cell"], _TILE_QUERIES, _TILE_CANDIDATES)
         tiles = visits.groupBy("cell", *TILE).cogroup(cells.groupBy("cell", *TILE))
-        return tiles.applyInArrow(compare_tile, self._found_schema)
+        return tiles.applyInArrow(compare_tile, found)
 
     def best(self, found: DataFrame) -> DataFrame:
         """Merge a query's finds, at most k from each tile it visited, into its k best."""
         merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
         return found.groupBy("query_id").agg(F.slice(merged, 1, self.k).alias("neighbours"))
 
-    def attach(self, best: DataFrame) -> DataFrame:
+    def attach(self, best: DataFrame, only: str | None = None) -> DataFrame:
         by_point = self.points.join(best, "query_id").select(F.col("point").alias("_point"), "neighbours")
         attached = lookup(self.queries, by_point, "_point").drop("_point")
-        return attached.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+        # Spark keeps the other fields out of the join's shuffle only if this one is picked inside the coalesce.
+        neighbours = F.col("neighbours")[only] if only else F.col("neighbours")
+        return attached.withColumn("neighbours", F.coalesce(neighbours, F.array()))
 
 
 def _visits_for_recall(true_pairs: DataFrame, level: Level, recall: float) -> int:
@@ -204,10 +219,10 @@ def _in_first_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("bigint"))
 
 
-def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
+def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, k: int, entry: pa.StructType) -> pa.ListArray:
     """Shortlist by one matrix product per block of queries, then rank the shortlist by exact distance."""
     if not len(queries) or not len(candidates):
-        return schema.empty_table()
+        return pa.array([[]] * len(queries), pa.list_(entry))
     candidates = candidates.sort_by("neighbour_id")
     sources, targets = matrix(queries["point"]), matrix(candidates["point"])
     origin = targets.mean(axis=0)
@@ -225,9 +240,10 @@ def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, k: int, schema: pa
         chosen = np.lexsort((columns, exact, rows))[(firsts[:, None] + np.arange(count)).ravel()]
         places.append(columns[chosen])
         distances.append(exact[chosen])
-    entry = schema.field("neighbours").type.value_type
-    found = candidates.select(entry.names[1:]).take(np.concatenate(places))
-    fields = [pa.array(np.concatenate(distances)), *(column.combine_chunks() for column in found.columns)]
-    offsets = np.arange(len(sources) + 1, dtype=np.int32) * count
-    lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, entry.names))
-    return pa.table([queries["query_id"], lists], schema.names).cast(schema)
+    distances = np.concatenate(distances)
+    radius = queries["radius"].to_numpy().repeat(count) if "radius" in queries.column_names else np.inf
+    wanted = ~(distances > radius)
+    found = candidates.select(entry.names[1:]).take(np.concatenate(places)[wanted])
+    fields = [pa.array(distances[wanted]), *(column.combine_chunks() for column in found.columns)]
+    offsets = np.append(0, wanted.cumsum())[::count].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, entry.names))

@@ -237,11 +237,11 @@ def approximate_neighbours(
 
 def _accuracy_by_k(train: DataFrame, test: DataFrame, features: Sequence[str], max_k: int) -> DataFrame:
     tested = test.select(KEY, "lapsed", *features)
-    found = neighbours.nearest_neighbours(tested, train, KEY, features, max_k, carry=["lapsed"])
+    found = neighbours.nearest_neighbours(tested, train, KEY, features, max_k, carry=["lapsed"], only="lapsed")
     each_k = F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k")
     voters = F.slice("labels", 1, F.col("k"))
     counts = (
-        found.select("lapsed", F.col("neighbours.lapsed").alias("labels"))
+        found.select("lapsed", F.col("neighbours").alias("labels"))
         .select("*", each_k)
         .withColumn("predicted", flag(2 * F.array_size(F.array_remove(voters, 0)) > F.array_size(voters)))
         .groupBy("k")

@@ -1,10 +1,10 @@
 import numpy as np
 import pytest
 
-from cohortkit.operators import cells
+from cohortkit.operators import cells, joins, neighbours
 from cohortkit.operators.neighbours import approximate_neighbours, knn_classify, nearest_neighbours
 from tests.brute_force import distance_matrix
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -49,6 +49,43 @@ def test_exact_search_equals_sorting_all_distances(table_of, monkeypatch, k, cel
         assert [entry.distance for entry in row.neighbours] == pytest.approx(distances[row.id, nearest])
 
 
+def test_finds_are_merged_once_and_other_boxes_add_few(table_of, monkeypatch):
+    merged = []
+
+    def counted(search, found, best=neighbours._Search.best):
+        merged.append(found.selectExpr("sum(size(neighbours))").first()[0])
+        return best(search, found)
+
+    monkeypatch.setattr(neighbours._Search, "best", counted)
+    queries, candidates = map(table_of, np.random.default_rng(5).random((2, 500, 3)))
+    nearest_neighbours(queries, candidates, "id", queries.columns[1:], 10, cell_rows=60)
+    assert len(merged) == 1 and merged[0] < 2 * 500 * 10
+
+
+def test_one_field_of_the_neighbours_in_boxes_of_many_tiles(table_of, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE_CANDIDATES", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    queries, candidates = tied_points(1, 60, 2), tied_points(2, 200, 2)
+    df = table_of(queries)
+    found = nearest_neighbours(df, table_of(candidates), "id", df.columns[1:], 2, only="neighbour_id", cell_rows=12)
+    nearest = distance_matrix(queries, candidates).argsort(kind="stable")[:, :2]
+    assert_rows(found.select("id", "neighbours"), enumerate(nearest.tolist()))
+    exchanges = [step for step in physical_plan(found).split("\n\n") if ") Exchange\n" in step]
+    assert exchanges and not any("neighbours#" in step for step in exchanges)
+
+
+def test_null_and_repeated_keys_and_no_queries(frame):
+    candidates = frame([(x, x) for x in [*range(12), 7]], "id int, x int")
+    queries = frame([(1, None), (2, 7), (2, 7), (None, 3), (3, 4), (3, 10)], "id int, x int")
+
+    def search(rows):
+        found = nearest_neighbours(rows, candidates, "id", ["x"], 2, cell_rows=4)
+        return found.select("id", "neighbours.neighbour_id")
+
+    assert_rows(search(queries), [(1, [0, 1]), (2, [7, 7]), (2, [7, 7]), (None, []), (3, [4, 10]), (3, [4, 10])])
+    assert_rows(search(queries.limit(0)), [])
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("size", [0, 2])
 def test_with_few_candidates_a_query_gets_them_all(table_of, search, size):
